@@ -29,6 +29,16 @@ def centred(column: str, group: WindowSpec) -> Column:
     return (F.col(column) - middle).cast("double")
 
 
+def standardised(column: str, group: WindowSpec) -> Column:
+    """A double column in sample standard deviations from the group's mean; null if it is constant."""
+    return F.try_divide(F.col(column) - F.avg(column).over(group), F.stddev(column).over(group))
+
+
+def clipped(score: Column, limit: float = 3.0) -> Column:
+    """A standard score held within the limit, so that one slip in the data cannot sway a model."""
+    return F.when(F.abs(score) > limit, F.signum(score) * limit).otherwise(score)
+
+
 def pearson(x: str, y: str, over: WindowSpec | None = None) -> Column:
     """The correlation over rows that have both numbers, as an aggregate or over a window.
 

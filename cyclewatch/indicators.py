@@ -1,5 +1,6 @@
 """The indicators that dashboards and reports are made of."""
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,6 +68,6 @@ HEADLINE_MEASURES = (GROWTH, UNEMPLOYMENT, INFLATION, POLICY_RATE)
 CYCLE_MEASURES = (GROWTH, UNEMPLOYMENT, INFLATION, SPREAD, SENTIMENT)
 
 
-def names(measures: tuple[Measure, ...]) -> list[str]:
+def names(measures: Iterable[Measure]) -> list[str]:
     """The column names of the measures."""
     return [measure.name for measure in measures]

@@ -54,6 +54,26 @@ def with_ranks(rows: DataFrame, group: Sequence[str], value: str, tiebreak: str)
     )
 
 
+def with_running_totals(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], amounts: Sequence[str]
+) -> DataFrame:
+    """Add `running_<amount>` for each amount, in groups of any size. Group columns must not be null.
+
+    Each range-sorted slice of a group is summed on its own, and then raised by the earlier slices.
+    """
+    sliced = materialize(rows.orderBy(*group, *order).withColumn("slice", F.spark_partition_id()), "sorted")
+    within = Window.partitionBy(*group, "slice").orderBy(*order)
+    before = Window.partitionBy(*group).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = sliced.groupBy(*group, "slice").agg(
+        F.struct(*(F.sum(F.sum(name)).over(before).alias(name) for name in amounts)).alias("carried")
+    )
+    totals = {
+        f"running_{name}": F.sum(name).over(within) + F.zeroifnull(F.col("carried")[name])
+        for name in amounts
+    }
+    return sliced.join(carried, [*group, "slice"]).withColumns(totals).select(*rows.columns, *totals)
+
+
 def newest(rows: DataFrame, count: int, *group: str) -> DataFrame:
     """The `count` latest rows of each group. Spark applies the limit before the shuffle too."""
     latest_first = Window.partitionBy(*group).orderBy(F.desc("observation_date"))

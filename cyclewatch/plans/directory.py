@@ -12,6 +12,7 @@ from cyclewatch.plans import (
     exports,
     ingestion,
     loading,
+    modelling,
     reports,
     revisions,
     series,
@@ -31,6 +32,7 @@ _MODULES = (
     cycles,
     comparisons,
     revisions,
+    modelling,
     streams,
     steps,
 )
