@@ -39,18 +39,22 @@ def clipped(score: Column, limit: float = 3.0) -> Column:
     return F.when(F.abs(score) > limit, F.signum(score) * limit).otherwise(score)
 
 
-def pearson(x: str, y: str, over: WindowSpec | None = None) -> Column:
-    """The correlation over rows that have both numbers, as an aggregate or over a window.
+def pearson(x: str, y: str) -> Column:
+    """Aggregate: the correlation over the rows that have both numbers.
 
     It is null with fewer than two such rows or a constant side, where `corr` raises an error.
     """
 
-    def total(aggregate: Column) -> Column:
-        return aggregate if over is None else aggregate.over(over)
-
     def varies(side: str, other: str) -> Column:
+        # Merging partial aggregates can leave a constant with a trace of variance.
         paired = F.when(F.col(other).isNotNull(), F.col(side))
-        return total(F.min(paired)) < total(F.max(paired))
+        return F.min(paired) < F.max(paired)
+
+    scale = F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))
+    return F.when(varies(x, y) & varies(y, x), finite(F.try_divide(F.regr_sxy(y, x), scale)))
+
 
-    scale = F.sqrt(total(F.regr_sxx(y, x)) * total(F.regr_syy(y, x)))
-    return F.when(varies(x, y) & varies(y, x), finite(F.try_divide(total(F.regr_sxy(y, x)), scale)))
+def pearson_over(x: str, y: str, frame: WindowSpec) -> Column:
+    """`pearson` over a window frame. That is summed in one pass, so a constant has no variance."""
+    scale = F.sqrt(F.regr_sxx(y, x).over(frame) * F.regr_syy(y, x).over(frame))
+    return F.try_divide(F.regr_sxy(y, x).over(frame), scale)

@@ -6,22 +6,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cyclewatch.indicators import Measure
-from cyclewatch.operators.feed import of_series
 from cyclewatch.operators.metrics import in_date_order
 
 ECONOMY_DATE = ["economy_id", "observation_date"]
 
 
+def playing(catalog: DataFrame, indicators: Iterable[str]) -> DataFrame:
+    """The catalog's series that play one of the indicators' roles."""
+    return catalog.where(F.col("indicator").isin(*indicators))
+
+
 def with_roles(
     rows: DataFrame, catalog: DataFrame, indicators: Iterable[str] | None = None
 ) -> DataFrame:
     """Add `economy_id` and `indicator` to rows of catalogued series, or only of some indicators."""
-    roles = catalog.select("series_id", "economy_id", "indicator")
-    if indicators is not None:
-        roles = roles.where(F.col("indicator").isin(*indicators))
-        # Spark moves a semi join, but not an inner one, below per-series windows and their shuffle.
-        rows = of_series(rows, roles)
-    return rows.join(roles, "series_id")
+    chosen = catalog if indicators is None else playing(catalog, indicators)
+    return rows.join(chosen.select("series_id", "economy_id", "indicator"), "series_id")
 
 
 def measure_columns(measures: Sequence[Measure]) -> list[Column]:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cyclewatch.functions.dates import month_number
-from cyclewatch.functions.statistics import centred, pearson
+from cyclewatch.functions.statistics import centred, pearson, pearson_over
 from cyclewatch.indicators import GROWTH, INDUSTRY, SPREAD, UNEMPLOYMENT, Measure
 from cyclewatch.operators.align import ECONOMY_DATE
 from cyclewatch.operators.reports import RELATIONSHIPS, Relationship, centre_related
@@ -29,16 +29,19 @@ def rolling(
     span = _months_back(months - 1)
 
     def correlate(pair: Relationship) -> Column:
-        count = F.regr_count(pair.x.name, pair.y.name).over(span)
         return F.struct(
             F.lit(pair.name).alias("relationship"),
-            count.alias("n_months"),
-            F.when(count >= min_months, pearson(pair.x.name, pair.y.name, span)).alias("correlation"),
+            F.regr_count(pair.x.name, pair.y.name).over(span).alias("n_months"),
+            pearson_over(pair.x.name, pair.y.name, span).alias("correlation"),
         )
 
-    rows = centre_related(dashboard).withColumn("month", month_number("observation_date"))
-    results = rows.withColumn("results", F.array(*map(correlate, RELATIONSHIPS)))
-    return results.select(*ECONOMY_DATE, F.inline("results"))
+    return (
+        centre_related(dashboard)
+        .withColumn("month", month_number("observation_date"))
+        .withColumn("results", F.array(*map(correlate, RELATIONSHIPS)))
+        .select(*ECONOMY_DATE, F.inline("results"))
+        .withColumn("correlation", F.when(F.col("n_months") >= min_months, F.col("correlation")))
+    )
 
 
 def lead_lag(

@@ -9,7 +9,8 @@ from cyclewatch.functions.dates import month_number
 from cyclewatch.functions.exact import percent_change, to_ticks
 from cyclewatch.functions.labels import CURVE_SIGNAL, CYCLE_PHASE
 from cyclewatch.indicators import SPREAD
-from cyclewatch.operators.align import ECONOMY_DATE, with_roles
+from cyclewatch.operators.align import ECONOMY_DATE, playing, with_roles
+from cyclewatch.operators.feed import of_series
 from cyclewatch.operators.metrics import in_date_order, so_far, valued, whole
 from cyclewatch.operators.reports import real_rate
 from cyclewatch.operators.resample import monthly_means
@@ -136,7 +137,8 @@ def current_signals(readings: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def monthly_spreads(observations: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each economy's mean yield `spread` by month; the largest if it has several such series."""
-    means = with_roles(monthly_means(observations), catalog, [SPREAD.indicator])
+    spreads = playing(catalog, [SPREAD.indicator])
+    means = with_roles(monthly_means(of_series(observations, spreads)), spreads)
     return means.groupBy("economy_id", "month_date").agg(F.max("value").alias("spread"))
 
 

@@ -11,7 +11,6 @@ from cyclewatch.functions.exact import rounded_mean
 from cyclewatch.functions.labels import LABOR_GRADE, SNAPSHOT_STATUS
 from cyclewatch.indicators import DASHBOARD_MEASURES, GROWTH, UNEMPLOYMENT, Measure
 from cyclewatch.operators import align
-from cyclewatch.operators.feed import of_series
 from cyclewatch.operators.metrics import in_date_order, so_far
 from cyclewatch.operators.ordering import latest_per_group, newest
 from cyclewatch.operators.resample import MONTHLY_START, monthly_metrics
@@ -49,14 +48,9 @@ def monthly(
     Growth comes quarterly, so it alone is carried up to three rows forward, before the months
     without unemployment are dropped. Asking for fewer measures gives the same rows for less work.
     """
-    needed = list(dict.fromkeys([*measures, UNEMPLOYMENT]))
+    table = monthly_measures(metrics, catalog, [*dict.fromkeys([*measures, UNEMPLOYMENT])], since)
     if GROWTH in measures:
-        # The fill counts rows, and any series can add a row, so all series must be read.
-        table = monthly_measures(metrics, catalog, needed, since)
         table = align.carry_forward(table, GROWTH, GROWTH_FILL_ROWS)
-    else:
-        roles = catalog.where(F.col("indicator").isin([measure.indicator for measure in needed]))
-        table = monthly_measures(of_series(metrics, roles), roles, needed, since)
     return align.anchored(table, UNEMPLOYMENT).select(*align.ECONOMY_DATE, *indicators.names(measures))
 
 

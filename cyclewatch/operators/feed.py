@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cyclewatch.functions.parsing import is_number, parse_date, parse_value
+from cyclewatch.operators.ordering import first_rows
 from cyclewatch.schemas import READING_KEY
 
 HISTORY_START = date(2000, 1, 1)
@@ -38,19 +39,14 @@ def usable_rows(feed: DataFrame, since: date = HISTORY_START) -> DataFrame:
     return parse_feed(feed).where(usable).select(*READING_KEY, "value", "fetched_at", "seq")
 
 
-def fetched_value() -> Column:
-    """A row's value, wrapped so that it sorts by time of fetch and then by landing number."""
-    return F.struct("fetched_at", "seq", "value")
+def last_fetched_first() -> list[Column]:
+    """The order in which rows supersede each other: by time of fetch, then by landing number."""
+    return [F.desc("fetched_at"), F.desc("seq")]
 
 
 def latest_readings(rows: DataFrame) -> DataFrame:
-    """The last fetched row of each series and date.
-
-    This is an aggregate and not a window, so a key that is polled all day shrinks to one row per
-    task before the shuffle.
-    """
-    latest = rows.groupBy(*READING_KEY).agg(F.max(fetched_value()).alias("latest"))
-    return latest.select(*READING_KEY, "latest.value", "latest.fetched_at", "latest.seq")
+    """The last fetched row of each series and date. Each task shuffles at most one row per key."""
+    return first_rows(rows, READING_KEY, last_fetched_first())
 
 
 def of_series(rows: DataFrame, series: DataFrame) -> DataFrame:
@@ -73,7 +69,9 @@ def triage(feed: DataFrame, catalog: DataFrame, since: date = HISTORY_START) ->
         .when(F.col("missing"), "missing_value")
         .when(F.col("oversized"), "oversized_value")
     )
-    judged = parse_feed(feed.distinct().join(tracked, "series_id", "left"))
+    # Every row must be kept, so if the catalog is too large to broadcast, a hot series is left to
+    # adaptive execution, which splits the skewed partitions of this join.
+    judged = parse_feed(first_rows(feed, ["seq"], ["seq"]).join(tracked, "series_id", "left"))
     return judged.select(
         "seq", "fetch_id", "fetched_at", "series_id", "date_text", "value_text", reason.alias("reason")
     )

@@ -2,40 +2,39 @@
 
 from collections.abc import Callable
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from cyclewatch.functions.exact import from_ticks, to_ticks
 from cyclewatch.operators.metrics import valued
+from cyclewatch.schemas import schema
 
 
 def scan_series(
-    observations: DataFrame, name: str, kind: str, scan: Callable[..., np.ndarray], *settings: str
+    observations: DataFrame, scan: Callable, results: StructType, *settings: str
 ) -> DataFrame:
-    """The valued readings with a new column `name` of SQL type `kind`.
+    """The valued readings, with the columns of `results` added.
 
     `scan` gets one series' values as ticks in date order, followed by the `settings` columns,
-    which must be constant within a series. It returns one number per value. Only these arrays
-    cross into Python, and the calendar bounds their length.
+    which must be constant within a series. It returns an equally long array, or a tuple of them if
+    there are several results. Only these arrays cross into Python, and the calendar bounds them.
     """
 
-    @F.pandas_udf(f"array<{kind}>")
-    def scan_batch(*columns: pd.Series) -> pd.Series:
-        return pd.Series([scan(*arguments) for arguments in zip(*columns)], dtype=object)
+    @F.pandas_udf(schema(**{field.name: ArrayType(field.dataType) for field in results}))
+    def scan_batch(*columns: pd.Series) -> pd.DataFrame:
+        scanned = map(scan, *columns)
+        return pd.DataFrame(scanned if len(results) > 1 else zip(scanned), columns=results.names)
 
     reading = F.struct("observation_date", to_ticks("value").alias("ticks"))
+    value = from_ticks(F.col("reading.ticks")).alias("value")
     return (
         valued(observations)
         .groupBy("series_id", *settings)
         .agg(F.sort_array(F.collect_list(reading)).alias("reading"))
-        .withColumn(name, scan_batch("reading.ticks", *settings))
-        .select("series_id", F.inline(F.arrays_zip("reading", name)))
-        .select(
-            "series_id",
-            "reading.observation_date",
-            from_ticks(F.col("reading.ticks")).alias("value"),
-            name,
-        )
+        .withColumn("scanned", scan_batch("reading.ticks", *settings))
+        .select("series_id", "reading", "scanned.*")
+        .select("series_id", F.inline(F.arrays_zip("reading", *results.names)))
+        .select("series_id", "reading.observation_date", value, *results.names)
     )

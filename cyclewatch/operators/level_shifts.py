@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cyclewatch.functions.exact import rounded_mean
 from cyclewatch.operators.histories import scan_series
-from cyclewatch.schemas import VALUE
+from cyclewatch.schemas import BIGINT, VALUE, schema
 
 MIN_SEGMENT_ROWS = 12
 
@@ -56,7 +56,7 @@ def _number_segments(ticks: np.ndarray) -> np.ndarray:
 def segment(observations: DataFrame) -> DataFrame:
     """One row per stretch between level shifts, with its dates, length and mean."""
     return (
-        scan_series(observations, "segment", "bigint", _number_segments)
+        scan_series(observations, _number_segments, schema(segment=BIGINT))
         .groupBy("series_id", "segment")
         .agg(
             F.min("observation_date").alias("start_date"),

@@ -8,8 +8,8 @@ from cyclewatch.functions import exact
 from cyclewatch.functions.dates import month_number
 from cyclewatch.functions.statistics import z_score
 from cyclewatch.operators.histories import scan_series
-from cyclewatch.operators.metrics import in_date_order, so_far, valued
-from cyclewatch.schemas import READING_KEY
+from cyclewatch.operators.metrics import valued
+from cyclewatch.schemas import BIGINT, DOUBLE, READING_KEY, schema
 
 # A change may be measured from a reading up to this many days before the day it looks back to.
 BASE_GRACE_DAYS = 6
@@ -70,25 +70,23 @@ def _doubled_ranks_so_far(ticks: np.ndarray) -> np.ndarray:
     return np.concatenate(ranks)
 
 
+def _standing_so_far(ticks: np.ndarray) -> tuple[np.ndarray, ...]:
+    offsets = (ticks - ticks[0]).astype(float)
+    counts = np.arange(1, len(ticks) + 1)
+    return _doubled_ranks_so_far(ticks), counts, offsets, offsets.cumsum(), (offsets**2).cumsum()
+
+
 def without_hindsight(observations: DataFrame) -> DataFrame:
-    """The z-score and percentile of each reading among the series' readings up to its date."""
-    past = so_far(in_date_order())
-    ticks, offset, count = exact.to_ticks("value"), F.col("offset"), F.col("n_history")
-    return (
-        scan_series(observations, "doubled_rank", "bigint", _doubled_ranks_so_far)
-        .withColumn("offset", (ticks - F.first(ticks).over(past)).cast("double"))
-        .withColumns(
-            {
-                "n_history": F.count("*").over(past),
-                "total": F.sum(offset).over(past),
-                "squares": F.sum(offset * offset).over(past),
-            }
-        )
-        .select(
-            *READING_KEY,
-            "value",
-            count,
-            z_score(offset, count, F.col("total"), F.col("squares")).alias("z_score"),
-            exact.percentile_of_rank(F.col("doubled_rank"), count).alias("percentile_rank"),
-        )
+    """The z-score and percentile of each reading among the series' readings up to its date.
+
+    No window frame can rank a row among its predecessors short of comparing all pairs.
+    """
+    standing = schema(doubled_rank=BIGINT, n_history=BIGINT, offset=DOUBLE, total=DOUBLE, squares=DOUBLE)
+    doubled_rank, count, offset, total, squares = map(F.col, standing.names)
+    return scan_series(observations, _standing_so_far, standing).select(
+        *READING_KEY,
+        "value",
+        count,
+        z_score(offset, count, total, squares).alias("z_score"),
+        exact.percentile_of_rank(doubled_rank, count).alias("percentile_rank"),
     )

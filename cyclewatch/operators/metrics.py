@@ -118,7 +118,7 @@ def may_overflow(readings: DataFrame) -> DataFrame:
 
     This shuffles one row per series, and spares nearly all series the exact check.
     """
-    size = F.abs("value")
+    size = F.abs(F.col("value").cast("double"))
     ranges = readings.groupBy("series_id").agg(
         F.max(size).alias("largest"), F.min(F.nullifzero(size)).alias("smallest")
     )

@@ -74,11 +74,21 @@ def with_running_totals(
     return sliced.join(carried, [*group, "slice"]).withColumns(totals).select(*rows.columns, *totals)
 
 
+def first_rows(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int = 1
+) -> DataFrame:
+    """The first `count` rows of each group, for groups of any size.
+
+    Spark also applies the limit inside each task before the shuffle (a partial WindowGroupLimit), so
+    a hot group shrinks as it would under an aggregate. This is faster than a maximum of structs.
+    """
+    placed = rows.withColumn("place", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    return placed.where(F.col("place") <= count).drop("place")
+
+
 def newest(rows: DataFrame, count: int, *group: str) -> DataFrame:
-    """The `count` latest rows of each group. Spark applies the limit before the shuffle too."""
-    latest_first = Window.partitionBy(*group).orderBy(F.desc("observation_date"))
-    aged = rows.withColumn("age", F.row_number().over(latest_first))
-    return aged.where(F.col("age") <= count).drop("age")
+    """The `count` latest rows of each group."""
+    return first_rows(rows, group, [F.desc("observation_date")], count)
 
 
 def latest_per_group(rows: DataFrame, *group: str) -> DataFrame:

@@ -5,6 +5,7 @@ Rules always see the stored four-place numbers, and rounding for display comes l
 absent, and the labor grade is weak, in any month that does not start on their weekday.
 """
 
+from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -25,6 +26,11 @@ CURVE_ROWS = 12
 CORRELATION_START = date(2010, 1, 1)
 MIN_SERIES_PER_DATE = 4
 
+# The measures of the three reports on recent dates. A date is listed if it has the first of them.
+INFLATION_MEASURES = (INFLATION, indicators.PCE_INFLATION, POLICY_RATE)
+LABOR_MEASURES = (UNEMPLOYMENT, indicators.CLAIMS, indicators.PAYROLLS)
+CONSUMER_MEASURES = (SENTIMENT, RETAIL, indicators.HOUSING)
+
 # The published heading of each report column.
 HEADINGS = {
     "snapshot": {
@@ -117,7 +123,7 @@ def real_rate() -> Column:
 
 
 def _recent(
-    metrics: DataFrame, catalog: DataFrame, measures: list[Measure], since: date, count: int
+    metrics: DataFrame, catalog: DataFrame, measures: Sequence[Measure], since: date, count: int
 ) -> DataFrame:
     """Each economy's newest dates on which the first of the measures is present, newest first."""
     table = align.pivot(metrics.where(F.col("observation_date") >= since), catalog, measures)
@@ -151,9 +157,8 @@ def inflation(
     metrics: DataFrame, catalog: DataFrame, since: date = RECENT_START, count: int = RECENT_ROWS
 ) -> DataFrame:
     """Two measures of inflation against the policy rate, with the real rate and a status."""
-    measures = [INFLATION, indicators.PCE_INFLATION, POLICY_RATE]
     rows = (
-        _recent(metrics, catalog, measures, since, count)
+        _recent(metrics, catalog, INFLATION_MEASURES, since, count)
         .withColumns({"real_rate": real_rate(), "inflation_status": labels.INFLATION_STATUS.label()})
         .withColumnsRenamed({INFLATION.name: "cpi_yoy", POLICY_RATE.name: "fed_funds"})
     )
@@ -164,9 +169,8 @@ def labor(
     metrics: DataFrame, catalog: DataFrame, since: date = RECENT_START, count: int = RECENT_ROWS
 ) -> DataFrame:
     """Unemployment, claims and the change in payrolls, with a grade."""
-    measures = [UNEMPLOYMENT, indicators.CLAIMS, indicators.PAYROLLS]
     rows = (
-        _recent(metrics, catalog, measures, since, count)
+        _recent(metrics, catalog, LABOR_MEASURES, since, count)
         .withColumn("labor_market", labels.LABOR_GRADE.label())
         .withColumnsRenamed(
             {UNEMPLOYMENT.name: "unemployment", indicators.CLAIMS.name: "weekly_claims"}
@@ -179,7 +183,7 @@ def consumer(
     metrics: DataFrame, catalog: DataFrame, since: date = RECENT_START, count: int = RECENT_ROWS
 ) -> DataFrame:
     """Sentiment, retail growth and housing starts, with a grade."""
-    rows = _recent(metrics, catalog, [SENTIMENT, RETAIL, indicators.HOUSING], since, count)
+    rows = _recent(metrics, catalog, CONSUMER_MEASURES, since, count)
     graded = rows.withColumn("consumer_health", labels.CONSUMER_GRADE.label())
     return rounded(graded, consumer_sentiment=1, retail_sales_yoy=2, housing_starts=0)
 

@@ -8,7 +8,7 @@ from cyclewatch.functions.dates import month_number, month_start
 from cyclewatch.functions.exact import TICKS_PER_UNIT
 from cyclewatch.operators.histories import scan_series
 from cyclewatch.operators.metrics import in_date_order, so_far, valued, whole
-from cyclewatch.schemas import READING_KEY
+from cyclewatch.schemas import DOUBLE, READING_KEY, schema
 
 # The weight of the newest value, 2 / (span + 1), for the spans of the two rolling means.
 SMOOTHING_WEIGHTS = {"smooth_3": 2 / 4, "smooth_12": 2 / 13}
@@ -79,7 +79,7 @@ def extract_trend(observations: DataFrame, metadata: DataFrame) -> DataFrame:
     )
     chosen = metadata.where(F.col("frequency").isin(*TREND_PENALTIES))
     rows = observations.join(chosen.select("series_id", penalty.alias("penalty")), "series_id")
-    return scan_series(rows, "trend", "double", _hodrick_prescott, "penalty")
+    return scan_series(rows, _hodrick_prescott, schema(trend=DOUBLE), "penalty")
 
 
 def adjust_seasonally(observations: DataFrame) -> DataFrame:

@@ -4,33 +4,35 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cyclewatch.indicators import DASHBOARD_MEASURES, Measure
+from cyclewatch.indicators import DASHBOARD_MEASURES, GROWTH, UNEMPLOYMENT, Measure
 from cyclewatch.operators import dashboards
+from cyclewatch.plans.common import metrics_and_catalog
 from cyclewatch.plans.series import calculated_metrics
 from cyclewatch.sources.inputs import Inputs
 
 
 def dashboard_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten headline measures of each economy, aligned by exact date."""
-    return dashboards.wide(calculated_metrics(spark, data_dir), Inputs(spark, data_dir).catalog)
+    return dashboards.wide(*metrics_and_catalog(spark, data_dir))
 
 
 def dashboard_monthly(
     spark: SparkSession, data_dir: str, measures: Sequence[Measure] = DASHBOARD_MEASURES
 ) -> DataFrame:
     """Each economy's measures by month from 2015, with quarterly growth carried forward."""
-    catalog = Inputs(spark, data_dir).catalog
-    return dashboards.monthly(calculated_metrics(spark, data_dir), catalog, measures)
+    # Growth is carried over a number of rows, and any series of the economy can add a row.
+    needed = None if GROWTH in measures else [*measures, UNEMPLOYMENT]
+    return dashboards.monthly(*metrics_and_catalog(spark, data_dir, needed), measures)
 
 
 def asof_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each measure's latest reading at every unemployment date, so that frequencies leave no holes."""
-    return dashboards.as_of(calculated_metrics(spark, data_dir), Inputs(spark, data_dir).catalog)
+    return dashboards.as_of(*metrics_and_catalog(spark, data_dir, DASHBOARD_MEASURES))
 
 
 def kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline cards: latest number, previous number and trend per economy and measure."""
-    return dashboards.cards(calculated_metrics(spark, data_dir), Inputs(spark, data_dir).catalog)
+    return dashboards.cards(*metrics_and_catalog(spark, data_dir, dashboards.CARD_MEASURES))
 
 
 def current_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -180,6 +180,7 @@ def upsert_metrics(spark: SparkSession, data_dir: str, run_time: datetime = RUN_
     shard_count = inputs.shard_count()
     table.create(shard_count, derive_metrics(inputs.observations.repartition(shard_count, "series_id")))
     readings = materialize(ingest(inputs.feed, inputs.catalog).select(*READING_KEY, "value"), "batch")
-    histories = merge.overlay(of_series(inputs.observations, readings.select("series_id").distinct()), readings)
-    merged = _upsert(table, derive_metrics(table.by_shard(histories)), merge.merge_metrics, run_time)
+    stored = of_series(inputs.observations, readings.select("series_id").distinct())
+    histories = merge.overlay(table.by_shard(stored), table.by_shard(readings))
+    merged = _upsert(table, derive_metrics(histories), merge.merge_metrics, run_time)
     return merged.where(F.col("action").isin("inserted", "updated"))

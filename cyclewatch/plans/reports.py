@@ -2,15 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cyclewatch.indicators import CYCLE_MEASURES, SPREAD
 from cyclewatch.operators import reports
+from cyclewatch.plans.common import metrics_and_catalog
 from cyclewatch.plans.series import calculated_metrics
 from cyclewatch.sources.inputs import Inputs
 
 
-def _metrics_and_catalog(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return calculated_metrics(spark, data_dir), Inputs(spark, data_dir).catalog
-
-
 def report_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest value, changes and status of all series, rounded and ordered for display."""
     return reports.snapshot(calculated_metrics(spark, data_dir), Inputs(spark, data_dir).metadata)
@@ -18,29 +16,29 @@ def report_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_yield_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recession signal for the last twelve readings of each yield spread."""
-    return reports.yield_curve(*_metrics_and_catalog(spark, data_dir))
+    return reports.yield_curve(*metrics_and_catalog(spark, data_dir, [SPREAD]))
 
 
 def report_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two inflation measures against the policy rate on each economy's last 24 dates."""
-    return reports.inflation(*_metrics_and_catalog(spark, data_dir))
+    return reports.inflation(*metrics_and_catalog(spark, data_dir, reports.INFLATION_MEASURES))
 
 
 def report_labor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unemployment, claims and payrolls, with a grade, on each economy's last 24 dates."""
-    return reports.labor(*_metrics_and_catalog(spark, data_dir))
+    return reports.labor(*metrics_and_catalog(spark, data_dir, reports.LABOR_MEASURES))
 
 
 def report_consumer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentiment, retail growth and housing starts, with a grade, on each economy's last 24 dates."""
-    return reports.consumer(*_metrics_and_catalog(spark, data_dir))
+    return reports.consumer(*metrics_and_catalog(spark, data_dir, reports.CONSUMER_MEASURES))
 
 
 def report_cycle_phase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each economy's business-cycle phase at its latest unemployment date."""
-    return reports.cycle_phase(*_metrics_and_catalog(spark, data_dir))
+    return reports.cycle_phase(*metrics_and_catalog(spark, data_dir, CYCLE_MEASURES))
 
 
 def report_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three fixed relationships per economy, with strength labels, over well-covered dates."""
-    return reports.correlations(*_metrics_and_catalog(spark, data_dir))
+    return reports.correlations(*metrics_and_catalog(spark, data_dir))

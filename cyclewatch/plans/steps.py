@@ -14,6 +14,7 @@ from cyclewatch.functions.statistics import finite
 from cyclewatch.indicators import GROWTH, INFLATION, POLICY_RATE, UNEMPLOYMENT
 from cyclewatch.operators import align, dashboards, feed, ordering, reports
 from cyclewatch.operators.metrics import derive_metrics, valued
+from cyclewatch.plans.common import metrics_and_catalog
 from cyclewatch.plans.dashboards import current_snapshot, dashboard_wide
 from cyclewatch.plans.reports import report_snapshot
 from cyclewatch.plans.series import calculated_metrics
@@ -22,10 +23,6 @@ from cyclewatch.sources.inputs import Inputs
 from cyclewatch.warehouse.outputs import EXPORT_START
 
 
-def _metrics_and_catalog(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return calculated_metrics(spark, data_dir), Inputs(spark, data_dir).catalog
-
-
 # Cleaning
 
 
@@ -99,7 +96,7 @@ def classify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slice_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics that the dashboard export draws on: those of tracked series, from 2010."""
-    tracked = feed.of_series(*_metrics_and_catalog(spark, data_dir))
+    tracked = feed.of_series(*metrics_and_catalog(spark, data_dir))
     return tracked.where(F.col("observation_date") >= EXPORT_START)
 
 
@@ -115,12 +112,12 @@ def latest_n(spark: SparkSession, data_dir: str, count: int = reports.CURVE_ROWS
 
 def latest_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each economy's latest unemployment date, on which the cycle report is anchored."""
-    return align.anchor_dates(*_metrics_and_catalog(spark, data_dir), UNEMPLOYMENT.indicator)
+    return align.anchor_dates(*metrics_and_catalog(spark, data_dir, [UNEMPLOYMENT]), UNEMPLOYMENT.indicator)
 
 
 def rows_at_anchor_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics of all series dated exactly on their economy's latest unemployment date."""
-    return align.at_anchor_date(*_metrics_and_catalog(spark, data_dir), UNEMPLOYMENT.indicator)
+    return align.at_anchor_date(*metrics_and_catalog(spark, data_dir), UNEMPLOYMENT.indicator)
 
 
 def join_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +133,7 @@ def join_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 def pivot_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """All twelve measures that dashboards and reports use, by economy and exact date."""
     measures = (*indicators.DASHBOARD_MEASURES, indicators.PCE_INFLATION, indicators.PAYROLLS)
-    return align.pivot(*_metrics_and_catalog(spark, data_dir), measures)
+    return align.pivot(*metrics_and_catalog(spark, data_dir, measures), measures)
 
 
 def pivot_single_row(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,13 +150,14 @@ def require_anchor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def real_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The policy rate minus inflation over each economy's whole history."""
-    table = align.pivot(*_metrics_and_catalog(spark, data_dir), [POLICY_RATE, INFLATION])
+    measures = (POLICY_RATE, INFLATION)
+    table = align.pivot(*metrics_and_catalog(spark, data_dir, measures), measures)
     return table.withColumn("real_rate", reports.real_rate())
 
 
 def forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly output growth as `reported`, and as the monthly dashboard carries it forward."""
-    table = dashboards.monthly_measures(*_metrics_and_catalog(spark, data_dir), [GROWTH])
+    table = dashboards.monthly_measures(*metrics_and_catalog(spark, data_dir), [GROWTH])
     both = table.withColumn("reported", F.col(GROWTH.name))
     return align.carry_forward(both, GROWTH, dashboards.GROWTH_FILL_ROWS)
 
@@ -169,7 +167,7 @@ def forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coverage_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates that the correlation report uses: those on which at least four series report."""
-    return reports.well_covered(*_metrics_and_catalog(spark, data_dir))
+    return reports.well_covered(*metrics_and_catalog(spark, data_dir))
 
 
 def pair_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

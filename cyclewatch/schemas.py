@@ -4,6 +4,7 @@ from pyspark.sql.types import (
     DataType,
     DateType,
     DecimalType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -15,6 +16,7 @@ from pyspark.sql.types import (
 TEXT = StringType()
 INT = IntegerType()
 BIGINT = LongType()
+DOUBLE = DoubleType()
 DATE = DateType()
 TIME = TimestampNTZType()
 

@@ -3,11 +3,11 @@
 from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cyclewatch.indicators import SPREAD
 from cyclewatch.operators import cycles, dashboards
+from cyclewatch.operators.align import playing
 from cyclewatch.operators.feed import latest_readings, of_series, usable_rows
 from cyclewatch.operators.metrics import derive_metrics
 from cyclewatch.operators.resample import monthly_means
@@ -140,8 +140,11 @@ class InversionMonitor(PerSeriesOutput):
     output_key = ["series_id"]
 
     def __init__(self, spark: SparkSession, folder: str, shard_count: int, catalog: DataFrame):
-        spreads = catalog.where(F.col("indicator") == SPREAD.indicator)
-        super().__init__(spark, folder, shard_count, spreads)
+        super().__init__(spark, folder, shard_count, playing(catalog, [SPREAD.indicator]))
+
+    def summarise(self, batch: DataFrame) -> DataFrame:
+        # Few series are spreads, so they are picked out before any text is parsed.
+        return latest_readings(usable_rows(of_series(batch, self.catalog)))
 
     def derive(self, readings: DataFrame) -> DataFrame:
         return cycles.current_signals(readings, self.catalog)
