@@ -21,8 +21,8 @@ def _off_the_line(economy: WindowSpec) -> Column:
 def fit_policy_rules(dashboard: DataFrame, min_months: int = MIN_MONTHS) -> DataFrame:
     """Least squares per economy, with null coefficients where they are not unique.
 
-    Unemployment is first stripped of what inflation explains. The two inputs are then orthogonal,
-    which stays accurate where the normal equations would be close to singular.
+    The rate and unemployment are first stripped of what inflation explains, and one remainder is
+    then regressed on the other. That stays accurate where the normal equations are nearly singular.
     """
     economy = Window.partitionBy("economy_id")
     sums = (
@@ -37,22 +37,22 @@ def fit_policy_rules(dashboard: DataFrame, min_months: int = MIN_MONTHS) -> Data
                 "off_line": _off_the_line(economy),
             }
         )
-        .withColumn("overlap", F.regr_slope("z", "x").over(economy))
-        .withColumn("z", F.col("z") - F.col("overlap") * F.col("x"))
+        .withColumns({f"{v}_on_x": F.regr_slope(v, "x").over(economy) for v in "yz"})
+        .withColumns({f"{v}_rest": F.col(v) - F.col(f"{v}_on_x") * F.col("x") for v in "yz"})
         .groupBy("economy_id")
         .agg(
             F.count("*").alias("n_months"),
             F.max("off_line").alias("unique"),
             (F.min("rate") < F.max("rate")).alias("rate_moves"),
-            F.max("overlap").alias("overlap"),
+            F.max("y_on_x").alias("y_on_x"),
+            F.max("z_on_x").alias("z_on_x"),
             *(F.avg(F.col(name).cast("double")).alias(name) for name in ("rate", "inflation", "slack")),
-            F.regr_slope("y", "x").alias("x_slope"),
-            F.regr_slope("y", "z").alias("z_slope"),
-            (F.regr_r2("y", "x") + F.regr_r2("y", "z")).alias("explained"),
+            F.regr_slope("y_rest", "z_rest").alias("y_on_z"),
+            (F.regr_r2("y", "x") + F.regr_r2("y", "z_rest")).alias("explained"),
         )
     )
-    on_slack = F.when(F.col("unique"), F.col("z_slope"))
-    on_inflation = F.col("x_slope") - on_slack * F.col("overlap")
+    on_slack = F.when(F.col("unique"), F.col("y_on_z"))
+    on_inflation = F.col("y_on_x") - on_slack * F.col("z_on_x")
     intercept = F.col("rate") - on_inflation * F.col("inflation") - on_slack * F.col("slack")
     return sums.where(F.col("n_months") >= min_months).select(
         "economy_id",

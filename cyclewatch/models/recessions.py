@@ -1,18 +1,14 @@
 """Logistic models of recession, trained on all economies together."""
 
-import math
-from collections.abc import Sequence
 from datetime import date
-from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cyclewatch.functions.statistics import clipped
 from cyclewatch.indicators import DASHBOARD_MEASURES
+from cyclewatch.models.logistic import Logistic, fit_exactly, fit_penalised
 from cyclewatch.operators.align import ECONOMY_DATE
 from cyclewatch.operators.cycles import decided
 from cyclewatch.operators.metrics import in_date_order, so_far
@@ -25,34 +21,6 @@ NOWCAST_PENALTY = 0.01
 RECENT_MONTHS = 6
 
 
-class Logistic(NamedTuple):
-    """A fitted logistic model: its intercept, and the weight of each input column."""
-
-    intercept: float
-    weights: dict[str, float]
-
-    @classmethod
-    def fit(cls, rows: DataFrame, inputs: Sequence[str], label: str, penalty: float = 0.0) -> "Logistic":
-        """Maximise the likelihood, less a ridge penalty. Without both labels, give the base rate."""
-        count, positives = rows.agg(F.count("*"), F.count_if(F.col(label) == 1)).first()
-        if positives in (0, count):
-            return cls(math.log((positives + 1) / (count - positives + 1)), dict.fromkeys(inputs, 0.0))
-        features = array_to_vector(F.array(*inputs).cast("array<double>"))
-        examples = rows.select(features.alias("features"), F.col(label).alias("label"))
-        model = LogisticRegression(regParam=penalty, tol=1e-12, maxIter=500).fit(examples)
-        return cls(model.intercept, dict(zip(inputs, model.coefficients.toArray().tolist())))
-
-    def rounded(self, places: int) -> "Logistic":
-        """The model without the last digits, which depend on the order in which tasks finished."""
-        weights = {name: round(weight, places) for name, weight in self.weights.items()}
-        return Logistic(round(self.intercept, places), weights)
-
-    def probability(self) -> Column:
-        """The probability of label 1."""
-        terms = (F.col(name).cast("double") * weight for name, weight in self.weights.items())
-        return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
-
-
 def warn_from_spread(
     spreads: DataFrame, recessions: DataFrame, trained_before: date = WARNING_TRAINED_BEFORE
 ) -> tuple[DataFrame, Logistic]:
@@ -62,10 +30,9 @@ def warn_from_spread(
     """
     spreads = materialize(spreads, "spreads")
     outcomes = decided(recessions).where(F.col("outcome_date") < trained_before)
-    examples = spreads.withColumn("outcome_date", F.add_months("month_date", WARNING_MONTHS)).join(
-        outcomes, ["economy_id", "outcome_date"]
-    )
-    model = Logistic.fit(examples, ["spread"], "in_recession")
+    ahead = spreads.withColumn("outcome_date", F.add_months("month_date", WARNING_MONTHS))
+    examples = ahead.join(outcomes, ["economy_id", "outcome_date"]).select("spread", "in_recession")
+    model = fit_exactly(materialize(examples, "examples"), "spread", "in_recession")
     return spreads.withColumn("probability", model.probability()), model
 
 
@@ -95,7 +62,7 @@ def nowcast(
     rows = materialize(symptoms.join(labels, ECONOMY_DATE, "left"), "symptoms")
     earlier = F.col("observation_date") < trained_before
     examples = rows.where(earlier & F.col("actual").isin(0, 1))
-    model = Logistic.fit(examples, symptoms.columns[2:], "actual", NOWCAST_PENALTY).rounded(4)
+    model = fit_penalised(examples, symptoms.columns[2:], "actual", NOWCAST_PENALTY)
     scored = rows.where(~earlier).withColumn("probability", model.probability())
     return scored.select(*ECONOMY_DATE, "probability", "actual"), model
 

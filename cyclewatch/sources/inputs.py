@@ -53,23 +53,24 @@ class Inputs:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._pattern = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.folder)
 
     def path(self, name: str) -> str:
-        """Where a table lies."""
-        return f"{self.folder}/{name}.parquet"
+        """Where a table lies, as Spark's readers take it."""
+        return f"{self._pattern}/{name}.parquet"
 
     def shard_count(self) -> int:
         """A fitting number of shards for tables that are to hold the stored and the fed readings."""
-        return shard_count_for(self.spark, self.path("observations"), self.path("raw_observations"))
+        tables = (f"{self.folder}/{name}.parquet" for name in ("observations", "raw_observations"))
+        return shard_count_for(self.spark, *tables)
 
     def stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:
         """A table as a stream of its files, including those that land later."""
         # The file source refuses the plain path of a single file, but takes a pattern for it.
-        folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.folder)
         return (
             self.spark.readStream.schema(INPUT_SCHEMAS[name])
             .option("maxFilesPerTrigger", files_per_batch)
             # By default, a file a week older than the newest one would be skipped.
             .option("maxFileAge", "36500d")
-            .parquet(f"{folder}/{{{name}.parquet}}")
+            .parquet(f"{self._pattern}/{{{name}.parquet}}")
         )

@@ -1,5 +1,7 @@
 """Unpack the JSON answers of the data source into readings."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from cyclewatch.functions.parsing import parse_date, parse_value
 HTTP_OK = 200
 
 # A variant keeps every digit of a bare JSON number, which a string field would pass through a double.
-BODY_SCHEMA = "STRUCT<observations: ARRAY<STRUCT<date: STRING, value: VARIANT>>>"
+ENTRY_SCHEMA = "STRUCT<date: STRING, value: VARIANT>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -19,17 +21,18 @@ def answered() -> Column:
 
 def _entries(body: Column) -> Column:
     """The list of a complete, well-formed body, or null."""
-    # `from_json` stops reading at the first closing brace. Inside an envelope, anything that
-    # follows the body is an error too.
+    # `from_json` ignores whatever follows the first complete value. So the body is put into a list,
+    # where the very next value must be a seal that no body can imitate.
+    seal = uuid4().hex
     envelope = F.from_json(
-        F.concat(F.lit('{"bodies":['), body, F.lit('],"complete":true}')),
-        f"bodies ARRAY<{BODY_SCHEMA}>, complete BOOLEAN, broken STRING",
+        F.concat(F.lit('{"parts":['), body, F.lit(f',{{"seal":"{seal}"}}]}}')),
+        f"parts ARRAY<STRUCT<observations: ARRAY<{ENTRY_SCHEMA}>, seal: STRING>>, broken STRING",
         _STRICT_JSON | {"columnNameOfCorruptRecord": "broken"},
     )
 
     def checked(parsed: Column) -> Column:
-        entries = F.get(parsed["bodies"], 0)["observations"]
-        whole = parsed["broken"].isNull() & parsed["complete"] & (F.size(parsed["bodies"]) == 1)
+        entries = F.get(parsed["parts"], 0)["observations"]
+        whole = parsed["broken"].isNull() & (F.get(parsed["parts"], 1)["seal"] == seal)
         return F.when(whole & F.forall(entries, lambda entry: entry.isNotNull()), entries)
 
     # Binding the result to a lambda variable parses the body once, not once per mention.

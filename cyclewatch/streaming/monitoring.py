@@ -85,8 +85,13 @@ class FetchReconciliation:
 
     def drain(self, fetch_log: DataFrame, feed: DataFrame) -> DataFrame:
         """Take everything that has landed on either side, and return the result."""
-        for query in self.start(fetch_log, feed):
-            query.awaitTermination()
+        queries = self.start(fetch_log, feed)
+        try:
+            for query in queries:
+                query.awaitTermination()
+        finally:
+            for query in queries:
+                query.stop()
         return self.result()
 
     def result(self) -> DataFrame:
