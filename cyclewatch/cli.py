@@ -33,7 +33,7 @@ _OPTIONS = {
     "exports": {"help": "folder for the two CSV exports"},
     "output": {"help": "where to write the result"},
     "folder": {"help": "lasting folder for a stream, export or quarantine job"},
-    "database": {"help": "SQL database that mirrors the warehouse"},
+    "database": {"help": "SQL database that names the warehouse's tables and views"},
     "shards": {"type": int, "help": "shards per table; plan for 64 MB of observations in each"},
     "run-time": {"type": datetime.fromisoformat, "help": "time to stamp on new rows"},
     "since": {"type": date.fromisoformat, "default": HISTORY_START, "help": "first date to load"},
@@ -64,6 +64,8 @@ def rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
         warehouse.create(options.shards or inputs.shard_count(), inputs.metadata, inputs.observations)
     else:
         warehouse.create(options.shards or shard_count_for(spark))
+    if options.catalog:
+        warehouse.declare(options.catalog)
 
 
 def load(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -93,7 +95,7 @@ def report(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Declare the warehouse's tables and views, and run a query on them."""
-    warehouse = Warehouse(spark, options.warehouse, options.database or "cyclewatch")
+    warehouse = Warehouse(spark, options.warehouse, options.database)
     warehouse.declare(options.catalog)
     spark.catalog.setCurrentDatabase(warehouse.database)
     _deliver(spark.sql(options.query), options)
@@ -130,11 +132,13 @@ def _parser() -> argparse.ArgumentParser:
 
     stored = ["warehouse", "catalog"]
     add(starter_catalog, ["output"])
-    add(rebuild, ["warehouse"], ["data", "shards", "database"])
+    add(rebuild, ["warehouse"], ["data", "shards", "database", "catalog"])
     add(load, [*stored, "feed", "series-info", "exports", "run-time"], ["feed-format", "since", "database"])
     add(publish, [*stored, "output"])
     add(report, stored, ["output"]).add_argument("name", choices=reports.HEADINGS)
-    add(sql, stored, ["database", "output"]).add_argument("query")
+    querier = add(sql, stored, ["database", "output"])
+    querier.add_argument("query")
+    querier.set_defaults(database="cyclewatch")
     add(unused, ["warehouse"])
     runner = add(run, ["data"], ["output", "folder"])
     runner.add_argument("job", choices=jobs(), metavar="job", help="one of the jobs below")

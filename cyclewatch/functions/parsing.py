@@ -12,6 +12,15 @@ _PLAIN_NUMBER = _DIGITS + r"\z"
 _NUMBER = _DIGITS + r"(?:[eE][+-]?[0-9]++)?\z"
 
 
+def computed_once(*columns: Column) -> Column:
+    """Select the named columns so that later filters use their results.
+
+    Through a plain projection, Spark pushes a copy of the whole expression into each filter. A
+    generator of one row stops that, while filters on other columns still reach the scan.
+    """
+    return F.inline(F.array(F.struct(*columns)))
+
+
 def parse_date(text: Column) -> Column:
     """The day written as yyyy-MM-dd, outer spaces aside, or null."""
     trimmed = F.trim(text)

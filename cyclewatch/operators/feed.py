@@ -5,12 +5,18 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cyclewatch.functions.parsing import is_number, parse_date, parse_value
+from cyclewatch.functions.parsing import computed_once, is_number, parse_date, parse_value
 from cyclewatch.operators.ordering import first_rows
 from cyclewatch.schemas import READING_KEY
+from cyclewatch.sources.scratch import materialize
 
 HISTORY_START = date(2000, 1, 1)
 
+# This many series ids make a broadcast of a few tens of megabytes.
+BROADCAST_IDS = 500_000
+
+_SALTS = 4096
+
 
 def parse_feed(feed: DataFrame) -> DataFrame:
     """Type `observation_date` and `value`, keeping their text as `date_text` and `value_text`.
@@ -18,13 +24,11 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     A null value is either `missing`, if the text is no number, or `oversized`.
     """
     texts = feed.withColumnsRenamed({"observation_date": "date_text", "value": "value_text"})
-    typed = F.struct(
+    typed = computed_once(
         parse_date(F.col("date_text")).alias("observation_date"),
         parse_value(F.col("value_text")).alias("value"),
     )
-    # Filters pushed through a plain projection would each parse the text again; a generator of one
-    # row stops them. Filters on the other columns still reach the scan.
-    parsed = texts.select("*", F.inline(F.array(typed)))
+    parsed = texts.select("*", typed)
     unparsed, numeric = F.col("value").isNull(), is_number(F.col("value_text"))
     return parsed.withColumns({"missing": unparsed & ~numeric, "oversized": unparsed & numeric})
 
@@ -55,23 +59,39 @@ def of_series(rows: DataFrame, series: DataFrame) -> DataFrame:
 
 
 def ingest(feed: DataFrame, catalog: DataFrame, since: date = HISTORY_START) -> DataFrame:
-    """Clean readings of the tracked series. An unusable row never erases an earlier usable one."""
+    """Clean readings of the tracked series. An unusable row never erases an earlier usable one.
+
+    The catalog is joined last, when even a series that is polled all day has one row per date.
+    """
     return of_series(latest_readings(usable_rows(feed, since)), catalog)
 
 
+def ingest_few(feed: DataFrame, series: DataFrame, broadcast_ids: int = BROADCAST_IDS) -> DataFrame:
+    """`ingest` for a small share of the feed's series, whose rows are picked out before parsing.
+
+    That needs their ids broadcast. With more than `broadcast_ids` of them it is plain `ingest`.
+    """
+    ids = series.select("series_id")
+    if ids.count() > broadcast_ids:
+        return ingest(feed, series)
+    return latest_readings(usable_rows(of_series(feed, F.broadcast(ids))))
+
+
 def triage(feed: DataFrame, catalog: DataFrame, since: date = HISTORY_START) -> DataFrame:
     """Each distinct feed row with the `reason` why cleaning drops it, or null if it is accepted."""
-    tracked = catalog.select("series_id", F.lit(True).alias("tracked"))
+    # The rows are joined with the few untracked ids and not with the catalog, which usually saves a
+    # shuffle. Should there be too many to broadcast, the salt spreads a hot series over many tasks.
+    salted = feed.withColumn("salt", F.pmod(F.shiftright("seq", 12), F.lit(_SALTS)))
+    strangers = salted.select("series_id", "salt").distinct().join(catalog, "series_id", "left_anti")
+    untracked = materialize(strangers, "untracked").withColumn("untracked", F.lit(True))
+    rows = first_rows(salted, ["seq"], ["seq"]).join(untracked, ["series_id", "salt"], "left")
     reason = (
-        F.when(F.col("tracked").isNull(), "untracked_series")
+        F.when(F.col("series_id").isNull() | F.col("untracked"), "untracked_series")
         .when(F.col("observation_date").isNull(), "bad_date")
         .when(F.col("observation_date") < since, "before_start")
         .when(F.col("missing"), "missing_value")
         .when(F.col("oversized"), "oversized_value")
     )
-    # Every row must be kept, so if the catalog is too large to broadcast, a hot series is left to
-    # adaptive execution, which splits the skewed partitions of this join.
-    judged = parse_feed(first_rows(feed, ["seq"], ["seq"]).join(tracked, "series_id", "left"))
-    return judged.select(
+    return parse_feed(rows).select(
         "seq", "fetch_id", "fetched_at", "series_id", "date_text", "value_text", reason.alias("reason")
     )

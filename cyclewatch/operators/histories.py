@@ -2,19 +2,17 @@
 
 from collections.abc import Callable
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from cyclewatch.functions.exact import from_ticks, to_ticks
 from cyclewatch.operators.metrics import valued
-from cyclewatch.schemas import schema
 
 
-def scan_series(
-    observations: DataFrame, scan: Callable, results: StructType, *settings: str
-) -> DataFrame:
+def scan_series(observations: DataFrame, scan: Callable, results: StructType, *settings: str) -> DataFrame:
     """The valued readings, with the columns of `results` added.
 
     `scan` gets one series' values as ticks in date order, followed by the `settings` columns,
@@ -22,10 +20,13 @@ def scan_series(
     there are several results. Only these arrays cross into Python, and the calendar bounds them.
     """
 
-    @F.pandas_udf(schema(**{field.name: ArrayType(field.dataType) for field in results}))
-    def scan_batch(*columns: pd.Series) -> pd.DataFrame:
-        scanned = map(scan, *columns)
-        return pd.DataFrame(scanned if len(results) > 1 else zip(scanned), columns=results.names)
+    @F.arrow_udf(ArrayType(results))
+    def scan_batch(*columns: pa.Array) -> pa.Array:
+        ends = columns[0].value_lengths().to_numpy().cumsum()
+        histories = np.split(columns[0].flatten().to_numpy(), ends[:-1])
+        scanned = list(map(scan, histories, *(column.to_pylist() for column in columns[1:])))
+        fields = map(np.concatenate, zip(*scanned) if len(results) > 1 else [scanned])
+        return pa.ListArray.from_arrays([0, *ends], pa.StructArray.from_arrays(fields, results.names))
 
     reading = F.struct("observation_date", to_ticks("value").alias("ticks"))
     value = from_ticks(F.col("reading.ticks")).alias("value")
@@ -34,7 +35,6 @@ def scan_series(
         .groupBy("series_id", *settings)
         .agg(F.sort_array(F.collect_list(reading)).alias("reading"))
         .withColumn("scanned", scan_batch("reading.ticks", *settings))
-        .select("series_id", "reading", "scanned.*")
-        .select("series_id", F.inline(F.arrays_zip("reading", *results.names)))
-        .select("series_id", "reading.observation_date", value, *results.names)
+        .select("series_id", F.inline(F.arrays_zip("reading", "scanned")))
+        .select("series_id", "reading.observation_date", value, "scanned.*")
     )

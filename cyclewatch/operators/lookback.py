@@ -1,7 +1,7 @@
 """Stricter variants of the standard metrics: by calendar time, and without hindsight."""
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cyclewatch.functions import exact
@@ -27,30 +27,35 @@ def by_calendar(observations: DataFrame) -> DataFrame:
     day = F.col("observation_date")
     by_slot = Window.partitionBy("series_id").orderBy("slot")
 
+    def until(months_back: int) -> WindowSpec:
+        return by_slot.rangeBetween(Window.unboundedPreceding, -months_back * _MONTH_SLOTS)
+
     def base(months: int) -> Column:
-        older = by_slot.rangeBetween(Window.unboundedPreceding, -months * _MONTH_SLOTS)
-        age = F.datediff(F.add_months(day, -months), F.max(day).over(older))
-        return F.when(age <= BASE_GRACE_DAYS, F.last("ticks").over(older))
+        age = F.datediff(F.add_months(day, -months), F.max(day).over(until(months)))
+        return F.when(age <= BASE_GRACE_DAYS, F.last("ticks").over(until(months)))
 
-    def span(months: int) -> Column:
-        recent = by_slot.rangeBetween(1 - months * _MONTH_SLOTS, 0)
-        return F.array(F.sum("ticks").over(recent), F.count("*").over(recent))
+    # Means are differences of running sums, since a sliding frame is added up afresh for every row.
+    # Summing the upper and lower bits of the ticks apart keeps a long series from overflowing.
+    parts = {"rows": F.lit(1), "upper": F.shiftright("ticks", 24), "lower": F.pmod("ticks", F.lit(2**24))}
+    sums = {f"{part}_{months}": F.sum(part).over(until(months)) for part in parts for months in (0, 3, 12)}
 
-    def mean(name: str) -> Column:
-        return exact.from_ticks(exact.rounded_quotient(F.col(name)[0], F.col(name)[1]))
+    def mean(months: int) -> Column:
+        rows, upper, lower = (F.col(f"{part}_0") - F.zeroifnull(f"{part}_{months}") for part in parts)
+        return exact.from_ticks(exact.rounded_quotient(upper * 2**24 + lower, rows))
 
     slot = month_number(day) * _MONTH_SLOTS + F.day(day)
     return (
         valued(observations)
         .withColumns({"slot": slot, "ticks": exact.to_ticks("value")})
-        .withColumns({"month_ago": base(1), "year_ago": base(12), "quarter": span(3), "year": span(12)})
+        .withColumns(parts)
+        .withColumns({"month_ago": base(1), "year_ago": base(12), **sums})
         .select(
             *READING_KEY,
             "value",
             exact.percent_change(F.col("ticks"), F.col("month_ago")).alias("mom_change"),
             exact.percent_change(F.col("ticks"), F.col("year_ago")).alias("yoy_change"),
-            mean("quarter").alias("avg_3_months"),
-            mean("year").alias("avg_12_months"),
+            mean(3).alias("avg_3_months"),
+            mean(12).alias("avg_12_months"),
         )
     )
 

@@ -21,14 +21,19 @@ def _holds(number: Column, rule_indicator: Column, lower: Column, upper: Column)
 
 
 def _match_inline(readings: DataFrame, rules: list[Row]) -> DataFrame:
-    winner = F.when(F.lit(False), F.lit(None).cast("struct<rule_id:bigint,label:string>"))
-    for rule in sorted(rules, key=lambda rule: (rule.priority, rule.rule_id)):
+    ranked = sorted(rules, key=lambda rule: (rule.priority, rule.rule_id))
+    first_match = F.when(F.lit(False), 0)
+    for rank, rule in enumerate(ranked):
         terms = (F.lit(term) for term in (rule.indicator, rule.lower_bound, rule.upper_bound))
-        verdict = F.struct(
-            F.lit(rule.rule_id).cast("long").alias("rule_id"), F.lit(rule.label).alias("label")
-        )
-        winner = winner.when(_holds(F.col(rule.metric), *terms), verdict)
-    return readings.withColumn("winner", winner)
+        first_match = first_match.when(_holds(F.col(rule.metric), *terms), rank)
+    verdict = (
+        F.lit([rule[field] for rule in ranked]).cast(f"array<{kind}>")[F.col("rank")].alias(field)
+        for field, kind in (("rule_id", "bigint"), ("label", "string"))
+    )
+    # The generator gives the CASE a generated method of its own. In one with the metrics' arithmetic
+    # it would be too long for the JVM to compile, and the job three times slower.
+    matched = readings.select(F.inline(F.array(F.struct(*READING_KEY, first_match.alias("rank")))))
+    return matched.withColumn("winner", F.struct(*verdict))
 
 
 def _match_by_join(readings: DataFrame, rules: DataFrame) -> DataFrame:

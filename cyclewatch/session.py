@@ -13,6 +13,11 @@ SETTINGS = {
     # Sorted time series compress to about four bytes a row, so a megabyte is already a task's worth.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Jobs, load steps and micro-batches share most of their generated code. Reusing its classes
+    # saves compiling them and warming them up again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,11 +1,14 @@
 """CSV files in which any text survives: commas, quotes, line breaks and outer spaces."""
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cyclewatch.sources.folders import Folder
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -15,17 +18,21 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+_EXPORT_FILE = re.compile(r"part-.*\.csv|_SUCCESS|_temporary|\..*\.crc")
 
 
 def export_csv(rows: DataFrame, folder: str, name: str) -> int:
     """Replace the export `name` in the folder, and return the number of rows written.
 
     Sorted rows give part files that are in order by name. Null and empty text are both written as
-    an empty field. Nothing else in the folder is touched.
+    an empty field. Only an earlier export is ever replaced: any other file in its place is an error.
     """
+    path = f"{folder}/{name}"
+    if foreign := [n for n in Folder(rows.sparkSession, path).names() if not _EXPORT_FILE.fullmatch(n)]:
+        raise FileExistsError(f"{path} holds files that are not part of an export: {foreign[:3]}")
     written = Observation()
     counted = rows.observe(written, F.count("*").alias("rows"))
-    counted.write.options(**_DIALECT, emptyValue="").csv(f"{folder}/{name}", mode="overwrite")
+    counted.write.options(**_DIALECT, emptyValue="").csv(path, mode="overwrite")
     return written.get["rows"]
 
 

@@ -19,6 +19,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def has(self, name: str) -> bool:
+        """Whether there is an entry of that name."""
+        return self._files.exists(self._new_path(self._path, name))
+
     def size(self) -> int:
         """The bytes stored at or below the path."""
         if not self._files.exists(self._path):

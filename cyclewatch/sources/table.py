@@ -26,11 +26,14 @@ from cyclewatch.sources.folders import Folder
 
 SHARD_BYTES = 64 * 2**20
 
+# Beyond this, shards grow instead. Tasks only sort and stream them, so they spill and do not fail.
+MAX_SHARDS = 100_000
+
 
 def shard_count_for(spark: SparkSession, *paths: str) -> int:
     """Enough shards to use every core, and to split the data at the paths into comfortable tasks."""
-    expected_bytes = sum(Folder(spark, path).size() for path in paths)
-    return max(spark.sparkContext.defaultParallelism, math.ceil(expected_bytes / SHARD_BYTES))
+    by_size = math.ceil(sum(Folder(spark, path).size() for path in paths) / SHARD_BYTES)
+    return min(max(spark.sparkContext.defaultParallelism, by_size), MAX_SHARDS)
 
 
 @dataclass(frozen=True)
@@ -43,6 +46,10 @@ class Commit:
     batch_id: int = -1
 
 
+def _commit_name(version: int) -> str:
+    return f"{version:010d}.json"
+
+
 class Table:
     """A stored table with one row per `key`, sharded by the key's first column."""
 
@@ -55,14 +62,20 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table has been created."""
-        return bool(self._commit_names())
+        return self._is_committed(0)
 
     def current(self) -> Commit:
         """The newest commit on storage."""
-        names = self._commit_names()
-        if not names:
+        if not self.exists():
             raise FileNotFoundError(f"No table has been created at {self.folder}")
-        return Commit(**json.loads(self._commits.read_text(names[-1])))
+        # Versions have no gaps, so the newest is found without listing a long-lived stream's commits.
+        newest, stride = 0, 1
+        while stride:
+            if self._is_committed(newest + stride):
+                newest, stride = newest + stride, 2 * stride
+            else:
+                stride //= 2
+        return Commit(**json.loads(self._commits.read_text(_commit_name(newest))))
 
     def shard_count(self) -> int:
         """The number of shards, which is fixed when the table is created."""
@@ -106,7 +119,7 @@ class Table:
 
     def commit(self, staged: Commit) -> None:
         """Make a staged write the table's state. Fails if another write got there first."""
-        self._commits.add_text(f"{staged.version:010d}.json", json.dumps(asdict(staged)))
+        self._commits.add_text(_commit_name(staged.version), json.dumps(asdict(staged)))
 
     def merge(
         self,
@@ -140,8 +153,8 @@ class Table:
         names = Folder(self.spark, self.folder).names()
         return [f"{self.folder}/{n}" for n in names if n.startswith("write-") and n not in used]
 
-    def _commit_names(self) -> list[str]:
-        return [name for name in self._commits.names() if name.endswith(".json")]
+    def _is_committed(self, version: int) -> bool:
+        return self._commits.has(_commit_name(version))
 
     def _shard(self, shard_count: int) -> Column:
         # The same number that `repartition` gives the row's task.
@@ -150,6 +163,8 @@ class Table:
     def _read(self, shards: Iterable[int] | None, schema: StructType) -> DataFrame:
         locations = self.locations()
         wanted = locations if shards is None else locations.keys() & set(shards)
+        if not wanted:
+            return self.spark.range(0).limit(0).to(schema)
         return self.spark.read.schema(schema).parquet(*(locations[shard] for shard in wanted))
 
     def _write(self, rows: DataFrame, shards: Sequence[int], base: Commit) -> Commit:

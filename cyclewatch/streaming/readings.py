@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from cyclewatch.indicators import SPREAD
 from cyclewatch.operators import cycles, dashboards
 from cyclewatch.operators.align import playing
-from cyclewatch.operators.feed import latest_readings, of_series, usable_rows
+from cyclewatch.operators.feed import ingest_few, latest_readings, of_series, usable_rows
 from cyclewatch.operators.metrics import derive_metrics
 from cyclewatch.operators.resample import monthly_means
 from cyclewatch.schemas import BIGINT, DATE, MEAN, RATIO, READING_KEY, TEXT, TIME, VALUE, schema
@@ -143,8 +143,7 @@ class InversionMonitor(PerSeriesOutput):
         super().__init__(spark, folder, shard_count, playing(catalog, [SPREAD.indicator]))
 
     def summarise(self, batch: DataFrame) -> DataFrame:
-        # Few series are spreads, so they are picked out before any text is parsed.
-        return latest_readings(usable_rows(of_series(batch, self.catalog)))
+        return ingest_few(batch, self.catalog)
 
     def derive(self, readings: DataFrame) -> DataFrame:
         return cycles.current_signals(readings, self.catalog)

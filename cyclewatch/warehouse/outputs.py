@@ -2,10 +2,12 @@
 
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cyclewatch.concurrency import side_by_side
 from cyclewatch.operators import dashboards
 from cyclewatch.sources.csv_files import export_csv, read_csv
 
@@ -62,4 +64,5 @@ def publish_sheets(
         DASHBOARD_SHEET: dashboards.monthly(metrics, catalog).orderBy(*_DATE_ORDER),
         SNAPSHOT_SHEET: _listed_snapshot(metrics, metadata),
     }
-    return {name: _replace(as_text(rows), folder, name) for name, rows in sheets.items()}
+    writes = (partial(_replace, as_text(rows), folder, name) for name, rows in sheets.items())
+    return dict(zip(sheets, side_by_side(metrics.sparkSession, *writes)))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cyclewatch import schemas
+from cyclewatch.concurrency import side_by_side
 from cyclewatch.functions.labels import SNAPSHOT_STATUS, sql_text
 from cyclewatch.indicators import DASHBOARD_MEASURES
 from cyclewatch.operators.metrics import derive_metrics
@@ -46,6 +47,9 @@ class NamedTable(Table):
 
     def declare(self) -> None:
         """Drop and recreate the catalog entry. The stored rows stay as they are."""
+        catalog = self.spark.catalog
+        if catalog.tableExists(self.name) and catalog.getTable(self.name).tableType == "MANAGED":
+            raise ValueError(f"{self.name} is someone's managed table; dropping it would delete its data")
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
         self.spark.sql(
             f"CREATE TABLE {self.name} ({self.schema.toDDL()}, shard INT) USING parquet"
@@ -99,9 +103,12 @@ class Warehouse:
         if observations is not None:
             derived = derive_metrics(observations.repartition(shard_count, "series_id"))
             metrics = derived.select(self.metrics.schema.names)
-        self.metadata.create(shard_count, metadata)
-        self.observations.create(shard_count, observations)
-        self.metrics.create(shard_count, metrics)
+        side_by_side(
+            self.spark,
+            lambda: self.metadata.create(shard_count, metadata),
+            lambda: self.observations.create(shard_count, observations),
+            lambda: self.metrics.create(shard_count, metrics),
+        )
 
     def declare(self, catalog_path: str) -> None:
         """Drop and recreate the database's three tables and two views over what is stored.

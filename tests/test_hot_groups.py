@@ -9,7 +9,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cyclewatch.operators import comovement, ordering, revisions
+from cyclewatch.operators.align import playing
 from cyclewatch.operators.components import connected_components
+from cyclewatch.operators.feed import ingest_few
 from cyclewatch.plans.definitions import definition
 from cyclewatch.plans.series import resample_monthly
 from cyclewatch.schemas import ECONOMIES, RAW_OBSERVATIONS
@@ -49,6 +51,11 @@ def test_running_totals_match_a_running_window(lopsided):
     assert_same_rows(ordering.with_running_totals(lopsided, ["team"], ["id"], ["score"]), expected)
 
 
+def test_series_too_many_to_broadcast_are_ingested_alike(inputs):
+    spreads = playing(inputs.catalog, ["T10Y2Y"])
+    assert_same_rows(ingest_few(inputs.feed, spreads, broadcast_ids=1), ingest_few(inputs.feed, spreads))
+
+
 def test_crowded_series_get_the_same_versions(inputs, data_dir):
     readings = revisions.reading_versions(inputs.feed, crowded_rows=500)
     assert_same_rows(readings, query(data_dir, definition("revision_history")))

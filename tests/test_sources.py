@@ -71,6 +71,14 @@ def test_an_export_replaces_only_itself_and_is_in_order_across_files(spark, data
     assert (tmp_path / "notes.txt").read_text() == "not ours"
 
 
+def test_an_export_refuses_to_replace_other_files(spark, tmp_path):
+    (tmp_path / "out").mkdir()
+    (tmp_path / "out" / "budget.csv").write_text("not ours")
+    with pytest.raises(FileExistsError):
+        export_csv(spark.range(1), str(tmp_path), "out")
+    assert (tmp_path / "out" / "budget.csv").exists()
+
+
 def test_publishing_twice_leaves_the_same_ordered_sheets(spark, data_root, tmp_path, many_tasks, caplog):
     published = []
     for _ in range(2):

@@ -94,6 +94,12 @@ def test_a_shard_can_become_empty(table):
     assert listed(table.read(), "series_id", "value") == [("A", 7)]
 
 
+def test_the_newest_of_many_commits_is_found(table):
+    for version in range(1, 40):
+        table.create(version)
+        assert (table.current().version, table.shard_count()) == (version, version)
+
+
 def test_a_table_must_be_created_before_use(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Table(spark, str(tmp_path), OBSERVATIONS, READING_KEY).read()
