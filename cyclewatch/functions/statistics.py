@@ -35,7 +35,7 @@ def standardised(column: str, group: WindowSpec) -> Column:
 
 
 def clipped(score: Column, limit: float = 3.0) -> Column:
-    """A standard score held within the limit, so that one slip in the data cannot sway a model."""
+    """A score held between -limit and limit, so that one slip in the data cannot sway a model."""
     return F.when(F.abs(score) > limit, F.signum(score) * limit).otherwise(score)
 
 
@@ -51,7 +51,7 @@ def pearson(x: str, y: str) -> Column:
         return F.min(paired) < F.max(paired)
 
     scale = F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))
-    return F.when(varies(x, y) & varies(y, x), finite(F.try_divide(F.regr_sxy(y, x), scale)))
+    return F.when(varies(x, y) & varies(y, x), clipped(finite(F.try_divide(F.regr_sxy(y, x), scale)), 1))
 
 
 def pearson_over(x: str, y: str, frame: WindowSpec) -> Column:

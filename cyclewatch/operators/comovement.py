@@ -78,7 +78,7 @@ def _correlate_tile(tile: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndar
     a, b = np.nonzero(np.triu(belongs, 1))
     steps = np.array_split(np.arange(len(a)), len(a) * len(months) // _CELLS_PER_STEP + 1)
     counts, correlations = np.hstack([_correlate_rows(numbers[a[s]], numbers[b[s]]) for s in steps])
-    return a, b, counts.astype(np.int64), correlations
+    return a, b, counts.astype(np.int64), correlations.clip(-1, 1)
 
 
 def correlate_series(

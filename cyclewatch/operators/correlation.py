@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cyclewatch.functions.dates import month_number
-from cyclewatch.functions.statistics import centred, pearson, pearson_over
+from cyclewatch.functions.statistics import centred, clipped, pearson, pearson_over
 from cyclewatch.indicators import GROWTH, INDUSTRY, SPREAD, UNEMPLOYMENT, Measure
 from cyclewatch.operators.align import ECONOMY_DATE
 from cyclewatch.operators.reports import RELATIONSHIPS, Relationship, centre_related
@@ -40,7 +40,7 @@ def rolling(
         .withColumn("month", month_number("observation_date"))
         .withColumn("results", F.array(*map(correlate, RELATIONSHIPS)))
         .select(*ECONOMY_DATE, F.inline("results"))
-        .withColumn("correlation", F.when(F.col("n_months") >= min_months, F.col("correlation")))
+        .withColumn("correlation", F.when(F.col("n_months") >= min_months, clipped(F.col("correlation"), 1)))
     )
 
 

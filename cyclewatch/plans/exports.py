@@ -24,11 +24,11 @@ def export_snapshot_csv(spark: SparkSession, data_dir: str, folder: str | None =
 def _cells(sheets: dict[str, DataFrame], name: str, row_key: Column) -> DataFrame:
     keyed = sheets[name].withColumns({"sheet": F.lit(name), "row_key": row_key})
     cells = keyed.unpivot(["sheet", "row_key"], sheets[name].columns, "column_name", "cell")
-    return cells.fillna({"cell": ""})
+    return cells.fillna("")
 
 
 def publish_display_tables(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Publish the monthly dashboard and the snapshot as text sheets; return one row per cell."""
+    """Publish the stored series' monthly dashboard and snapshot as text; return one row per cell."""
     inputs = Inputs(spark, data_dir)
     metrics, folder = calculated_metrics(spark, data_dir), folder or scratch_folder(spark, "sheets")
     sheets = outputs.publish_sheets(metrics, inputs.metadata, inputs.catalog, folder)

@@ -15,6 +15,7 @@ from cyclewatch.operators.feed import ingest, of_series
 from cyclewatch.operators.metadata import describe_series, refusal
 from cyclewatch.operators.metrics import derive_metrics
 from cyclewatch.schemas import READING_KEY
+from cyclewatch.sources.csv_files import export_csv
 from cyclewatch.sources.inputs import Inputs
 from cyclewatch.sources.scratch import materialize, scratch_folder
 from cyclewatch.sources.table import Table
@@ -40,23 +41,19 @@ def _copy_of_stored(inputs: Inputs, with_sql: bool = False) -> Warehouse:
     return warehouse
 
 
-def _settings(inputs: Inputs, warehouse: Warehouse, run_time: datetime) -> LoadSettings:
-    return LoadSettings(
+def full_load_run(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Load the whole feed and export; return the stored metrics with each series' `last_updated`."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = _copy_of_stored(inputs)
+    settings = LoadSettings(
         run_time=run_time,
         feed=inputs.path("raw_observations"),
         series_info=inputs.path("series_info"),
         catalog=inputs.path("series_catalog"),
         warehouse=warehouse.folder,
-        exports=scratch_folder(inputs.spark, "exports"),
-        database=warehouse.database,
+        exports=scratch_folder(spark, "exports"),
     )
-
-
-def full_load_run(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """Load the whole feed and export; return the stored metrics with each series' `last_updated`."""
-    inputs = Inputs(spark, data_dir)
-    warehouse = _copy_of_stored(inputs)
-    run_load(spark, _settings(inputs, warehouse, run_time))
+    run_load(spark, settings)
     updates = warehouse.metadata.read().select("series_id", "last_updated")
     return warehouse.metrics.read().join(updates, "series_id", "left")
 
@@ -67,7 +64,7 @@ def first_load(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
     warehouse = _scratch_warehouse(spark, with_sql=True)
     warehouse.create(inputs.shard_count())
     warehouse.declare(inputs.path("series_catalog"))
-    run_load(spark, _settings(inputs, warehouse, run_time))
+    Load.prepare(warehouse, inputs.feed, inputs.series_info, inputs.catalog, run_time).run()
     depths = (
         warehouse.select("observations")
         .groupBy("series_id")
@@ -148,7 +145,7 @@ def warehouse_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     return _copy_of_stored(Inputs(spark, data_dir), with_sql=True).select("dashboard_wide")
 
 
-def _upsert(table: Table, incoming: DataFrame, rule: Callable[..., DataFrame], run_time: datetime) -> DataFrame:
+def _upsert(table: Table, incoming: DataFrame, rule: Callable, run_time: datetime) -> DataFrame:
     """Merge a batch that spans the whole table, and read the table back with each row's action."""
     table.merge(incoming, partial(rule, run_time=run_time), range(table.shard_count()))
     return table.read_actions()
@@ -160,8 +157,9 @@ def upsert_metadata(spark: SparkSession, data_dir: str, run_time: datetime = RUN
     table = _scratch_warehouse(spark).metadata
     table.create(inputs.shard_count(), inputs.metadata)
     offered = describe_series(inputs.catalog, inputs.series_info).withColumn("refusal", refusal())
-    refused = offered.where(F.col("refusal").isNotNull()).groupBy("refusal").count()
-    log.info("Refused metadata rows: %s", dict(refused.collect()))
+    reports = scratch_folder(spark, "reports")
+    refused = export_csv(offered.where(F.col("refusal").isNotNull()), reports, "refused_metadata")
+    log.info("Refused %d metadata rows, which are listed in %s", refused, reports)
     return _upsert(table, offered.where(F.col("refusal").isNull()), merge.merge_metadata, run_time)
 
 
@@ -179,6 +177,7 @@ def upsert_metrics(spark: SparkSession, data_dir: str, run_time: datetime = RUN_
     table = _scratch_warehouse(spark).metrics
     shard_count = inputs.shard_count()
     table.create(shard_count, derive_metrics(inputs.observations.repartition(shard_count, "series_id")))
+
     readings = materialize(ingest(inputs.feed, inputs.catalog).select(*READING_KEY, "value"), "batch")
     stored = of_series(inputs.observations, readings.select("series_id").distinct())
     histories = merge.overlay(table.by_shard(stored), table.by_shard(readings))

@@ -112,10 +112,10 @@ class Table:
         empty = Commit(self.current().version + 1 if self.exists() else 0, [None] * shard_count)
         self.commit(empty if rows is None else self._write(rows, range(shard_count), empty))
 
-    def stage(self, rows: DataFrame, shards: Sequence[int]) -> Commit:
-        """Write the rows as the new content of the shards, unseen until they are committed."""
+    def stage(self, shards: Sequence[int], rewrite: Callable[[DataFrame], DataFrame]) -> Commit:
+        """Write `rewrite(stored rows)` as the shards' new content, unseen until it is committed."""
         current = self.current()
-        return self._write(rows, shards, replace(current, version=current.version + 1))
+        return self._write(rewrite(self.read(shards)), shards, replace(current, version=current.version + 1))
 
     def commit(self, staged: Commit) -> None:
         """Make a staged write the table's state. Fails if another write got there first."""
@@ -136,16 +136,17 @@ class Table:
         if batch_id is not None and batch_id <= self.current().batch_id:
             return
         shards = self.shards_of(incoming) if shards is None else shards
-        merged = combine(self.by_shard(self.read(shards)), self.by_shard(incoming))
-        staged = self.stage(merged, shards)
+        staged = self.stage(shards, lambda stored: combine(self.by_shard(stored), self.by_shard(incoming)))
         self.commit(staged if batch_id is None else replace(staged, batch_id=batch_id))
 
     def stage_replacement(self, ids: DataFrame, rows: DataFrame, shards: Sequence[int]) -> Commit:
         """Stage `rows` in place of all stored rows whose first key column is among `ids`."""
-        kept = self.read(shards).join(ids, self.key[0], "left_anti")
-        columns = self.schema.names
-        parts = [self.by_shard(part.select(columns)) for part in (kept, rows)]
-        return self.stage(parts[0].unionByName(parts[1]), shards)
+
+        def rewrite(stored: DataFrame) -> DataFrame:
+            kept = stored.join(ids, self.key[0], "left_anti")
+            return self.by_shard(kept).union(self.by_shard(rows.select(kept.columns)))
+
+        return self.stage(shards, rewrite)
 
     def unused_folders(self) -> list[str]:
         """Writes that the present state does not need, for a retention job to remove."""

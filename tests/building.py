@@ -78,8 +78,8 @@ def monthly_dashboard(economies: dict[int, dict[str, Sequence]], year: int = 201
     """A monthly dashboard from each economy's columns; other measures are null."""
     measures = names(DASHBOARD_MEASURES)
     rows = [
-        (economy_id, month(index, year), *(round(given[m][index], 8) if m in given else None for m in measures))
-        for economy_id, given in economies.items()
+        (key, month(index, year), *(round(given[m][index], 8) if m in given else None for m in measures))
+        for key, given in economies.items()
         for index in range(len(next(iter(given.values()))))
     ]
     kinds = dict.fromkeys(measures, schemas.MEAN)

@@ -44,7 +44,7 @@ def test_quantiles_are_observed_values_within_half_a_percent(spark, large_dir, p
 
 def test_pooled_percentiles_are_monotonic_and_close(spark, large_dir, pooled):
     placed = comparisons.approx_pooled_percentile(spark, large_dir)
-    rows = placed.select("indicator", F.col("value").cast("double"), "pooled_percentile").toArrow().to_pandas()
+    rows = placed.withColumn("value", F.col("value").cast("double")).toArrow().to_pandas()
     assert len(rows) == len(pooled)
     for _, pool in rows.sort_values("value").groupby("indicator"):
         below = (pool["value"].rank(method="min") - 1) / len(pool) * 100
@@ -57,8 +57,11 @@ def test_pooled_percentiles_are_monotonic_and_close(spark, large_dir, pooled):
 def test_feed_coverage_is_within_five_percent(spark, large_dir):
     exact = """
         SELECT CASE grouping(month, day) WHEN 0 THEN 'day' WHEN 1 THEN 'month' ELSE 'all' END,
-            coalesce(day, month), count(*), count(DISTINCT series_id), count(DISTINCT (series_id, observation_date))
-        FROM (SELECT *, fetched_at::DATE AS day, date_trunc('month', day)::DATE AS month FROM raw_observations)
+            coalesce(day, month), count(*),
+            count(DISTINCT series_id), count(DISTINCT (series_id, observation_date))
+        FROM (
+            SELECT *, fetched_at::DATE AS day, date_trunc('month', day)::DATE AS month FROM raw_observations
+        )
         WHERE series_id IS NOT NULL AND observation_date IS NOT NULL
         GROUP BY ROLLUP (month, day)
     """
@@ -71,8 +74,9 @@ def test_feed_coverage_is_within_five_percent(spark, large_dir):
 
 def check_neighbors(monthly):
     found = neighbors.most_similar(monthly).toArrow().to_pandas().sort_values(["series_id", "position"])
-    means = monthly.where(F.year("month_date").between(2022, 2024)).withColumn("value", F.col("value").cast("double"))
-    table = means.toArrow().to_pandas().pivot(index="series_id", columns="month_date", values="value").dropna()
+    recent = monthly.where(F.year("month_date").between(2022, 2024))
+    means = recent.withColumn("value", F.col("value").cast("double")).toArrow().to_pandas()
+    table = means.pivot(index="series_id", columns="month_date", values="value").dropna()
     table = table[table.nunique(axis=1) > 1]
     truth = np.corrcoef(table)
     np.fill_diagonal(truth, -np.inf)
@@ -95,6 +99,7 @@ def test_neighbors_of_stored_series(spark, large_dir):
 @pytest.mark.parametrize("unrelated, copies", [(3, 0), (3000, 1500)])
 def test_neighbors_among_pure_noise_and_many_copies(spark, unrelated, copies):
     shapes = np.random.default_rng(0).normal(size=(unrelated, 36)).round(4)
-    wide = pd.DataFrame(np.vstack([shapes, shapes[[0] * copies]]), columns=[month(n, 2022) for n in range(36)])
+    months = [month(n, 2022) for n in range(36)]
+    wide = pd.DataFrame(np.vstack([shapes, shapes[[0] * copies]]), columns=months)
     rows = wide.assign(series_id=wide.index.astype(str)).melt("series_id", var_name="month_date")
     check_neighbors(spark.createDataFrame(rows).withColumn("value", F.col("value").cast(MEAN)))

@@ -27,7 +27,7 @@ def test_set_up_load_publish_report_and_query(spark, tmp_path, capsys):
     assert "1 series loaded, 12 failed" in summary
 
     run("publish", **stored, output=tmp_path / "sheets")
-    assert sorted(path.name for path in (tmp_path / "sheets").iterdir()) == ["Current Snapshot", "Dashboard Data"]
+    assert {path.name for path in (tmp_path / "sheets").iterdir()} == {"Current Snapshot", "Dashboard Data"}
 
     report = run("report", "cycle_phase", **stored)
     assert "Economic Cycle Phase" in report and "RECESSION" in report

@@ -40,7 +40,8 @@ def test_percent_change_is_the_exact_ratio_rounded_once(pairs):
 def test_means_are_exact_and_rounded_once(groups):
     rows = [(key, Decimal(tick).scaleb(-4)) for key, group in enumerate(groups) for tick in group]
     by_key = frame("key int, value decimal(15,4)", rows).groupBy("key")
-    for key, fine, coarse in by_key.agg(exact.period_mean("value"), exact.rounded_mean(F.col("value"))).collect():
+    means = by_key.agg(exact.period_mean("value"), exact.rounded_mean(F.col("value")))
+    for key, fine, coarse in means.collect():
         mean = Fraction(sum(groups[key]), len(groups[key]) * 10_000)
         assert (fine, coarse) == (half_away(mean, 8), half_away(mean, 4))
 
@@ -78,7 +79,8 @@ def test_dates_are_parsed_strictly():
     # Corrupt text, made up for the test.
     invalid = [None, "", "2021-02-29", "2020-1-5", "2020", "2020-01-05T00", "2020-01-05\n", "0000-01-01"]
     expected = {" 2020-02-29 ": date(2020, 2, 29), "1582-10-10": date(1582, 10, 10)} | dict.fromkeys(invalid)
-    assert dict(frame("text string", zip(expected)).select("text", parse_date(F.col("text"))).collect()) == expected
+    parsed = frame("text string", zip(expected)).select("text", parse_date(F.col("text")))
+    assert dict(parsed.collect()) == expected
 
 
 def test_periods_between_match_counting_day_by_day():
@@ -90,7 +92,8 @@ def test_periods_between_match_counting_day_by_day():
         "A": lambda day: day.year,
     }
     starts = [date(1969, 12, 24) + timedelta(days=n) for n in range(12)]
-    spans = [(code, a, a + timedelta(days=n)) for code in period_of for a in starts for n in (*range(1, 16), 95, 740)]
+    lengths = [timedelta(days=n) for n in (*range(1, 16), 95, 740)]
+    spans = [(code, start, start + length) for code in period_of for start in starts for length in lengths]
     rows = frame("code string, a date, b date", spans)
     for code, a, b, count in rows.select("*", dates.periods_between(*map(F.col, rows.columns))).collect():
         touched = {period_of[code](a + timedelta(days=n)) for n in range((b - a).days)}
@@ -194,7 +197,11 @@ def test_scrubbing_and_clipping_keep_nulls():
                 "Positive": [[0.2], [None]],
             },
         ),
-        (labels.DIRECT_STRENGTH, "correlation", {"Strong Positive": [[0.51]], "Moderate": [[0.5], [-0.9], [None]]}),
+        (
+            labels.DIRECT_STRENGTH,
+            "correlation",
+            {"Strong Positive": [[0.51]], "Moderate": [[0.5], [-0.9], [None]]},
+        ),
         (labels.RuleSet({"it's \\ up": "x > 0"}, "down"), "x", {"it's \\ up": [[1]], "down": [[0]]}),
     ],
 )

@@ -47,7 +47,8 @@ def test_ranks_match_a_ranking_window(lopsided):
 
 
 def test_running_totals_match_a_running_window(lopsided):
-    expected = lopsided.withColumn("running_score", F.sum("score").over(Window.partitionBy("team").orderBy("id")))
+    running = F.sum("score").over(Window.partitionBy("team").orderBy("id"))
+    expected = lopsided.withColumn("running_score", running)
     assert_same_rows(ordering.with_running_totals(lopsided, ["team"], ["id"], ["score"]), expected)
 
 
@@ -64,7 +65,8 @@ def test_crowded_series_get_the_same_versions(inputs, data_dir):
 
 
 def test_one_reading_polled_without_end_is_versioned_across_tasks():
-    polls = [(n, "A", "2020-01-01", str(n // 3 % 2), n, FETCHED_AT + timedelta(seconds=n // 2)) for n in range(900)]
+    moments = [FETCHED_AT + timedelta(seconds=n // 2) for n in range(900)]
+    polls = [(n, "A", "2020-01-01", str(n // 3 % 2), n, moment) for n, moment in enumerate(moments)]
     feed = frame(RAW_OBSERVATIONS, polls + polls[:1] * 500)
     versions = revisions.reading_versions(feed, crowded_rows=10)
     assert listed(versions, "version") == list(range(1, 301))
@@ -81,7 +83,8 @@ def test_a_chain_of_links_makes_one_group(block_members):
     waves = [np.sin(np.arange(48) * np.pi * k / 24) for k in range(1, 12)]
     chain = {economy_id: sum(waves[n : n + 3]) for n, economy_id in enumerate([5, 3, 8, 2, 7, 4, 6])}
     loners = {10: np.ones(48), 11: chain[5][:35], 12: chain[5], 13: chain[5], 14: -chain[5]}
-    dashboard = monthly_dashboard({key: {"industrial_prod_yoy": wave} for key, wave in (chain | loners).items()})
+    growth = chain | loners
+    dashboard = monthly_dashboard({key: {"industrial_prod_yoy": wave} for key, wave in growth.items()})
     blocs = dict.fromkeys([*chain, 10, 11, 14, 15], 1) | {12: None, 13: 2}
     economies = frame(ECONOMIES, [(key, "", bloc) for key, bloc in blocs.items()])
     groups = listed(comovement.group_economies(dashboard, economies, block_members=block_members))

@@ -37,7 +37,10 @@ def prepare(spark, folder, readings, database=None):
     """Inputs with the readings as their feed, and a warehouse of the stored series."""
     write_inputs(
         folder,
-        series_catalog=[*catalog_rows("good", "new", "undated", "blank", "huge", "jumps"), ("untitled", None, "", 1)],
+        series_catalog=[
+            *catalog_rows("good", "new", "undated", "blank", "huge", "jumps"),
+            ("untitled", None, "", 1),
+        ],
         series_metadata=[(name, "Old title", "M", "", "", "", STORED_AT) for name in STORED],
         observations=monthly_rows(**STORED),
         raw_observations=feed_rows(*readings),

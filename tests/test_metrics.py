@@ -81,7 +81,8 @@ def test_only_a_series_whose_rounded_change_overflows_is_dropped():
         yearly=[1, 11, 121, 1331, 14641],
     )
     dropped = ["falls", "rounds_up", "yearly"]
-    assert listed(derive_metrics(stored), "series_id", "mom_change") == [("fits", None), ("fits", 999999.9999)]
+    kept = listed(derive_metrics(stored), "series_id", "mom_change")
+    assert kept == [("fits", None), ("fits", 999999.9999)]
     assert listed(overflowing_rows(stored), "series_id") == dropped
     assert set(listed(may_overflow(stored))) >= set(dropped)
 
@@ -89,8 +90,10 @@ def test_only_a_series_whose_rounded_change_overflows_is_dropped():
 def test_a_huge_level_costs_no_precision():
     wiggles = [Decimal(n) / 10_000 for n in (3, 1, 4, 1, 5, 9, 2, 6)]
     high = observations(A=[99_999_999_999 + wiggle for wiggle in wiggles])
-    assert listed(derive_metrics(high), "z_score") == listed(derive_metrics(observations(A=wiggles)), "z_score")
-    assert listed(profile_series(high), "std_value") == [pytest.approx(float(statistics.stdev(wiggles)), rel=1e-12)]
+    low = observations(A=wiggles)
+    assert listed(derive_metrics(high), "z_score") == listed(derive_metrics(low), "z_score")
+    deviation = float(statistics.stdev(wiggles))
+    assert listed(profile_series(high), "std_value") == [pytest.approx(deviation, rel=1e-12)]
 
 
 def test_a_z_score_exactly_on_a_tie_rounds_away_from_zero():

@@ -46,12 +46,15 @@ def dashboard(spark, data_dir):
 
 
 def test_recession_probabilities_maximise_the_likelihood_of_early_labels(inputs):
-    scored, _ = recessions.warn_from_spread(monthly_spreads(inputs.observations, inputs.catalog), inputs.recessions)
-    labels = inputs.recessions.where(F.year("month_date") < 2020).withColumn("month_date", F.add_months("month_date", -12))
+    spreads = monthly_spreads(inputs.observations, inputs.catalog)
+    scored, _ = recessions.warn_from_spread(spreads, inputs.recessions)
+    early = inputs.recessions.where(F.year("month_date") < 2020)
+    labels = early.withColumn("month_date", F.add_months("month_date", -12))
     rows = table(scored)
     examples = rows.merge(table(labels).dropna())
     intercept, slope = newton_logistic(examples["spread"], examples["in_recession"])
-    np.testing.assert_allclose(rows["probability"], 1 / (1 + np.exp(-intercept - slope * rows["spread"])), atol=1e-5)
+    expected = 1 / (1 + np.exp(-intercept - slope * rows["spread"]))
+    np.testing.assert_allclose(rows["probability"], expected, atol=1e-5)
 
 
 @pytest.mark.parametrize("slip", [1e3, 1e10])
@@ -77,13 +80,15 @@ def test_the_recession_nowcast_is_accurate_on_held_out_months_without_seeing_the
     assert area >= 0.8 and recessions.area_under_roc(scored) == pytest.approx(area, abs=0.005)
 
     until_2023 = F.year("observation_date") <= 2023
-    blind, _ = recessions.nowcast(dashboard.where(until_2023), inputs.recessions.where(F.year("month_date") < 2022))
+    early_labels = inputs.recessions.where(F.year("month_date") < 2022)
+    blind, _ = recessions.nowcast(dashboard.where(until_2023), early_labels)
     assert listed(blind.drop("actual")) == listed(scored.where(until_2023).drop("actual"))
 
 
 def test_forecasts_beat_repeating_december_and_their_intervals_hold(spark, inputs, data_dir):
     december = monthly_means(inputs.observations).where(F.col("month_date") == date(2024, 12, 1))
-    rows = table(modelling.series_forecast(spark, data_dir).join(december.select("series_id", "value"), "series_id")).dropna()
+    forecasts = modelling.series_forecast(spark, data_dir)
+    rows = table(forecasts.join(december.select("series_id", "value"), "series_id")).dropna()
     errors = rows[["forecast", "value"]].sub(rows["actual"], axis=0).abs().groupby(rows["series_id"]).sum()
     ratios = (errors["forecast"] / errors["value"])[errors["value"] > 0]
     assert len(ratios) >= 200 and ratios.median() <= 0.98
@@ -113,14 +118,21 @@ def test_policy_rules_match_least_squares(dashboard):
     for economy_id, row in fitted.dropna().iterrows():
         rate, *inputs = months.get_group(economy_id)[names(policy_rule.MEASURES)].to_numpy().T
         coefficients, (error,), *_ = np.linalg.lstsq(np.column_stack([np.ones(len(rate)), *inputs]), rate)
-        np.testing.assert_allclose(row.iloc[1:], [*coefficients, 1 - error / rate.var() / len(rate)], atol=1e-9)
+        explained = 1 - error / rate.var() / len(rate)
+        np.testing.assert_allclose(row.iloc[1:], [*coefficients, explained], atol=1e-9)
 
 
 def test_degenerate_policy_rules():
     x, z = np.random.default_rng(0).normal(size=(2, 24)).round(4)
     nearly = 3 * x + np.eye(24)[0] / 10_000
-    cases = [(x, x, 0.1 + 3 * x), (x, [0.1] * 24, z), ([0.3] * 24, x, z), (1 + x + 2 * nearly, x, nearly), (x[1:], x, z)]
-    dashboard = monthly_dashboard({n: dict(zip(names(policy_rule.MEASURES), case)) for n, case in enumerate(cases)})
+    on_one_line = (x, x, 0.1 + 3 * x)
+    constant_input = (x, [0.1] * 24, z)
+    constant_rate = ([0.3] * 24, x, z)
+    nearly_on_one_line = (1 + x + 2 * nearly, x, nearly)
+    too_short = (x[1:], x, z)
+    cases = [on_one_line, constant_input, constant_rate, nearly_on_one_line, too_short]
+    columns = names(policy_rule.MEASURES)
+    dashboard = monthly_dashboard({n: dict(zip(columns, case)) for n, case in enumerate(cases)})
     assert [row[2:] for row in listed(policy_rule.fit_policy_rules(dashboard))] == [
         (None, None, None, None),
         (None, None, None, None),
@@ -148,7 +160,8 @@ def test_clusters_are_settled_and_independent_of_partitioning(many_tasks):
 
 def test_there_are_no_more_clusters_than_distinct_points():
     levels = {1: [0.1] * 3, 2: [7], 3: [0.1], 4: [7], 5: [0.05, 0.15]}
-    dashboard = monthly_dashboard({n: dict.fromkeys(names(clusters.TRAITS.values()), v) for n, v in levels.items()})
+    measures = names(clusters.TRAITS.values())
+    dashboard = monthly_dashboard({n: dict.fromkeys(measures, values) for n, values in levels.items()})
     assert listed(clusters.cluster_economies(dashboard), "cluster") == [1, 2, 1, 2, 1]
 
 
@@ -204,13 +217,15 @@ def test_growth_impacts_add_up_and_releases_improve_on_the_prior(growth_paths):
     assert set(rows["kind"]) == {"prior", "stored", "new_data", "revision"}
     assert rows["release"].eq(paths.cumcount()).all() and paths["kind"].first().eq("prior").all()
     np.testing.assert_allclose(paths["impact"].cumsum(), rows["nowcast"], atol=1e-9)
-    first, last = ((ends - paths["actual"].last()).abs() for ends in (paths["nowcast"].first(), paths["nowcast"].last()))
+    actual = paths["actual"].last()
+    first, last = (paths["nowcast"].first() - actual).abs(), (paths["nowcast"].last() - actual).abs()
     assert first.count() >= 5 and last.median() < 0.8 * first.median()
 
 
 def test_later_fetches_never_change_an_earlier_growth_estimate(growth_paths, inputs):
     cutoff = F.lit(datetime(2025, 10, 20).isoformat()).cast("timestamp_ntz")
-    sources = (inputs.feed.where(F.col("fetched_at") < cutoff), inputs.catalog, inputs.observations, inputs.metadata)
+    known = inputs.feed.where(F.col("fetched_at") < cutoff)
+    sources = (known, inputs.catalog, inputs.observations, inputs.metadata)
     by_then = growth_paths.where(F.col("released_at") < cutoff)
     early = nowcast_growth(*sources, first_quarter=date(2025, 7, 1)).dropna(subset="released_at")
     assert_same_rows(early.drop("actual"), by_then.drop("actual"))

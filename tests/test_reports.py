@@ -71,10 +71,11 @@ def test_coverage_counts_unrelated_series_and_exactly_one_half_is_not_strong():
 
 
 def test_the_snapshot_is_listed_by_code_point_with_null_categories_last():
-    listing = [("", "z"), ("B", " z"), ("B", "Z"), ("B", "a"), ("B", "￮"), ("B", "😀"), ("a", "A"), (None, "A")]
+    listing = [("", "z"), *(("B", title) for title in (" z", "Z", "a", "￮", "😀")), ("a", "A"), (None, "A")]
     described = [(f"S{9 - n}", title, "M", "", "", category) for n, (category, title) in enumerate(listing)]
-    report = reports.snapshot(metrics(*((row[0], month(0), 1) for row in described)), frame(SERIES_METADATA, described))
-    assert [(row.position, row.series_id) for row in report.collect()] == [(n + 1, f"S{9 - n}") for n in range(8)]
+    readings = metrics(*((row[0], month(0), 1) for row in described))
+    report = reports.snapshot(readings, frame(SERIES_METADATA, described))
+    assert [row[:2] for row in report.collect()] == [(f"S{9 - n}", n + 1) for n in range(8)]
 
 
 @pytest.mark.parametrize("name", reports.HEADINGS)

@@ -36,7 +36,8 @@ def test_the_trend_solves_the_penalised_least_squares_problem(frequency, penalty
 
 
 def test_a_straight_line_is_its_own_trend_whatever_the_gaps():
-    trend = smoothing.extract_trend(observations(A=[1, None, 2, 3, 4]), frame(SERIES_METADATA, [("A", "", "M")]))
+    metadata = frame(SERIES_METADATA, [("A", "", "M")])
+    trend = smoothing.extract_trend(observations(A=[1, None, 2, 3, 4]), metadata)
     assert listed(trend, "trend") == [1, 2, 3, 4]
 
 
@@ -74,7 +75,8 @@ def test_filled_months_are_not_passed_on():
 
 
 def test_interpolation_is_by_days_and_never_extrapolates():
-    stored = frame(OBSERVATIONS, [("A", date(2021, 1, 22), 0), ("A", date(2021, 3, 13), -50), ("B", month(0), 7)])
+    readings = [("A", date(2021, 1, 22), 0), ("A", date(2021, 3, 13), -50), ("B", month(0), 7)]
+    stored = frame(OBSERVATIONS, readings)
     assert listed(resample.interpolate_monthly(stored)) == [
         ("A", date(2021, 2, 1), -10, True),
         ("A", date(2021, 3, 1), -38, True),

@@ -19,7 +19,8 @@ from cyclewatch.warehouse import outputs
 from tests.building import FETCHED_AT, catalog, feed, frame, listed
 from tests.comparing import assert_same_rows
 
-TRICKY = [None, "", " a ", '"', '""', "a\\", '\\"', "a,b", "a\rb", "a\r\nb", "\n", "#x", "﻿x", "\\N", "\0", "é😀"]
+QUOTING = ['"', '""', "a\\", '\\"', "a,b", "a\rb", "a\r\nb", "\n"]
+TRICKY = [None, "", " a ", "#x", "\ufeffx", "\\N", "\0", "é😀", *QUOTING]
 texts = st.lists(st.none() | st.text(' ",\\\r\n#aé😀', max_size=6), min_size=30, max_size=60)
 
 
@@ -100,7 +101,8 @@ def test_display_text_has_all_places_and_no_exponent(configure, ansi):
 def test_accepted_and_quarantined_rows_hold_every_landing_number_once(spark, inputs, data_dir, tmp_path):
     rejected = ingestion.quarantine_raw_rows(spark, data_dir, str(tmp_path / "rows"))
     accepted = spark.read.parquet(str(tmp_path / "rows" / "verdict=accepted"))
-    assert_same_rows(rejected.select("seq").union(accepted.select("seq")), inputs.feed.select("seq").distinct())
+    both = rejected.select("seq").union(accepted.select("seq"))
+    assert_same_rows(both, inputs.feed.select("seq").distinct())
 
 
 def answers(*bodies):
@@ -142,7 +144,8 @@ def test_entries_keep_their_positions_whatever_they_hold():
         {"date": 20200101, "value": 99999999999.99994999},
         {"value": 25E-1}, {"value": 1e400}, {"value": true}, {"value": [1]}, {"value": null}, {}
     ]}\n"""
-    rows = listed(unpack(answers(body, '{"observations": []}')), "outcome", "position", "observation_date", "value")
+    unpacked = unpack(answers(body, '{"observations": []}'))
+    rows = listed(unpacked, "outcome", "position", "observation_date", "value")
     assert rows == [
         ("ok", 1, date(2020, 1, 1), 10),
         ("ok", 2, None, 99999999999.9999),

@@ -71,14 +71,14 @@ def test_a_failed_write_leaves_the_table_intact(table):
 
 def test_uncommitted_writes_and_half_written_commits_are_ignored(table):
     before = listed(table.read())
-    staged = table.stage(observations(A=[9]), range(4))
+    staged = table.stage(range(4), lambda stored: observations(A=[9]))
     (Path(table.folder) / "_commits" / "cut-off.draft").write_text('{"version": 1, "wri')
     assert listed(table.read()) == before
     assert table.unused_folders() == [f"{table.folder}/{staged.last_write}"]
 
 
 def test_the_slower_of_two_writers_fails(table):
-    staged = table.stage(observations(A=[9]), range(4))
+    staged = table.stage(range(4), lambda stored: observations(A=[9]))
     table.merge(observations(B=[8]), upsert)
     with pytest.raises(FileExistsError):
         table.commit(staged)
@@ -86,7 +86,7 @@ def test_the_slower_of_two_writers_fails(table):
 
 def test_rows_outside_the_named_shards_are_an_error_and_not_lost(table):
     with pytest.raises(ValueError, match="not being written"):
-        table.stage(table.read(), [0])
+        table.merge(table.read(), upsert, shards=[0])
 
 
 def test_a_shard_can_become_empty(table):
