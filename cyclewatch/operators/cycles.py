@@ -1,4 +1,4 @@
-"""Business cycles over time: phases, drawdowns and inversions of the yield curve."""
+"""Business cycles over time: phases, turning points, drawdowns and inversions of the yield curve."""
 
 from collections.abc import Sequence
 
@@ -12,10 +12,12 @@ from cyclewatch.indicators import SPREAD
 from cyclewatch.operators.align import ECONOMY_DATE, playing, with_roles
 from cyclewatch.operators.feed import of_series
 from cyclewatch.operators.metrics import in_date_order, so_far, valued, whole
+from cyclewatch.operators.ordering import first_rows
 from cyclewatch.operators.reports import real_rate
 from cyclewatch.operators.resample import monthly_means
 
 OUTPUT_INDICATORS = ("GDP", "INDPRO", "PAYEMS")
+TURN_MONTHS = 6
 TRANSITION_HORIZONS = (1, 12)
 BACKTEST_HORIZONS = (6, 12, 18, 24)
 
@@ -67,6 +69,44 @@ def phase_transitions(phases: DataFrame, horizons: Sequence[int] = TRANSITION_HO
     return counts.withColumn("share", F.col("n_pairs") / departures)
 
 
+def turns(
+    observations: DataFrame,
+    catalog: DataFrame,
+    indicators: Sequence[str] = OUTPUT_INDICATORS,
+    months: int = TURN_MONTHS,
+) -> DataFrame:
+    """Alternating peaks and troughs of monthly means, dated after Bry and Boschan (1971).
+
+    A peak is above all the `months` before it and not below those after it, and the series must
+    reach that far on both sides. Troughs mirror this. Of several peaks without a trough between
+    them the highest stands, the earliest on ties.
+    """
+    by_month = Window.partitionBy("series_id").orderBy("month")
+    before, after = by_month.rangeBetween(-months, -1), by_month.rangeBetween(1, months)
+    value, month = F.col("value"), F.col("month")
+    margin = F.least(month - F.min(month).over(whole(by_month)), F.max(month).over(whole(by_month)) - month)
+    kind = (
+        F.when(margin < months, None)
+        .when((value > F.max(value).over(before)) & (value >= F.max(value).over(after)), "peak")
+        .when((value < F.min(value).over(before)) & (value <= F.min(value).over(after)), "trough")
+    )
+    chosen = playing(catalog, indicators)
+    candidates = (
+        monthly_means(of_series(observations, chosen).repartition("series_id"))
+        .withColumn("month", month_number("month_date"))
+        .withColumn("kind", kind)
+        .where(F.col("kind").isNotNull())
+        .withColumn("switches", F.col("kind") != F.lag("kind").over(by_month))
+        .withColumn("run", F.count_if("switches").over(so_far(by_month)))
+    )
+    furthest_first = [F.when(F.col("kind") == "peak", -value).otherwise(value), month]
+    standing = first_rows(candidates, ["series_id", "run"], furthest_first)
+    timed = standing.withColumn("phase_months", month - F.lag(month).over(by_month))
+    return with_roles(timed, chosen).select(
+        "economy_id", "series_id", "month_date", "kind", "value", "phase_months"
+    )
+
+
 def drawdowns(
     observations: DataFrame, catalog: DataFrame, indicators: Sequence[str] = OUTPUT_INDICATORS
 ) -> DataFrame:

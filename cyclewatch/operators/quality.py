@@ -1,14 +1,24 @@
-"""Find what is wrong with stored series: gaps, staleness and spikes."""
+"""Find what is wrong with stored series: gaps, staleness, wrong frequencies, spikes and slips."""
 
-from pyspark.sql import DataFrame, Window
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclewatch.functions.dates import periods_between
 from cyclewatch.functions.exact import to_ticks
 from cyclewatch.operators.metrics import in_date_order, valued
+from cyclewatch.schemas import READING_KEY, VALUE
 
 SPIKE_DEVIATIONS = 10
 
+# The median number of days between readings that each frequency gives.
+FREQUENCY_GAPS = {"D": (1, 3), "W": (7, 7), "BW": (14, 14), "M": (28, 31), "Q": (89, 92), "A": (365, 366)}
+
+# A slipped value, with its point moved back by up to this many places, is this near both neighbours.
+SLIP_PLACES = 3
+SLIP_TOLERANCE = Decimal("0.1")
+
 
 def _with_previous_date(observations: DataFrame) -> DataFrame:
     return valued(observations).withColumn("previous", F.lag("observation_date").over(in_date_order()))
@@ -52,6 +62,16 @@ def measure_freshness(observations: DataFrame, metadata: DataFrame) -> DataFrame
     return lagging.withColumn("periods_behind", F.col("days_behind") / F.col("usual_gap_days"))
 
 
+def audit_frequencies(observations: DataFrame, metadata: DataFrame) -> DataFrame:
+    """The series whose dates show another frequency than the declared one, which may be null."""
+    gap = F.col("usual_gap_days")
+    observed = F.coalesce(*(F.when(gap.between(*days), code) for code, days in FREQUENCY_GAPS.items()))
+    spacings = measure_freshness(observations, metadata).select(
+        "series_id", F.col("frequency").alias("declared"), observed.alias("observed"), gap
+    )
+    return spacings.where(F.col("observed") != F.coalesce("declared", F.lit("")))
+
+
 def find_spikes(observations: DataFrame, deviations: int = SPIKE_DEVIATIONS) -> DataFrame:
     """Readings whose step is more than so many median absolute deviations from the median step."""
     series = Window.partitionBy("series_id")
@@ -62,4 +82,22 @@ def find_spikes(observations: DataFrame, deviations: int = SPIKE_DEVIATIONS) ->
     scaled = excess.withColumn("usual", F.median(F.abs("excess")).over(series).cast("long"))
     spikes = scaled.where((F.col("usual") > 0) & (F.abs("excess") > F.col("usual") * deviations))
     score = F.col("excess") / F.col("usual")
-    return spikes.select("series_id", "observation_date", "value", "step", score.alias("score"))
+    return spikes.select(*READING_KEY, "value", "step", score.alias("score"))
+
+
+def find_slips(observations: DataFrame) -> DataFrame:
+    """Readings that fit both neighbours once the decimal point moves `places` to the right."""
+    suggested = F.col("value") * F.pow(10, "places").cast("decimal(7,3)")
+
+    def fits(neighbour: str) -> Column:
+        return F.abs(suggested - F.col(neighbour)) <= F.abs(neighbour) * SLIP_TOLERANCE
+
+    shortfall = F.rint(F.log10(F.try_divide(F.col("before").cast("double"), "value")))
+    return (
+        valued(observations)
+        .withColumn("before", F.lag("value").over(in_date_order()))
+        .withColumn("after", F.lead("value").over(in_date_order()))
+        .withColumn("places", F.when(F.abs(shortfall).between(1, SLIP_PLACES), shortfall.cast("int")))
+        .where(F.col("places").isNotNull() & fits("before") & fits("after"))
+        .select(*READING_KEY, "value", "places", suggested.try_cast(VALUE).alias("suggested_value"))
+    )

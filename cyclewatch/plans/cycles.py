@@ -22,6 +22,12 @@ def cycle_phase_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return cycles.phase_transitions(cycle_phase_history(spark, data_dir))
 
 
+def turning_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The peaks and troughs of output, industry and payrolls, which date cycles without labels."""
+    inputs = Inputs(spark, data_dir)
+    return cycles.turns(inputs.observations, inputs.catalog)
+
+
 def output_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fall of output, industry or payrolls below its peak, with trough, depth and recovery."""
     inputs = Inputs(spark, data_dir)

@@ -5,7 +5,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cyclewatch.operators import revisions
+from cyclewatch.operators import rebasing, revisions
+from cyclewatch.operators.feed import ingest
 from cyclewatch.sources.inputs import Inputs
 
 VINTAGES = (date(2025, 10, 1), date(2025, 11, 1), date(2025, 12, 1))
@@ -21,6 +22,23 @@ def revision_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.measure_revisions(Inputs(spark, data_dir).feed)
 
 
+def reverted_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings that a stale copy has set back to an older value, which a load would then store."""
+    return revisions.find_reversions(revision_history(spark, data_dir))
+
+
+def rebased_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Series that the source has rescaled, and how much of their history must be fetched again."""
+    inputs = Inputs(spark, data_dir)
+    return rebasing.find_rebasings(inputs.observations, ingest(inputs.feed, inputs.catalog))
+
+
+def spliced_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored and fetched readings on one base, without the seams that rebasings would leave."""
+    inputs = Inputs(spark, data_dir)
+    return rebasing.splice(inputs.observations, ingest(inputs.feed, inputs.catalog))
+
+
 def vintage_snapshot(
     spark: SparkSession, data_dir: str, vintages: Sequence[date] = VINTAGES
 ) -> DataFrame:

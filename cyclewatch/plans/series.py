@@ -99,3 +99,14 @@ def series_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 def value_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings whose step from the previous one is far outside what is usual for the series."""
     return quality.find_spikes(Inputs(spark, data_dir).observations)
+
+
+def decimal_slips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings whose decimal point seems to have slipped, with the value that was probably meant."""
+    return quality.find_slips(Inputs(spark, data_dir).observations)
+
+
+def frequency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Series with a wrong or absent declared frequency, which misleads gap checks and smoothing."""
+    inputs = Inputs(spark, data_dir)
+    return quality.audit_frequencies(inputs.observations, inputs.metadata)

@@ -1,0 +1,11 @@
+WITH ratios AS (
+    SELECT series_id, observation_date, fed.value IS NULL AS left_behind,
+        fed.value::DOUBLE / nullif(held.value, 0)::DOUBLE AS ratio
+    FROM ${valued_observations} held LEFT JOIN ${ingest_observations} fed USING (series_id, observation_date)
+)
+SELECT series_id, median(ratio)::VARCHAR::DECIMAL(15, 8) AS factor, count(ratio) AS n_compared,
+    count(*) FILTER (left_behind) AS n_left_behind,
+    max(observation_date) FILTER (left_behind) AS last_left_behind
+FROM ratios GROUP BY series_id
+HAVING n_compared >= 6 AND median(ratio) > 0 AND abs(median(ratio) - 1) >= 0.005
+    AND quantile_cont(ratio, 0.9) - quantile_cont(ratio, 0.1) <= abs(median(ratio) - 1) / 2

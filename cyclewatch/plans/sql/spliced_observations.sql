@@ -1,0 +1,8 @@
+WITH merged AS (
+    SELECT *, CASE WHEN action = 'kept'
+        THEN try_cast(round(value::DECIMAL(23, 4) * factor, 4) AS DECIMAL(15, 4)) END AS rescaled
+    FROM ${upsert_observations} LEFT JOIN ${rebased_series} USING (series_id)
+    WHERE value IS NOT NULL
+)
+SELECT series_id, observation_date, coalesce(rescaled, value) AS value, rescaled IS NOT NULL AS spliced
+FROM merged

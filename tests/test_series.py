@@ -7,9 +7,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cyclewatch.operators import level_shifts, quality, resample, smoothing
+from cyclewatch.operators import cycles, level_shifts, quality, resample, smoothing
 from cyclewatch.schemas import OBSERVATIONS, SERIES_METADATA
-from tests.building import frame, listed, month, observations
+from tests.building import catalog, frame, listed, month, observations
 
 
 def walk(length, level=100.0, seed=0):
@@ -87,3 +87,18 @@ def test_interpolation_is_by_days_and_never_extrapolates():
 @pytest.mark.parametrize("jump, flagged", [(10, []), (10.0001, [10.0001])])
 def test_a_spike_must_be_strictly_beyond_ten_deviations(jump, flagged):
     assert listed(quality.find_spikes(observations(A=[1, 0, 1, 0, 0, jump])), "step") == flagged
+
+
+def test_a_slip_is_told_from_a_level_shift_and_a_change_of_sign():
+    stored = observations(A=[50, 5.1, 52, 5300, 54], B=[5, 50, 50], C=[5, -50, 5], D=[0] * 3, E=[-2, -20, -2])
+    assert listed(quality.find_slips(stored), "series_id", "places", "suggested_value") == [
+        ("A", 1, 51),
+        ("A", -2, 53),
+        ("E", -1, -2),
+    ]
+
+
+def test_turning_points_alternate_and_stay_clear_of_the_ends():
+    wave = [abs(n % 20 - 10) for n in range(7, 55)]
+    found = listed(cycles.turns(observations(GDP=wave), catalog("GDP")), "month_date", "kind", "phase_months")
+    assert found == [(month(13), "peak", None), (month(23), "trough", 10), (month(33), "peak", 10)]
