@@ -64,7 +64,7 @@ def rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
         warehouse.create(options.shards or inputs.shard_count(), inputs.metadata, inputs.observations)
     else:
         warehouse.create(options.shards or shard_count_for(spark))
-    if options.catalog:
+    if options.database:
         warehouse.declare(options.catalog)
 
 
@@ -150,7 +150,16 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if options.action is rebuild and bool(options.database) != bool(options.catalog):
+        parser.error("rebuild takes --database and --catalog together")
+    if options.action is run and options.folder:
+        if "folder" not in inspect.signature(jobs()[options.job]).parameters:
+            parser.error(f"{options.job} keeps no folder; use --output for its result")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    options.action(spark or build_session(), options)
+    try:
+        options.action(spark or build_session(), options)
+    except (FileExistsError, FileNotFoundError) as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")

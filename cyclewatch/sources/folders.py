@@ -13,6 +13,10 @@ class Folder:
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def absolute(self) -> str:
+        """The path with its file system and from the root."""
+        return self._files.makeQualified(self._path).toString()
+
     def names(self) -> list[str]:
         """The names of the entries, in order; none if the folder does not exist."""
         if not self._files.exists(self._path):
@@ -47,7 +51,7 @@ class Folder:
             stream.close()
         target = self._new_path(self._path, name)
         if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(target.toString())
+            raise FileExistsError(f"Another writer has already added {target.toString()}")
 
     def add_temporary_folder(self, prefix: str) -> str:
         """Make a subfolder with a fresh name, which is removed when the application ends."""

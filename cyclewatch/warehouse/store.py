@@ -8,6 +8,7 @@ from cyclewatch.concurrency import side_by_side
 from cyclewatch.functions.labels import SNAPSHOT_STATUS, sql_text
 from cyclewatch.indicators import DASHBOARD_MEASURES
 from cyclewatch.operators.metrics import derive_metrics
+from cyclewatch.sources.folders import Folder
 from cyclewatch.sources.table import Commit, Table
 
 VIEWS = ("dashboard_wide", "current_snapshot")
@@ -84,7 +85,8 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, folder: str, database: str | None = None):
         self.spark = spark
-        self.folder = folder
+        # The SQL catalog would take a relative path as lying within its own folder.
+        self.folder = Folder(spark, folder).absolute()
         self.database = database
         self.metadata = self._table("series_metadata", schemas.SERIES_METADATA, ["series_id"])
         self.observations = self._table("observations", schemas.OBSERVATIONS, schemas.READING_KEY)
@@ -127,8 +129,9 @@ class Warehouse:
             f"max({metric}) FILTER (WHERE indicator = {sql_text(indicator)}) AS {name}"
             for name, indicator, metric in DASHBOARD_MEASURES
         )
+        catalog = _quoted(Folder(self.spark, catalog_path).absolute())
         definitions = (
-            _DASHBOARD_VIEW.format(database=database, measures=measures, catalog=_quoted(catalog_path)),
+            _DASHBOARD_VIEW.format(database=database, measures=measures, catalog=catalog),
             _SNAPSHOT_VIEW.format(database=database, status=SNAPSHOT_STATUS.sql()),
         )
         for view, definition in zip(VIEWS, definitions):

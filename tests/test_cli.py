@@ -1,5 +1,7 @@
 """From an empty folder to reports, through the command line."""
 
+import os
+
 import pytest
 
 from cyclewatch.cli import main
@@ -13,7 +15,7 @@ def test_set_up_load_publish_report_and_query(spark, tmp_path, capsys):
         main([*words, *flags], spark.newSession())
         return capsys.readouterr().out
 
-    stored = {"warehouse": tmp_path / "warehouse", "catalog": tmp_path / "catalog"}
+    stored = {name: os.path.relpath(tmp_path / name) for name in ("warehouse", "catalog")}
     land_csv(feed(*(("UNRATE", month(n).isoformat(), str(4 + n)) for n in range(4))), str(tmp_path / "feed"))
     sources = {
         "feed": tmp_path / "feed",
@@ -43,7 +45,16 @@ def test_a_job_is_run_by_name(spark, inputs, data_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out")).count() == inputs.catalog.count()
 
 
-def test_a_load_without_its_settings_is_refused(spark, capsys):
+@pytest.mark.parametrize(
+    "command, complaint",
+    [
+        ("load --warehouse nowhere", "--run-time"),
+        ("rebuild --warehouse nowhere --catalog nowhere", "together"),
+        ("run series_stats --data nowhere --folder nowhere", "keeps no folder"),
+        ("unused --warehouse nowhere", "No table has been created"),
+    ],
+)
+def test_mistakes_are_refused_before_any_work(spark, capsys, command, complaint):
     with pytest.raises(SystemExit):
-        main(["load", "--warehouse", "somewhere"], spark)
-    assert "--run-time" in capsys.readouterr().err
+        main(command.split(), spark)
+    assert complaint in capsys.readouterr().err and not os.path.exists("nowhere")

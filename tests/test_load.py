@@ -112,6 +112,23 @@ def test_exports_are_written_even_if_every_series_fails(spark, tmp_path):
     assert spark.read.csv(str(tmp_path / "exports" / "dashboard_export"), header=True).count() == 2
 
 
+def test_a_half_rebuilt_warehouse_is_not_loaded(spark, tmp_path):
+    inputs, warehouse = prepare(spark, tmp_path, LOADING)
+    warehouse.metadata.create(5)
+    with pytest.raises(ValueError, match="stopped halfway"):
+        start_load(inputs, warehouse)
+
+
+def test_a_managed_table_of_the_same_name_is_not_dropped(spark, tmp_path):
+    database = f"test_{uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {database}")
+    spark.range(3).write.saveAsTable(f"{database}.series_metadata")
+    warehouse = Warehouse(spark, str(tmp_path), database)
+    with pytest.raises(ValueError, match="managed"):
+        warehouse.declare(str(tmp_path))
+    assert spark.table(f"{database}.series_metadata").count() == 3
+
+
 def test_missing_settings_are_refused():
     complete = LoadSettings(RUN_TIME, "feed", "info", "catalog", "warehouse", "exports")
     with pytest.raises(ValueError, match="run_time, exports"):
