@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cyclewatch.functions.statistics import clipped
+from cyclewatch.functions.windows import in_date_order, so_far
 from cyclewatch.indicators import DASHBOARD_MEASURES
 from cyclewatch.models.logistic import Logistic, fit_exactly, fit_penalised
 from cyclewatch.operators.align import ECONOMY_DATE
 from cyclewatch.operators.cycles import decided
-from cyclewatch.operators.metrics import in_date_order, so_far
 from cyclewatch.sources.scratch import materialize
 
 WARNING_MONTHS = 12

@@ -5,17 +5,13 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cyclewatch.functions.windows import in_date_order
 from cyclewatch.indicators import Measure
-from cyclewatch.operators.metrics import in_date_order
+from cyclewatch.operators.selection import playing
 
 ECONOMY_DATE = ["economy_id", "observation_date"]
 
 
-def playing(catalog: DataFrame, indicators: Iterable[str]) -> DataFrame:
-    """The catalog's series that play one of the indicators' roles."""
-    return catalog.where(F.col("indicator").isin(*indicators))
-
-
 def with_roles(
     rows: DataFrame, catalog: DataFrame, indicators: Iterable[str] | None = None
 ) -> DataFrame:

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from cyclewatch.functions.dates import month_number
 from cyclewatch.functions.exact import percent_change, to_ticks
 from cyclewatch.functions.labels import CURVE_SIGNAL, CYCLE_PHASE
+from cyclewatch.functions.windows import in_date_order, so_far, whole
 from cyclewatch.indicators import SPREAD
-from cyclewatch.operators.align import ECONOMY_DATE, playing, with_roles
-from cyclewatch.operators.feed import of_series
-from cyclewatch.operators.metrics import in_date_order, so_far, valued, whole
+from cyclewatch.operators.align import ECONOMY_DATE, with_roles
 from cyclewatch.operators.ordering import first_rows
 from cyclewatch.operators.reports import real_rate
 from cyclewatch.operators.resample import monthly_means
+from cyclewatch.operators.selection import of_series, playing, valued
 
 OUTPUT_INDICATORS = ("GDP", "INDPRO", "PAYEMS")
 TURN_MONTHS = 6

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from cyclewatch import indicators
 from cyclewatch.functions.exact import rounded_mean
 from cyclewatch.functions.labels import LABOR_GRADE, SNAPSHOT_STATUS
+from cyclewatch.functions.windows import in_date_order, so_far
 from cyclewatch.indicators import DASHBOARD_MEASURES, GROWTH, UNEMPLOYMENT, Measure
 from cyclewatch.operators import align
-from cyclewatch.operators.metrics import in_date_order, so_far
 from cyclewatch.operators.ordering import latest_per_group, newest
 from cyclewatch.operators.resample import MONTHLY_START, monthly_metrics
 from cyclewatch.schemas import RATIO

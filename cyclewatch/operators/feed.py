@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cyclewatch.functions.parsing import computed_once, is_number, parse_date, parse_value
 from cyclewatch.operators.ordering import first_rows
+from cyclewatch.operators.selection import of_series
 from cyclewatch.schemas import READING_KEY
 from cyclewatch.sources.scratch import materialize
 
@@ -53,11 +54,6 @@ def latest_readings(rows: DataFrame) -> DataFrame:
     return first_rows(rows, READING_KEY, last_fetched_first())
 
 
-def of_series(rows: DataFrame, series: DataFrame) -> DataFrame:
-    """The rows whose series is listed in `series`."""
-    return rows.join(series.select("series_id"), "series_id", "left_semi")
-
-
 def ingest(feed: DataFrame, catalog: DataFrame, since: date = HISTORY_START) -> DataFrame:
     """Clean readings of the tracked series. An unusable row never erases an earlier usable one.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from cyclewatch.functions.exact import from_ticks, to_ticks
-from cyclewatch.operators.metrics import valued
+from cyclewatch.operators.selection import valued
 
 
 def scan_series(observations: DataFrame, scan: Callable, results: StructType, *settings: str) -> DataFrame:

@@ -8,7 +8,7 @@ from cyclewatch.functions import exact
 from cyclewatch.functions.dates import month_number
 from cyclewatch.functions.statistics import z_score
 from cyclewatch.operators.histories import scan_series
-from cyclewatch.operators.metrics import valued
+from cyclewatch.operators.selection import valued
 from cyclewatch.schemas import BIGINT, DOUBLE, READING_KEY, schema
 
 # A change may be measured from a reading up to this many days before the day it looks back to.

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from cyclewatch.functions import exact
 from cyclewatch.functions.statistics import z_score
+from cyclewatch.functions.windows import in_date_order, whole
+from cyclewatch.operators.selection import valued
 from cyclewatch.schemas import RATIO
 
 # Rows in each rolling mean, the current one included.
@@ -16,26 +18,6 @@ ROLLING_ROWS = {"rolling_avg_3m": 3, "rolling_avg_12m": 12}
 CHANGE_LIMIT = 10 ** (RATIO.precision - RATIO.scale)
 
 
-def in_date_order(*group: str) -> WindowSpec:
-    """The rows of each group, by default of each series, from oldest to newest."""
-    return Window.partitionBy(*(group or ["series_id"])).orderBy("observation_date")
-
-
-def whole(window: WindowSpec) -> WindowSpec:
-    """The frame of all rows of the group. It shares a pass with the window's other frames."""
-    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-
-def so_far(window: WindowSpec) -> WindowSpec:
-    """The frame of the current row and all before it."""
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def valued(observations: DataFrame) -> DataFrame:
-    """The observations that have a value."""
-    return observations.where(F.col("value").isNotNull())
-
-
 def _bases(history: WindowSpec, year_rows: int | None = None) -> dict[str, Column]:
     """The bases of the two percent changes, for rows that have a `ticks` column."""
 

@@ -35,13 +35,19 @@ _PRODUCTS_PER_STEP = 2**20
 
 
 def _shapes(monthly: DataFrame, first_month: date, months: int) -> DataFrame:
-    """The series that have all the months and are not constant, each as an array `shape`."""
+    """The series that have all the months and are not constant, as a `shape` with a random `lot`."""
     index = month_number("month_date") - month_number(F.lit(first_month))
     values = F.sort_array(F.collect_list(F.struct("month_date", "value")))["value"]
     packed = monthly.where(index.between(0, months - 1)).groupBy("series_id").agg(values.alias("all"))
-    whole = packed.where((F.size("all") == months) & (F.array_min("all") < F.array_max("all")))
+    complete = packed.where((F.size("all") == months) & (F.array_min("all") < F.array_max("all")))
     shape = F.transform("all", lambda value: (value - F.col("all")[0]).cast("double"))
-    return whole.select("series_id", F.xxhash64("series_id").alias("lot"), shape.alias("shape"))
+    return complete.select("series_id", F.xxhash64("series_id").alias("lot"), shape.alias("shape"))
+
+
+def _draw(shapes: DataFrame, total: int, count: int) -> pd.DataFrame:
+    """The `count` series with the lowest lots. Without the filter, every task would send that many."""
+    likely = shapes.where(F.col("lot") / 2.0**64 + 0.5 <= 2 * count / total)
+    return pd.DataFrame(likely.orderBy("lot").take(count), columns=shapes.columns)
 
 
 def _unit_vectors(rows: pd.DataFrame) -> np.ndarray:
@@ -89,15 +95,15 @@ def _choose_reach(shapes: DataFrame, pivots: Broadcast, sample: pd.DataFrame, co
         return cells
     queries, query_ids = _unit_vectors(sample), sample["lot"].to_numpy()
     cell_rank = np.argsort(_nearest_cells(sample, pivots.value, cells), axis=1)
-    reach_needed = np.array(reaches)[np.searchsorted(reaches, cell_rank, side="right")]
+    first_covered = np.searchsorted(reaches, cell_rank, side="right").astype(np.int8)
 
     def best_per_reach(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             scores = queries @ _unit_vectors(rows).T
             scores[query_ids[:, None] == rows["lot"].to_numpy()] = -1
-            needed = reach_needed[:, _nearest_cells(rows, pivots.value, 1)[:, 0]]
-            for reach in reaches:
-                offered = np.where(needed <= reach, scores, -1)
+            covered = first_covered[:, _nearest_cells(rows, pivots.value, 1)[:, 0]]
+            for index, reach in enumerate(reaches):
+                offered = np.where(covered <= index, scores, -1)
                 top = np.take_along_axis(offered, _greatest(offered, count), 1)
                 query = np.repeat(np.arange(len(top)), top.shape[1])
                 yield pd.DataFrame({"query": query, "reach": reach, "correlation": top.ravel()})
@@ -165,11 +171,12 @@ def most_similar(
     context = monthly.sparkSession.sparkContext
     schema = "series_id string, neighbor_id string, correlation double"
     shapes = materialize(_shapes(monthly, first_month, months), "shapes")
-    cells = min(math.ceil(math.sqrt(shapes.count()) / 4), MAX_PIVOTS)
-    if cells == 0:
+    total = shapes.count()
+    if total == 0:
         pairs = monthly.sparkSession.createDataFrame([], schema)
     else:
-        drawn = pd.DataFrame(shapes.orderBy("lot").take(cells + SAMPLE_SERIES), columns=shapes.columns)
+        cells = min(math.ceil(math.sqrt(total) / 4), MAX_PIVOTS)
+        drawn = _draw(shapes, total, cells + SAMPLE_SERIES)
         pivots = context.broadcast(_unit_vectors(drawn[:cells]))
         reach = _choose_reach(shapes, pivots, drawn[cells:], count)
         pairs = (

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from cyclewatch.functions.dates import periods_between
 from cyclewatch.functions.exact import to_ticks
-from cyclewatch.operators.metrics import in_date_order, valued
+from cyclewatch.functions.windows import in_date_order
+from cyclewatch.operators.selection import valued
 from cyclewatch.schemas import READING_KEY, VALUE
 
 SPIKE_DEVIATIONS = 10

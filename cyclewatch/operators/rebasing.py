@@ -7,7 +7,7 @@ base, and every change across the seam is wrong by the rescaling factor.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cyclewatch.operators.metrics import valued
+from cyclewatch.operators.selection import valued
 from cyclewatch.schemas import READING_KEY, VALUE
 
 # A series counts as rebased if this many stored values came back scaled by at least this much.

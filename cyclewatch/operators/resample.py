@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from cyclewatch.functions import exact
 from cyclewatch.functions.dates import month_number, month_start
-from cyclewatch.operators.metrics import in_date_order, valued
+from cyclewatch.functions.windows import in_date_order
+from cyclewatch.operators.selection import valued
 
 MONTHLY_START = date(2015, 1, 1)
 FILL_MONTHS = 3

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cyclewatch.functions.exact import from_ticks, to_ticks
 from cyclewatch.operators.align import with_roles
-from cyclewatch.operators.metrics import valued
+from cyclewatch.operators.selection import valued
 from cyclewatch.sources.scratch import materialize
 
 QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from cyclewatch.functions.dates import month_number, month_start
 from cyclewatch.functions.exact import TICKS_PER_UNIT
+from cyclewatch.functions.windows import in_date_order, so_far, whole
 from cyclewatch.operators.histories import scan_series
-from cyclewatch.operators.metrics import in_date_order, so_far, valued, whole
+from cyclewatch.operators.selection import valued
 from cyclewatch.schemas import DOUBLE, READING_KEY, schema
 
 # The weight of the newest value, 2 / (span + 1), for the spans of the two rolling means.

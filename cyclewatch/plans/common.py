@@ -5,9 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from cyclewatch.indicators import Measure
-from cyclewatch.operators.align import playing
-from cyclewatch.operators.feed import of_series
 from cyclewatch.operators.metrics import derive_metrics
+from cyclewatch.operators.selection import of_series, playing
 from cyclewatch.sources.inputs import Inputs
 
 

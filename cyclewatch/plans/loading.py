@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from cyclewatch.functions.dates import time_literal
 from cyclewatch.operators import merge
-from cyclewatch.operators.feed import ingest, of_series
+from cyclewatch.operators.feed import ingest
 from cyclewatch.operators.metadata import describe_series, refusal
 from cyclewatch.operators.metrics import derive_metrics
+from cyclewatch.operators.selection import of_series
 from cyclewatch.schemas import READING_KEY
 from cyclewatch.sources.csv_files import export_csv
 from cyclewatch.sources.inputs import Inputs

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclewatch.operators import level_shifts, lookback, metrics, quality, resample, rules, smoothing
-from cyclewatch.operators.feed import of_series
+from cyclewatch.operators.selection import of_series
 from cyclewatch.sources.inputs import Inputs
 
 

@@ -13,7 +13,8 @@ from cyclewatch.functions.parsing import is_number
 from cyclewatch.functions.statistics import finite
 from cyclewatch.indicators import GROWTH, INFLATION, POLICY_RATE, UNEMPLOYMENT
 from cyclewatch.operators import align, dashboards, feed, ordering, reports
-from cyclewatch.operators.metrics import derive_metrics, valued
+from cyclewatch.operators.metrics import derive_metrics
+from cyclewatch.operators.selection import valued
 from cyclewatch.plans.common import metrics_and_catalog
 from cyclewatch.plans.dashboards import current_snapshot, dashboard_wide
 from cyclewatch.plans.reports import report_snapshot

@@ -7,10 +7,10 @@ from pyspark.sql.types import StructType
 
 from cyclewatch.indicators import SPREAD
 from cyclewatch.operators import cycles, dashboards
-from cyclewatch.operators.align import playing
-from cyclewatch.operators.feed import ingest_few, latest_readings, of_series, usable_rows
+from cyclewatch.operators.feed import ingest_few, latest_readings, usable_rows
 from cyclewatch.operators.metrics import derive_metrics
 from cyclewatch.operators.resample import monthly_means
+from cyclewatch.operators.selection import of_series, playing
 from cyclewatch.schemas import BIGINT, DATE, MEAN, RATIO, READING_KEY, TEXT, TIME, VALUE, schema
 from cyclewatch.sources.table import Table
 from cyclewatch.streaming.job import StreamJob

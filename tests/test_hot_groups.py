@@ -9,9 +9,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cyclewatch.operators import comovement, ordering, revisions
-from cyclewatch.operators.align import playing
 from cyclewatch.operators.components import connected_components
 from cyclewatch.operators.feed import ingest_few
+from cyclewatch.operators.selection import playing
 from cyclewatch.plans.definitions import definition
 from cyclewatch.plans.series import resample_monthly
 from cyclewatch.schemas import ECONOMIES, RAW_OBSERVATIONS

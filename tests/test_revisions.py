@@ -3,7 +3,7 @@
 from datetime import date, datetime, timedelta
 
 from cyclewatch.operators import rebasing, revisions
-from cyclewatch.operators.metrics import valued
+from cyclewatch.operators.selection import valued
 from cyclewatch.schemas import RAW_OBSERVATIONS
 from tests.building import FETCHED_AT, catalog, feed, frame, listed, month, observations
 
