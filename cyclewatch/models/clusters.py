@@ -4,6 +4,7 @@ Seeds are drawn by hashes of the ids and not by a random generator, so unlike ML
 finds the same clusters however the rows are partitioned. Each step is one small aggregate.
 """
 
+import json
 import logging
 from collections.abc import Sequence
 
@@ -44,11 +45,9 @@ def _standardise(profiles: DataFrame) -> DataFrame:
 
 
 def _squared_distances(centres: Sequence[Centre]) -> Column:
-    # One SQL string costs a single call into the JVM, which matters inside the loop.
-    def squared(centre: Centre) -> str:
-        return " + ".join(f"pow({axis} - ({place!r}D), 2)" for axis, place in zip(_AXES, centre))
-
-    return F.expr(f"array({', '.join(map(squared, centres))})")
+    # With the centres in one array literal, every step reuses the same generated code.
+    terms = " + ".join(f"pow({axis} - centre[{index}], 2)" for index, axis in enumerate(_AXES))
+    return F.expr(f"transform(from_json('{json.dumps(centres)}', 'array<array<double>>'), centre -> {terms})")
 
 
 def _nearest(centres: Sequence[Centre]) -> Column:

@@ -1,7 +1,8 @@
 """Rehearse the warehouse's writes on a copy of the stored tables, and show what they leave."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from functools import partial, reduce
 from uuid import uuid4
@@ -29,19 +30,28 @@ log = logging.getLogger(__name__)
 RUN_TIME = datetime(2026, 1, 1)
 
 
-def _scratch_warehouse(spark: SparkSession, with_sql: bool = False) -> Warehouse:
-    database = f"cyclewatch_{uuid4().hex}" if with_sql else None
+def _scratch_warehouse(spark: SparkSession, database: str | None = None) -> Warehouse:
     return Warehouse(spark, scratch_folder(spark, "warehouse"), database)
 
 
-def _copy_of_stored(inputs: Inputs, with_sql: bool = False) -> Warehouse:
-    warehouse = _scratch_warehouse(inputs.spark, with_sql)
+def _copy_of_stored(inputs: Inputs) -> Warehouse:
+    warehouse = _scratch_warehouse(inputs.spark)
     warehouse.create(inputs.shard_count(), inputs.metadata, inputs.observations)
-    if with_sql:
-        warehouse.declare(inputs.path("series_catalog"))
     return warehouse
 
 
+@contextmanager
+def _sql_warehouse(inputs: Inputs, *contents: DataFrame) -> Iterator[Warehouse]:
+    """A new warehouse with its tables and views, in a database that leaves the catalog afterwards."""
+    warehouse = _scratch_warehouse(inputs.spark, database=f"cyclewatch_{uuid4().hex}")
+    warehouse.create(inputs.shard_count(), *contents)
+    try:
+        warehouse.declare(inputs.path("series_catalog"))
+        yield warehouse
+    finally:
+        inputs.spark.sql(f"DROP DATABASE IF EXISTS {warehouse.database} CASCADE")
+
+
 def full_load_run(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Load the whole feed and export; return the stored metrics with each series' `last_updated`."""
     inputs = Inputs(spark, data_dir)
@@ -62,16 +72,14 @@ def full_load_run(spark: SparkSession, data_dir: str, run_time: datetime = RUN_T
 def first_load(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Create an empty warehouse, backfill it from the feed and return its first snapshot."""
     inputs = Inputs(spark, data_dir)
-    warehouse = _scratch_warehouse(spark, with_sql=True)
-    warehouse.create(inputs.shard_count())
-    warehouse.declare(inputs.path("series_catalog"))
-    Load.prepare(warehouse, inputs.feed, inputs.series_info, inputs.catalog, run_time).run()
-    depths = (
-        warehouse.select("observations")
-        .groupBy("series_id")
-        .agg(F.count("*").alias("n_observations"), F.min("observation_date").alias("first_date"))
-    )
-    return warehouse.select("current_snapshot").join(depths, "series_id")
+    with _sql_warehouse(inputs) as warehouse:
+        Load.prepare(warehouse, inputs.feed, inputs.series_info, inputs.catalog, run_time).run()
+        depths = (
+            warehouse.select("observations")
+            .groupBy("series_id")
+            .agg(F.count("*").alias("n_observations"), F.min("observation_date").alias("first_date"))
+        )
+        return materialize(warehouse.select("current_snapshot").join(depths, "series_id"), "snapshot")
 
 
 def load_restart(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -135,15 +143,18 @@ def _profile(rows: DataFrame, name: str, kind: str) -> DataFrame:
 
 def warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the three tables and two views, and count their rows and nulls by SQL."""
-    warehouse = _copy_of_stored(Inputs(spark, data_dir), with_sql=True)
-    kinds = dict.fromkeys(warehouse.tables, "table") | dict.fromkeys(VIEWS, "view")
-    profiles = (_profile(warehouse.select(name), name, kind) for name, kind in kinds.items())
-    return reduce(DataFrame.unionByName, profiles)
+    inputs = Inputs(spark, data_dir)
+    with _sql_warehouse(inputs, inputs.metadata, inputs.observations) as warehouse:
+        kinds = dict.fromkeys(warehouse.tables, "table") | dict.fromkeys(VIEWS, "view")
+        profiles = (_profile(warehouse.select(name), name, kind) for name, kind in kinds.items())
+        return materialize(reduce(DataFrame.unionByName, profiles), "profile")
 
 
 def warehouse_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the warehouse and read its dashboard view by SQL, as a charting tool would."""
-    return _copy_of_stored(Inputs(spark, data_dir), with_sql=True).select("dashboard_wide")
+    inputs = Inputs(spark, data_dir)
+    with _sql_warehouse(inputs, inputs.metadata, inputs.observations) as warehouse:
+        return materialize(warehouse.select("dashboard_wide"), "dashboard")
 
 
 def _upsert(table: Table, incoming: DataFrame, rule: Callable, run_time: datetime) -> DataFrame:

@@ -120,7 +120,9 @@ class Warehouse:
         if self.database is None:
             raise ValueError("The warehouse needs a database name to be read by SQL")
         database = _quoted(self.database)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {sql_text(self.folder)}")
+        # Dropping a database removes its folder, so that folder must not contain the tables.
+        home = sql_text(f"{self.folder}/_database")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {home}")
         for view in VIEWS:
             self.spark.sql(f"DROP VIEW IF EXISTS {database}.{view}")
         for table in self.tables.values():

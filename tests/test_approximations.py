@@ -10,27 +10,30 @@ from cyclewatch.operators.sketches import QUANTILES
 from cyclewatch.plans import comparisons, ingestion
 from cyclewatch.plans.series import resample_monthly
 from cyclewatch.schemas import MEAN
+from tests.awkward import write_awkward_inputs
 from tests.building import month
 from tests.comparing import query
 
 
-@pytest.fixture(scope="module")
-def large_dir(data_root):
-    """Enough rows that the sketches have to compress."""
+@pytest.fixture(scope="module", params=["awkward", "large"])
+def folder(request, data_root, tmp_path_factory):
+    """Tiny pools full of ties and extremes, and enough rows that the sketches have to compress."""
+    if request.param == "awkward":
+        return write_awkward_inputs(tmp_path_factory.mktemp("awkward"))
     return str(data_root / "sf0.1")
 
 
 @pytest.fixture(scope="module")
-def pooled(large_dir):
+def pooled(folder):
     rows = """
         SELECT indicator, year(observation_date) AS year, value::DOUBLE AS value
         FROM observations JOIN series_catalog USING (series_id)
     """
-    return query(large_dir, rows).to_pandas().dropna()
+    return query(folder, rows).to_pandas().dropna()
 
 
-def test_quantiles_are_observed_values_within_half_a_percent(spark, large_dir, pooled):
-    estimates = comparisons.approx_indicator_quantiles(spark, large_dir).collect()
+def test_quantiles_are_observed_values_within_half_a_percent(spark, folder, pooled):
+    estimates = comparisons.approx_indicator_quantiles(spark, folder).collect()
     pools = pooled.groupby(["indicator", "year"])["value"]
     assert len(estimates) == pools.ngroups
     for row in estimates:
@@ -42,8 +45,8 @@ def test_quantiles_are_observed_values_within_half_a_percent(spark, large_dir, p
             assert (pool < estimate).mean() - 0.005 <= share <= (pool <= estimate).mean() + 0.005
 
 
-def test_pooled_percentiles_are_monotonic_and_close(spark, large_dir, pooled):
-    placed = comparisons.approx_pooled_percentile(spark, large_dir)
+def test_pooled_percentiles_are_monotonic_and_close(spark, folder, pooled):
+    placed = comparisons.approx_pooled_percentile(spark, folder)
     rows = placed.withColumn("value", F.col("value").cast("double")).toArrow().to_pandas()
     assert len(rows) == len(pooled)
     for _, pool in rows.sort_values("value").groupby("indicator"):
@@ -54,7 +57,7 @@ def test_pooled_percentiles_are_monotonic_and_close(spark, large_dir, pooled):
         assert pool.groupby("value")["pooled_percentile"].nunique().eq(1).all()
 
 
-def test_feed_coverage_is_within_five_percent(spark, large_dir):
+def test_feed_coverage_is_within_five_percent(spark, folder):
     exact = """
         SELECT CASE grouping(month, day) WHEN 0 THEN 'day' WHEN 1 THEN 'month' ELSE 'all' END,
             coalesce(day, month), count(*),
@@ -65,8 +68,8 @@ def test_feed_coverage_is_within_five_percent(spark, large_dir):
         WHERE series_id IS NOT NULL AND observation_date IS NOT NULL
         GROUP BY ROLLUP (month, day)
     """
-    truth = {row[:2]: row[2:] for row in zip(*query(large_dir, exact).to_pydict().values())}
-    found = {row[:2]: row[2:] for row in ingestion.approx_feed_coverage(spark, large_dir).collect()}
+    truth = {row[:2]: row[2:] for row in zip(*query(folder, exact).to_pydict().values())}
+    found = {row[:2]: row[2:] for row in ingestion.approx_feed_coverage(spark, folder).collect()}
     assert found.keys() == truth.keys()
     for period, (rows, *distinct) in truth.items():
         assert found[period] == (rows, *(pytest.approx(count, rel=0.05, abs=2) for count in distinct))
@@ -92,8 +95,8 @@ def check_neighbors(monthly):
     assert (shortfall <= 0.02).mean() >= 0.9
 
 
-def test_neighbors_of_stored_series(spark, large_dir):
-    check_neighbors(resample_monthly(spark, large_dir))
+def test_neighbors_of_stored_series(spark, folder):
+    check_neighbors(resample_monthly(spark, folder))
 
 
 @pytest.mark.parametrize("unrelated, copies", [(3, 0), (3000, 1500)])

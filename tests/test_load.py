@@ -112,6 +112,15 @@ def test_exports_are_written_even_if_every_series_fails(spark, tmp_path):
     assert spark.read.csv(str(tmp_path / "exports" / "dashboard_export"), header=True).count() == 2
 
 
+def test_a_first_load_in_which_every_series_fails_leaves_empty_tables_and_exports(spark, tmp_path):
+    inputs, warehouse = prepare(spark, tmp_path, FAILING[:4])
+    warehouse.create(3)
+    assert run_load(spark, settings_for(inputs, warehouse)).loaded == 0
+    assert contents(warehouse) == dict.fromkeys(warehouse.tables, [])
+    exported = spark.read.csv(str(tmp_path / "exports" / "current_snapshot"), header=True)
+    assert exported.columns[0] == "series_id" and exported.isEmpty()
+
+
 def test_a_half_rebuilt_warehouse_is_not_loaded(spark, tmp_path):
     inputs, warehouse = prepare(spark, tmp_path, LOADING)
     warehouse.metadata.create(5)
@@ -151,6 +160,8 @@ def test_sql_names_follow_loads_and_rebuilds(spark, tmp_path):
     warehouse.create(5, inputs.metadata, inputs.observations)
     warehouse.declare(inputs.path("series_catalog"))
     assert shown() == stored
+    spark.sql(f"DROP DATABASE {warehouse.database} CASCADE")
+    assert warehouse.metadata.read().count() == len(STORED)
 
 
 def test_monthly_loads_equal_one_load_per_month_in_sql(spark, tmp_path):

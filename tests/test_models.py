@@ -16,8 +16,9 @@ from cyclewatch.operators.cycles import monthly_spreads
 from cyclewatch.operators.resample import monthly_means
 from cyclewatch.plans import modelling
 from cyclewatch.plans.dashboards import dashboard_monthly
+from cyclewatch.schemas import RECESSION_LABELS, SERIES_METADATA
 from cyclewatch.sources.scratch import materialize
-from tests.building import frame, listed, monthly_dashboard, observations
+from tests.building import catalog, feed, frame, listed, month, monthly_dashboard, observations
 from tests.comparing import assert_same_rows
 
 
@@ -85,6 +86,15 @@ def test_the_recession_nowcast_is_accurate_on_held_out_months_without_seeing_the
     assert listed(blind.drop("actual")) == listed(scored.where(until_2023).drop("actual"))
 
 
+def test_the_recession_nowcast_learns_a_planted_symptom_and_scores_months_without_measures():
+    slumps = np.tile([0] * 9 + [1] * 3, 9)
+    economies = {1: {"consumer_sentiment": 80.0 - 20 * slumps}, 2: {"housing_starts": [5] * len(slumps)}}
+    labels = [(1, month(n, 2015), slump if n % 7 else None) for n, slump in enumerate(slumps)]
+    rows = table(recessions.nowcast(monthly_dashboard(economies), frame(RECESSION_LABELS, labels))[0])
+    assert len(rows) == 48 and rows["probability"].between(0, 1).all()
+    assert area_under_roc(rows["probability"], rows["actual"]) == 1
+
+
 def test_forecasts_beat_repeating_december_and_their_intervals_hold(spark, inputs, data_dir):
     december = monthly_means(inputs.observations).where(F.col("month_date") == date(2024, 12, 1))
     forecasts = modelling.series_forecast(spark, data_dir)
@@ -206,6 +216,47 @@ def test_learned_regimes_persist_and_find_recessions_without_labels(dashboard, i
     assert area_under_roc(dated["p_contraction"], dated["in_recession"]) > 0.8
 
 
+def test_planted_regimes_are_recovered_through_absent_measures_and_months():
+    draw = np.random.default_rng(0)
+    states = np.repeat([1, 0, 1, 2, 1, 0, 2], 12)
+
+    def readings():
+        return 5 * states + draw.normal(size=len(states))
+
+    economies = {n: {"industrial_prod_yoy": readings(), "consumer_sentiment": readings()} for n in range(4)}
+    economies[4] = {"industrial_prod_yoy": 1e5 + readings(), "consumer_sentiment": [70] * len(states)}
+    dashboard = monthly_dashboard(economies).where(F.month("observation_date") != 6)
+    rows = table(regimes.learn_regimes(dashboard)[0])
+    planted = [regimes.REGIMES[states[12 * (day.year - 2015)]] for day in rows["observation_date"]]
+    assert len(rows) == 5 * 7 * 11 and (rows["regime"] == planted).mean() > 0.98
+
+
+def test_each_release_is_credited_with_what_it_changed():
+    # Industry mirrors output exactly. The blank and repeated feed rows are made up for the test.
+    levels = (100 * np.cumprod(1 + np.random.default_rng(0).normal(size=100) / 100)).round(4)
+    quarterly = [value for level in levels for value in (level, None, None)]
+    stored = observations(2000, GDP=quarterly, INDPRO=levels.repeat(3))
+
+    def grown(percent):
+        return f"{levels[-1] * (1 + percent / 100):.4f}"
+
+    fetched = feed(
+        ("INDPRO", "2025-01-01", grown(1)),
+        ("INDPRO", "2025-01-01", grown(1)),
+        ("INDPRO", "2025-02-01", "."),
+        ("INDPRO", "2025-01-01", grown(-1)),
+        ("GDP", "2025-01-01", grown(-0.5)),
+        ("INDPRO", "2025-02-01", grown(2)),
+    )
+    sources = (fetched.union(fetched), catalog("GDP", "INDPRO"), stored, frame(SERIES_METADATA, []))
+    path = table(nowcast_growth(*sources, first_quarter=date(2025, 1, 1)))
+    prior, news, revision = path.sort_values("release").itertuples()
+    trust = 99 / (99 + 20)
+    assert (prior.kind, news.kind, revision.kind) == ("prior", "new_data", "revision")
+    assert news.impact == pytest.approx(trust * (1 - prior.nowcast), abs=1e-3)
+    assert (revision.impact, revision.actual) == pytest.approx((trust * -2, -0.5), abs=1e-3)
+
+
 @pytest.fixture(scope="module")
 def growth_paths(spark, data_dir):
     return materialize(modelling.mixed_frequency_gdp_nowcast(spark, data_dir), "test")
