@@ -13,9 +13,9 @@ from cyclewatch.sources.scratch import materialize
 
 HISTORY_START = date(2000, 1, 1)
 
-# This many series ids make a broadcast of a few tens of megabytes.
-BROADCAST_IDS = 500_000
+BROADCAST_BYTES = 32 * 2**20
 
+_ROW_OVERHEAD_BYTES = 48
 _SALTS = 4096
 
 
@@ -62,13 +62,14 @@ def ingest(feed: DataFrame, catalog: DataFrame, since: date = HISTORY_START) ->
     return of_series(latest_readings(usable_rows(feed, since)), catalog)
 
 
-def ingest_few(feed: DataFrame, series: DataFrame, broadcast_ids: int = BROADCAST_IDS) -> DataFrame:
+def ingest_few(feed: DataFrame, series: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """`ingest` for a small share of the feed's series, whose rows are picked out before parsing.
 
-    That needs their ids broadcast. With more than `broadcast_ids` of them it is plain `ingest`.
+    That needs their ids broadcast. If they take more than `broadcast_bytes`, this is plain `ingest`.
     """
     ids = series.select("series_id")
-    if ids.count() > broadcast_ids:
+    (size,) = ids.agg(F.zeroifnull(F.sum(F.octet_length("series_id") + _ROW_OVERHEAD_BYTES))).first()
+    if size > broadcast_bytes:
         return ingest(feed, series)
     return latest_readings(usable_rows(of_series(feed, F.broadcast(ids))))
 

@@ -15,7 +15,7 @@ from cyclewatch.schemas import BIGINT, DOUBLE, READING_KEY, schema
 BASE_GRACE_DAYS = 6
 
 _MONTH_SLOTS = 31
-_RANK_CHUNK = 128
+_DIRECT_RANK_ROWS = 160
 
 
 def by_calendar(observations: DataFrame) -> DataFrame:
@@ -63,16 +63,15 @@ def by_calendar(observations: DataFrame) -> DataFrame:
 def _doubled_ranks_so_far(ticks: np.ndarray) -> np.ndarray:
     """Twice the average rank of each value among the values up to it.
 
-    Each chunk is compared within itself directly, and with all earlier values by binary search.
+    Each half is ranked on its own, and the later half against the earlier by binary search.
     """
-    ranks, earlier = [], ticks[:0]
-    for start in range(0, len(ticks), _RANK_CHUNK):
-        chunk = ticks[start : start + _RANK_CHUNK]
-        wins = (chunk[:, None] > chunk).astype(np.int8) + (chunk[:, None] >= chunk)
-        beaten = earlier.searchsorted(chunk, "left") + earlier.searchsorted(chunk, "right")
-        ranks.append(np.tril(wins).sum(axis=1) + beaten + 1)
-        earlier = np.sort(np.concatenate([earlier, chunk]), kind="stable")
-    return np.concatenate(ranks)
+    if len(ticks) <= _DIRECT_RANK_ROWS:
+        wins = (ticks[:, None] > ticks).astype(np.int8) + (ticks[:, None] >= ticks)
+        return np.tril(wins).sum(axis=1) + 1
+    earlier, later = ticks[: len(ticks) // 2], ticks[len(ticks) // 2 :]
+    ordered = np.sort(earlier)
+    beaten = ordered.searchsorted(later, "left") + ordered.searchsorted(later, "right")
+    return np.concatenate([_doubled_ranks_so_far(earlier), _doubled_ranks_so_far(later) + beaten])
 
 
 def _standing_so_far(ticks: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cyclewatch.functions import exact
 from cyclewatch.functions.statistics import z_score
-from cyclewatch.functions.windows import in_date_order, whole
+from cyclewatch.functions.windows import in_date_order, so_far, whole
 from cyclewatch.operators.selection import valued
 from cyclewatch.schemas import RATIO
 
@@ -60,37 +60,37 @@ def derive_metrics(
     ranked = valued(observations).withColumn(
         "doubled_rank", F.rank().over(by_value) + F.count("*").over(by_value)
     )
+    ticks, offset = F.col("ticks"), F.col("offset")
     lagged = ranked.withColumn("ticks", exact.to_ticks("value")).withColumns(
         {
             **_bases(history, year_rows),
             "n": F.count("*").over(series),
             "row": F.row_number().over(history),
-            "offset": (F.col("ticks") - F.first("ticks").over(series)).cast("double"),
-            **{
-                f"sum_{rows}": F.sum("ticks").over(history.rowsBetween(1 - rows, 0))
-                for rows in ROLLING_ROWS.values()
-            },
+            "offset": (ticks - F.first(ticks).over(series)).cast("double"),
+            **{name: ticks - F.lag(ticks, rows, 0).over(history) for name, rows in ROLLING_ROWS.items()},
         }
     )
+    # A rolling sum is the running total of the value that enters less the one that leaves. Spark
+    # would add up a sliding frame afresh for every row.
     summed = _with_changes(lagged).withColumns(
         {
             "dropped": F.max("overflows").over(series),
-            "total": F.sum("offset").over(series),
-            "squares": F.sum(F.col("offset") * F.col("offset")).over(series),
+            "total": F.sum(offset).over(series),
+            "squares": F.sum(offset * offset).over(series),
+            **{name: F.sum(name).over(so_far(history)) for name in ROLLING_ROWS},
         }
     )
-    rolling_means = [
-        exact.from_ticks(
-            exact.rounded_quotient(F.col(f"sum_{rows}"), F.least("row", F.lit(rows)))
-        ).alias(name)
-        for name, rows in ROLLING_ROWS.items()
-    ]
+
+    def rolling_mean(name: str) -> Column:
+        rows = F.least("row", F.lit(ROLLING_ROWS[name]))
+        return exact.from_ticks(exact.rounded_quotient(F.col(name), rows)).alias(name)
+
     return summed.where(~F.col("dropped")).select(
         *observations.columns,
         exact.from_ticks(F.col("mom_ticks"), RATIO).alias("mom_change"),
         exact.from_ticks(F.col("yoy_ticks"), RATIO).alias("yoy_change"),
-        *rolling_means,
-        z_score(F.col("offset"), F.col("n"), F.col("total"), F.col("squares")).alias("z_score"),
+        *map(rolling_mean, ROLLING_ROWS),
+        z_score(offset, F.col("n"), F.col("total"), F.col("squares")).alias("z_score"),
         exact.percentile_of_rank(F.col("doubled_rank"), F.col("n")).alias("percentile_rank"),
     )
 

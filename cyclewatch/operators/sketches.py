@@ -10,8 +10,8 @@ from cyclewatch.sources.scratch import materialize
 
 QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
-# Quantile sketches misplace a value by at most one part in this many of its pool.
-QUANTILE_ACCURACY = 1000
+# Quantile sketches misplace a value by one or two parts in this many of its pool.
+QUANTILE_ACCURACY = 5000
 
 # A pool is cut into 2^8 equally full bins, each 0.4 percentage points wide.
 BIN_BITS = 8

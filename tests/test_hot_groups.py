@@ -54,7 +54,7 @@ def test_running_totals_match_a_running_window(lopsided):
 
 def test_series_too_many_to_broadcast_are_ingested_alike(inputs):
     spreads = playing(inputs.catalog, ["T10Y2Y"])
-    assert_same_rows(ingest_few(inputs.feed, spreads, broadcast_ids=1), ingest_few(inputs.feed, spreads))
+    assert_same_rows(ingest_few(inputs.feed, spreads, broadcast_bytes=1), ingest_few(inputs.feed, spreads))
 
 
 def test_crowded_series_get_the_same_versions(inputs, data_dir):
