@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from cyclewatch.indicators import standard_catalog
 from cyclewatch.operators import reports
 from cyclewatch.operators.feed import HISTORY_START
-from cyclewatch.plans.directory import jobs
+from cyclewatch.plans.directory import job_summary, jobs
 from cyclewatch.session import build_session
 from cyclewatch.sources.csv_files import export_csv
-from cyclewatch.sources.inputs import FILE_FORMATS, Inputs, read_input
+from cyclewatch.sources.inputs import FEED_FORMATS, Inputs, read_input
 from cyclewatch.sources.table import shard_count_for
 from cyclewatch.warehouse.load import LoadSettings, run_load
 from cyclewatch.warehouse.outputs import publish_sheets
@@ -28,7 +28,7 @@ _OPTIONS = {
     "catalog": {"help": "Parquet table of the tracked series"},
     "data": {"help": "folder that holds the input tables as <name>.parquet"},
     "feed": {"help": "landed raw observations"},
-    "feed-format": {"choices": FILE_FORMATS, "default": "parquet"},
+    "feed-format": {"choices": FEED_FORMATS, "default": "parquet"},
     "series-info": {"help": "Parquet table of the source's series attributes"},
     "exports": {"help": "folder for the two CSV exports"},
     "output": {"help": "where to write the result"},
@@ -142,9 +142,7 @@ def _parser() -> argparse.ArgumentParser:
     add(unused, ["warehouse"])
     runner = add(run, ["data"], ["output", "folder"])
     runner.add_argument("job", choices=jobs(), metavar="job", help="one of the jobs below")
-    runner.epilog = "\n".join(
-        f"{name:30}{inspect.getdoc(job).splitlines()[0]}" for name, job in jobs().items()
-    )
+    runner.epilog = "\n".join(f"{name:30}{job_summary(job)}" for name, job in jobs().items())
     return parser
 
 

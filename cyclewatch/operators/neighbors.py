@@ -85,7 +85,7 @@ def _best(pairs: DataFrame, count: int, group: list[str], *tiebreak: str) -> Dat
 
 
 def _choose_reach(shapes: DataFrame, pivots: Broadcast, sample: pd.DataFrame, count: int) -> int:
-    """How many cells a search must cover, judged by the sample's exact neighbours."""
+    """How many cells a search must cover, checked by the sample's exact neighbours."""
     cells = len(pivots.value)
     # Every cell holds its pivot, so the least reach already has `count` other series to offer.
     reaches = [count + 1]

@@ -26,14 +26,14 @@ def _match_inline(readings: DataFrame, rules: list[Row]) -> DataFrame:
     for rank, rule in enumerate(ranked):
         terms = (F.lit(term) for term in (rule.indicator, rule.lower_bound, rule.upper_bound))
         first_match = first_match.when(_holds(F.col(rule.metric), *terms), rank)
-    verdict = (
+    match = (
         F.lit([rule[field] for rule in ranked]).cast(f"array<{kind}>")[F.col("rank")].alias(field)
         for field, kind in (("rule_id", "bigint"), ("label", "string"))
     )
     # The generator gives the CASE a generated method of its own. In one with the metrics' arithmetic
     # it would be too long for the JVM to compile, and the job three times slower.
     matched = readings.select(F.inline(F.array(F.struct(*READING_KEY, first_match.alias("rank")))))
-    return matched.withColumn("winner", F.struct(*verdict))
+    return matched.withColumn("winner", F.struct(*match))
 
 
 def _match_by_join(readings: DataFrame, rules: DataFrame) -> DataFrame:
@@ -42,12 +42,12 @@ def _match_by_join(readings: DataFrame, rules: DataFrame) -> DataFrame:
     numbers = readings.unpivot([*READING_KEY, "indicator"], METRIC_NUMBERS, "name", "number")
     applies = (F.col("name") == F.col("metric")) & F.col("scope").eqNullSafe(F.col("only_for"))
     holds = _holds(*map(F.col, ("number", "only_for", "lower_bound", "upper_bound")))
-    verdict = F.when(F.col("rule_id").isNotNull(), F.struct("priority", "rule_id", "label"))
+    match = F.when(F.col("rule_id").isNotNull(), F.struct("priority", "rule_id", "label"))
     return (
         numbers.withColumn("scope", F.explode(scopes))
         .join(rules.withColumnRenamed("indicator", "only_for"), applies & holds, "left")
         .groupBy(*READING_KEY)
-        .agg(F.min(verdict).alias("winner"))
+        .agg(F.min(match).alias("winner"))
     )
 
 

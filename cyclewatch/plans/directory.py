@@ -46,3 +46,8 @@ def jobs() -> dict[str, Job]:
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def job_summary(job: Job) -> str:
+    """What a job gives, in one line."""
+    return inspect.getdoc(job).splitlines()[0]

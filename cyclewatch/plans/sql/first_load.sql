@@ -1,7 +1,7 @@
 WITH fed AS (FROM ${ingest_observations}),
 nothing_stored AS (SELECT *, fetched_at AS created_at FROM fed WHERE false),
-verdicts AS (WITH observations AS (FROM nothing_stored) FROM ${load_status}),
-loaded AS (FROM fed SEMI JOIN (FROM verdicts WHERE status = 'loaded') USING (series_id)),
+decisions AS (WITH observations AS (FROM nothing_stored) FROM ${load_status}),
+loaded AS (FROM fed SEMI JOIN (FROM decisions WHERE status = 'loaded') USING (series_id)),
 snapshot AS (
     WITH observations AS (FROM loaded), series_metadata AS (FROM ${build_metadata})
     FROM ${current_snapshot}

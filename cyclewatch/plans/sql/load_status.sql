@@ -8,7 +8,7 @@ outcomes AS (
     WITH observations AS (FROM merged)
     SELECT series_id, bool_or(overflows) AS overflows, count(*) FILTER (action <> 'kept') AS n_rows
     FROM ${row_changes} GROUP BY series_id
-), judged AS (
+), checked AS (
     SELECT series_id, n_rows, CASE
         WHEN bad_date THEN 'bad_date'
         WHEN has_number IS NOT TRUE THEN 'no_data'
@@ -19,4 +19,4 @@ outcomes AS (
 )
 SELECT series_id, if(reason IS NULL, 'loaded', 'failed') AS status, reason,
     if(reason IS NULL, n_rows, 0) AS rows_loaded
-FROM judged
+FROM checked

@@ -1,7 +1,7 @@
 WITH lists AS (
     SELECT DISTINCT *, CASE WHEN json_valid(body) THEN body END -> 'observations' AS list
     FROM source_responses
-), judged AS (
+), checked AS (
     SELECT *, CASE
         WHEN http_status IS DISTINCT FROM 200 THEN 'http_error'
         WHEN json_type(list) IS DISTINCT FROM 'ARRAY' THEN 'malformed'
@@ -12,12 +12,12 @@ WITH lists AS (
 ), entries AS (
     SELECT *, unnest(CASE WHEN outcome = 'ok'
         THEN generate_series(1, json_array_length(list)::INT) ELSE [0] END)::INT AS position
-    FROM judged
+    FROM checked
 ), raw_observations AS (
     SELECT response_id AS fetch_id, position AS seq, series_id, fetched_at,
         CASE WHEN outcome = 'ok' THEN list -> (position - 1) ->> 'date' END AS observation_date,
         CASE WHEN outcome = 'ok' THEN list -> (position - 1) ->> 'value' END AS value
     FROM entries
 )
-SELECT response_id, seq AS position, j.series_id, j.fetched_at, outcome, observation_date, value
-FROM ${parsed_feed} JOIN judged j ON fetch_id = response_id
+SELECT response_id, seq AS position, c.series_id, c.fetched_at, outcome, observation_date, value
+FROM ${parsed_feed} JOIN checked c ON fetch_id = response_id

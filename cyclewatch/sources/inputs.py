@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cyclewatch import schemas
 from cyclewatch.sources.csv_files import read_landed_csv
+from cyclewatch.sources.responses import as_feed
 from cyclewatch.sources.table import shard_count_for
 
 INPUT_SCHEMAS = {
@@ -21,6 +22,7 @@ INPUT_SCHEMAS = {
     "label_rules": schemas.LABEL_RULES,
 }
 FILE_FORMATS = ("parquet", "csv", "json")
+FEED_FORMATS = (*FILE_FORMATS, "responses")
 
 
 def read_input(spark: SparkSession, name: str, path: str, file_format: str = "parquet") -> DataFrame:
@@ -32,6 +34,13 @@ def read_input(spark: SparkSession, name: str, path: str, file_format: str = "pa
     return spark.read.schema(INPUT_SCHEMAS[name]).format(file_format).load(path)
 
 
+def read_feed(spark: SparkSession, path: str, feed_format: str) -> DataFrame:
+    """Read landed rows in a file format, or with 'responses' a table of the source's raw answers."""
+    if feed_format == "responses":
+        return as_feed(read_input(spark, "source_responses", path))
+    return read_input(spark, "raw_observations", path, feed_format)
+
+
 def _table(name: str) -> property:
     return property(lambda inputs: read_input(inputs.spark, name, inputs.path(name)))
 

@@ -39,29 +39,41 @@ def _entries(body: Column) -> Column:
     return F.transform(F.array(envelope), checked)[0]
 
 
-def unpack(responses: DataFrame) -> DataFrame:
-    """One row per list entry of each good answer, and one row at position 0 for any other.
-
-    `outcome` is 'http_error', 'malformed', 'empty' or 'ok'. Repeated answers count once.
-    """
-    parsed = responses.dropDuplicates(["response_id"]).withColumn(
-        "entries", F.when(answered(), _entries(F.col("body")))
-    )
+def _entry_texts(responses: DataFrame) -> DataFrame:
+    entries = F.when(answered(), _entries(F.col("body")))
     outcome = (
         F.when(~answered(), "http_error")
         .when(F.col("entries").isNull(), "malformed")
         .when(F.size("entries") == 0, "empty")
         .otherwise("ok")
     )
-    listed = parsed.withColumn("outcome", outcome).select(
-        "*", F.posexplode_outer("entries").alias("index", "entry")
-    )
-    return listed.select(
-        "response_id",
-        F.coalesce(F.col("index") + 1, F.lit(0)).alias("position"),
-        "series_id",
-        "fetched_at",
-        "outcome",
-        parse_date(F.col("entry.date")).alias("observation_date"),
-        parse_value(F.col("entry.value").try_cast("string")).alias("value"),
+    return (
+        responses.withColumn("entries", entries)
+        .withColumn("outcome", outcome)
+        .select("*", F.posexplode_outer("entries").alias("index", "entry"))
+        .select(
+            "response_id",
+            F.coalesce(F.col("index") + 1, F.lit(0)).alias("position"),
+            "series_id",
+            "fetched_at",
+            "outcome",
+            F.col("entry.date").alias("observation_date"),
+            F.col("entry.value").try_cast("string").alias("value"),
+        )
     )
+
+
+def unpack(responses: DataFrame) -> DataFrame:
+    """One typed row per list entry of each good answer, and one row at position 0 for any other.
+
+    `outcome` is 'http_error', 'malformed', 'empty' or 'ok'. Repeated answers count once.
+    """
+    typed = {"observation_date": parse_date(F.col("observation_date")), "value": parse_value(F.col("value"))}
+    return _entry_texts(responses.dropDuplicates(["response_id"])).withColumns(typed)
+
+
+def as_feed(responses: DataFrame) -> DataFrame:
+    """The entries of the good answers as a feed for the load. Here `seq` is answer and position."""
+    entries = _entry_texts(responses).where(F.col("position") > 0)
+    seq = F.struct("response_id", "position").alias("seq")
+    return entries.select(seq, "series_id", "observation_date", "value", "fetched_at")

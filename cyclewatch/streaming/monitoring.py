@@ -52,15 +52,21 @@ class LandedRows(StreamJob):
 
 
 class LoggedFetches(StreamJob):
-    """The fetch records that have arrived, without repeats."""
+    """The fetch records that have arrived, without repeats, sharded by stretches of consecutive ids."""
 
     state_schema = schema(
-        fetch_id=BIGINT, series_id=TEXT, fetched_at=TIME, http_status=INT, announced_rows=BIGINT
+        stretch=BIGINT,
+        fetch_id=BIGINT,
+        series_id=TEXT,
+        fetched_at=TIME,
+        http_status=INT,
+        announced_rows=BIGINT,
     )
-    state_key = ["fetch_id"]
+    state_key = ["stretch", "fetch_id"]
 
     def summarise(self, batch: DataFrame) -> DataFrame:
-        return batch.select(self.state_schema.names).distinct()
+        records = batch.withColumn("stretch", F.shiftright("fetch_id", 16))
+        return records.select(self.state_schema.names).distinct()
 
     def fold(self, rows: DataFrame) -> DataFrame:
         return rows.distinct()

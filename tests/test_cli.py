@@ -1,10 +1,12 @@
 """From an empty folder to reports, through the command line."""
 
 import os
+from pathlib import Path
 
 import pytest
 
 from cyclewatch.cli import main
+from cyclewatch.plans.directory import job_summary, jobs
 from cyclewatch.sources.csv_files import land_csv
 from tests.building import feed, month, write_inputs
 
@@ -40,6 +42,11 @@ def test_set_up_load_publish_report_and_query(spark, tmp_path, capsys):
     assert len(run("unused", warehouse=stored["warehouse"]).splitlines()) == 3
 
 
+def test_the_list_of_jobs_is_up_to_date():
+    listing = (Path(__file__).parents[1] / "JOBS.md").read_text(encoding="utf-8")
+    assert [name for name, job in jobs().items() if f"`{name}` | {job_summary(job)}" not in listing] == []
+
+
 def test_a_job_is_run_by_name(spark, inputs, data_dir, tmp_path):
     main(["run", "build_metadata", "--data", data_dir, "--output", str(tmp_path / "out")], spark)
     assert spark.read.parquet(str(tmp_path / "out")).count() == inputs.catalog.count()

@@ -1,5 +1,6 @@
 """The load from feed to warehouse. The corrupt readings are made up for the tests."""
 
+import json
 from dataclasses import replace
 from datetime import datetime
 from uuid import uuid4
@@ -112,6 +113,23 @@ def test_exports_are_written_even_if_every_series_fails(spark, tmp_path):
     assert spark.read.csv(str(tmp_path / "exports" / "dashboard_export"), header=True).count() == 2
 
 
+def test_raw_answers_are_loaded_like_landed_rows(spark, tmp_path):
+    def body(*entries):
+        return json.dumps({"observations": [{"date": day, "value": value} for day, value in entries]})
+
+    bodies = [
+        ("new", body(("2020-01-01", "1"), ("2020-01-01", 2), ("2020-02-01", "."))),
+        ("new", body(("2020-01-01", "3"))[:-1]),
+        ("undated", body(("2020-01-01", "4"), ("soon", "5"))),
+    ]
+    answers = [(n, series_id, STORED_AT, 200, text) for n, (series_id, text) in enumerate(bodies)]
+    path = f"{write_inputs(tmp_path / 'answers', source_responses=answers * 2)}/source_responses.parquet"
+    inputs, warehouse = prepare(spark, tmp_path, [])
+    counts = run_load(spark, replace(settings_for(inputs, warehouse), feed=path, feed_format="responses"))
+    assert (counts.loaded, counts.failures["bad_date"]) == (1, 1)
+    assert listed(warehouse.observations.read().where("series_id = 'new'"), "value") == [2]
+
+
 def test_a_first_load_in_which_every_series_fails_leaves_empty_tables_and_exports(spark, tmp_path):
     inputs, warehouse = prepare(spark, tmp_path, FAILING[:4])
     warehouse.create(3)

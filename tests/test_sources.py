@@ -100,7 +100,7 @@ def test_display_text_has_all_places_and_no_exponent(configure, ansi):
 
 def test_accepted_and_quarantined_rows_hold_every_landing_number_once(spark, inputs, data_dir, tmp_path):
     rejected = ingestion.quarantine_raw_rows(spark, data_dir, str(tmp_path / "rows"))
-    accepted = spark.read.parquet(str(tmp_path / "rows" / "verdict=accepted"))
+    accepted = spark.read.parquet(str(tmp_path / "rows" / "outcome=accepted"))
     both = rejected.select("seq").union(accepted.select("seq"))
     assert_same_rows(both, inputs.feed.select("seq").distinct())
 
