@@ -23,10 +23,9 @@ def z_score(offset: Column, count: Column, total: Column, squares: Column) -> Co
     return from_ticks(F.when(spread > 0, round_to_ticks(score)).otherwise(0), RATIO)
 
 
-def centred(column: str, group: WindowSpec) -> Column:
-    """A decimal column as doubles around the group's mean, so a large level costs no precision."""
-    middle = F.avg(F.col(column).cast("double")).over(group).cast("decimal(16,4)")
-    return (F.col(column) - middle).cast("double")
+def without_level(column: str, group: WindowSpec) -> Column:
+    """A decimal column as doubles above the group's least, so a large level costs no precision."""
+    return (F.col(column) - F.min(column).over(group)).cast("double")
 
 
 def standardised(column: str, group: WindowSpec) -> Column:

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cyclewatch.functions.statistics import centred, standardised
+from cyclewatch.functions.statistics import standardised, without_level
 from cyclewatch.indicators import GROWTH, INDUSTRY, RETAIL, SENTIMENT, UNEMPLOYMENT, names
 from cyclewatch.operators.align import ECONOMY_DATE
 from cyclewatch.sources.scratch import materialize
@@ -28,7 +28,7 @@ def fit_activity_index(
     scores = materialize(
         dashboard.select(*ECONOMY_DATE, *columns)
         .dropna()
-        .withColumns({name: centred(name, economy) for name in columns})
+        .withColumns({name: without_level(name, economy) for name in columns})
         .withColumns({name: standardised(name, economy) for name in columns})
         .withColumn("n_months", F.count("*").over(economy))
         .where(F.col("n_months") >= min_months)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cyclewatch.functions.statistics import centred
+from cyclewatch.functions.statistics import without_level
 from cyclewatch.indicators import INFLATION, POLICY_RATE, UNEMPLOYMENT, names
 
 MEASURES = (POLICY_RATE, INFLATION, UNEMPLOYMENT)
@@ -31,9 +31,9 @@ def fit_policy_rules(dashboard: DataFrame, min_months: int = MIN_MONTHS) -> Data
         .dropna()
         .withColumns(
             {
-                "y": centred("rate", economy),
-                "x": centred("inflation", economy),
-                "z": centred("slack", economy),
+                "y": without_level("rate", economy),
+                "x": without_level("inflation", economy),
+                "z": without_level("slack", economy),
                 "off_line": _off_the_line(economy),
             }
         )

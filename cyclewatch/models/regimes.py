@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclewatch.functions.dates import month_number
-from cyclewatch.functions.statistics import centred, clipped, standardised
+from cyclewatch.functions.statistics import clipped, standardised, without_level
 from cyclewatch.indicators import CLAIMS, INDUSTRY, RETAIL, SENTIMENT, UNEMPLOYMENT, names
 from cyclewatch.operators.align import ECONOMY_DATE
 from cyclewatch.sources.scratch import materialize
@@ -116,7 +116,7 @@ def _sequences(dashboard: DataFrame) -> DataFrame:
     return (
         dashboard.withColumn("month", month_number("observation_date"))
         .withColumn(UNEMPLOYMENT.name, rise)
-        .withColumns({name: centred(name, economy) for name in columns})
+        .withColumns({name: without_level(name, economy) for name in columns})
         .withColumns({name: standardised(name, economy) for name in columns})
         .withColumn("month", F.col("month") - F.min("month").over(economy))
         .withColumns({name: clipped(F.col(name)) for name in columns})

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclewatch.functions.dates import month_number
-from cyclewatch.functions.statistics import centred
+from cyclewatch.functions.statistics import without_level
 from cyclewatch.indicators import INDUSTRY, Measure
 from cyclewatch.operators.align import anchored, with_roles
 from cyclewatch.operators.components import connected_components
@@ -30,7 +30,7 @@ def _map_tiles(
 ) -> DataFrame:
     """Apply `work` to the tiles of rows with a `group`, `member`, `month` and decimal `number`."""
     profiles = materialize(
-        points.withColumn("number", centred("number", Window.partitionBy("member")))
+        points.withColumn("number", without_level("number", Window.partitionBy("member")))
         .groupBy("group", "member")
         .agg(F.collect_list(F.struct("month", "number")).alias("points"))
         .select("group", "member", "points.month", "points.number"),

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cyclewatch.functions.dates import month_number
-from cyclewatch.functions.statistics import centred, clipped, pearson, pearson_over
+from cyclewatch.functions.statistics import clipped, pearson, pearson_over, without_level
 from cyclewatch.indicators import GROWTH, INDUSTRY, SPREAD, UNEMPLOYMENT, Measure
 from cyclewatch.operators.align import ECONOMY_DATE
-from cyclewatch.operators.reports import RELATIONSHIPS, Relationship, centre_related
+from cyclewatch.operators.reports import RELATIONSHIPS, Relationship, related_as_doubles
 
 ROLLING_MONTHS = 36
 MIN_ROLLING_MONTHS = 12
@@ -36,7 +36,7 @@ def rolling(
         )
 
     return (
-        centre_related(dashboard)
+        related_as_doubles(dashboard)
         .withColumn("month", month_number("observation_date"))
         .withColumn("results", F.array(*map(correlate, RELATIONSHIPS)))
         .select(*ECONOMY_DATE, F.inline("results"))
@@ -55,8 +55,8 @@ def lead_lag(
     rows = dashboard.select(
         "economy_id",
         month_number("observation_date").alias("month"),
-        centred(leader.name, economy).alias("leader"),
-        *(centred(target.name, economy).alias(target.name) for target in targets),
+        without_level(leader.name, economy).alias("leader"),
+        *(without_level(target.name, economy).alias(target.name) for target in targets),
     )
     # Each month carries the leader's recent past, which saves a self-join and its shuffles.
     past = F.collect_list(F.struct("month", "leader")).over(_months_back(max_lead))

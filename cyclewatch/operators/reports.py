@@ -15,7 +15,7 @@ from pyspark.sql.types import DecimalType
 
 from cyclewatch import indicators
 from cyclewatch.functions import labels
-from cyclewatch.functions.statistics import centred, pearson
+from cyclewatch.functions.statistics import pearson, without_level
 from cyclewatch.indicators import INFLATION, POLICY_RATE, RETAIL, SENTIMENT, UNEMPLOYMENT, Measure
 from cyclewatch.operators import align, dashboards
 from cyclewatch.operators.ordering import latest_per_group, newest, with_position
@@ -218,15 +218,15 @@ def well_covered(
     return align.pivot_all_dates(rows, catalog, RELATED_MEASURES).where(F.col("n_series") >= min_series)
 
 
-def centre_related(table: DataFrame) -> DataFrame:
-    """Replace the related measures by doubles centred on their economy's mean."""
+def related_as_doubles(table: DataFrame) -> DataFrame:
+    """Replace the related measures by doubles that are safe to correlate within an economy."""
     economy = Window.partitionBy("economy_id")
-    return table.withColumns({m.name: centred(m.name, economy) for m in RELATED_MEASURES})
+    return table.withColumns({m.name: without_level(m.name, economy) for m in RELATED_MEASURES})
 
 
 def correlate_related(table: DataFrame) -> DataFrame:
     """One row per economy with the correlation of each relationship, all in one pass."""
-    by_economy = centre_related(table).groupBy("economy_id")
+    by_economy = related_as_doubles(table).groupBy("economy_id")
     return by_economy.agg(*(pearson(r.x.name, r.y.name).alias(r.name) for r in RELATIONSHIPS))
 
 
