@@ -26,9 +26,27 @@ def from_ticks(ticks: Column, kind: DecimalType = VALUE) -> Column:
     return (ticks * F.lit(Decimal("0.0001"))).try_cast(kind)
 
 
-def round_to_ticks(number: Column) -> Column:
-    """Round a double to ticks. A tie that float error left a few bits short still counts as one."""
-    return (number * (TICKS_PER_UNIT * (1 + 2e-15)) + F.signum(number) / 2).cast("long")
+def product_sum_sign(*pairs: tuple[Column, Column]) -> Column:
+    """The sign of a sum of products of whole numbers, whose terms may have 60 digits if they mostly cancel.
+
+    Decimals end at 38 digits, so each factor is split in two and multiplied as in long multiplication.
+    """
+    wide, base = "decimal(38,0)", F.lit(Decimal(10**18))
+
+    def halves(number: Column) -> tuple[Column, Column]:
+        low = number % base
+        return ((number - low) * F.lit(Decimal("1e-18"))).cast(wide), low
+
+    def add(sums: Column, pair: Column) -> Column:
+        (a, b), (c, d) = halves(pair[0]), halves(pair[1])
+        return F.array(sums[0] + a * c, sums[1] + a * d + b * c, sums[2] + b * d)
+
+    def sign(sums: Column) -> Column:
+        upper, decisive = sums[0] * base + sums[1], base * len(pairs)
+        return F.signum(F.greatest(-decisive, F.least(upper, decisive)) * base + sums[2])
+
+    factors = F.array(*(F.array(*pair) for pair in pairs)).cast(f"array<array<{wide}>>")
+    return F.aggregate(factors, F.lit([0, 0, 0]).cast(f"array<{wide}>"), add, sign)
 
 
 def quotient(numerator: Column, denominator: Column) -> Column:

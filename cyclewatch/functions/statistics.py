@@ -3,8 +3,10 @@
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-from cyclewatch.functions.exact import from_ticks, round_to_ticks
-from cyclewatch.schemas import RATIO
+from cyclewatch.functions.exact import TICKS_PER_UNIT, from_ticks, product_sum_sign
+from cyclewatch.schemas import MEAN, RATIO
+
+PARTS_PER_UNIT = 10**MEAN.scale
 
 
 def finite(number: Column) -> Column:
@@ -15,12 +17,24 @@ def finite(number: Column) -> Column:
 def z_score(offset: Column, count: Column, total: Column, squares: Column) -> Column:
     """A four-place z-score from a sample's count, sum and sum of squares; 0 without any spread.
 
-    All are taken over offsets from one member of the sample. That keeps the sums small when the
-    level is large, and makes the spread of a constant sample exactly zero.
+    The sums are exact decimals, taken over offsets in ticks from one member of the sample. That bounds
+    the error of working out the score in doubles. Where the error could decide the rounding, whole
+    numbers are compared instead.
     """
-    spread = count * squares - total * total
-    score = (count * offset - total) / F.sqrt(spread * count / (count - 1))
-    return from_ticks(F.when(spread > 0, round_to_ticks(score)).otherwise(0), RATIO)
+    rough_total = total.cast("double")
+    spread = count * squares.cast("double") - rough_total**2
+    score = (count * offset.cast("double") - rough_total) * TICKS_PER_UNIT / F.sqrt(spread * count / (count - 1))
+    size = F.abs(score)
+    below = F.floor(size)
+    # size >= below + 1/2, squared and multiplied out.
+    deviation = (count * offset.cast("decimal(16,0)") - total) * (2 * TICKS_PER_UNIT)
+    odd = (2 * below + 1).cast("decimal(10,0)")
+    excess = product_sum_sign(
+        (deviation, deviation * (count - 1)), (odd * total, odd * total * count), (-odd * odd * count * count, squares)
+    )
+    doubtful = F.abs(size - below - 0.5) <= (size + TICKS_PER_UNIT) * count * 1e-15
+    rounded = below + F.when(doubtful, excess >= 0).otherwise(size - below > 0.5).cast("int")
+    return from_ticks(F.when(squares > 0, F.signum(score).cast("int") * rounded).otherwise(0), RATIO)
 
 
 def without_level(column: str, group: WindowSpec) -> Column:
@@ -53,7 +67,30 @@ def pearson(x: str, y: str) -> Column:
     return F.when(varies(x, y) & varies(y, x), clipped(finite(F.try_divide(F.regr_sxy(y, x), scale)), 1))
 
 
-def pearson_over(x: str, y: str, frame: WindowSpec) -> Column:
-    """`pearson` over a window frame. That is summed in one pass, so a constant has no variance."""
-    scale = F.sqrt(F.regr_sxx(y, x).over(frame) * F.regr_syy(y, x).over(frame))
-    return F.try_divide(F.regr_sxy(y, x).over(frame), scale)
+def paired_offsets(x: str, y: str, group: WindowSpec) -> tuple[Column, Column]:
+    """Two decimal columns as doubles that are safe to correlate, null unless a row has both.
+
+    Each is taken from the least among the group's complete rows, so no other row costs any precision.
+    """
+    sides = (F.when(F.col(other).isNotNull(), F.col(side)) for side, other in ((x, y), (y, x)))
+    return tuple((side - F.min(side).over(group)).cast("double") for side in sides)
+
+
+def in_two_parts(column: str) -> Column:
+    """An eight-place decimal as two doubles that hold it exactly: its whole part, and its last digits."""
+    rest = F.col(column) % 1
+    return F.array((F.col(column) - rest).cast("double"), (rest * PARTS_PER_UNIT).cast("double"))
+
+
+def pearson_of(points: Column) -> Column:
+    """The correlation of a short array of points, each two numbers `in_two_parts`; null for a constant side."""
+
+    def add(sums: Column, point: Column) -> Column:
+        x, y = ((point[at] - points[0][at]) * PARTS_PER_UNIT + (point[at + 1] - points[0][at + 1]) for at in (0, 2))
+        return F.array(sums[0] + x, sums[1] + y, sums[2] + x * x, sums[3] + y * y, sums[4] + x * y)
+
+    def finish(sums: Column) -> Column:
+        n, x, y = F.size(points), sums[0], sums[1]
+        return F.try_divide(n * sums[4] - x * y, F.sqrt((n * sums[2] - x * x) * (n * sums[3] - y * y)))
+
+    return F.aggregate(points, F.array_repeat(F.lit(0.0), 5), add, lambda sums: clipped(finish(sums), 1))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from cyclewatch.functions.windows import in_date_order
 from cyclewatch.indicators import Measure
-from cyclewatch.operators.selection import playing
+from cyclewatch.operators.metrics import unstorable_series
+from cyclewatch.operators.selection import of_series, playing, valued
 
 ECONOMY_DATE = ["economy_id", "observation_date"]
 
@@ -57,16 +58,20 @@ def carry_forward(wide: DataFrame, measure: Measure, rows: int) -> DataFrame:
     return wide.withColumn(measure.name, F.last(measure.name, ignorenulls=True).over(recent))
 
 
-def anchor_dates(metrics: DataFrame, catalog: DataFrame, indicator: str) -> DataFrame:
-    """Each economy's latest date of an indicator, as `anchor_date`."""
-    by_economy = with_roles(metrics, catalog, [indicator]).groupBy("economy_id")
-    return by_economy.agg(F.max("observation_date").alias("anchor_date"))
+def anchor_dates(observations: DataFrame, catalog: DataFrame, indicator: str) -> DataFrame:
+    """Each economy's latest date on which an indicator has metrics, as `anchor_date`."""
+    readings = valued(of_series(observations, playing(catalog, [indicator])))
+    latest = readings.groupBy("series_id").agg(F.max("observation_date").alias("anchor_date"))
+    storable = latest.join(unstorable_series(readings), "series_id", "left_anti")
+    return with_roles(storable, catalog).groupBy("economy_id").agg(F.max("anchor_date").alias("anchor_date"))
 
 
-def at_anchor_date(metrics: DataFrame, catalog: DataFrame, indicator: str) -> DataFrame:
-    """The rows of all series dated exactly on their economy's latest date of an indicator."""
-    anchors = anchor_dates(metrics, catalog, indicator).toDF(*ECONOMY_DATE)
-    return with_roles(metrics, catalog).join(anchors, ECONOMY_DATE, "left_semi")
+def at_anchor_date(metrics: DataFrame, catalog: DataFrame, anchors: DataFrame) -> DataFrame:
+    """The rows of all series dated exactly on their economy's `anchor_date`."""
+    roles = catalog.join(anchors, "economy_id").select("series_id", "economy_id", "indicator", "anchor_date")
+    # As an equality this would become a key of the join, and shuffle the metrics a second time.
+    rows = metrics.join(roles, "series_id").where(F.datediff("observation_date", "anchor_date") == 0)
+    return rows.select(*ECONOMY_DATE, *metrics.drop("observation_date").columns, "indicator")
 
 
 def for_every_economy(rows: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -8,11 +8,11 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cyclewatch.functions.dates import month_number
-from cyclewatch.functions.statistics import without_level
+from cyclewatch.functions.statistics import PARTS_PER_UNIT, in_two_parts
 from cyclewatch.indicators import INDUSTRY, Measure
 from cyclewatch.operators.align import anchored, with_roles
 from cyclewatch.operators.components import connected_components
@@ -30,10 +30,10 @@ def _map_tiles(
 ) -> DataFrame:
     """Apply `work` to the tiles of rows with a `group`, `member`, `month` and decimal `number`."""
     profiles = materialize(
-        points.withColumn("number", without_level("number", Window.partitionBy("member")))
+        points.withColumn("number", in_two_parts("number"))
         .groupBy("group", "member")
         .agg(F.collect_list(F.struct("month", "number")).alias("points"))
-        .select("group", "member", "points.month", "points.number"),
+        .select("group", "member", "points.month", F.flatten("points.number").alias("number")),
         "profiles",
     )
     sizes = profiles.groupBy("group").agg(F.ceil(F.count("*") / block_members).alias("blocks"))
@@ -51,14 +51,17 @@ def _map_tiles(
 
 
 def _correlate_rows(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Row by row: how many columns both have, and the correlation over those (NaN if undefined)."""
-    shared = ~np.isnan(x + y)
+    """Row by row: how many columns both have, and the correlation over those (NaN if undefined).
+
+    Each side is a pair of matrices, which hold the two parts of the numbers.
+    """
+    shared = ~np.isnan(x[0] + y[0])
     count = shared.sum(axis=1)
 
     def deviations(side: np.ndarray) -> np.ndarray:
-        # Starting from a shared value makes a constant side exactly zero.
-        first = np.take_along_axis(side, shared.argmax(axis=1)[:, None], axis=1)
-        offsets = np.where(shared, side - first, 0)
+        # Starting from a shared value makes a constant side exactly zero, and a large level harmless.
+        whole, rest = side - np.take_along_axis(side, shared.argmax(axis=1)[None, :, None], axis=2)
+        offsets = np.where(shared, whole * PARTS_PER_UNIT + rest, 0)
         return (offsets - (offsets.sum(axis=1) / np.maximum(count, 1))[:, None]) * shared
 
     dx, dy = deviations(x), deviations(y)
@@ -69,15 +72,15 @@ def _correlate_rows(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 def _correlate_tile(tile: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The row numbers of each pair of the tile, their shared months and their correlation."""
     months = np.unique(np.concatenate(tile["month"].to_list()))
-    numbers = np.full((len(tile), len(months)), np.nan)
+    numbers = np.full((2, len(tile), len(months)), np.nan)
     for row, (month, number) in enumerate(zip(tile["month"], tile["number"])):
-        numbers[row, months.searchsorted(month)] = number
+        numbers[:, row, months.searchsorted(month)] = number.reshape(-1, 2).T
 
     blocks = tile["block"].to_numpy()
     belongs = np.add.outer(blocks, blocks) == tile["low"].iloc[0] + tile["high"].iloc[0]
     a, b = np.nonzero(np.triu(belongs, 1))
     steps = np.array_split(np.arange(len(a)), len(a) * len(months) // _CELLS_PER_STEP + 1)
-    counts, correlations = np.hstack([_correlate_rows(numbers[a[s]], numbers[b[s]]) for s in steps])
+    counts, correlations = np.hstack([_correlate_rows(numbers[:, a[s]], numbers[:, b[s]]) for s in steps])
     return a, b, counts.astype(np.int64), correlations.clip(-1, 1)
 
 

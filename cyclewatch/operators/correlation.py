@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cyclewatch.functions.dates import month_number
-from cyclewatch.functions.statistics import clipped, pearson, pearson_over, without_level
+from cyclewatch.functions.statistics import in_two_parts, paired_offsets, pearson, pearson_of
 from cyclewatch.indicators import GROWTH, INDUSTRY, SPREAD, UNEMPLOYMENT, Measure
 from cyclewatch.operators.align import ECONOMY_DATE
-from cyclewatch.operators.reports import RELATIONSHIPS, Relationship, related_as_doubles
+from cyclewatch.operators.reports import RELATIONSHIPS, Relationship
 
 ROLLING_MONTHS = 36
 MIN_ROLLING_MONTHS = 12
@@ -28,19 +28,18 @@ def rolling(
     """The watched relationships over trailing calendar months; null with too few complete months."""
     span = _months_back(months - 1)
 
-    def correlate(pair: Relationship) -> Column:
-        return F.struct(
-            F.lit(pair.name).alias("relationship"),
-            F.regr_count(pair.x.name, pair.y.name).over(span).alias("n_months"),
-            pearson_over(pair.x.name, pair.y.name, span).alias("correlation"),
-        )
+    def gather(pair: Relationship) -> Column:
+        x, y = pair.x.name, pair.y.name
+        point = F.when(F.isnotnull(x) & F.isnotnull(y), F.concat(in_two_parts(x), in_two_parts(y)))
+        return F.struct(F.lit(pair.name).alias("relationship"), F.collect_list(point).over(span).alias("points"))
 
+    n_months = F.size("points").cast("long")
+    correlation = F.when(n_months >= min_months, pearson_of(F.col("points")))
     return (
-        related_as_doubles(dashboard)
-        .withColumn("month", month_number("observation_date"))
-        .withColumn("results", F.array(*map(correlate, RELATIONSHIPS)))
-        .select(*ECONOMY_DATE, F.inline("results"))
-        .withColumn("correlation", F.when(F.col("n_months") >= min_months, clipped(F.col("correlation"), 1)))
+        dashboard.withColumn("month", month_number("observation_date"))
+        .withColumn("spans", F.array(*map(gather, RELATIONSHIPS)))
+        .select(*ECONOMY_DATE, F.inline("spans"))
+        .select(*ECONOMY_DATE, "relationship", n_months.alias("n_months"), correlation.alias("correlation"))
     )
 
 
@@ -51,12 +50,11 @@ def lead_lag(
     max_lead: int = MAX_LEAD_MONTHS,
 ) -> DataFrame:
     """Per economy, the correlation of the leader with each target 0 to `max_lead` months later."""
-    economy = Window.partitionBy("economy_id")
     rows = dashboard.select(
         "economy_id",
         month_number("observation_date").alias("month"),
-        without_level(leader.name, economy).alias("leader"),
-        *(without_level(target.name, economy).alias(target.name) for target in targets),
+        F.col(leader.name).alias("leader"),
+        *(target.name for target in targets),
     )
     # Each month carries the leader's recent past, which saves a self-join and its shuffles.
     past = F.collect_list(F.struct("month", "leader")).over(_months_back(max_lead))
@@ -65,14 +63,17 @@ def lead_lag(
         .withColumn("lead_months", F.explode(F.sequence(F.lit(0), F.lit(max_lead))))
         .withColumn("earlier", F.try_element_at("past", F.col("month") - F.col("lead_months")))
     )
+    same_lead, sides = Window.partitionBy("economy_id", "lead_months"), {}
+    for name, *_ in targets:
+        sides[f"before_{name}"], sides[name] = paired_offsets("earlier", name, same_lead)
     results = [
         F.struct(
             F.lit(target.name).alias("target"),
             F.col("lead_months"),
-            F.regr_count("earlier", target.name).alias("n_months"),
-            pearson("earlier", target.name).alias("correlation"),
+            F.count(target.name).alias("n_months"),
+            pearson(f"before_{target.name}", target.name).alias("correlation"),
         )
         for target in targets
     ]
-    by_lead = pairs.groupBy("economy_id", "lead_months").agg(F.array(*results).alias("results"))
+    by_lead = pairs.withColumns(sides).groupBy("economy_id", "lead_months").agg(F.array(*results).alias("results"))
     return by_lead.select("economy_id", F.inline("results"))

@@ -1,15 +1,18 @@
 """Stricter variants of the standard metrics: by calendar time, and without hindsight."""
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cyclewatch.functions import exact
 from cyclewatch.functions.dates import month_number
-from cyclewatch.functions.statistics import z_score
+from cyclewatch.functions.exact import TICKS_PER_UNIT
 from cyclewatch.operators.histories import scan_series
 from cyclewatch.operators.selection import valued
-from cyclewatch.schemas import BIGINT, DOUBLE, READING_KEY, schema
+from cyclewatch.schemas import BIGINT, RATIO, READING_KEY, schema
 
 # A change may be measured from a reading up to this many days before the day it looks back to.
 BASE_GRACE_DAYS = 6
@@ -74,10 +77,18 @@ def _doubled_ranks_so_far(ticks: np.ndarray) -> np.ndarray:
     return np.concatenate([_doubled_ranks_so_far(earlier), _doubled_ranks_so_far(later) + beaten])
 
 
+def _z_ticks_so_far(ticks: np.ndarray) -> Iterator[int]:
+    """The z-score of each value among the values up to it, rounded to ticks in whole-number arithmetic."""
+    total = squares = 0
+    for count, offset in enumerate((ticks - ticks[0]).tolist(), 1):
+        total, squares = total + offset, squares + offset * offset
+        spread, deviation = count * squares - total * total, (count * offset - total) * 2 * TICKS_PER_UNIT
+        size = (math.isqrt(deviation * deviation * (count - 1) // (count * spread)) + 1) // 2 if spread else 0
+        yield size if deviation > 0 else -size
+
+
 def _standing_so_far(ticks: np.ndarray) -> tuple[np.ndarray, ...]:
-    offsets = (ticks - ticks[0]).astype(float)
-    counts = np.arange(1, len(ticks) + 1)
-    return _doubled_ranks_so_far(ticks), counts, offsets, offsets.cumsum(), (offsets**2).cumsum()
+    return _doubled_ranks_so_far(ticks), np.arange(1, len(ticks) + 1), np.fromiter(_z_ticks_so_far(ticks), np.int64)
 
 
 def without_hindsight(observations: DataFrame) -> DataFrame:
@@ -85,12 +96,12 @@ def without_hindsight(observations: DataFrame) -> DataFrame:
 
     No window frame can rank a row among its predecessors short of comparing all pairs.
     """
-    standing = schema(doubled_rank=BIGINT, n_history=BIGINT, offset=DOUBLE, total=DOUBLE, squares=DOUBLE)
-    doubled_rank, count, offset, total, squares = map(F.col, standing.names)
+    standing = schema(doubled_rank=BIGINT, n_history=BIGINT, z_ticks=BIGINT)
+    doubled_rank, count, z_ticks = map(F.col, standing.names)
     return scan_series(observations, _standing_so_far, standing).select(
         *READING_KEY,
         "value",
         count,
-        z_score(offset, count, total, squares).alias("z_score"),
+        exact.from_ticks(z_ticks, RATIO).alias("z_score"),
         exact.percentile_of_rank(doubled_rank, count).alias("percentile_rank"),
     )

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from cyclewatch.functions import exact
 from cyclewatch.functions.statistics import z_score
 from cyclewatch.functions.windows import in_date_order, so_far, whole
-from cyclewatch.operators.selection import valued
+from cyclewatch.operators.selection import of_series, valued
 from cyclewatch.schemas import RATIO
+from cyclewatch.sources.scratch import materialize
 
 # Rows in each rolling mean, the current one included.
 ROLLING_ROWS = {"rolling_avg_3m": 3, "rolling_avg_12m": 12}
@@ -40,15 +41,17 @@ def _with_changes(rows: DataFrame) -> DataFrame:
 
 
 def derive_metrics(
-    observations: DataFrame, by: Sequence[str] = ("series_id",), year_rows: int | None = None
+    observations: DataFrame, by: Sequence[str] = ("series_id",), year_rows: int | None = None, storable: bool = True
 ) -> DataFrame:
     """Add the six metrics to the observations that have a value, in one shuffle.
 
     Lags and rolling means count rows, not calendar time, so `mom_change` of a daily series is day
     over day. `yoy_change` looks `year_rows` back. By default that is 12 rows if the series has more
     than 12 and else 4, whatever its frequency: for a long quarterly series it spans three years.
-    `z_score` and `percentile_rank` compare with the whole series, later rows included. A series
-    with a change too large for its column is dropped whole.
+    `z_score` and `percentile_rank` compare with the whole series, later rows included.
+
+    If the result is to be `storable`, a series with a change too large for the warehouse's column is
+    dropped whole. Otherwise every series stays, and the changes get a wider type.
 
     Windows whose metrics the caller does not use are pruned from the plan.
     """
@@ -66,7 +69,7 @@ def derive_metrics(
             **_bases(history, year_rows),
             "n": F.count("*").over(series),
             "row": F.row_number().over(history),
-            "offset": (ticks - F.first(ticks).over(series)).cast("double"),
+            "offset": (ticks - F.first(ticks).over(series)).cast("decimal(16,0)"),
             **{name: ticks - F.lag(ticks, rows, 0).over(history) for name, rows in ROLLING_ROWS.items()},
         }
     )
@@ -85,10 +88,13 @@ def derive_metrics(
         rows = F.least("row", F.lit(ROLLING_ROWS[name]))
         return exact.from_ticks(exact.rounded_quotient(F.col(name), rows)).alias(name)
 
-    return summed.where(~F.col("dropped")).select(
+    def change(in_ticks: str, base: str) -> Column:
+        return exact.from_ticks(F.col(in_ticks), RATIO) if storable else exact.percent_change(ticks, F.col(base))
+
+    return (summed.where(~F.col("dropped")) if storable else summed).select(
         *observations.columns,
-        exact.from_ticks(F.col("mom_ticks"), RATIO).alias("mom_change"),
-        exact.from_ticks(F.col("yoy_ticks"), RATIO).alias("yoy_change"),
+        change("mom_ticks", "previous").alias("mom_change"),
+        change("yoy_ticks", "year_ago").alias("yoy_change"),
         *map(rolling_mean, ROLLING_ROWS),
         z_score(offset, F.col("n"), F.col("total"), F.col("squares")).alias("z_score"),
         exact.percentile_of_rank(F.col("doubled_rank"), F.col("n")).alias("percentile_rank"),
@@ -115,6 +121,12 @@ def overflowing_rows(observations: DataFrame) -> DataFrame:
     return changed.where("overflows").select(observations.columns)
 
 
+def unstorable_series(observations: DataFrame) -> DataFrame:
+    """The series that `derive_metrics` drops, with the `count` of their rows that overflow."""
+    suspects = materialize(may_overflow(observations), "suspects")
+    return overflowing_rows(of_series(observations, suspects)).groupBy("series_id").count()
+
+
 def with_lagged_levels(observations: DataFrame) -> DataFrame:
     """Each value beside those 1 and 12 rows earlier."""
     return valued(observations).select(

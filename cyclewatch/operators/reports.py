@@ -15,7 +15,7 @@ from pyspark.sql.types import DecimalType
 
 from cyclewatch import indicators
 from cyclewatch.functions import labels
-from cyclewatch.functions.statistics import pearson, without_level
+from cyclewatch.functions.statistics import paired_offsets, pearson
 from cyclewatch.indicators import INFLATION, POLICY_RATE, RETAIL, SENTIMENT, UNEMPLOYMENT, Measure
 from cyclewatch.operators import align, dashboards
 from cyclewatch.operators.ordering import latest_per_group, newest, with_position
@@ -188,10 +188,15 @@ def consumer(
     return rounded(graded, consumer_sentiment=1, retail_sales_yoy=2, housing_starts=0)
 
 
+def cycle_inputs(metrics: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each economy's cycle measures on its latest unemployment date; nulls if it has none."""
+    table = align.anchored(align.pivot(metrics, catalog, indicators.CYCLE_MEASURES), UNEMPLOYMENT)
+    return align.for_every_economy(latest_per_group(table, "economy_id"), catalog)
+
+
 def cycle_phase(metrics: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each economy's phase, from the readings dated exactly on its latest unemployment date."""
-    table = align.anchored(align.pivot(metrics, catalog, indicators.CYCLE_MEASURES), UNEMPLOYMENT)
-    rows = align.for_every_economy(latest_per_group(table, "economy_id"), catalog).select(
+    rows = cycle_inputs(metrics, catalog).select(
         "economy_id",
         F.col("observation_date").alias("anchor_date"),
         labels.CYCLE_PHASE.label().alias("phase"),
@@ -218,16 +223,13 @@ def well_covered(
     return align.pivot_all_dates(rows, catalog, RELATED_MEASURES).where(F.col("n_series") >= min_series)
 
 
-def related_as_doubles(table: DataFrame) -> DataFrame:
-    """Replace the related measures by doubles that are safe to correlate within an economy."""
-    economy = Window.partitionBy("economy_id")
-    return table.withColumns({m.name: without_level(m.name, economy) for m in RELATED_MEASURES})
-
-
 def correlate_related(table: DataFrame) -> DataFrame:
     """One row per economy with the correlation of each relationship, all in one pass."""
-    by_economy = related_as_doubles(table).groupBy("economy_id")
-    return by_economy.agg(*(pearson(r.x.name, r.y.name).alias(r.name) for r in RELATIONSHIPS))
+    economy, sides = Window.partitionBy("economy_id"), {}
+    for n, pair in enumerate(RELATIONSHIPS):
+        sides[f"x{n}"], sides[f"y{n}"] = paired_offsets(pair.x.name, pair.y.name, economy)
+    by_economy = table.withColumns(sides).groupBy("economy_id")
+    return by_economy.agg(*(pearson(f"x{n}", f"y{n}").alias(pair.name) for n, pair in enumerate(RELATIONSHIPS)))
 
 
 def stack_related(correlated: DataFrame) -> DataFrame:

@@ -1,10 +1,13 @@
 """Choose rows and series."""
 
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+SeriesChoice = DataFrame | Iterable[str] | str | None
+
 
 def valued(observations: DataFrame) -> DataFrame:
     """The observations that have a value."""
@@ -16,6 +19,22 @@ def of_series(rows: DataFrame, series: DataFrame) -> DataFrame:
     return rows.join(series.select("series_id"), "series_id", "left_semi")
 
 
+def choose(
+    rows: DataFrame, series: SeriesChoice = None, first: date | None = None, last: date | None = None
+) -> DataFrame:
+    """The rows of some series between two dates, both included. Whatever is not given sets no limit.
+
+    Ids match exactly, and an empty list gives no rows. Pass very many of them as a DataFrame.
+    """
+    if isinstance(series, DataFrame):
+        rows = of_series(rows, series)
+    elif series is not None:
+        rows = rows.where(F.col("series_id").isin([series] if isinstance(series, str) else list(series)))
+    if first is not None:
+        rows = rows.where(F.col("observation_date") >= first)
+    return rows if last is None else rows.where(F.col("observation_date") <= last)
+
+
 def playing(catalog: DataFrame, indicators: Iterable[str]) -> DataFrame:
     """The catalog's series that play one of the indicators' roles."""
     return catalog.where(F.col("indicator").isin(*indicators))

@@ -1 +1 @@
-SELECT series_id, observation_date, value, percentile_rank FROM ${calculated_metrics}
+SELECT series_id, observation_date, value, percentile_rank FROM ${unlimited_metrics}

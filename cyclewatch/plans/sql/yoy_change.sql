@@ -1 +1 @@
-SELECT series_id, observation_date, value, yoy_change FROM ${calculated_metrics}
+SELECT series_id, observation_date, value, yoy_change FROM ${unlimited_metrics}

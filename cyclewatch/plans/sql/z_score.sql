@@ -1 +1 @@
-SELECT series_id, observation_date, value, z_score FROM ${calculated_metrics}
+SELECT series_id, observation_date, value, z_score FROM ${unlimited_metrics}

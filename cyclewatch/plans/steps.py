@@ -4,6 +4,8 @@ When a number in a report looks wrong, these show the rows at the step where it
 only for the windows and joins that its own columns need.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from cyclewatch.functions.statistics import finite
 from cyclewatch.indicators import GROWTH, INFLATION, POLICY_RATE, UNEMPLOYMENT
 from cyclewatch.operators import align, dashboards, feed, ordering, reports
 from cyclewatch.operators.metrics import derive_metrics
-from cyclewatch.operators.selection import valued
+from cyclewatch.operators.selection import SeriesChoice, choose, valued
 from cyclewatch.plans.common import metrics_and_catalog
 from cyclewatch.plans.dashboards import current_snapshot, dashboard_wide
 from cyclewatch.plans.reports import report_snapshot
@@ -49,7 +51,8 @@ def scrub_non_finite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _one_metric(spark: SparkSession, data_dir: str, metric: str) -> DataFrame:
-    return calculated_metrics(spark, data_dir).select(*READING_KEY, "value", metric)
+    metrics = derive_metrics(Inputs(spark, data_dir).observations, storable=False)
+    return metrics.select(*READING_KEY, "value", metric)
 
 
 def mom_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,10 +98,17 @@ def classify(spark: SparkSession, data_dir: str) -> DataFrame:
 # Choosing rows
 
 
-def slice_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The metrics that the dashboard export draws on: those of tracked series, from 2010."""
-    tracked = feed.of_series(*metrics_and_catalog(spark, data_dir))
-    return tracked.where(F.col("observation_date") >= EXPORT_START)
+def slice_series(
+    spark: SparkSession,
+    data_dir: str,
+    series: SeriesChoice = None,
+    first: date | None = EXPORT_START,
+    last: date | None = None,
+) -> DataFrame:
+    """The metrics of chosen series between two dates; by default, of the tracked series from 2010."""
+    inputs = Inputs(spark, data_dir)
+    chosen = choose(inputs.observations.drop("created_at"), inputs.catalog if series is None else series)
+    return choose(derive_metrics(chosen), first=first, last=last)
 
 
 def latest_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,12 +123,13 @@ def latest_n(spark: SparkSession, data_dir: str, count: int = reports.CURVE_ROWS
 
 def latest_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each economy's latest unemployment date, on which the cycle report is anchored."""
-    return align.anchor_dates(*metrics_and_catalog(spark, data_dir, [UNEMPLOYMENT]), UNEMPLOYMENT.indicator)
+    inputs = Inputs(spark, data_dir)
+    return align.anchor_dates(inputs.observations, inputs.catalog, UNEMPLOYMENT.indicator)
 
 
 def rows_at_anchor_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics of all series dated exactly on their economy's latest unemployment date."""
-    return align.at_anchor_date(*metrics_and_catalog(spark, data_dir), UNEMPLOYMENT.indicator)
+    return align.at_anchor_date(*metrics_and_catalog(spark, data_dir), latest_date(spark, data_dir))
 
 
 def join_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,9 +150,8 @@ def pivot_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pivot_single_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unrounded inputs of the cycle report: one row per economy, even without data."""
-    by_economy = rows_at_anchor_date(spark, data_dir).groupBy("economy_id")
-    rows = by_economy.agg(*align.measure_columns(indicators.CYCLE_MEASURES))
-    return align.for_every_economy(rows, Inputs(spark, data_dir).catalog)
+    rows = reports.cycle_inputs(*metrics_and_catalog(spark, data_dir, indicators.CYCLE_MEASURES))
+    return rows.drop("observation_date")
 
 
 def require_anchor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,14 @@
 """Correlations over time, phase spells, drawdowns and figures across economies."""
 
+from decimal import Decimal
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from cyclewatch.indicators import DASHBOARD_MEASURES, names
-from cyclewatch.operators import correlation, cycles, peers
+from cyclewatch.operators import comovement, correlation, cycles, peers, reports
+from cyclewatch.operators.resample import monthly_means
 from cyclewatch.schemas import ECONOMIES, MEAN
 from tests.building import catalog, frame, listed, month, monthly_dashboard, observations
 from tests.comparing import assert_same_rows
@@ -63,3 +66,21 @@ def test_tied_economies_share_ranks_and_those_without_people_have_no_weight():
     assert ranks == [(4, 25), (2, 62.5), (2, 62.5), (1, 100)]
     economies = frame(ECONOMIES, [(n, "", 1, people) for n, people in enumerate([300, 100, 0, None])])
     assert listed(peers.average_blocs(dashboard, economies), "n_economies", "weighted_mean") == [(4, 2)]
+
+
+def test_a_slip_outside_the_correlated_rows_costs_no_precision():
+    """One side has 15 digits and moves by a few ticks. Its first value, which has no partner, has slipped."""
+    ticks, other = np.random.default_rng(1).integers(0, 50, (2, 30))
+    huge = [Decimal("9876543210.9"), *(Decimal("98765432109") + Decimal(int(n)) / 10_000 for n in ticks)]
+    small = [None, *other.tolist()]
+    sides = {"consumer_sentiment": huge, "yield_curve_spread": huge, "unemployment_rate": [-1, *small[1:]]}
+    dashboard = monthly_dashboard({1: sides}).withColumn("unemployment_rate", F.nullif("unemployment_rate", F.lit(-1)))
+    pair = "Unemployment vs Sentiment"
+    found = [
+        correlation.rolling(dashboard).where(f"relationship = '{pair}' AND n_months = 30"),
+        correlation.lead_lag(dashboard).where("target = 'unemployment_rate' AND lead_months = 0"),
+        reports.correlate_related(dashboard).withColumnRenamed(pair, "correlation"),
+        comovement.correlate_series(monthly_means(observations(A=huge, B=small)), catalog("A", "B")),
+    ]
+    due = pytest.approx(np.corrcoef(ticks, other)[0, 1], abs=1e-12)
+    assert [rows.first().correlation for rows in found] == [due] * 4

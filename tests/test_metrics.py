@@ -129,3 +129,28 @@ def test_the_last_score_without_hindsight_is_the_standard_one(inputs):
     standard = latest_per_group(derive_metrics(inputs.observations), "series_id").select(columns)
     honest = latest_per_group(lookback.without_hindsight(inputs.observations), "series_id").select(columns)
     assert_same_rows(honest.join(standard, "series_id", "left_semi"), standard)
+
+
+def several_daily(**series):
+    first = date(2000, 1, 1)
+    rows = [(name, first + timedelta(n), value) for name, values in series.items() for n, value in enumerate(values)]
+    return frame(OBSERVATIONS, rows)
+
+
+@pytest.mark.parametrize("derive", [derive_metrics, lookback.without_hindsight])
+def test_a_z_score_exactly_between_two_places_rounds_away_from_zero_at_any_level(derive):
+    """After one value and 1,023 of another, the score is 1/32. One tick on one row moves it off the tie."""
+    levels = [Decimal(text) for text in "0.0002 7 1234.5678 25000.1234 987654.321 31415926.5358 99999999999".split()]
+    series = {f"tie {n}": [level / 2, *[level] * 1023] for n, level in enumerate([*levels, *(-x for x in levels)])}
+    top, tick = levels[-1], Decimal("0.0001")
+    series |= {"above": [-top, *[top] * 1022, top + tick], "below": [-top, top + tick, *[top] * 1022]}
+    found = dict(listed(latest_per_group(derive(several_daily(**series)), "series_id"), "series_id", "z_score"))
+    ties = {f"tie {n}": 0.0313 if n < len(levels) else -0.0313 for n in range(2 * len(levels))}
+    assert found == ties | {"above": 0.0313, "below": 0.0312}
+
+
+def test_only_storing_drops_a_series_with_a_huge_change():
+    jumping = observations(A=[0.0001, 1000])
+    assert derive_metrics(jumping).isEmpty()
+    unlimited = derive_metrics(jumping, storable=False)
+    assert listed(unlimited, "mom_change", "rolling_avg_3m") == [(None, 0.0001), (999_999_900, 500.0001)]

@@ -60,6 +60,11 @@ def test_reports_choose_their_series_before_the_metrics(spark, data_dir, plan_of
     assert plan.index("LeftSemi") > plan.rindex("Window [")
 
 
+@pytest.mark.parametrize("name, passes", [("latest_date", 0), ("rows_at_anchor_date", 1), ("pivot_single_row", 1)])
+def test_anchored_steps_derive_the_metrics_at_most_once(spark, data_dir, plan_of, name, passes):
+    assert plan_of(jobs()[name](spark, data_dir)).count("max(overflows") == passes
+
+
 def test_three_correlations_take_one_scan(spark, data_dir, plan_of):
     assert plan_of(jobs()["report_correlations"](spark, data_dir)).count("observations.parquet") == 1
 
