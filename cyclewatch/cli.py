@@ -9,6 +9,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cyclewatch.functions.dates import time_literal
 from cyclewatch.indicators import standard_catalog
 from cyclewatch.operators import reports
 from cyclewatch.operators.feed import HISTORY_START
@@ -16,8 +17,7 @@ from cyclewatch.plans.directory import job_summary, jobs
 from cyclewatch.session import build_session
 from cyclewatch.sources.csv_files import export_csv
 from cyclewatch.sources.inputs import FEED_FORMATS, Inputs, read_input
-from cyclewatch.sources.table import shard_count_for
-from cyclewatch.warehouse.load import LoadSettings, run_load
+from cyclewatch.warehouse.load import LoadSettings, run_load, run_refresh
 from cyclewatch.warehouse.outputs import publish_sheets
 from cyclewatch.warehouse.store import Warehouse
 
@@ -34,8 +34,12 @@ _OPTIONS = {
     "output": {"help": "where to write the result"},
     "folder": {"help": "lasting folder for a stream, export or quarantine job"},
     "database": {"help": "SQL database that names the warehouse's tables and views"},
-    "shards": {"type": int, "help": "shards per table; plan for 64 MB of observations in each"},
-    "run-time": {"type": datetime.fromisoformat, "help": "time to stamp on new rows"},
+    "sheets": {"help": "folder for the two display sheets"},
+    "series": {"nargs": "*", "help": "series ids; all series if not given"},
+    "first": {"type": date.fromisoformat, "help": "first date to show"},
+    "last": {"type": date.fromisoformat, "help": "last date to show"},
+    "failed": {"action": "store_true", "help": "only the series that failed"},
+    "run-time": {"type": datetime.fromisoformat, "help": "time of the run, which is stamped on new rows"},
     "since": {"type": date.fromisoformat, "default": HISTORY_START, "help": "first date to load"},
 }
 
@@ -61,24 +65,47 @@ def rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, options.warehouse, options.database)
     if options.data:
         inputs = Inputs(spark, options.data)
-        warehouse.create(options.shards or inputs.shard_count(), inputs.metadata, inputs.observations)
+        warehouse.create(inputs.metadata, inputs.observations)
     else:
-        warehouse.create(options.shards or shard_count_for(spark))
+        warehouse.create()
     if options.database:
         warehouse.declare(options.catalog)
 
 
+def _load_settings(options: argparse.Namespace) -> LoadSettings:
+    return LoadSettings(**{field.name: getattr(options, field.name) for field in fields(LoadSettings)})
+
+
 def load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Validate the feed, upsert it and refresh the CSV exports."""
-    settings = {field.name: getattr(options, field.name) for field in fields(LoadSettings)}
-    print(run_load(spark, LoadSettings(**settings)))
+    print(run_load(spark, _load_settings(options)))
+
+
+def refresh(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load the feed, and then publish the two display sheets."""
+    counts, sheets = run_refresh(spark, _load_settings(options), options.sheets)
+    print(counts, *(f"{sheet.row_count} rows in {name}" for name, sheet in sheets.items()), sep="\n")
 
 
 def publish(spark: SparkSession, options: argparse.Namespace) -> None:
     """Replace the two display sheets from the stored warehouse."""
-    warehouse = Warehouse(spark, options.warehouse)
-    tables = (warehouse.metrics.read(), warehouse.metadata.read(), _catalog(spark, options))
-    publish_sheets(*tables, options.output)
+    publish_sheets(Warehouse(spark, options.warehouse), _catalog(spark, options), options.output)
+
+
+def journal(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show what the loads did with each series, the latest run first."""
+    entries = Warehouse(spark, options.warehouse).journal.read()
+    if options.run_time:
+        entries = entries.where(entries["run_time"] == time_literal(options.run_time))
+    if options.failed:
+        entries = entries.where(entries["status"] == "failed")
+    _deliver(entries.orderBy(entries["run_time"].desc(), "series_id"), options)
+
+
+def lookup(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show the stored metrics of chosen series between two dates."""
+    rows = Warehouse(spark, options.warehouse).lookup(options.series, options.first, options.last)
+    _deliver(rows.orderBy("series_id", "observation_date"), options)
 
 
 def report(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -101,9 +128,17 @@ def sql(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(spark.sql(options.query), options)
 
 
+def compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fold each table's upserts into one set of files, which makes reading it faster."""
+    warehouse = Warehouse(spark, options.warehouse, options.database)
+    for table in (*warehouse.tables.values(), warehouse.journal):
+        table.compact()
+
+
 def unused(spark: SparkSession, options: argparse.Namespace) -> None:
     """List superseded and abandoned writes, which may be removed while no job is running."""
-    for table in Warehouse(spark, options.warehouse).tables.values():
+    warehouse = Warehouse(spark, options.warehouse)
+    for table in (*warehouse.tables.values(), warehouse.journal):
         for folder in table.unused_folders():
             print(folder)
 
@@ -132,13 +167,18 @@ def _parser() -> argparse.ArgumentParser:
 
     stored = ["warehouse", "catalog"]
     add(starter_catalog, ["output"])
-    add(rebuild, ["warehouse"], ["data", "shards", "database", "catalog"])
-    add(load, [*stored, "feed", "series-info", "exports", "run-time"], ["feed-format", "since", "database"])
+    add(rebuild, ["warehouse"], ["data", "database", "catalog"])
+    batch, tuning = [*stored, "feed", "series-info", "exports", "run-time"], ["feed-format", "since", "database"]
+    add(load, batch, tuning)
+    add(refresh, [*batch, "sheets"], tuning)
+    add(journal, ["warehouse"], ["run-time", "failed", "output"])
+    add(lookup, ["warehouse"], ["series", "first", "last", "output"])
     add(publish, [*stored, "output"])
     add(report, stored, ["output"]).add_argument("name", choices=reports.HEADINGS)
     querier = add(sql, stored, ["database", "output"])
     querier.add_argument("query")
     querier.set_defaults(database="cyclewatch")
+    add(compact, ["warehouse"], ["database"])
     add(unused, ["warehouse"])
     runner = add(run, ["data"], ["output", "folder"])
     runner.add_argument("job", choices=jobs(), metavar="job", help="one of the jobs below")

@@ -8,6 +8,8 @@ from cyclewatch.indicators import Measure
 from cyclewatch.operators.metrics import derive_metrics
 from cyclewatch.operators.selection import of_series, playing
 from cyclewatch.sources.inputs import Inputs
+from cyclewatch.sources.scratch import scratch_folder
+from cyclewatch.warehouse.store import Warehouse
 
 
 def metrics_and_catalog(
@@ -23,3 +25,16 @@ def metrics_and_catalog(
     if measures is not None:
         observations = of_series(observations, playing(catalog, (m.indicator for m in measures)))
     return derive_metrics(observations), catalog
+
+
+def scratch_warehouse(spark: SparkSession, database: str | None = None) -> Warehouse:
+    """A warehouse, not yet created, that lasts until the application ends."""
+    return Warehouse(spark, scratch_folder(spark, "warehouse"), database)
+
+
+def copy_of_stored(inputs: Inputs, folder: str | None = None) -> Warehouse:
+    """A warehouse of the stored series, by default in scratch space. One already in `folder` is reused."""
+    warehouse = Warehouse(inputs.spark, folder) if folder else scratch_warehouse(inputs.spark)
+    if not warehouse.observations.exists():
+        warehouse.create(inputs.metadata, inputs.observations)
+    return warehouse

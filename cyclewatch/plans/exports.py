@@ -1,8 +1,8 @@
 """Write the CSV outputs, by default to scratch space, and return what the files hold."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from cyclewatch.plans.common import copy_of_stored
 from cyclewatch.plans.series import calculated_metrics
 from cyclewatch.sources.inputs import Inputs
 from cyclewatch.sources.scratch import scratch_folder
@@ -21,17 +21,7 @@ def export_snapshot_csv(spark: SparkSession, data_dir: str, folder: str | None =
     return outputs.export_snapshot(metrics, metadata, folder or scratch_folder(spark, "exports"))
 
 
-def _cells(sheets: dict[str, DataFrame], name: str, row_key: Column) -> DataFrame:
-    keyed = sheets[name].withColumns({"sheet": F.lit(name), "row_key": row_key})
-    cells = keyed.unpivot(["sheet", "row_key"], sheets[name].columns, "column_name", "cell")
-    return cells.fillna("")
-
-
 def publish_display_tables(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Publish the stored series' monthly dashboard and snapshot as text; return one row per cell."""
-    inputs = Inputs(spark, data_dir)
-    metrics, folder = calculated_metrics(spark, data_dir), folder or scratch_folder(spark, "sheets")
-    sheets = outputs.publish_sheets(metrics, inputs.metadata, inputs.catalog, folder)
-    month_key = F.concat_ws("|", "economy_id", "observation_date")
-    dashboard = _cells(sheets, outputs.DASHBOARD_SHEET, month_key)
-    return dashboard.unionByName(_cells(sheets, outputs.SNAPSHOT_SHEET, F.col("series_id")))
+    inputs, folder = Inputs(spark, data_dir), folder or scratch_folder(spark, "sheets")
+    return outputs.as_cells(outputs.publish_sheets(copy_of_stored(inputs), inputs.catalog, folder))

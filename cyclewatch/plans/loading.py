@@ -3,48 +3,55 @@
 import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from datetime import datetime
-from functools import partial, reduce
+from datetime import date, datetime
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cyclewatch.concurrency import side_by_side
 from cyclewatch.functions.dates import time_literal
+from cyclewatch.indicators import SPREAD
 from cyclewatch.operators import merge
 from cyclewatch.operators.feed import ingest
 from cyclewatch.operators.metadata import describe_series, refusal
 from cyclewatch.operators.metrics import derive_metrics
-from cyclewatch.operators.selection import of_series
+from cyclewatch.operators.reports import INFLATION_MEASURES, RECENT_START
+from cyclewatch.operators.selection import of_series, playing
+from cyclewatch.plans.common import copy_of_stored, scratch_warehouse
 from cyclewatch.schemas import READING_KEY
 from cyclewatch.sources.csv_files import export_csv
 from cyclewatch.sources.inputs import Inputs
 from cyclewatch.sources.scratch import materialize, scratch_folder
 from cyclewatch.sources.table import Table
-from cyclewatch.warehouse.load import Load, LoadSettings, load_by_month, run_load
+from cyclewatch.warehouse.load import Load, LoadSettings, load_by_month, run_load, run_refresh
+from cyclewatch.warehouse.outputs import as_cells, changed_cells, publish_sheets
 from cyclewatch.warehouse.store import VIEWS, Warehouse
 
 log = logging.getLogger(__name__)
 
 # A fixed default, so that a rehearsal gives the same rows every time.
 RUN_TIME = datetime(2026, 1, 1)
+LOOKUP_DAY = date(2025, 1, 1)
 
 
-def _scratch_warehouse(spark: SparkSession, database: str | None = None) -> Warehouse:
-    return Warehouse(spark, scratch_folder(spark, "warehouse"), database)
-
-
-def _copy_of_stored(inputs: Inputs) -> Warehouse:
-    warehouse = _scratch_warehouse(inputs.spark)
-    warehouse.create(inputs.shard_count(), inputs.metadata, inputs.observations)
-    return warehouse
+def _settings(inputs: Inputs, warehouse: Warehouse, run_time: datetime) -> LoadSettings:
+    return LoadSettings(
+        run_time=run_time,
+        feed=inputs.path("raw_observations"),
+        series_info=inputs.path("series_info"),
+        catalog=inputs.path("series_catalog"),
+        warehouse=warehouse.folder,
+        exports=scratch_folder(inputs.spark, "exports"),
+    )
 
 
 @contextmanager
 def _sql_warehouse(inputs: Inputs, *contents: DataFrame) -> Iterator[Warehouse]:
     """A new warehouse with its tables and views, in a database that leaves the catalog afterwards."""
-    warehouse = _scratch_warehouse(inputs.spark, database=f"cyclewatch_{uuid4().hex}")
-    warehouse.create(inputs.shard_count(), *contents)
+    warehouse = scratch_warehouse(inputs.spark, database=f"cyclewatch_{uuid4().hex}")
+    warehouse.create(*contents)
     try:
         warehouse.declare(inputs.path("series_catalog"))
         yield warehouse
@@ -55,20 +62,21 @@ def _sql_warehouse(inputs: Inputs, *contents: DataFrame) -> Iterator[Warehouse]:
 def full_load_run(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Load the whole feed and export; return the stored metrics with each series' `last_updated`."""
     inputs = Inputs(spark, data_dir)
-    warehouse = _copy_of_stored(inputs)
-    settings = LoadSettings(
-        run_time=run_time,
-        feed=inputs.path("raw_observations"),
-        series_info=inputs.path("series_info"),
-        catalog=inputs.path("series_catalog"),
-        warehouse=warehouse.folder,
-        exports=scratch_folder(spark, "exports"),
-    )
-    run_load(spark, settings)
+    warehouse = copy_of_stored(inputs)
+    run_load(spark, _settings(inputs, warehouse, run_time))
     updates = warehouse.metadata.read().select("series_id", "last_updated")
     return warehouse.metrics.read().join(updates, "series_id", "left")
 
 
+def scheduled_refresh(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Load the feed and republish both display sheets; return the cells that readers will see change."""
+    inputs, sheets = Inputs(spark, data_dir), scratch_folder(spark, "sheets")
+    warehouse = copy_of_stored(inputs)
+    before = materialize(as_cells(publish_sheets(warehouse, inputs.catalog, sheets)), "cells")
+    _, published = run_refresh(spark, _settings(inputs, warehouse, run_time), sheets)
+    return changed_cells(before, as_cells(published))
+
+
 def first_load(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Create an empty warehouse, backfill it from the feed and return its first snapshot."""
     inputs = Inputs(spark, data_dir)
@@ -89,7 +97,7 @@ def load_restart(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TI
     """
     inputs = Inputs(spark, data_dir)
     batch = (inputs.feed, inputs.series_info, inputs.catalog, run_time)
-    abandoned = Load.prepare(_copy_of_stored(inputs), *batch)
+    abandoned = Load.prepare(copy_of_stored(inputs), *batch)
     abandoned.write_metadata()
     abandoned.write_observations()
     abandoned.stage_metrics()
@@ -123,12 +131,24 @@ def load_restart(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TI
 def successive_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed one month of fetches at a time; return the observations with two metrics."""
     inputs = Inputs(spark, data_dir)
-    warehouse = _copy_of_stored(inputs)
+    warehouse = copy_of_stored(inputs)
     load_by_month(warehouse, inputs.feed, inputs.series_info, inputs.catalog)
     metrics = warehouse.metrics.read().select(*READING_KEY, "yoy_change", "z_score")
     return warehouse.observations.read().join(metrics, READING_KEY, "left")
 
 
+def load_journal(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The journal of the monthly loads: which series loaded or failed in each, why, and what was written.
+
+    With a `folder`, the warehouse and its journal are kept there.
+    """
+    inputs = Inputs(spark, data_dir)
+    warehouse = copy_of_stored(inputs, folder)
+    load_by_month(warehouse, inputs.feed, inputs.series_info, inputs.catalog)
+    journal = warehouse.journal.read()
+    return journal.select("run_time", *journal.drop("run_time").columns)
+
+
 def _profile(rows: DataFrame, name: str, kind: str) -> DataFrame:
     nulls = (F.count_if(F.col(column).isNull()).alias(column) for column in rows.columns)
     counts = rows.agg(F.count("*").alias("row_count"), *nulls)
@@ -157,41 +177,71 @@ def warehouse_sql(spark: SparkSession, data_dir: str) -> DataFrame:
         return materialize(warehouse.select("dashboard_wide"), "dashboard")
 
 
-def _upsert(table: Table, incoming: DataFrame, rule: Callable, run_time: datetime) -> DataFrame:
-    """Merge a batch that spans the whole table, and read the table back with each row's action."""
-    table.merge(incoming, partial(rule, run_time=run_time), range(table.shard_count()))
-    return table.read_actions()
+def warehouse_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three typical lookups in the stored warehouse: all yield spreads, recent inflation, and one day."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = copy_of_stored(inputs)
+    inflation = playing(inputs.catalog, (measure.indicator for measure in INFLATION_MEASURES))
+    lookups = {
+        "yield_curve": warehouse.lookup(playing(inputs.catalog, [SPREAD.indicator])),
+        "inflation": warehouse.lookup(inflation, first=RECENT_START),
+        "one_day": warehouse.lookup(first=LOOKUP_DAY, last=LOOKUP_DAY),
+    }
+    return reduce(DataFrame.union, (rows.select(F.lit(name).alias("lookup"), "*") for name, rows in lookups.items()))
+
+
+def _upsert(table: Table, incoming: DataFrame, rule: Callable, run_time: datetime) -> None:
+    """Write the offered rows, merged with what is stored under their keys."""
+    table.upsert(rule(table.read_matching(incoming), incoming, run_time).where(F.col("action") != "kept"))
+
+
+def _with_actions(table: Table) -> DataFrame:
+    """The whole table, with what the last upsert did to each row."""
+    actions = table.read_actions().select(*table.key, "action")
+    return table.read().join(actions, table.key, "left").fillna({"action": "kept"})
+
 
+def upsert_metadata(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, folder: str | None = None
+) -> DataFrame:
+    """Merge fresh attributes into the stored metadata, refusing rows that it cannot hold.
 
-def upsert_metadata(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """Merge fresh attributes into the stored metadata, refusing rows that it cannot hold."""
+    With a `folder`, the refused rows are listed in its CSV export `refused_metadata`.
+    """
     inputs = Inputs(spark, data_dir)
-    table = _scratch_warehouse(spark).metadata
-    table.create(inputs.shard_count(), inputs.metadata)
-    offered = describe_series(inputs.catalog, inputs.series_info).withColumn("refusal", refusal())
-    reports = scratch_folder(spark, "reports")
-    refused = export_csv(offered.where(F.col("refusal").isNotNull()), reports, "refused_metadata")
-    log.info("Refused %d metadata rows, which are listed in %s", refused, reports)
-    return _upsert(table, offered.where(F.col("refusal").isNull()), merge.merge_metadata, run_time)
+    table = scratch_warehouse(spark).metadata
+    table.create(inputs.metadata)
+    described = describe_series(inputs.catalog, inputs.series_info)
+    offered = materialize(described.withColumn("refusal", refusal()), "batch")
+    refused = offered.dropna(subset="refusal")
+    log.info("Refused metadata rows: %s", dict(sorted(refused.groupBy("refusal").count().collect())))
+    if folder:
+        export_csv(refused, folder, "refused_metadata")
+    _upsert(table, offered.where(F.col("refusal").isNull()), merge.merge_metadata, run_time)
+    return _with_actions(table)
+
+
+def _readings(inputs: Inputs) -> DataFrame:
+    return materialize(ingest(inputs.feed, inputs.catalog).select(*READING_KEY, "value"), "batch")
 
 
 def upsert_observations(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Merge new and revised readings into the stored observations, keeping creation times."""
     inputs = Inputs(spark, data_dir)
-    table = _scratch_warehouse(spark).observations
-    table.create(inputs.shard_count(), inputs.observations)
-    return _upsert(table, ingest(inputs.feed, inputs.catalog), merge.merge_observations, run_time)
+    table = scratch_warehouse(spark).observations
+    _, readings = side_by_side(spark, lambda: table.create(inputs.observations), lambda: _readings(inputs))
+    _upsert(table, readings, merge.merge_observations, run_time)
+    return _with_actions(table)
 
 
 def upsert_metrics(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Refresh the stored metrics of the series that the feed touches; return the rows that changed."""
     inputs = Inputs(spark, data_dir)
-    table = _scratch_warehouse(spark).metrics
-    shard_count = inputs.shard_count()
-    table.create(shard_count, derive_metrics(inputs.observations.repartition(shard_count, "series_id")))
-
-    readings = materialize(ingest(inputs.feed, inputs.catalog).select(*READING_KEY, "value"), "batch")
-    stored = of_series(inputs.observations, readings.select("series_id").distinct())
-    histories = merge.overlay(table.by_shard(stored), table.by_shard(readings))
-    merged = _upsert(table, derive_metrics(histories), merge.merge_metrics, run_time)
-    return merged.where(F.col("action").isin("inserted", "updated"))
+    table = scratch_warehouse(spark).metrics
+    _, readings = side_by_side(
+        spark, lambda: table.create(derive_metrics(inputs.observations)), lambda: _readings(inputs)
+    )
+    histories = merge.overlay(of_series(inputs.observations, readings.select("series_id").distinct()), readings)
+    merged = merge.merge_metrics(table.read_matching(readings), derive_metrics(histories), run_time)
+    table.upsert(merged.where(F.col("action") != "kept"))
+    return table.read_actions().where(F.col("action") != "unchanged")

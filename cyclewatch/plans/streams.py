@@ -10,8 +10,8 @@ from cyclewatch.sources.scratch import scratch_folder
 from cyclewatch.streaming import monitoring, readings
 
 
-def _home(inputs: Inputs, folder: str | None) -> tuple[SparkSession, str, int]:
-    return inputs.spark, folder or scratch_folder(inputs.spark, "stream"), inputs.shard_count()
+def _home(inputs: Inputs, folder: str | None) -> tuple[SparkSession, str]:
+    return inputs.spark, folder or scratch_folder(inputs.spark, "stream")
 
 
 def stream_upsert_observations(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -103,6 +103,18 @@ OBSERVATIONS = schema(series_id=TEXT, observation_date=DATE, value=VALUE, create
 CALCULATED_METRICS = schema(
     series_id=TEXT, observation_date=DATE, value=VALUE, **METRIC_TYPES, created_at=TIME
 )
+LOAD_JOURNAL = schema(
+    series_id=TEXT,
+    run_time=TIME,
+    title=TEXT,
+    status=TEXT,
+    reason=TEXT,
+    n_inserted=BIGINT,
+    n_revised=BIGINT,
+    n_unchanged=BIGINT,
+    bad_seq=BIGINT,
+    bad_text=TEXT,
+)
 
 # The longest text, in characters, that each metadata column accepts.
 METADATA_LENGTHS = {

@@ -1,14 +1,19 @@
 """CSV files in which any text survives: commas, quotes, line breaks and outer spaces."""
 
 import re
+from functools import reduce
+from operator import and_
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cyclewatch.sources.folders import Folder
 
+# A file whose fields may hold line breaks is read by a single task. This many feed rows take about 70 MB.
+LANDED_ROWS_PER_FILE = 1_000_000
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -36,18 +41,34 @@ def export_csv(rows: DataFrame, folder: str, name: str) -> int:
     return written.get["rows"]
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
-    """Read CSV files whose header must match the schema. Empty fields become null."""
-    reader = spark.read.schema(schema).options(**_DIALECT, **options)
-    return reader.csv(path, multiLine=True, enforceSchema=False)
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read an export, whose header must match the schema. Empty fields become null."""
+    return spark.read.schema(schema).options(**_DIALECT).csv(path, multiLine=True, enforceSchema=False)
 
 
-def land_csv(rows: DataFrame, path: str) -> None:
+def land_csv(rows: DataFrame, path: str, rows_per_file: int = LANDED_ROWS_PER_FILE) -> None:
     """Add rows to a landing folder. Empty text is written in quotes, to tell it from null."""
-    rows.write.options(**_DIALECT, timestampNTZFormat=_TIME_FORMAT).csv(path, mode="append")
+    writer = rows.write.options(**_DIALECT, timestampNTZFormat=_TIME_FORMAT, maxRecordsPerFile=rows_per_file)
+    writer.csv(path, mode="append")
+
 
+def read_landed_csv(spark: SparkSession, path: str, schema: StructType, multi_line: bool = True) -> DataFrame:
+    """Read a landing folder with its text unchanged: only an unquoted empty field is null.
 
-def read_landed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a landing folder with its text unchanged: only an unquoted empty field is null."""
+    Lines may end in LF or CRLF. Spark's own header check takes only one of the two unless it may also
+    rewrite the line breaks inside quotes, so headers are read as rows: the schema's is skipped, and any
+    other is an error. Without `multi_line`, fields hold no line breaks and files can be split.
+    """
+    texts = StructType([StructField(name, StringType()) for name in schema.names])
     # Spark also reads whatever equals `nullValue` as null, so it is set to text that never occurs.
-    return read_csv(spark, path, schema, nullValue=uuid4().hex)
+    reader = spark.read.schema(texts).options(**_DIALECT, nullValue=uuid4().hex)
+    first, *_, last = schema.names
+    rows = reader.csv(path, header=False, multiLine=multi_line).withColumns(
+        {first: F.ltrim(first, F.lit("\ufeff")), last: F.rtrim(F.nullif(last, F.lit("\r")), F.lit("\r"))}
+    )
+    typed = [field for field in schema if field.dataType != StringType()]
+    is_header = reduce(and_, (F.isnotnull(f.name) & F.col(f.name).try_cast(f.dataType).isNull() for f in typed))
+    line, header = F.concat_ws(",", *schema.names), ",".join(schema.names)
+    complaint = F.format_string(f"The CSV header of %s does not conform to the schema: {header}", "_metadata.file_name")
+    is_data = F.when(~is_header, True).when(line == header, False).otherwise(F.raise_error(complaint))
+    return rows.where(is_data).withColumns({f.name: F.col(f.name).try_cast(f.dataType) for f in typed})

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from cyclewatch import schemas
 from cyclewatch.sources.csv_files import read_landed_csv
 from cyclewatch.sources.responses import as_feed
-from cyclewatch.sources.table import shard_count_for
 
 INPUT_SCHEMAS = {
     "economies": schemas.ECONOMIES,
@@ -21,16 +20,19 @@ INPUT_SCHEMAS = {
     "recession_labels": schemas.RECESSION_LABELS,
     "label_rules": schemas.LABEL_RULES,
 }
-FILE_FORMATS = ("parquet", "csv", "json")
+FILE_FORMATS = ("parquet", "csv", "csv-lines", "json")
 FEED_FORMATS = (*FILE_FORMATS, "responses")
 
 
 def read_input(spark: SparkSession, name: str, path: str, file_format: str = "parquet") -> DataFrame:
-    """Read the files of one input table with its declared schema."""
+    """Read the files of one input table with its declared schema.
+
+    'csv-lines' is CSV without line breaks inside fields, of which several tasks can share a large file.
+    """
     if file_format not in FILE_FORMATS:
         raise ValueError(f"Unknown file format {file_format!r}; choose from {FILE_FORMATS}")
-    if file_format == "csv":
-        return read_landed_csv(spark, path, INPUT_SCHEMAS[name])
+    if file_format.startswith("csv"):
+        return read_landed_csv(spark, path, INPUT_SCHEMAS[name], multi_line=file_format == "csv")
     return spark.read.schema(INPUT_SCHEMAS[name]).format(file_format).load(path)
 
 
@@ -68,11 +70,6 @@ class Inputs:
         """Where a table lies, as Spark's readers take it."""
         return f"{self._pattern}/{name}.parquet"
 
-    def shard_count(self) -> int:
-        """A fitting number of shards for tables that are to hold the stored and the fed readings."""
-        tables = (f"{self.folder}/{name}.parquet" for name in ("observations", "raw_observations"))
-        return shard_count_for(self.spark, *tables)
-
     def stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:
         """A table as a stream of its files, including those that land later."""
         # The file source refuses the plain path of a single file, but takes a pattern for it.

@@ -1,48 +1,41 @@
-"""Safe upserts on plain Parquet.
+"""Safe upserts on plain Parquet, at the cost of the batch and not of the table.
 
-Parquet has no MERGE, and a job that fails while overwriting a folder loses it. So a table is
-partitioned into shards by a hash of its key. A write puts new copies of only the shards it touches
-into a fresh folder, and then adds a small commit file that names the current folder of each shard:
+Parquet has no MERGE, and a job that fails while overwriting a folder loses it. So each write goes to a
+fresh folder, a *layer*, and then adds a small commit file that lists the table's layers:
 
     observations/_commits/0000000002.json
-    observations/write-3f9c.../shard=0/part-....parquet
+    observations/write-3f9c.../part-....parquet
 
-Readers follow the newest commit, so they never see a half-written or failed write. Nothing is
-overwritten or deleted. A table takes one writer at a time.
+Readers follow the newest commit and take each key from the newest layer that has it, so they never see
+a half-written or failed write. Now and then a plain job folds layers together. Nothing is overwritten
+or deleted. A table takes one writer at a time.
 """
 
 import json
-import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import reduce
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from cyclewatch.schemas import TEXT
 from cyclewatch.sources.folders import Folder
 
-SHARD_BYTES = 64 * 2**20
-
-# Beyond this, shards grow instead. Tasks only sort and stream them, so they spill and do not fail.
-MAX_SHARDS = 100_000
-
-
-def shard_count_for(spark: SparkSession, *paths: str) -> int:
-    """Enough shards to use every core, and to split the data at the paths into comfortable tasks."""
-    by_size = math.ceil(sum(Folder(spark, path).size() for path in paths) / SHARD_BYTES)
-    return min(max(spark.sparkContext.defaultParallelism, by_size), MAX_SHARDS)
+MAX_LAYERS = 12
+# Up to this many wanted ids are handed to the Parquet reader, which then skips the pages of all others.
+MAX_PUSHED_IDS = 200
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One state of a table. `writes` names the folder holding each shard, or None if it is empty."""
+    """One state of a table: its layers, oldest first. `build` tells which `create` they go back to."""
 
     version: int
-    writes: list[str | None]
-    last_write: str | None = None
+    layers: list[str]
+    build: str = ""
     batch_id: int = -1
 
 
@@ -62,13 +55,25 @@ def _compact_writer(rows: DataFrame) -> DataFrameWriter:
 
 
 class Table:
-    """A stored table with one row per `key`, sharded by the key's first column."""
+    """A stored table, clustered by its first column and sorted by its first two.
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType, key: Sequence[str]):
+    An upsert replaces all stored rows of each `key` that it holds. With a `fold`, it adds to them, and
+    that function combines the rows of each key whenever they are read.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType,
+        key: Sequence[str],
+        fold: Callable[[DataFrame], DataFrame] | None = None,
+    ):
         self.spark = spark
         self.folder = folder
         self.schema = schema
         self.key = list(key)
+        self._fold = fold
         self._commits = Folder(spark, f"{folder}/_commits")
 
     def exists(self) -> bool:
@@ -88,108 +93,87 @@ class Table:
                 stride //= 2
         return Commit(**json.loads(self._commits.read_text(_commit_name(newest))))
 
-    def shard_count(self) -> int:
-        """The number of shards, which is fixed when the table is created."""
-        return len(self.current().writes)
-
-    def locations(self) -> dict[int, str]:
-        """The folder of each shard that has rows."""
-        writes = enumerate(self.current().writes)
-        return {shard: f"{self.folder}/{write}/shard={shard}" for shard, write in writes if write}
-
-    def read(self, shards: Iterable[int] | None = None) -> DataFrame:
-        """The present rows of some or all shards. Later writes do not change the result."""
-        return self._read(shards, self.schema)
-
-    def read_actions(self) -> DataFrame:
-        """All rows with the `action` that the last merge gave them, 'kept' in untouched shards."""
-        commit = self.current()
-        merged = {shard for shard, write in enumerate(commit.writes) if write == commit.last_write}
-        untouched = self.read(set(range(len(commit.writes))) - merged)
-        actions = self._read(merged, StructType([*self.schema, StructField("action", TEXT)]))
-        return actions.unionByName(untouched.withColumn("action", F.lit("kept")))
-
-    def shards_of(self, rows: DataFrame) -> list[int]:
-        """The shards that the rows belong to."""
-        shards = rows.select(self._shard(self.shard_count())).distinct()
-        return sorted(shard for (shard,) in shards.collect())
-
-    def by_shard(self, rows: DataFrame) -> DataFrame:
-        """Give each shard one task. Windows, aggregates and the final write then share a shuffle."""
-        return rows.repartition(self.shard_count(), self.key[0])
-
-    def create(self, shard_count: int, rows: DataFrame | None = None) -> None:
+    def read(self) -> DataFrame:
+        """The present rows. Later writes do not change the result."""
+        return self._combined([self._scan(layer) for layer in self.current().layers])
+
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """The present rows whose first column has a value in `wanted`, chosen before layers are combined."""
+        layers, name = [self._scan(layer) for layer in self.current().layers], self.schema.names[0]
+        ids = wanted.select(name).distinct()
+        few = [value for (value,) in ids.take(MAX_PUSHED_IDS + 1)] if layers else []
+        if len(few) <= MAX_PUSHED_IDS:
+            return self._combined([rows.where(F.col(name).isin(few)) for rows in layers])
+        return self._combined([rows.join(ids, name, "left_semi") for rows in layers])
+
+    def read_actions(self, commit: Commit | None = None) -> DataFrame:
+        """The rows of the last upsert, or of a staged one, with the `action` that they were written with."""
+        return self._scan((commit or self.current()).layers[-1], StructField("action", TEXT))
+
+    def create(self, rows: DataFrame | None = None, build: str = "") -> None:
         """Start the table afresh, whatever it held, with the given rows or none."""
-        empty = Commit(self.current().version + 1 if self.exists() else 0, [None] * shard_count)
-        self.commit(empty if rows is None else self._write(rows, range(shard_count), empty))
+        version = self.current().version + 1 if self.exists() else 0
+        self.commit(Commit(version, [] if rows is None else [self._write(rows)], build))
 
-    def stage(self, shards: Sequence[int], rewrite: Callable[[DataFrame], DataFrame]) -> Commit:
-        """Write `rewrite(stored rows)` as the shards' new content, unseen until it is committed."""
+    def stage(self, rows: DataFrame) -> Commit:
+        """Write the rows as an upsert, which is unseen until it is committed."""
         current = self.current()
-        return self._write(rewrite(self.read(shards)), shards, replace(current, version=current.version + 1))
+        layers = self._tidied(current.layers) if len(current.layers) >= MAX_LAYERS else current.layers
+        return replace(current, version=current.version + 1, layers=[*layers, self._write(rows)])
 
     def commit(self, staged: Commit) -> None:
         """Make a staged write the table's state. Fails if another write got there first."""
         self._commits.add_text(_commit_name(staged.version), json.dumps(asdict(staged)))
 
-    def merge(
-        self,
-        incoming: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        shards: Sequence[int] | None = None,
-        batch_id: int | None = None,
-    ) -> None:
-        """Store `combine(stored, incoming)` in the shards that the incoming rows belong to.
-
-        Pass `shards` if they are known, to save a pass over the incoming rows. A stream passes its
-        `batch_id`, and a batch that was already merged is then skipped.
-        """
-        if batch_id is not None and batch_id <= self.current().batch_id:
-            return
-        shards = self.shards_of(incoming) if shards is None else shards
-        staged = self.stage(shards, lambda stored: combine(self.by_shard(stored), self.by_shard(incoming)))
-        self.commit(staged if batch_id is None else replace(staged, batch_id=batch_id))
-
-    def stage_replacement(self, ids: DataFrame, rows: DataFrame, shards: Sequence[int]) -> Commit:
-        """Stage `rows` in place of all stored rows whose first key column is among `ids`."""
-
-        def rewrite(stored: DataFrame) -> DataFrame:
-            kept = stored.join(ids, self.key[0], "left_anti")
-            return self.by_shard(kept).union(self.by_shard(rows.select(kept.columns)))
-
-        return self.stage(shards, rewrite)
+    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Stage and commit. A stream passes its `batch_id`, and a batch that was already taken is skipped."""
+        if batch_id is None:
+            self.commit(self.stage(rows))
+        elif batch_id > self.current().batch_id:
+            self.commit(replace(self.stage(rows), batch_id=batch_id))
+
+    def compact(self) -> None:
+        """Fold all layers into one, so that reading is a plain scan again."""
+        current = self.current()
+        if len(current.layers) > 1:
+            self.commit(replace(current, version=current.version + 1, layers=[self._folded(current.layers)]))
 
     def unused_folders(self) -> list[str]:
         """Writes that the present state does not need, for a retention job to remove."""
-        used = set(self.current().writes)
+        used = set(self.current().layers)
         names = Folder(self.spark, self.folder).names()
         return [f"{self.folder}/{n}" for n in names if n.startswith("write-") and n not in used]
 
     def _is_committed(self, version: int) -> bool:
         return self._commits.has(_commit_name(version))
 
-    def _shard(self, shard_count: int) -> Column:
-        # The same number that `repartition` gives the row's task.
-        return F.pmod(F.hash(self.key[0]), F.lit(shard_count))
-
-    def _read(self, shards: Iterable[int] | None, schema: StructType) -> DataFrame:
-        locations = self.locations()
-        wanted = locations if shards is None else locations.keys() & set(shards)
-        if not wanted:
-            return self.spark.range(0).limit(0).to(schema)
-        return self.spark.read.schema(schema).parquet(*(locations[shard] for shard in wanted))
-
-    def _write(self, rows: DataFrame, shards: Sequence[int], base: Commit) -> Commit:
-        name = f"write-{uuid4().hex}"
-        writes = list(base.writes)
-        if shards:
-            sharded = rows.repartition(len(writes), self.key[0]).withColumn("shard", self._shard(len(writes)))
-            writer = _compact_writer(sharded.sortWithinPartitions("shard", *self.key))
-            writer.partitionBy("shard").save(f"{self.folder}/{name}")
-        entries = Folder(self.spark, f"{self.folder}/{name}").names()
-        filled = {int(e.removeprefix("shard=")) for e in entries if e.startswith("shard=")}
-        if strays := filled - set(shards):
-            raise ValueError(f"Rows belong to shards that are not being written: {sorted(strays)}")
-        for shard in shards:
-            writes[shard] = name if shard in filled else None
-        return replace(base, writes=writes, last_write=name)
+    def _scan(self, layer: str, *further: StructField) -> DataFrame:
+        return self.spark.read.schema(StructType([*self.schema, *further])).parquet(f"{self.folder}/{layer}")
+
+    def _combined(self, layers: list[DataFrame]) -> DataFrame:
+        if len(layers) < 2:
+            return layers[0] if layers else self.spark.range(0).limit(0).to(self.schema)
+        if self._fold:
+            return self._fold(reduce(DataFrame.union, layers)).select(self.schema.names)
+        oldest, *newer = (rows.withColumn("layer", F.lit(number)) for number, rows in enumerate(layers))
+        recent = reduce(DataFrame.union, newer)
+        newest = recent.groupBy(self.key).agg(F.max("layer").alias("layer"))
+        if len(newer) > 1:
+            recent = recent.join(newest, [*self.key, "layer"], "left_semi")
+        return oldest.join(newest, self.key, "left_anti").unionByName(recent).select(self.schema.names)
+
+    def _tidied(self, layers: list[str]) -> list[str]:
+        """Fold the newest layers, back to one much larger than they. So a row is rewritten only rarely."""
+        sizes = [Folder(self.spark, f"{self.folder}/{layer}").size() for layer in layers]
+        start = len(layers) - 2
+        while start and sizes[start - 1] <= 2 * sum(sizes[start:]):
+            start -= 1
+        return [*layers[:start], self._folded(layers[start:])]
+
+    def _folded(self, layers: list[str]) -> str:
+        return self._write(self._combined([self._scan(layer) for layer in layers]))
+
+    def _write(self, rows: DataFrame) -> str:
+        layer, order = f"write-{uuid4().hex}", self.schema.names[:2]
+        _compact_writer(rows.repartition(order[0]).sortWithinPartitions(order)).save(f"{self.folder}/{layer}")
+        return layer

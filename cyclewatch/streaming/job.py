@@ -20,10 +20,9 @@ class StreamJob(ABC):
     state_schema: StructType
     state_key: list[str]
 
-    def __init__(self, spark: SparkSession, folder: str, shard_count: int):
+    def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self.shard_count = shard_count
-        self.state = Table(spark, f"{folder}/state", self.state_schema, self.state_key)
+        self.state = Table(spark, f"{folder}/state", self.state_schema, self.state_key, self.fold)
 
     @abstractmethod
     def summarise(self, batch: DataFrame) -> DataFrame:
@@ -31,14 +30,14 @@ class StreamJob(ABC):
 
     @abstractmethod
     def fold(self, rows: DataFrame) -> DataFrame:
-        """Combine the stored and the new state row of each key, in a way that ignores order."""
+        """Combine the state rows of each key, in a way that ignores order."""
 
     def set_up(self) -> None:
         """Create the tables that do not exist yet."""
         if not self.state.exists():
-            self.state.create(self.shard_count)
+            self.state.create()
 
-    def refresh(self, changes: DataFrame, shards: list[int]) -> None:
+    def refresh(self, changes: DataFrame) -> None:
         """Update whatever is derived from the state. It may be repeated for the same batch."""
 
     def result(self) -> DataFrame:
@@ -46,14 +45,9 @@ class StreamJob(ABC):
         return self.state.read()
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Take one micro-batch, rewriting only the shards that it touches."""
-        changes = self.summarise(batch).persist()
-        try:
-            shards = self.state.shards_of(changes)
-            self.state.merge(changes, lambda old, new: self.fold(old.unionByName(new)), shards, batch_id)
-            self.refresh(changes, shards)
-        finally:
-            changes.unpersist()
+        """Take one micro-batch. Only its own rows are written; they are folded in on reading."""
+        self.state.upsert(self.summarise(batch).select(self.state_schema.names), batch_id)
+        self.refresh(self.state.read_actions())
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start the job. It polls at the `interval`, or without one stops when it has caught up."""

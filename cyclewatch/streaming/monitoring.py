@@ -10,10 +10,7 @@ from cyclewatch.streaming.job import StreamJob
 
 
 def _with_stretch(sets: DataFrame) -> DataFrame:
-    """Shard by stretches of 65,536 landing numbers.
-
-    A batch of newly landed rows touches few of them, and a busy hour or fetch spreads over many.
-    """
+    """Cluster by stretches of 65,536 landing numbers, over many of which a busy hour or fetch spreads."""
     return sets.withColumn("stretch", F.shiftright("word", 10))
 
 
@@ -52,7 +49,7 @@ class LandedRows(StreamJob):
 
 
 class LoggedFetches(StreamJob):
-    """The fetch records that have arrived, without repeats, sharded by stretches of consecutive ids."""
+    """The fetch records that have arrived, without repeats, clustered by stretches of consecutive ids."""
 
     state_schema = schema(
         stretch=BIGINT,
@@ -79,9 +76,9 @@ class FetchReconciliation:
     would need a watermark, and would lose a side that arrives after it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, shard_count: int):
-        self.logged = LoggedFetches(spark, f"{folder}/logged", shard_count)
-        self.landed = LandedRows(spark, f"{folder}/landed", shard_count)
+    def __init__(self, spark: SparkSession, folder: str):
+        self.logged = LoggedFetches(spark, f"{folder}/logged")
+        self.landed = LandedRows(spark, f"{folder}/landed")
 
     def start(
         self, fetch_log: DataFrame, feed: DataFrame, interval: str | None = None

@@ -31,17 +31,16 @@ class LiveReadings(StreamJob):
         self,
         spark: SparkSession,
         folder: str,
-        shard_count: int,
         catalog: DataFrame | None = None,
         stored: DataFrame | None = None,
     ):
-        super().__init__(spark, folder, shard_count)
+        super().__init__(spark, folder)
         self.catalog = catalog
         self.stored = stored
 
     def set_up(self) -> None:
         if self.stored is not None and not self.state.exists():
-            self.state.create(self.shard_count, self.stored.to(self.state_schema))
+            self.state.create(self.stored.to(self.state_schema))
         super().set_up()
 
     def summarise(self, batch: DataFrame) -> DataFrame:
@@ -56,7 +55,6 @@ class PerSeriesOutput(LiveReadings):
     """Also keeps an output table, recomputing it for just the series that a batch touches."""
 
     output_schema: StructType
-    output_key: list[str]
 
     @abstractmethod
     def derive(self, readings: DataFrame) -> DataFrame:
@@ -65,21 +63,20 @@ class PerSeriesOutput(LiveReadings):
     @property
     def output(self) -> Table:
         """The stored output."""
-        return Table(self.state.spark, f"{self.folder}/output", self.output_schema, self.output_key)
+        return Table(self.state.spark, f"{self.folder}/output", self.output_schema, ["series_id"])
 
     def set_up(self) -> None:
         super().set_up()
         if not self.output.exists():
-            rows = None if self.stored is None else self.derive(self.state.by_shard(self.state.read()))
-            self.output.create(self.state.shard_count(), rows)
+            self.output.create(None if self.stored is None else self.derive(self.state.read()))
 
-    def refresh(self, changes: DataFrame, shards: list[int]) -> None:
+    def refresh(self, changes: DataFrame) -> None:
         touched = changes.select("series_id").distinct()
-        rows = self.derive(self.state.by_shard(of_series(self.state.read(shards), touched)))
-        self.output.commit(self.output.stage_replacement(touched, rows, shards))
+        # A series that no longer has any output gets a blank row, which replaces its earlier ones.
+        self.output.upsert(touched.join(self.derive(self.state.read_matching(touched)), "series_id", "left"))
 
     def result(self) -> DataFrame:
-        return self.output.read()
+        return self.output.read().dropna(how="all", subset=self.output_schema.names[1:])
 
 
 class LiveSnapshot(PerSeriesOutput):
@@ -97,18 +94,16 @@ class LiveSnapshot(PerSeriesOutput):
         as_of_date=DATE,
         status=TEXT,
     )
-    output_key = ["series_id"]
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
-        shard_count: int,
         catalog: DataFrame,
         stored: DataFrame,
         metadata: DataFrame,
     ):
-        super().__init__(spark, folder, shard_count, catalog, stored)
+        super().__init__(spark, folder, catalog, stored)
         self.metadata = metadata
 
     def derive(self, readings: DataFrame) -> DataFrame:
@@ -119,7 +114,6 @@ class LiveMonthlyMeans(PerSeriesOutput):
     """Monthly means in which a revision replaces the earlier value and does not add to it."""
 
     output_schema = schema(series_id=TEXT, month_date=DATE, n_dates=BIGINT, mean_value=MEAN)
-    output_key = ["series_id", "month_date"]
 
     def derive(self, readings: DataFrame) -> DataFrame:
         return monthly_means(readings).withColumnsRenamed({"n_rows": "n_dates", "value": "mean_value"})
@@ -137,10 +131,9 @@ class InversionMonitor(PerSeriesOutput):
         inverted_since=DATE,
         inverted_rows=BIGINT,
     )
-    output_key = ["series_id"]
 
-    def __init__(self, spark: SparkSession, folder: str, shard_count: int, catalog: DataFrame):
-        super().__init__(spark, folder, shard_count, playing(catalog, [SPREAD.indicator]))
+    def __init__(self, spark: SparkSession, folder: str, catalog: DataFrame):
+        super().__init__(spark, folder, playing(catalog, [SPREAD.indicator]))
 
     def summarise(self, batch: DataFrame) -> DataFrame:
         return ingest_few(batch, self.catalog)

@@ -3,6 +3,7 @@
 import logging
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from cyclewatch.concurrency import side_by_side
 from cyclewatch.operators import dashboards
 from cyclewatch.sources.csv_files import export_csv, read_csv
+from cyclewatch.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -24,10 +26,17 @@ SNAPSHOT_SHEET = "Current Snapshot"
 _DATE_ORDER = ("observation_date", "economy_id")
 
 
-def _replace(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Replace an output, and return a reader of its files."""
-    log.info("Wrote %d rows to %s/%s", export_csv(rows, folder, name), folder, name)
-    return read_csv(rows.sparkSession, f"{folder}/{name}", rows.schema)
+class Export(NamedTuple):
+    """A reader of an output's files, and how many rows were written to them."""
+
+    rows: DataFrame
+    row_count: int
+
+
+def _replace(rows: DataFrame, folder: str, name: str) -> Export:
+    row_count = export_csv(rows, folder, name)
+    log.info("Wrote %d rows to %s/%s", row_count, folder, name)
+    return Export(read_csv(rows.sparkSession, f"{folder}/{name}", rows.schema), row_count)
 
 
 def _listed_snapshot(metrics: DataFrame, metadata: DataFrame) -> DataFrame:
@@ -43,23 +52,41 @@ def as_text(rows: DataFrame) -> DataFrame:
     return rows.select(*cells).toDF(*rows.columns)
 
 
+def as_cells(sheets: dict[str, Export]) -> DataFrame:
+    """The published sheets with one row per cell: `sheet`, `row_key`, `column_name` and the text `cell`."""
+
+    def cells(name: str, *key: str) -> DataFrame:
+        keyed = sheets[name].rows.withColumns({"sheet": F.lit(name), "row_key": F.concat_ws("|", *key)})
+        return keyed.unpivot(["sheet", "row_key"], sheets[name].rows.columns, "column_name", "cell").fillna("")
+
+    return cells(DASHBOARD_SHEET, "economy_id", "observation_date").union(cells(SNAPSHOT_SHEET, "series_id"))
+
+
+def changed_cells(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The cells that were 'added', 'removed' or 'changed' between two publications, with both texts."""
+    key = ["sheet", "row_key", "column_name"]
+    both = old.withColumnRenamed("cell", "old_cell").join(new.withColumnRenamed("cell", "new_cell"), key, "full")
+    change = F.when(F.isnull("old_cell"), "added").when(F.isnull("new_cell"), "removed").otherwise("changed")
+    differing = both.where(~F.equal_null("old_cell", "new_cell"))
+    return differing.select(*key, change.alias("change"), "old_cell", "new_cell")
+
+
 def export_dashboard(
     metrics: DataFrame, catalog: DataFrame, folder: str, since: date = EXPORT_START
 ) -> DataFrame:
     """Export the wide dashboard in date order, and return the files' rows."""
     rows = dashboards.wide(metrics, catalog).where(F.col("observation_date") >= since)
-    return _replace(rows.orderBy(*_DATE_ORDER), folder, DASHBOARD_EXPORT)
+    return _replace(rows.orderBy(*_DATE_ORDER), folder, DASHBOARD_EXPORT).rows
 
 
 def export_snapshot(metrics: DataFrame, metadata: DataFrame, folder: str) -> DataFrame:
     """Export the snapshot by category and title, and return the files' rows."""
-    return _replace(_listed_snapshot(metrics, metadata), folder, SNAPSHOT_EXPORT)
+    return _replace(_listed_snapshot(metrics, metadata), folder, SNAPSHOT_EXPORT).rows
 
 
-def publish_sheets(
-    metrics: DataFrame, metadata: DataFrame, catalog: DataFrame, folder: str
-) -> dict[str, DataFrame]:
-    """Replace the two display sheets, and return each one's rows by its name."""
+def publish_sheets(warehouse: Warehouse, catalog: DataFrame, folder: str) -> dict[str, Export]:
+    """Replace the two display sheets from the stored tables, and return each by its name."""
+    metrics, metadata = warehouse.metrics.read(), warehouse.metadata.read()
     sheets = {
         DASHBOARD_SHEET: dashboards.monthly(metrics, catalog).orderBy(*_DATE_ORDER),
         SNAPSHOT_SHEET: _listed_snapshot(metrics, metadata),

@@ -1,5 +1,8 @@
 """The three tables of the warehouse, and the SQL names and views over them."""
 
+from datetime import date
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -8,11 +11,18 @@ from cyclewatch.concurrency import side_by_side
 from cyclewatch.functions.labels import SNAPSHOT_STATUS, sql_text
 from cyclewatch.indicators import DASHBOARD_MEASURES
 from cyclewatch.operators.metrics import derive_metrics
+from cyclewatch.operators.selection import SeriesChoice, choose
 from cyclewatch.sources.folders import Folder
 from cyclewatch.sources.table import Commit, Table
 
 VIEWS = ("dashboard_wide", "current_snapshot")
 
+_LAYERED_VIEW = """
+    WITH layers AS ({layers})
+    SELECT {columns} FROM layers
+    LEFT JOIN (SELECT {key}, max(layer) AS newest FROM layers WHERE layer > 0 GROUP BY {key}) USING ({key})
+    WHERE layer = coalesce(newest, 0)
+"""
 _DASHBOARD_VIEW = """
     SELECT economy_id, observation_date, {measures}
     FROM {database}.calculated_metrics JOIN parquet.{catalog} USING (series_id)
@@ -40,7 +50,7 @@ def _quoted(name: str) -> str:
 
 
 class NamedTable(Table):
-    """A table that is also an external table of Spark's catalog, with a partition for each shard."""
+    """A table that SQL can read by name: as an external table, or as a view while it has several layers."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType, key: list[str], name: str):
         super().__init__(spark, folder, schema, key)
@@ -48,39 +58,46 @@ class NamedTable(Table):
 
     def declare(self) -> None:
         """Drop and recreate the catalog entry. The stored rows stay as they are."""
-        catalog = self.spark.catalog
-        if catalog.tableExists(self.name) and catalog.getTable(self.name).tableType == "MANAGED":
-            raise ValueError(f"{self.name} is someone's managed table; dropping it would delete its data")
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-        self.spark.sql(
-            f"CREATE TABLE {self.name} ({self.schema.toDDL()}, shard INT) USING parquet"
-            f" PARTITIONED BY (shard) LOCATION {sql_text(self.folder)}"
-        )
-        self._move_partitions({}, self.locations())
+        self._drop()
+        self._point_at(self.current().layers)
 
     def commit(self, staged: Commit) -> None:
-        """Commit, and point the catalog's partitions at the new files."""
-        before = self.locations() if self.exists() else {}
+        """Commit, and switch the SQL name over to the new state as a whole."""
         super().commit(staged)
-        if self.spark.catalog.tableExists(self.name):
-            self._move_partitions(before, self.locations())
-
-    def _move_partitions(self, before: dict[int, str], after: dict[int, str]) -> None:
-        moved = {shard: sql_text(path) for shard, path in after.items() if before.get(shard) != path}
-        changes = [f"DROP IF EXISTS PARTITION (shard = {n})" for n in before.keys() - after.keys()]
-        if moved:
-            added = " ".join(f"PARTITION (shard = {n}) LOCATION {path}" for n, path in moved.items())
-            changes.append(f"ADD IF NOT EXISTS {added}")
-        changes += [f"PARTITION (shard = {n}) SET LOCATION {moved[n]}" for n in moved if n in before]
-        for change in changes:
-            self.spark.sql(f"ALTER TABLE {self.name} {change}")
+        if self._kind():
+            self._point_at(staged.layers)
+
+    def _kind(self) -> str | None:
+        catalog = self.spark.catalog
+        return catalog.getTable(self.name).tableType if catalog.tableExists(self.name) else None
+
+    def _drop(self) -> None:
+        if (kind := self._kind()) == "MANAGED":
+            raise ValueError(f"{self.name} is someone's managed table; dropping it would delete its data")
+        self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} IF EXISTS {self.name}")
+
+    def _point_at(self, layers: list[str]) -> None:
+        paths = [f"{self.folder}/{layer}" for layer in layers or ["empty"]]
+        kind, wanted = self._kind(), "VIEW" if len(paths) > 1 else "EXTERNAL"
+        if kind not in (None, wanted):
+            self._drop()
+        if wanted == "VIEW":
+            columns = ", ".join(self.schema.names)
+            scans = (f"SELECT {columns}, {n} AS layer FROM parquet.{_quoted(path)}" for n, path in enumerate(paths))
+            rows = _LAYERED_VIEW.format(columns=columns, key=", ".join(self.key), layers=" UNION ALL ".join(scans))
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {rows}")
+        elif kind == wanted:
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(paths[0])}")
+        else:
+            columns = self.schema.toDDL()
+            self.spark.sql(f"CREATE TABLE {self.name} ({columns}) USING parquet LOCATION {sql_text(paths[0])}")
         self.spark.catalog.refreshTable(self.name)
 
 
 class Warehouse:
-    """Series metadata, observations and metrics in one folder, all sharded alike by series.
+    """Series metadata, observations and metrics in one folder, with a journal of the loads.
 
-    With a `database`, `declare` makes them readable by SQL, and SQL follows every later write.
+    With a `database`, `declare` makes the three tables readable by SQL, and SQL follows every later write.
     """
 
     def __init__(self, spark: SparkSession, folder: str, database: str | None = None):
@@ -90,28 +107,39 @@ class Warehouse:
         self.database = database
         self.metadata = self._table("series_metadata", schemas.SERIES_METADATA, ["series_id"])
         self.observations = self._table("observations", schemas.OBSERVATIONS, schemas.READING_KEY)
-        self.metrics = self._table("calculated_metrics", schemas.CALCULATED_METRICS, schemas.READING_KEY)
+        # One new reading moves the scores of all older ones, so metrics are replaced a series at a time.
+        self.metrics = self._table("calculated_metrics", schemas.CALCULATED_METRICS, ["series_id"])
         self.tables = {
             "series_metadata": self.metadata,
             "observations": self.observations,
             "calculated_metrics": self.metrics,
         }
+        self.journal = Table(
+            spark, f"{self.folder}/load_journal", schemas.LOAD_JOURNAL, ["series_id", "run_time"], lambda rows: rows
+        )
 
-    def create(
-        self, shard_count: int, metadata: DataFrame | None = None, observations: DataFrame | None = None
-    ) -> None:
-        """Start all three tables afresh: empty, or with the given rows and their metrics."""
-        metrics = None
-        if observations is not None:
-            derived = derive_metrics(observations.repartition(shard_count, "series_id"))
-            metrics = derived.select(self.metrics.schema.names)
+    def create(self, metadata: DataFrame | None = None, observations: DataFrame | None = None) -> None:
+        """Start all three tables and the journal afresh: empty, or with the given rows and their metrics."""
+        metrics = None if observations is None else derive_metrics(observations).select(self.metrics.schema.names)
+        build = uuid4().hex
         side_by_side(
             self.spark,
-            lambda: self.metadata.create(shard_count, metadata),
-            lambda: self.observations.create(shard_count, observations),
-            lambda: self.metrics.create(shard_count, metrics),
+            lambda: self.metadata.create(metadata, build),
+            lambda: self.observations.create(observations, build),
+            lambda: self.metrics.create(metrics, build),
+            lambda: self.journal.create(None, build),
         )
 
+    def is_half_built(self) -> bool:
+        """Whether a `create` stopped after starting some tables afresh but not all."""
+        return len({table.current().build for table in (*self.tables.values(), self.journal)}) > 1
+
+    def lookup(self, series: SeriesChoice = None, first: date | None = None, last: date | None = None) -> DataFrame:
+        """The stored metrics that `choose` picks, with their series' title and units if it has any."""
+        described = choose(self.metadata.read(), series).select("series_id", "title", "units")
+        rows = choose(self.metrics.read(), series, first, last).join(described, "series_id", "left")
+        return rows.select(*schemas.READING_KEY, "title", "units", *schemas.METRIC_NUMBERS)
+
     def declare(self, catalog_path: str) -> None:
         """Drop and recreate the database's three tables and two views over what is stored.
 
@@ -140,8 +168,8 @@ class Warehouse:
             self.spark.sql(f"CREATE VIEW {database}.{view} AS {definition}")
 
     def select(self, name: str) -> DataFrame:
-        """Read a declared table or view by SQL, without the partition column."""
-        return self.spark.sql(f"SELECT * FROM {_quoted(self.database)}.{_quoted(name)}").drop("shard")
+        """Read a declared table or view by SQL."""
+        return self.spark.sql(f"SELECT * FROM {_quoted(self.database)}.{_quoted(name)}")
 
     def _table(self, name: str, schema: StructType, key: list[str]) -> Table:
         folder = f"{self.folder}/{name}"

@@ -26,10 +26,15 @@ def test_set_up_load_publish_report_and_query(spark, tmp_path, capsys):
     }
 
     run("starter-catalog", output=stored["catalog"])
-    run("rebuild", warehouse=stored["warehouse"], shards=2)
+    run("rebuild", warehouse=stored["warehouse"])
     summary = run("load", **stored, **sources, exports=tmp_path / "exports", run_time="2026-01-01")
     assert "1 series loaded, 12 failed" in summary
 
+    failures = run("journal", "--failed", warehouse=stored["warehouse"], run_time="2026-01-01")
+    assert failures.count("no_data") == 12 and "HOUST" in failures and "UNRATE" not in failures
+    found = run("lookup", warehouse=stored["warehouse"], series="UNRATE", first="2020-02-01", last="2020-03-01")
+    assert found.count("UNRATE") == 2
+
     run("publish", **stored, output=tmp_path / "sheets")
     assert {path.name for path in (tmp_path / "sheets").iterdir()} == {"Current Snapshot", "Dashboard Data"}
 
@@ -38,8 +43,12 @@ def test_set_up_load_publish_report_and_query(spark, tmp_path, capsys):
     assert "7.0000" in run("sql", "SELECT max(unemployment_rate) FROM dashboard_wide", **stored)
 
     assert run("unused", warehouse=stored["warehouse"]) == ""
+    again = {"exports": tmp_path / "exports", "sheets": tmp_path / "sheets", "run_time": "2026-01-02"}
+    assert "4 rows in Dashboard Data" in run("refresh", **stored, **sources, **again)
+    run("compact", warehouse=stored["warehouse"])
+    assert len(run("unused", warehouse=stored["warehouse"]).splitlines()) == 8
     run("rebuild", warehouse=stored["warehouse"])
-    assert len(run("unused", warehouse=stored["warehouse"]).splitlines()) == 3
+    assert len(run("unused", warehouse=stored["warehouse"]).splitlines()) == 12
 
 
 def test_the_list_of_jobs_is_up_to_date():

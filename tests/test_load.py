@@ -5,17 +5,20 @@ from dataclasses import replace
 from datetime import datetime
 from uuid import uuid4
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from cyclewatch.operators.metrics import derive_metrics
 from cyclewatch.plans.definitions import definition
-from cyclewatch.plans.loading import successive_loads
+from cyclewatch.plans.loading import load_journal, successive_loads
 from cyclewatch.sources.inputs import Inputs
-from cyclewatch.warehouse.load import Load, LoadCounts, LoadSettings, run_load
+from cyclewatch.sources.scratch import materialize
+from cyclewatch.warehouse.load import Load, LoadCounts, LoadSettings, run_load, run_refresh
+from cyclewatch.warehouse.outputs import as_cells, changed_cells
 from cyclewatch.warehouse.store import Warehouse
 from tests.awkward import write_awkward_inputs
-from tests.building import STORED_AT, catalog_rows, feed_rows, listed, monthly_rows, write_inputs
+from tests.building import STORED_AT, catalog_rows, feed_rows, listed, month, monthly_rows, write_inputs
 from tests.comparing import assert_same_rows, query
 
 RUN_TIME = datetime(2026, 1, 1)
@@ -48,7 +51,7 @@ def prepare(spark, folder, readings, database=None):
     )
     inputs = Inputs(spark, str(folder))
     warehouse = Warehouse(spark, str(folder / "warehouse"), database)
-    warehouse.create(3, inputs.metadata, inputs.observations)
+    warehouse.create(inputs.metadata, inputs.observations)
     return inputs, warehouse
 
 
@@ -87,6 +90,39 @@ def test_bad_series_are_counted_by_reason_and_leave_no_trace(undisturbed):
     assert updates == dict.fromkeys(STORED, STORED_AT) | {"good": RUN_TIME, "new": RUN_TIME}
 
 
+def test_the_journal_names_each_series_with_its_outcome(undisturbed):
+    entries = undisturbed[0].journal.read()
+    assert listed(entries, "series_id", "reason", "n_inserted", "n_revised", "bad_seq", "bad_text") == [
+        ("blank", "no_data", 0, 0, None, None),
+        ("good", None, 1, 1, None, None),
+        ("huge", "oversized_value", 0, 0, 5, "1e11"),
+        ("jumps", "metric_overflow", 0, 0, None, None),
+        ("new", None, 1, 0, None, None),
+        ("undated", "bad_date", 0, 0, 1, "2020-02-30"),
+        ("untitled", "bad_metadata", 0, 0, None, None),
+    ]
+
+
+def test_a_load_writes_only_changed_readings_and_the_metrics_of_their_series(undisturbed):
+    warehouse, _ = undisturbed
+    assert listed(warehouse.observations.read_actions(), "value") == [20, 30, 5]
+    assert listed(warehouse.metrics.read_actions(), "value") == [1, 20, 30, 5]
+
+
+@pytest.mark.parametrize(
+    "choice, values",
+    [
+        ({}, [1, 20, 30, 0.0001, 5, 4, 3]),
+        ({"series": ["good", "good", "Good ", "unknown"]}, [1, 20, 30]),
+        ({"series": []}, []),
+        ({"first": month(1), "last": month(1)}, [20]),
+        ({"series": "good", "last": month(1)}, [1, 20]),
+    ],
+)
+def test_lookups_by_series_and_dates(undisturbed, choice, values):
+    assert listed(undisturbed[0].lookup(**choice), "value") == values
+
+
 def test_stored_metrics_are_those_of_the_stored_observations(undisturbed):
     warehouse, _ = undisturbed
     stored = warehouse.metrics.read()
@@ -102,6 +138,7 @@ def test_a_load_stopped_anywhere_is_finished_by_running_it_again(spark, tmp_path
     reopened = Warehouse(spark, warehouse.folder)
     assert start_load(inputs, reopened).run() == undisturbed[1]
     assert contents(reopened) == contents(undisturbed[0])
+    assert listed(reopened.journal.read()) == listed(undisturbed[0].journal.read())
 
 
 def test_exports_are_written_even_if_every_series_fails(spark, tmp_path):
@@ -113,6 +150,15 @@ def test_exports_are_written_even_if_every_series_fails(spark, tmp_path):
     assert spark.read.csv(str(tmp_path / "exports" / "dashboard_export"), header=True).count() == 2
 
 
+def test_a_refresh_reports_what_it_published_and_a_second_changes_no_cell(spark, tmp_path):
+    settings = settings_for(*prepare(spark, tmp_path, LOADING))
+    counts, sheets = run_refresh(spark, settings, str(tmp_path / "sheets"))
+    assert counts == LoadCounts(2, {"no_data": 5})
+    assert {name: sheet.row_count for name, sheet in sheets.items()} == {"Dashboard Data": 0, "Current Snapshot": 5}
+    first = materialize(as_cells(sheets), "test")
+    assert changed_cells(first, as_cells(run_refresh(spark, settings, str(tmp_path / "sheets"))[1])).isEmpty()
+
+
 def test_raw_answers_are_loaded_like_landed_rows(spark, tmp_path):
     def body(*entries):
         return json.dumps({"observations": [{"date": day, "value": value} for day, value in entries]})
@@ -132,7 +178,7 @@ def test_raw_answers_are_loaded_like_landed_rows(spark, tmp_path):
 
 def test_a_first_load_in_which_every_series_fails_leaves_empty_tables_and_exports(spark, tmp_path):
     inputs, warehouse = prepare(spark, tmp_path, FAILING[:4])
-    warehouse.create(3)
+    warehouse.create()
     assert run_load(spark, settings_for(inputs, warehouse)).loaded == 0
     assert contents(warehouse) == dict.fromkeys(warehouse.tables, [])
     exported = spark.read.csv(str(tmp_path / "exports" / "current_snapshot"), header=True)
@@ -141,7 +187,7 @@ def test_a_first_load_in_which_every_series_fails_leaves_empty_tables_and_export
 
 def test_a_half_rebuilt_warehouse_is_not_loaded(spark, tmp_path):
     inputs, warehouse = prepare(spark, tmp_path, LOADING)
-    warehouse.metadata.create(5)
+    warehouse.metadata.create(build="another")
     with pytest.raises(ValueError, match="stopped halfway"):
         start_load(inputs, warehouse)
 
@@ -173,9 +219,13 @@ def test_sql_names_follow_loads_and_rebuilds(spark, tmp_path):
     assert shown() == stored
     start_load(inputs, warehouse).run()
     assert shown() == stored | {"good": 30, "new": 5}
-    warehouse.create(2)
+    start_load(inputs, warehouse).run()
+    assert {name: listed(warehouse.select(name)) for name in warehouse.tables} == contents(warehouse)
+    warehouse.metrics.compact()
+    assert shown() == stored | {"good": 30, "new": 5}
+    warehouse.create()
     assert shown() == {}
-    warehouse.create(5, inputs.metadata, inputs.observations)
+    warehouse.create(inputs.metadata, inputs.observations)
     warehouse.declare(inputs.path("series_catalog"))
     assert shown() == stored
     spark.sql(f"DROP DATABASE {warehouse.database} CASCADE")
@@ -190,15 +240,18 @@ def test_monthly_loads_equal_one_load_per_month_in_sql(spark, tmp_path):
         for name, table in tables.items():
             pq.write_table(table, f"{state}/{name}.parquet")
 
+    journal = []
     month_end = "(date_trunc('month', fetched_at) + INTERVAL 1 MONTH)::DATE"
     for end in query(folder, f"SELECT DISTINCT {month_end} FROM raw_observations ORDER BY 1")[0]:
         store(
             raw_observations=query(folder, f"FROM raw_observations WHERE {month_end} = '{end}'"),
             series_info=query(folder, f"FROM series_info WHERE fetched_at < '{end}'"),
         )
+        journal.append(query(state, definition("journal_entries").replace("2026-01-01", str(end))))
         store(observations=query(state, definition("loaded_observations").replace("2026-01-01", str(end))))
     expected = f"""
         SELECT observations.*, yoy_change, z_score
         FROM observations LEFT JOIN ({definition("calculated_metrics")}) USING (series_id, observation_date)
     """
     assert_same_rows(successive_loads(spark, folder), query(state, expected))
+    assert_same_rows(load_journal(spark, folder), pa.concat_tables(journal))

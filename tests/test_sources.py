@@ -2,6 +2,7 @@
 
 import csv
 from datetime import date, datetime
+from itertools import product
 from types import SimpleNamespace
 
 import pytest
@@ -9,14 +10,14 @@ from hypothesis import example, given
 from hypothesis import strategies as st
 
 from cyclewatch.operators.feed import ingest
-from cyclewatch.plans import exports, ingestion
+from cyclewatch.plans import exports, ingestion, loading
 from cyclewatch.schemas import RAW_OBSERVATIONS, SOURCE_RESPONSES
 from cyclewatch.sources.csv_files import export_csv, land_csv, read_csv
 from cyclewatch.sources.inputs import read_input
 from cyclewatch.sources.responses import unpack
 from cyclewatch.sources.scratch import scratch_folder
 from cyclewatch.warehouse import outputs
-from tests.building import FETCHED_AT, catalog, feed, frame, listed
+from tests.building import FETCHED_AT, catalog, feed, frame, listed, write_inputs
 from tests.comparing import assert_same_rows
 
 QUOTING = ['"', '""', "a\\", '\\"', "a,b", "a\rb", "a\r\nb", "\n"]
@@ -53,6 +54,29 @@ def test_exported_text_survives_for_spark_and_other_readers(spark, tmp_path_fact
     assert [line["last"] for line in lines_in_name_order(folder / "out")] == [text or "" for text in cells]
 
 
+@pytest.mark.parametrize("file_format, text", [("csv", ' a\r\nb\n"c" '), ("csv-lines", ' a,"b" ')])
+def test_other_programs_csv_is_read_whatever_its_line_endings(spark, tmp_path, file_format, text):
+    styles = list(product(["\r\n", "\n"], [csv.QUOTE_MINIMAL, csv.QUOTE_ALL], ["utf-8", "utf-8-sig"]))
+    rows = [(n, "A", "2020-01-01", text, n, FETCHED_AT) for n in range(len(styles))]
+    for row, (ending, quoting, encoding) in zip(rows, styles):
+        with open(tmp_path / f"{row[0]}.csv", "w", newline="", encoding=encoding) as file:
+            csv.writer(file, lineterminator=ending, quoting=quoting).writerows([RAW_OBSERVATIONS.names, row, row])
+    assert listed(read_input(spark, "raw_observations", str(tmp_path), file_format)) == sorted(rows * 2)
+
+    (tmp_path / "swapped.csv").write_text("seq,series_id,value,observation_date,fetch_id,fetched_at\n")
+    with pytest.raises(Exception, match="swapped.csv does not conform"):
+        read_input(spark, "raw_observations", str(tmp_path), file_format).collect()
+
+
+def test_landed_files_are_bounded_and_plain_ones_are_split(spark, inputs, tmp_path, configure):
+    plain = inputs.feed.limit(3000)
+    land_csv(plain, str(tmp_path), rows_per_file=2000)
+    configure("spark.sql.files.maxPartitionBytes", "16k")
+    rows = read_input(spark, "raw_observations", str(tmp_path), "csv-lines")
+    assert len(rows.inputFiles()) == 2 and rows.selectExpr("spark_partition_id()").distinct().count() > 8
+    assert_same_rows(rows, plain)
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "json"])
 def test_other_feed_formats(spark, tmp_path, file_format):
     landed = feed(("A", "2020-01-01", "1"), ("A", "2020-01-01", "2"), ("A", "2020-01-01", "."))
@@ -100,9 +124,19 @@ def test_display_text_has_all_places_and_no_exponent(configure, ansi):
 
 def test_accepted_and_quarantined_rows_hold_every_landing_number_once(spark, inputs, data_dir, tmp_path):
     rejected = ingestion.quarantine_raw_rows(spark, data_dir, str(tmp_path / "rows"))
-    accepted = spark.read.parquet(str(tmp_path / "rows" / "outcome=accepted"))
+    accepted = spark.read.parquet(str(tmp_path / "rows" / "run=*" / "outcome=accepted"))
     both = rejected.select("seq").union(accepted.select("seq"))
     assert_same_rows(both, inputs.feed.select("seq").distinct())
+    assert_same_rows(ingestion.quarantine_raw_rows(spark, data_dir, str(tmp_path / "rows")), rejected)
+
+
+def test_refused_metadata_is_counted_and_listed_in_a_lasting_folder(spark, tmp_path, caplog):
+    offered = [("fine", "Title", "", 1), ("untitled", None, "", 1), ("wordy", "x" * 256, "", 1)]
+    with caplog.at_level("INFO", "cyclewatch"):
+        loading.upsert_metadata(spark, write_inputs(tmp_path, series_catalog=offered), folder=str(tmp_path))
+    refusals = {line["series_id"]: line["refusal"] for line in lines_in_name_order(tmp_path / "refused_metadata")}
+    assert refusals.keys() == {"untitled", "wordy"}
+    assert str(dict.fromkeys(sorted(refusals.values()), 1)) in caplog.text
 
 
 def answers(*bodies):

@@ -65,7 +65,7 @@ def test_stops_and_a_crash_in_mid_batch_lose_and_double_nothing(spark, tmp_path,
 def test_a_running_stream_takes_files_as_they_land(spark, tmp_path):
     landing = Landing(tmp_path)
     inputs = Inputs(spark, str(landing.folder))
-    job = LiveReadings(spark, str(tmp_path / "job"), 2, inputs.catalog, inputs.observations)
+    job = LiveReadings(spark, str(tmp_path / "job"), inputs.catalog, inputs.observations)
     for part in range(PARTS):
         landing.land(part)
     running = job.start(inputs.stream("raw_observations", files_per_batch=1), interval="100 milliseconds")
@@ -86,13 +86,13 @@ def after_each(job, readings, *columns):
 
 def test_a_series_leaves_the_snapshot_while_a_change_overflows(spark, tmp_path):
     metadata = frame(SERIES_METADATA, [("A", "Title")])
-    job = LiveSnapshot(spark, str(tmp_path), 2, catalog("A"), observations(A=[0.0001]), metadata)
+    job = LiveSnapshot(spark, str(tmp_path), catalog("A"), observations(A=[0.0001]), metadata)
     readings = [("A", "2020-02-01", "."), ("A", "2020-02-01", "1000"), ("A", "2020-01-01", "999")]
     assert list(after_each(job, readings, "current_value")) == [[0.0001], [], [1000]]
 
 
 def test_revisions_lengthen_and_break_an_inversion(spark, tmp_path):
-    job = InversionMonitor(spark, str(tmp_path), 2, catalog("T10Y2Y"))
+    job = InversionMonitor(spark, str(tmp_path), catalog("T10Y2Y"))
     changes = [(1, "-1"), (0, "-1"), (0, "0"), (1, "0")]
     readings = [("T10Y2Y", month(n).isoformat(), value) for n, value in changes]
     runs = list(after_each(job, readings, "inverted_since", "inverted_rows"))

@@ -1,42 +1,50 @@
 """Upserts, and what a table looks like when they go wrong."""
 
 from datetime import datetime
-from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from cyclewatch.operators.merge import merge_metrics, merge_observations
 from cyclewatch.schemas import CALCULATED_METRICS, OBSERVATIONS, READING_KEY
+from cyclewatch.sources import table as table_module
 from cyclewatch.sources.table import Table
 from tests.building import STORED_AT, frame, listed, month, observations
 
 RUN_TIME = datetime(2026, 1, 1)
-upsert = partial(merge_observations, run_time=RUN_TIME)
+NAMES = "ABCDEFGHIJKL"
 
 
 @pytest.fixture
 def table(spark, tmp_path):
     table = Table(spark, str(tmp_path / "table"), OBSERVATIONS, READING_KEY)
-    table.create(4, observations(**{name: [1, 2, None] for name in "ABCDEFGHIJKL"}))
+    table.create(observations(**{name: [1, 2, None] for name in NAMES}))
     return table
 
 
+def files_of(table):
+    return set(Path(table.folder).glob("*/*.parquet"))
+
+
+def row_count(files):
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
 def test_an_upsert_revises_and_inserts_and_keeps_creation_times(table):
     batch = frame(OBSERVATIONS, [("A", month(n), value) for n, value in [(1, 2), (2, 20), (3, 3)]])
-    table.merge(batch, upsert)
-    rows = listed(table.read_actions(), "value", "created_at", "action")
-    assert rows[:4] == [
+    table.upsert(merge_observations(table.read_matching(batch), batch, RUN_TIME))
+    assert listed(table.read_actions(), "value", "created_at", "action") == [
         (1, STORED_AT, "kept"),
         (2, STORED_AT, "unchanged"),
         (20, STORED_AT, "revised"),
         (3, RUN_TIME, "inserted"),
     ]
-    assert [action for _, _, action in rows[4:]] == ["kept"] * 33
+    assert listed(table.read(), "value") == [1, 2, 20, 3, *[1, 2, None] * 11]
 
     once = listed(table.read())
-    table.merge(batch, partial(merge_observations, run_time=datetime(2027, 1, 1)))
+    table.upsert(merge_observations(table.read_matching(batch), batch, datetime(2027, 1, 1)))
     assert listed(table.read()) == once
 
 
@@ -47,57 +55,80 @@ def test_an_incoming_null_metric_replaces_a_number():
     assert merged == [(None, None, "updated"), (None, None, "unchanged")]
 
 
-def test_only_touched_shards_are_rewritten(table):
-    before = set(table.read().inputFiles())
-    table.merge(observations(A=[9]), upsert)
-    assert len(before) == 4 and len(before & set(table.read().inputFiles())) == 3
+def test_an_upsert_writes_only_its_own_rows(table):
+    before = files_of(table)
+    table.upsert(observations(**dict.fromkeys(NAMES, [9])))
+    assert before < files_of(table) and row_count(files_of(table) - before) == len(NAMES)
+    assert listed(table.read(), "value") == [9, 2, None] * len(NAMES)
+
+
+def test_the_number_of_tasks_follows_the_data(spark, table):
+    before = files_of(table)
+    many = spark.range(300_000).selectExpr("string(xxhash64(id)) AS series_id").to(OBSERVATIONS)
+    table.upsert(many)
+    assert len(before) == 1 and len(files_of(table) - before) > 4
+
+
+@pytest.mark.parametrize("pushed_ids", [0, 10])
+def test_chosen_series_are_read_across_layers(table, monkeypatch, pushed_ids):
+    monkeypatch.setattr(table_module, "MAX_PUSHED_IDS", pushed_ids)
+    table.upsert(observations(A=[5, 6], C=[7]))
+    table.upsert(observations(A=[8]))
+    assert listed(table.read_matching(observations(A=[0, 0], B=[0], Z=[0])), "value") == [8, 6, None, 1, 2, None]
+
+
+def test_small_layers_are_folded_without_rewriting_a_large_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_LAYERS", 4)
+    table = Table(spark, str(tmp_path), OBSERVATIONS, READING_KEY)
+    table.create(observations(A=[n * n * 7919 % 10**9 for n in range(20_000)]))
+    (base,) = table.current().layers
+    for n in range(8):
+        table.upsert(observations(A=[n] * (8 - n)))
+    assert table.current().layers[0] == base and len(table.current().layers) <= 4
+    layered = listed(table.read(), "value")
+    table.compact()
+    assert len(table.current().layers) == 1 and listed(table.read(), "value") == layered
+    assert layered[:8] == [7, 6, 5, 4, 3, 2, 1, 0] and len(layered) == 20_000
 
 
 def test_a_reader_keeps_the_state_that_it_started_from(table):
     reader = table.read()
-    table.merge(observations(A=[9]), upsert)
+    table.upsert(observations(A=[9]))
     assert (listed(reader, "value")[0], listed(table.read(), "value")[0]) == (1, 9)
 
 
 def test_a_failed_write_leaves_the_table_intact(table):
-    def failing(stored, incoming):
-        return upsert(stored, incoming).withColumn("check", F.assert_true(F.col("series_id") != "L").isNull())
-
     before = listed(table.read())
     with pytest.raises(Exception, match="is not true"):
-        table.merge(observations(A=[9], L=[9]), failing)
+        table.upsert(table.read().withColumn("check", F.assert_true(F.col("series_id") != "L").isNull()))
     assert listed(table.read()) == before
 
 
 def test_uncommitted_writes_and_half_written_commits_are_ignored(table):
     before = listed(table.read())
-    staged = table.stage(range(4), lambda stored: observations(A=[9]))
-    (Path(table.folder) / "_commits" / "cut-off.draft").write_text('{"version": 1, "wri')
+    staged = table.stage(observations(A=[9]))
+    (Path(table.folder) / "_commits" / "cut-off.draft").write_text('{"version": 1, "lay')
     assert listed(table.read()) == before
-    assert table.unused_folders() == [f"{table.folder}/{staged.last_write}"]
+    assert table.unused_folders() == [f"{table.folder}/{staged.layers[-1]}"]
 
 
 def test_the_slower_of_two_writers_fails(table):
-    staged = table.stage(range(4), lambda stored: observations(A=[9]))
-    table.merge(observations(B=[8]), upsert)
+    staged = table.stage(observations(A=[9]))
+    table.upsert(observations(B=[8]))
     with pytest.raises(FileExistsError):
         table.commit(staged)
 
 
-def test_rows_outside_the_named_shards_are_an_error_and_not_lost(table):
-    with pytest.raises(ValueError, match="not being written"):
-        table.merge(table.read(), upsert, shards=[0])
-
-
-def test_a_shard_can_become_empty(table):
-    table.commit(table.stage_replacement(table.read(), observations(A=[7]), range(4)))
-    assert listed(table.read(), "series_id", "value") == [("A", 7)]
+def test_a_coarser_key_replaces_whole_series(spark, table):
+    by_series = Table(spark, table.folder, OBSERVATIONS, ["series_id"])
+    by_series.upsert(observations(A=[7]))
+    assert listed(by_series.read(), "value") == [7, *[1, 2, None] * 11]
 
 
 def test_the_newest_of_many_commits_is_found(table):
     for version in range(1, 40):
-        table.create(version)
-        assert (table.current().version, table.shard_count()) == (version, version)
+        table.create(build=str(version))
+        assert (table.current().version, table.current().build) == (version, str(version))
 
 
 def test_a_table_must_be_created_before_use(spark, tmp_path):
