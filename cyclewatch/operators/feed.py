@@ -1,5 +1,6 @@
 """Clean the raw feed of fetched readings."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -34,14 +35,14 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     return parsed.withColumns({"missing": unparsed & ~numeric, "oversized": unparsed & numeric})
 
 
-def usable_rows(feed: DataFrame, since: date = HISTORY_START) -> DataFrame:
+def usable_rows(feed: DataFrame, since: date = HISTORY_START, also: Sequence[str] = ()) -> DataFrame:
     """The feed rows that have a series id, a valid date from `since` on and a storable number."""
     usable = (
         F.col("series_id").isNotNull()
         & (F.col("observation_date") >= since)
         & F.col("value").isNotNull()
     )
-    return parse_feed(feed).where(usable).select(*READING_KEY, "value", "fetched_at", "seq")
+    return parse_feed(feed).where(usable).select(*READING_KEY, "value", "fetched_at", "seq", *also)
 
 
 def last_fetched_first() -> list[Column]:

@@ -1,64 +1,132 @@
-"""Notice when the source has rescaled a whole series, and keep its stored history consistent.
+"""Notice when the source has rescaled a whole series, and keep its history on one base.
 
 If only a recent stretch is fetched after a rebasing, an upsert leaves the older rows on the old
-base, and every change across the seam is wrong by the rescaling factor.
+base, and every change across the seam is wrong by the rescaling factor. So each fetch is compared with
+the values known just before it, whether those were stored or fetched.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cyclewatch.operators.selection import valued
+from cyclewatch.operators.feed import latest_readings, usable_rows
+from cyclewatch.operators.ordering import first_rows
+from cyclewatch.operators.selection import of_series, valued
+from cyclewatch.operators.versions import Versioning
 from cyclewatch.schemas import READING_KEY, VALUE
+from cyclewatch.sources.scratch import materialize
 
-# A series counts as rebased if this many stored values came back scaled by at least this much.
-MIN_COMPARED = 6
+# Values count as rescaled if they came back larger or smaller by at least this share.
 MIN_RESCALING = 0.005
+# With fewer different values than this, a rescaling cannot be told from a revision.
+MIN_DISTINCT = 3
+# A rescaling that shows on fewer dates than this is reported as unconfirmed, and not applied.
+MIN_CONFIRMING = 6
 
+_CHAIN = """array<struct<
+    fetch: struct<fetched_at: timestamp_ntz, fetch_id: bigint>, factor: double, n_compared: bigint, confirmed: boolean
+>>"""
 
-def _with_factors(stored: DataFrame, fetched: DataFrame) -> DataFrame:
-    """Each reading's `held` and `fed` value, and its series' `factor` if that was rebased.
 
-    The factor is the median ratio of the two. Ordinary revisions scatter, so the middle 80% of the
-    ratios must also lie within half the rescaling of each other.
+def _fetch(time: str = "fetched_at") -> Column:
+    """Names a fetch and orders fetches. For stored values both parts are null, which sorts first."""
+    return F.struct(F.col(time).alias("fetched_at"), "fetch_id")
+
+
+def _fetched(feed: DataFrame) -> DataFrame:
+    return usable_rows(feed, also=["fetch_id"])
+
+
+def _successions(stored: DataFrame, feed: DataFrame) -> DataFrame:
+    """Each fetched `value` beside the one known `before` it, and the `earlier` fetch that brought that."""
+    by_fetch = Versioning(key=tuple(READING_KEY), attributes=("value", "fetch_id"), record_id="seq")
+    fed = materialize(by_fetch.versions(feed, _fetched).drop("valid_to", "n_fetches"), "versions")
+    known = fed.unionByName(valued(stored).withColumn("version", F.lit(0)), allowMissingColumns=True).select(
+        *READING_KEY,
+        (F.col("version") + 1).alias("version"),
+        F.col("value").cast("double").alias("before"),
+        _fetch("valid_from").alias("earlier"),
+    )
+    pairs = fed.withColumn("fetch", _fetch("valid_from")).join(known, [*READING_KEY, "version"])
+    return pairs.where((F.col("fetch") != F.col("earlier")) & (F.col("before") != 0))
+
+
+def _rescaled_fetches(successions: DataFrame) -> DataFrame:
+    """The fetches whose values are those of an earlier one times a common `ratio`.
+
+    A fetch is judged against the latest earlier one that it overlaps well. Ordinary revisions scatter, so
+    the middle 80% of the ratios must lie within half the rescaling of each other. And the change must not
+    be explained far better as the addition of a constant.
     """
-    series = Window.partitionBy("series_id")
-    held = valued(stored).select(*READING_KEY, F.col("value").alias("held"))
-    fed = fetched.select(*READING_KEY, F.col("value").alias("fed"))
-    low, middle, high = (F.col("ratios")[index] for index in range(3))
-    rebased = (
-        (F.col("n_compared") >= MIN_COMPARED)
-        & (middle > 0)
-        & (F.abs(middle - 1) >= F.greatest(2 * (high - low), F.lit(MIN_RESCALING)))
+
+    def width(quantiles: str) -> Column:
+        return F.col(quantiles)[2] - F.col(quantiles)[0]
+
+    value, before, cuts = F.col("value").cast("double"), F.col("before"), [0.1, 0.5, 0.9]
+    overlaps = successions.groupBy("series_id", "fetch", "earlier").agg(
+        F.count("*").alias("n_compared"),
+        F.size(F.collect_set(before)).alias("n_distinct"),
+        F.avg(F.abs(before)).alias("level"),
+        F.percentile(value / before, cuts).alias("ratios"),
+        F.percentile(value - before, cuts).alias("shifts"),
     )
-    return (
-        held.join(fed, READING_KEY, "full")
-        .withColumn("ratio", F.try_divide(F.col("fed").cast("double"), "held"))
-        .withColumns(
-            {
-                "n_compared": F.count("ratio").over(series),
-                "ratios": F.percentile("ratio", [0.1, 0.5, 0.9]).over(series),
-            }
-        )
-        .withColumn("factor", F.when(rebased, middle.try_cast("decimal(15,8)")))
+    telling = overlaps.where(F.col("n_distinct") >= MIN_DISTINCT).withColumns(
+        {"confirmed": F.col("n_compared") >= MIN_CONFIRMING, "ratio": F.col("ratios")[1]}
     )
+    return first_rows(telling, ["series_id", "fetch"], [F.desc("confirmed"), F.desc("earlier")]).where(
+        (F.col("ratio") > 0)
+        & (F.abs(F.col("ratio") - 1) >= F.greatest(2 * width("ratios"), F.lit(MIN_RESCALING)))
+        & (2 * width("shifts") >= width("ratios") * F.col("level"))
+    )
+
+
+def _chains(stored: DataFrame, feed: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each tracked series' `rebasings`, in order.
+
+    A ratio to an old fetch includes the rebasings since then, so only what remains is a new factor.
+    """
+
+    def extend(chain: Column, step: Column) -> Column:
+        factor = step["ratio"] / _factor_since(chain, step["earlier"])
+        link = F.array(F.struct(step["fetch"], factor, step["n_compared"], step["confirmed"])).cast(_CHAIN)
+        return F.when(F.abs(factor - 1) >= MIN_RESCALING, F.concat(chain, link)).otherwise(chain)
 
+    rescaled = of_series(_rescaled_fetches(_successions(stored, feed)), catalog)
+    steps = F.sort_array(F.collect_list(F.struct("fetch", "earlier", "ratio", "n_compared", "confirmed")))
+    chains = rescaled.groupBy("series_id").agg(F.aggregate(steps, F.array().cast(_CHAIN), extend).alias("rebasings"))
+    return materialize(chains, "rebasings")
 
-def find_rebasings(stored: DataFrame, fetched: DataFrame) -> DataFrame:
-    """The rebased series, with the stored values that an upsert would leave on the old base."""
-    left_behind = F.when(F.col("fed").isNull(), F.col("observation_date"))
+
+def _factor_since(chain: Column | str, fetch: Column) -> Column:
+    """The product of the confirmed factors after a fetch."""
+    later = F.filter(chain, lambda link: link["confirmed"] & (link["fetch"] > fetch))
+    return F.aggregate(later, F.lit(1.0), lambda product, link: product * link["factor"])
+
+
+def _upserted(stored: DataFrame, feed: DataFrame, series: DataFrame) -> DataFrame:
+    """The values that an upsert of these series would leave, each with the `origin` that brought it."""
+    fed = of_series(latest_readings(_fetched(feed)), series)
+    merged = latest_readings(fed.unionByName(valued(stored), allowMissingColumns=True))
+    return merged.select(*READING_KEY, "value", _fetch().alias("origin"))
+
+
+def find_rebasings(stored: DataFrame, feed: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One row per rebasing, with the readings that an upsert would leave on the base before it."""
+    chains = _chains(stored, feed, catalog)
+    left_behind = F.when(F.col("origin") < F.col("fetch"), F.col("observation_date"))
     return (
-        _with_factors(stored, fetched)
-        .where(F.col("factor").isNotNull())
-        .groupBy("series_id", "factor", "n_compared")
+        _upserted(of_series(stored, chains), feed, chains)
+        .join(chains.select("series_id", F.inline("rebasings")), "series_id")
+        .withColumn("factor", F.round("factor", 8))
+        .groupBy("series_id", "fetch.fetched_at", "fetch.fetch_id", "factor", "n_compared", "confirmed")
         .agg(F.count(left_behind).alias("n_left_behind"), F.max(left_behind).alias("last_left_behind"))
     )
 
 
-def splice(stored: DataFrame, fetched: DataFrame) -> DataFrame:
-    """The merged readings on one base: values left behind by a rebasing are rescaled and marked."""
-    rescaled = F.when(F.col("fed").isNull(), (F.col("held") * F.col("factor")).try_cast(VALUE))
-    return _with_factors(stored, fetched).select(
-        *READING_KEY,
-        F.coalesce("fed", rescaled, "held").alias("value"),
-        rescaled.isNotNull().alias("spliced"),
+def splice(stored: DataFrame, feed: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The merged readings on the latest base: those from before a rebasing are rescaled and marked."""
+    factor = F.nullif(_factor_since("rebasings", F.col("origin")), F.lit(1.0))
+    rescaled = (F.col("value") * factor).try_cast(VALUE)
+    readings = _upserted(stored, feed, catalog).join(_chains(stored, feed, catalog), "series_id", "left")
+    return readings.select(
+        *READING_KEY, F.coalesce(rescaled, "value").alias("value"), rescaled.isNotNull().alias("spliced")
     )

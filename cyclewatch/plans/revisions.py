@@ -6,7 +6,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cyclewatch.operators import rebasing, revisions
-from cyclewatch.operators.feed import ingest
 from cyclewatch.sources.inputs import Inputs
 
 VINTAGES = (date(2025, 10, 1), date(2025, 11, 1), date(2025, 12, 1))
@@ -28,15 +27,15 @@ def reverted_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rebased_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Series that the source has rescaled, and how much of their history must be fetched again."""
+    """Each rescaling of a series by the source, and how much of its history must be fetched again."""
     inputs = Inputs(spark, data_dir)
-    return rebasing.find_rebasings(inputs.observations, ingest(inputs.feed, inputs.catalog))
+    return rebasing.find_rebasings(inputs.observations, inputs.feed, inputs.catalog)
 
 
 def spliced_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored and fetched readings on one base, without the seams that rebasings would leave."""
     inputs = Inputs(spark, data_dir)
-    return rebasing.splice(inputs.observations, ingest(inputs.feed, inputs.catalog))
+    return rebasing.splice(inputs.observations, inputs.feed, inputs.catalog)
 
 
 def vintage_snapshot(

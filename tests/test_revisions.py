@@ -3,7 +3,6 @@
 from datetime import date, datetime, timedelta
 
 from cyclewatch.operators import rebasing, revisions
-from cyclewatch.operators.selection import valued
 from cyclewatch.schemas import RAW_OBSERVATIONS
 from tests.building import FETCHED_AT, catalog, feed, frame, listed, month, observations
 
@@ -46,10 +45,55 @@ def test_a_vintage_knows_only_what_was_fetched_strictly_before_its_day():
     assert listed(readings, "value") == [1, 2, 2, 3]
 
 
-def test_a_partly_refetched_rebasing_is_found_and_spliced_but_revisions_are_not():
-    stored = observations(rebased=range(10, 100, 10), revised=range(10, 100, 10))
-    recent = {"rebased": [44, 55, 66, 77, 88, 99], "revised": [41, 50, 66, 69, 88, 99]}
-    fetched = valued(observations(**{name: [None] * 3 + values for name, values in recent.items()}))
-    assert listed(rebasing.find_rebasings(stored, fetched)) == [("rebased", 1.1, 6, 3, month(2))]
-    merged = listed(rebasing.splice(stored, fetched), "value")
-    assert merged == [11, 22, 33, *recent["rebased"], 10, 20, 30, *recent["revised"]]
+def fetches(**series):
+    """Each series' successive fetches, as the month of a fetch's first value and its values."""
+    rows = [
+        (name, month(start + n).isoformat(), str(value), number, hour(number))
+        for name, fetched in series.items()
+        for number, (start, values) in enumerate(fetched)
+        for n, value in enumerate(values)
+    ]
+    return frame(RAW_OBSERVATIONS, [(seq, *row) for seq, row in enumerate(rows)] * 2)
+
+
+def test_rebasings_are_found_per_fetch_and_chained():
+    levels = list(range(10, 110, 10))
+
+    def times(factor, start):
+        return start, [value * factor for value in levels[start:]]
+
+    fetched = {
+        "after_long": [times(1, 0), times(1.5, 4)],
+        "from_stored": [times(1.5, 4)],
+        "refetched": [times(2, 4), times(2, 1)],
+        "stale_copy": [times(2, 2), times(1, 4)],
+        "twice": [times(2, 2), times(3, 4)],
+    }
+    sources = observations(**dict.fromkeys(fetched, levels)), fetches(**fetched), catalog(*fetched)
+    assert listed(rebasing.find_rebasings(*sources), "series_id", "fetch_id", "factor", "n_left_behind") == [
+        ("after_long", 1, 1.5, 4),
+        ("from_stored", 0, 1.5, 4),
+        ("refetched", 0, 2, 1),
+        ("stale_copy", 0, 2, 2),
+        ("stale_copy", 1, 0.5, 4),
+        ("twice", 0, 2, 2),
+        ("twice", 1, 1.5, 4),
+    ]
+    on_one_base = [value * factor for factor in (1.5, 1.5, 2, 1, 3) for value in levels]
+    assert listed(rebasing.splice(*sources), "value") == on_one_base
+
+
+def test_revisions_shifts_and_thin_evidence_leave_the_history_alone():
+    stored = {"few": range(1, 9), "flat": [0.25] * 8, "revised": range(10, 90, 10), "shifted": range(100, 108)}
+    recent = {
+        "few": [8, 10, 12, 14, 16],
+        "flat": [0.5] * 6,
+        "revised": [31, 40, 55, 59, 77, 88],
+        "shifted": range(122, 128),
+    }
+    fetched = fetches(**{name: [(8 - len(values), values)] for name, values in recent.items()})
+    sources = observations(**stored), fetched, catalog(*stored)
+    found = rebasing.find_rebasings(*sources)
+    assert listed(found, "series_id", "factor", "n_compared", "confirmed") == [("few", 2, 5, False)]
+    upserted = [value for name, values in recent.items() for value in [*stored[name][: -len(values)], *values]]
+    assert listed(rebasing.splice(*sources), "value") == upserted
