@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclewatch.functions.dates import month_number
@@ -78,18 +78,21 @@ def turns(
     """Alternating peaks and troughs of monthly means, dated after Bry and Boschan (1971).
 
     A peak is above all the `months` before it and not below those after it, and the series must
-    reach that far on both sides. Troughs mirror this. Of several peaks without a trough between
-    them the highest stands, the earliest on ties.
+    reach that far on both sides. The readings next to it always count, however far apart the series'
+    readings are. Troughs mirror this. Of several peaks without a trough between them the highest
+    stands, the earliest on ties.
     """
     by_month = Window.partitionBy("series_id").orderBy("month")
     before, after = by_month.rangeBetween(-months, -1), by_month.rangeBetween(1, months)
     value, month = F.col("value"), F.col("month")
     margin = F.least(month - F.min(month).over(whole(by_month)), F.max(month).over(whole(by_month)) - month)
-    kind = (
-        F.when(margin < months, None)
-        .when((value > F.max(value).over(before)) & (value >= F.max(value).over(after)), "peak")
-        .when((value < F.min(value).over(before)) & (value <= F.min(value).over(after)), "trough")
-    )
+
+    def tops(height: Column) -> Column:
+        earlier = F.greatest(F.max(height).over(before), F.lag(height).over(by_month))
+        later = F.greatest(F.max(height).over(after), F.lead(height).over(by_month))
+        return (margin >= months) & (height > earlier) & (height >= later)
+
+    kind = F.when(tops(value), "peak").when(tops(-value), "trough")
     chosen = playing(catalog, indicators)
     candidates = (
         monthly_means(of_series(observations, chosen).repartition("series_id"))

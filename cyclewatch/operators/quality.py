@@ -1,7 +1,5 @@
 """Find what is wrong with stored series: gaps, staleness, wrong frequencies, spikes and slips."""
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,11 +12,19 @@ from cyclewatch.schemas import READING_KEY, VALUE
 SPIKE_DEVIATIONS = 10
 
 # The median number of days between readings that each frequency gives.
-FREQUENCY_GAPS = {"D": (1, 3), "W": (7, 7), "BW": (14, 14), "M": (28, 31), "Q": (89, 92), "A": (365, 366)}
+FREQUENCY_GAPS = {
+    "D": (1, 3),
+    "W": (7, 7),
+    "BW": (14, 14),
+    "M": (28, 31),
+    "Q": (89, 92),
+    "SA": (181, 184),
+    "A": (365, 366),
+}
 
-# A slipped value, with its point moved back by up to this many places, is this near both neighbours.
-SLIP_PLACES = 3
-SLIP_TOLERANCE = Decimal("0.1")
+# With its point moved back, a slipped value is within this share of both neighbours, or so many usual steps.
+SLIP_TOLERANCE = 0.1
+SLIP_STEPS = 5
 
 
 def _with_previous_date(observations: DataFrame) -> DataFrame:
@@ -64,13 +70,17 @@ def measure_freshness(observations: DataFrame, metadata: DataFrame) -> DataFrame
 
 
 def audit_frequencies(observations: DataFrame, metadata: DataFrame) -> DataFrame:
-    """The series whose dates show another frequency than the declared one, which may be null."""
-    gap = F.col("usual_gap_days")
+    """The series whose declared frequency is absent or unknown, or does not fit the spacing of their dates.
+
+    `observed` is the frequency that does fit, if any. A series with under two values contradicts none.
+    """
+    gap, declared = F.col("usual_gap_days"), F.col("declared")
     observed = F.coalesce(*(F.when(gap.between(*days), code) for code, days in FREQUENCY_GAPS.items()))
     spacings = measure_freshness(observations, metadata).select(
         "series_id", F.col("frequency").alias("declared"), observed.alias("observed"), gap
     )
-    return spacings.where(F.col("observed") != F.coalesce("declared", F.lit("")))
+    fits = F.when(gap.isNull(), declared.isin(*FREQUENCY_GAPS)).otherwise(declared == F.col("observed"))
+    return spacings.where(~F.coalesce(fits, F.lit(False)))
 
 
 def find_spikes(observations: DataFrame, deviations: int = SPIKE_DEVIATIONS) -> DataFrame:
@@ -87,18 +97,36 @@ def find_spikes(observations: DataFrame, deviations: int = SPIKE_DEVIATIONS) ->
 
 
 def find_slips(observations: DataFrame) -> DataFrame:
-    """Readings that fit both neighbours once the decimal point moves `places` to the right."""
-    suggested = F.col("value") * F.pow(10, "places").cast("decimal(7,3)")
+    """Readings far from their two neighbours that fit both once the decimal point moves `places` to the right.
+
+    The first and the last reading have both their neighbours on one side. A series' usual step is the
+    median of those that stay within one order of magnitude, so slips do not inflate it.
+    """
+    number, history = F.col("value").cast("double"), in_date_order()
+
+    def places_to(other: Column) -> Column:
+        return F.rint(F.log10(F.try_divide(other, number))).cast("int")
+
+    previous, following = F.lag(number).over(history), F.lead(number).over(history)
+    ordinary_step = F.when(F.zeroifnull(places_to(previous)) == 0, F.abs(number - previous))
+    moved = F.concat(F.col("value").try_cast("string"), F.lit("e"), "places")
 
     def fits(neighbour: str) -> Column:
-        return F.abs(suggested - F.col(neighbour)) <= F.abs(neighbour) * SLIP_TOLERANCE
+        tolerance = F.greatest(F.abs(neighbour) * SLIP_TOLERANCE, F.col("usual_step") * SLIP_STEPS)
+        near = F.abs(moved.cast("double") - F.col(neighbour)) <= F.least(tolerance, F.abs(neighbour) / 2)
+        return near & (F.abs(number - F.col(neighbour)) > 2 * tolerance)
 
-    shortfall = F.rint(F.log10(F.try_divide(F.col("before").cast("double"), "value")))
     return (
         valued(observations)
-        .withColumn("before", F.lag("value").over(in_date_order()))
-        .withColumn("after", F.lead("value").over(in_date_order()))
-        .withColumn("places", F.when(F.abs(shortfall).between(1, SLIP_PLACES), shortfall.cast("int")))
-        .where(F.col("places").isNotNull() & fits("before") & fits("after"))
-        .select(*READING_KEY, "value", "places", suggested.try_cast(VALUE).alias("suggested_value"))
+        .withColumns(
+            {
+                "one": F.coalesce(previous, F.lead(number, 2).over(history)),
+                "other": F.coalesce(following, F.lag(number, 2).over(history)),
+                "step": ordinary_step,
+            }
+        )
+        .withColumn("usual_step", F.median("step").over(Window.partitionBy("series_id")))
+        .withColumn("places", places_to(F.col("one")))
+        .where((F.col("places") != 0) & fits("one") & fits("other"))
+        .select(*READING_KEY, "value", "places", moved.try_cast(VALUE).alias("suggested_value"))
     )

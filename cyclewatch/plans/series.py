@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cyclewatch.operators import level_shifts, lookback, metrics, quality, resample, rules, smoothing
+from cyclewatch.operators import deflation, level_shifts, lookback, metrics, quality, resample, rules, smoothing
 from cyclewatch.operators.selection import of_series
 from cyclewatch.sources.inputs import Inputs
 
@@ -18,6 +18,12 @@ def calendar_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookback.by_calendar(Inputs(spark, data_dir).observations)
 
 
+def inflation_adjusted_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Output and retail sales at constant prices, with their real growth over a year."""
+    inputs = Inputs(spark, data_dir)
+    return deflation.at_constant_prices(inputs.observations, inputs.catalog)
+
+
 def point_in_time_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The z-score and percentile of each reading against its past only, for honest backtests."""
     return lookback.without_hindsight(Inputs(spark, data_dir).observations)

@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cyclewatch.operators import cycles, level_shifts, quality, resample, smoothing
+from cyclewatch.operators import cycles, deflation, level_shifts, quality, resample, smoothing
 from cyclewatch.schemas import OBSERVATIONS, SERIES_METADATA
 from tests.building import catalog, frame, listed, month, observations
 
@@ -90,7 +90,7 @@ def test_a_spike_must_be_strictly_beyond_ten_deviations(jump, flagged):
 
 
 def test_a_slip_is_told_from_a_level_shift_and_a_change_of_sign():
-    stored = observations(A=[50, 5.1, 52, 5300, 54], B=[5, 50, 50], C=[5, -50, 5], D=[0] * 3, E=[-2, -20, -2])
+    stored = observations(A=[50, 5.1, 52, 5300, 54], B=[5, 5, 50, 50], C=[5, -50, 5], D=[0] * 3, E=[-2, -20, -2])
     assert listed(quality.find_slips(stored), "series_id", "places", "suggested_value") == [
         ("A", 1, 51),
         ("A", -2, 53),
@@ -102,3 +102,61 @@ def test_turning_points_alternate_and_stay_clear_of_the_ends():
     wave = [abs(n % 20 - 10) for n in range(7, 55)]
     found = listed(cycles.turns(observations(GDP=wave), catalog("GDP")), "month_date", "kind", "phase_months")
     assert found == [(month(13), "peak", None), (month(23), "trough", 10), (month(33), "peak", 10)]
+
+
+def test_slips_of_any_size_are_found_at_the_ends_and_in_lively_series():
+    found = quality.find_slips(
+        observations(
+            calm=[100, 101, 102, 103],
+            first=[1, 101, 102, 103],
+            four_places=[100, 1_010_000, 102],
+            last=[100, 101, 102, 1030],
+            lively=[100, 108, 101, 1090, 120, 112],
+            near_zero=[0.05, -0.03, 0.01, 0.1, 0.01, 0.07],
+            new_level=[100, 101, 1020, 1030, 1040],
+        )
+    )
+    assert listed(found, "series_id", "places", "suggested_value") == [
+        ("first", 2, 100),
+        ("four_places", -4, 101),
+        ("last", -1, 103),
+        ("lively", -1, 109),
+    ]
+
+
+def test_absent_frequencies_are_always_listed_and_declared_ones_if_they_do_not_fit():
+    def every(months):
+        return [1, *[None] * (months - 1)] * 3
+
+    stored = observations(absent=[1], blank=every(1), bimonthly=every(2), fine=every(3), half=every(6), single=[1])
+    declared = {"absent": None, "blank": "", "bimonthly": "M", "empty": None, "fine": "Q", "half": "M", "single": "M"}
+    metadata = frame(SERIES_METADATA, [(name, "", code) for name, code in declared.items()])
+    found = dict(listed(quality.audit_frequencies(stored, metadata), "series_id", "observed"))
+    assert found == {"absent": None, "bimonthly": None, "blank": "M", "empty": None, "half": "SA"}
+
+
+def test_an_annual_series_has_turning_points():
+    yearly = observations(GDP=[value for level in (1, 2, 3, 9, 3, 2, 1, 2, 3) for value in [level, *[None] * 11]])
+    assert listed(cycles.turns(yearly, catalog("GDP")), "month_date", "kind") == [
+        (month(36), "peak"),
+        (month(72), "trough"),
+    ]
+
+
+def test_constant_prices_by_month_and_by_complete_quarter():
+    year = [None] * 8
+    stored = observations(
+        CPIAUCSL=[40, 50, 60, 0, *year, 80, 100, 120, 200],
+        GDP=[10, None, None, 10, *year, 30],
+        RSXFS=[10, None, None, 10, *year, 10, 10],
+    )
+    restated = deflation.at_constant_prices(stored, catalog("CPIAUCSL", "GDP", "RSXFS"))
+    assert listed(restated, "series_id", "price", "real_value", "real_growth_yoy") == [
+        ("GDP", 50, 40, None),
+        ("GDP", None, None, None),
+        ("GDP", 100, 60, 50),
+        ("RSXFS", 40, 50, None),
+        ("RSXFS", 0, None, None),
+        ("RSXFS", 80, 25, -50),
+        ("RSXFS", 100, 20, None),
+    ]
