@@ -1,164 +1,192 @@
 """Find the series that moved most alike, without comparing all pairs.
 
-Centred and scaled to unit length, two series' correlation is their dot product. Randomly chosen
-series act as pivots; each series lives in the *cell* of its nearest pivot and searches only the
-cells of its nearest few. Dense regions draw more pivots, so cells stay balanced even when many
-series are copies. How many cells to search is measured on a sample, not guessed.
+Centred and scaled to unit length, two series' correlation is their dot product. Series are sorted by
+their path through several levels of fitted centres and cut into *cells* of fixed size, within which all
+are compared. A series whose list of neighbours has just improved then introduces its neighbours to each
+other. Both kinds of round cost a fixed number of comparisons per series. They go on until a sample of
+series is close enough to its exact answers.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from datetime import date
 
 import numpy as np
-import pandas as pd
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclewatch.functions.dates import month_number
+from cyclewatch.operators.ordering import first_rows, with_position
 from cyclewatch.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 FIRST_MONTH = date(2022, 1, 1)
 MONTHS = 36
 NEIGHBORS = 5
+CELL_SERIES = 1024
 
-# At 36 months each, the broadcast pivots take at most 15 MB.
-MAX_PIVOTS = 50_000
-
-# The search widens until this share of the sample comes this close to its best mean correlation.
-SAMPLE_SERIES = 256
+# The search goes on until this share of the sample comes this close to its best mean correlation.
+SAMPLE_SERIES = 1024
 TARGET_SHARE = 0.95
-TARGET_SHORTFALL = 0.01
+TARGET_SHORTFALL = 0.015
+MAX_ROUNDS = 100
 
-_PRODUCTS_PER_STEP = 2**20
+# Lists are this much longer than asked for, since near misses lead on to better neighbours.
+_SPARE_NEIGHBORS = 11
+_DIVISIONS_PER_ROUND = 3
+_CENTRES_PER_LEVEL = 8
+_PAIRS = "series_id string, neighbor_id string, correlation double"
 
 
 def _shapes(monthly: DataFrame, first_month: date, months: int) -> DataFrame:
-    """The series that have all the months and are not constant, as a `shape` with a random `lot`."""
+    """The series that have all the months and are not constant, each as a `shape`."""
     index = month_number("month_date") - month_number(F.lit(first_month))
     values = F.sort_array(F.collect_list(F.struct("month_date", "value")))["value"]
     packed = monthly.where(index.between(0, months - 1)).groupBy("series_id").agg(values.alias("all"))
     complete = packed.where((F.size("all") == months) & (F.array_min("all") < F.array_max("all")))
     shape = F.transform("all", lambda value: (value - F.col("all")[0]).cast("double"))
-    return complete.select("series_id", F.xxhash64("series_id").alias("lot"), shape.alias("shape"))
-
-
-def _draw(shapes: DataFrame, total: int, count: int) -> pd.DataFrame:
-    """The `count` series with the lowest lots. Without the filter, every task would send that many."""
-    likely = shapes.where(F.col("lot") / 2.0**64 + 0.5 <= 2 * count / total)
-    return pd.DataFrame(likely.orderBy("lot").take(count), columns=shapes.columns)
-
-
-def _unit_vectors(rows: pd.DataFrame) -> np.ndarray:
-    shapes = np.stack(rows["shape"].to_list())
-    shapes -= shapes.mean(axis=1, keepdims=True)
-    return shapes / np.linalg.norm(shapes, axis=1, keepdims=True)
-
-
-def _steps(rows: int, columns: int) -> Iterator[slice]:
-    size = max(1, _PRODUCTS_PER_STEP // columns)
-    return (slice(start, start + size) for start in range(0, rows, size))
-
-
-def _greatest(scores: np.ndarray, count: int) -> np.ndarray:
-    """The columns of each row's `count` greatest scores, best first."""
-    count = min(count, scores.shape[1])
-    top = np.argpartition(scores, -count, axis=1)[:, -count:]
-    return np.take_along_axis(top, np.argsort(-np.take_along_axis(scores, top, 1), axis=1), 1)
-
-
-def _nearest_cells(rows: pd.DataFrame, pivots: np.ndarray, count: int) -> np.ndarray:
-    """Each row's nearest pivots. Its lot breaks ties, which spreads copies over equal pivots."""
-    vectors, lots = _unit_vectors(rows), rows["lot"].to_numpy()
-    mixers = np.random.default_rng(0).integers(2**62, size=len(pivots)) * 2 + 1
-    nearest = [
-        _greatest(vectors[step] @ pivots.T + np.outer(lots[step], mixers) * 1e-28, count)
-        for step in _steps(len(rows), len(pivots))
-    ]
-    return np.concatenate(nearest)
-
-
-def _best(pairs: DataFrame, count: int, group: list[str], *tiebreak: str) -> DataFrame:
-    ranking = Window.partitionBy(*group).orderBy(F.desc("correlation"), *tiebreak)
-    return pairs.withColumn("position", F.row_number().over(ranking)).where(F.col("position") <= count)
-
-
-def _choose_reach(shapes: DataFrame, pivots: Broadcast, sample: pd.DataFrame, count: int) -> int:
-    """How many cells a search must cover, checked by the sample's exact neighbours."""
-    cells = len(pivots.value)
-    # Every cell holds its pivot, so the least reach already has `count` other series to offer.
-    reaches = [count + 1]
-    while reaches[-1] < cells:
-        reaches.append(2 * reaches[-1])
-    if len(reaches) == 1:
-        return cells
-    queries, query_ids = _unit_vectors(sample), sample["lot"].to_numpy()
-    cell_rank = np.argsort(_nearest_cells(sample, pivots.value, cells), axis=1)
-    first_covered = np.searchsorted(reaches, cell_rank, side="right").astype(np.int8)
-
-    def best_per_reach(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            scores = queries @ _unit_vectors(rows).T
-            scores[query_ids[:, None] == rows["lot"].to_numpy()] = -1
-            covered = first_covered[:, _nearest_cells(rows, pivots.value, 1)[:, 0]]
-            for index, reach in enumerate(reaches):
-                offered = np.where(covered <= index, scores, -1)
-                top = np.take_along_axis(offered, _greatest(offered, count), 1)
-                query = np.repeat(np.arange(len(top)), top.shape[1])
-                yield pd.DataFrame({"query": query, "reach": reach, "correlation": top.ravel()})
+    return complete.select("series_id", shape.alias("shape"))
+
+
+def _unit_vectors(shapes: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    values = pc.list_flatten(shapes).to_numpy().reshape(len(shapes), -1)
+    centred = values - values.mean(axis=1, keepdims=True)
+    return centred / np.linalg.norm(centred, axis=1, keepdims=True)
+
+
+def _best_pairs(ids: pa.Array, others: pa.Array, scores: np.ndarray, count: int, floors: np.ndarray) -> pa.RecordBatch:
+    """Each row's `count` greatest scores, as far as they are above its floor."""
+    top = np.argpartition(scores, -min(count, len(others)), axis=1)[:, -count:]
+    rows, ranks = np.nonzero(np.take_along_axis(scores, top, 1) > floors[:, None])
+    columns = top[rows, ranks]
+    pairs = {"series_id": ids.take(rows), "neighbor_id": others.take(columns), "correlation": scores[rows, columns]}
+    return pa.record_batch(pairs)
+
+
+def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return (vectors @ centres.T - (centres**2).sum(axis=1) / 2).argmax(axis=1)
+
+
+def _fit_levels(sample: np.ndarray, depth: int, seed: int) -> list[np.ndarray]:
+    """Centres by k-means, each level fitted to what the levels above it leave unexplained."""
+    random, levels = np.random.default_rng(seed), []
+    for _ in range(depth):
+        centres = random.permutation(sample)[:_CENTRES_PER_LEVEL]
+        for _ in range(3):
+            nearest = _nearest(sample, centres)
+            centres = np.array([sample[nearest == centre].mean(axis=0) for centre in np.unique(nearest)])
+        levels.append(centres)
+        sample = sample - centres[_nearest(sample, centres)]
+    return levels
+
+
+class _Search:
+    """The rounds of one search. `lists` has each series' best pairs so far, `fresh` if just found."""
+
+    def __init__(self, shapes: DataFrame, total: int, count: int):
+        self.shapes, self.total, self.count = shapes, total, count
+        self.sample = shapes.orderBy(F.xxhash64("series_id")).limit(SAMPLE_SERIES).toArrow()
+        self.comparisons = shapes.sparkSession.sparkContext.accumulator(0)
+        self.length = count + _SPARE_NEIGHBORS
+        self.lists = None
+
+    def run(self) -> DataFrame:
+        exact, stalled = materialize(self._exact_means(), "exact-neighbors"), True
+        for number in range(MAX_ROUNDS):
+            self._compare(self._cells(number) if stalled else self._circles())
+            if self._share_close_to(exact) >= TARGET_SHARE:
+                log.info("Made %d comparisons per series in %d rounds", self.comparisons.value / self.total, number + 1)
+                return self.lists.where(F.col("position") <= self.count)
+            stalled = self.lists.where("fresh").count() < self.total
+        raise RuntimeError(f"The search for similar series was still too inexact after {MAX_ROUNDS} rounds")
+
+    def _cells(self, number: int) -> DataFrame:
+        """Each series' `group` in several fresh divisions into cells."""
+        depth = math.ceil(math.log(max(self.total / CELL_SERIES, 1), _CENTRES_PER_LEVEL)) + 1
+        seeds = range(number * _DIVISIONS_PER_ROUND, (number + 1) * _DIVISIONS_PER_ROUND)
+        divisions = [_fit_levels(_unit_vectors(self.sample["shape"]), depth, seed) for seed in seeds]
+
+        @F.arrow_udf("array<bigint>")
+        def paths(shapes: pa.Array) -> pa.Array:
+            units, found = _unit_vectors(shapes), np.zeros((len(shapes), len(divisions)), np.int64)
+            for path, levels in zip(found.T, divisions):
+                rest = units
+                for centres in levels:
+                    nearest = _nearest(rest, centres)
+                    path[:], rest = path * _CENTRES_PER_LEVEL + nearest, rest - centres[nearest]
+            return pa.ListArray.from_arrays(np.arange(0, found.size + 1, len(divisions)), found.ravel())
+
+        routed = self.shapes.select("series_id", F.posexplode(paths("shape")).alias("division", "path"))
+        placed = with_position(routed, "division", "path", F.xxhash64("series_id", "division", F.lit(number)))
+        cells = math.ceil(self.total / CELL_SERIES)
+        return placed.select("series_id", F.floor((F.col("position") - 1) / self.total * cells).alias("group"))
+
+    def _circles(self) -> DataFrame:
+        """A `group` for each series with a fresh pair: its neighbours, and the closest of those that list it."""
+        listing = first_rows(self.lists, ["neighbor_id"], [F.desc("correlation"), "series_id"], self.length)
+        members = self.lists.select("neighbor_id", "series_id", "fresh").union(
+            listing.select("series_id", "neighbor_id", "fresh")
+        )
+        needed = F.max("fresh").over(Window.partitionBy("group"))
+        members = members.toDF("series_id", "group", "fresh").withColumn("fresh", needed)
+        return members.where("fresh").select("series_id", "group").distinct()
+
+    def _compare(self, members: DataFrame) -> None:
+        length, comparisons = self.length, self.comparisons
+
+        def within(group: pa.ListScalar) -> pa.RecordBatch:
+            ids, shapes, floors = group.values.flatten()
+            units = _unit_vectors(shapes)
+            scores = (units @ units.T).clip(-1, 1)
+            np.fill_diagonal(scores, -np.inf)
+            comparisons.add(scores.size)
+            return _best_pairs(ids, ids, scores, length, floors.to_numpy())
+
+        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (pa.concat_batches(map(within, batch["members"])) for batch in batches)
+
+        known = self.shapes.withColumn("floor", F.lit(-math.inf))
+        if self.lists is not None:
+            floors = self.lists.where(F.col("position") == length).select("series_id", "correlation")
+            known = known.join(floors, "series_id", "left").withColumn("floor", F.coalesce("correlation", "floor"))
+        member = F.struct("series_id", "shape", "floor")
+        groups = members.join(known, "series_id").repartition("group").groupBy("group")
+        pairs = groups.agg(F.sort_array(F.collect_list(member)).alias("members")).mapInArrow(compare, _PAIRS)
+        pairs = pairs.withColumn("fresh", F.lit(True))
+        if self.lists is not None:
+            pairs = pairs.union(self.lists.drop("position"))
+
+        merged = pairs.groupBy("series_id", "neighbor_id").agg(
+            F.max("correlation").alias("correlation"), F.min("fresh").alias("fresh")
+        )
+        # Ties go by hash, so that no one among many copies becomes everybody's neighbour.
+        ranking = Window.partitionBy("series_id").orderBy(F.desc("correlation"), F.xxhash64("series_id", "neighbor_id"))
+        ranked = merged.withColumn("position", F.row_number().over(ranking))
+        self.lists = materialize(ranked.where(F.col("position") <= length), "neighbors")
 
-    offers = shapes.mapInPandas(best_per_reach, "query int, reach int, correlation double")
-    means = _best(offers, count, ["query", "reach"]).groupBy("query", "reach").avg("correlation")
-    quality = pd.DataFrame(means.collect()).pivot(index=0, columns=1, values=2)
-    good_share = quality.ge(quality[reaches[-1]] - TARGET_SHORTFALL, axis=0).mean()
-    return min(cells, next(reach for reach in reaches if good_share[reach] >= TARGET_SHARE))
+    def _exact_means(self) -> DataFrame:
+        """The `best` possible mean correlation of each sampled series, from one pass over all."""
+        ids, units, count = self.sample["series_id"].combine_chunks(), _unit_vectors(self.sample["shape"]), self.count
 
+        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for rows in pa.table(batch).to_batches(CELL_SERIES):
+                    scores = units @ _unit_vectors(rows["shape"]).T
+                    own = pc.index_in(ids, rows["series_id"]).fill_null(-1).to_numpy()
+                    scores[own >= 0, own[own >= 0]] = -np.inf
+                    yield _best_pairs(ids, rows["series_id"], scores, count, np.full(len(ids), -np.inf))
 
-def _visits(shapes: DataFrame, pivots: Broadcast, reach: int, per_shift: int) -> DataFrame:
-    """Copies of each series for the cells that it searches, and as a resident of its own.
+        best = first_rows(self.shapes.mapInArrow(compare, _PAIRS), ["series_id"], [F.desc("correlation")], count)
+        return best.groupBy("series_id").agg(F.avg("correlation").alias("best"))
 
-    A cell receives its visitors in shifts of a few visits per series, so that a wider search makes
-    more groups and not larger ones.
-    """
-
-    @F.pandas_udf("array<bigint>")
-    def nearest(rows: pd.DataFrame) -> pd.Series:
-        return pd.Series(list(_nearest_cells(rows, pivots.value, reach)))
-
-    def stop(cell: Column, shift: Column, resident: bool) -> Column:
-        return F.struct(cell.alias("cell"), shift.alias("shift"), F.lit(resident).alias("resident"))
-
-    shifts = F.sequence(F.lit(0), F.lit(reach - 1), F.lit(per_shift))
-    stops = F.concat(
-        F.transform(shifts, lambda shift: stop(F.col("cells")[0], shift, True)),
-        F.transform("cells", lambda cell, rank: stop(cell, rank - rank % per_shift, False)),
-    )
-    placed = shapes.withColumn("cells", nearest(F.struct("lot", "shape")))
-    return placed.select("series_id", "shape", F.inline(stops))
-
-
-def _search_cell(rows: pd.DataFrame, count: int) -> pd.DataFrame:
-    """Each visitor's best `count` residents."""
-    residents, visitors = rows[rows["resident"]], rows[~rows["resident"]]
-    if residents.empty or visitors.empty:
-        return pd.DataFrame()
-    resident_ids, visitor_ids = residents["series_id"].to_numpy(), visitors["series_id"].to_numpy()
-    own_column = pd.Index(resident_ids).get_indexer(visitor_ids)
-    targets, queries = _unit_vectors(residents), _unit_vectors(visitors)
-    found = []
-    for step in _steps(len(queries), len(targets)):
-        scores = queries[step] @ targets.T
-        top = _greatest(scores, count + 1)
-        row, rank = np.nonzero(top != own_column[step, None])
-        column = top[row, rank]
-        pairs = {
-            "series_id": visitor_ids[step][row],
-            "neighbor_id": resident_ids[column],
-            "correlation": scores[row, column].clip(-1, 1),
-        }
-        found.append(pd.DataFrame(pairs))
-    return pd.concat(found)
+    def _share_close_to(self, exact: DataFrame) -> float:
+        found = self.lists.where(F.col("position") <= self.count).join(exact, "series_id")
+        close = found.groupBy("series_id").agg((F.avg(F.col("best") - F.col("correlation"))).alias("shortfall"))
+        return close.agg(F.coalesce(F.avg((F.col("shortfall") <= TARGET_SHORTFALL).cast("int")), F.lit(1))).first()[0]
 
 
 def most_similar(
@@ -168,22 +196,11 @@ def most_similar(
 
     The correlations are exact; the choice of neighbours is approximate.
     """
-    context = monthly.sparkSession.sparkContext
-    schema = "series_id string, neighbor_id string, correlation double"
+    if not 0 < count < CELL_SERIES // 2:
+        raise ValueError(f"`count` must be positive and below {CELL_SERIES // 2}, the size of the smallest cell")
     shapes = materialize(_shapes(monthly, first_month, months), "shapes")
-    total = shapes.count()
-    if total == 0:
-        pairs = monthly.sparkSession.createDataFrame([], schema)
+    if total := shapes.count():
+        best = _Search(shapes, total, count).run()
     else:
-        cells = min(math.ceil(math.sqrt(total) / 4), MAX_PIVOTS)
-        drawn = _draw(shapes, total, cells + SAMPLE_SERIES)
-        pivots = context.broadcast(_unit_vectors(drawn[:cells]))
-        reach = _choose_reach(shapes, pivots, drawn[cells:], count)
-        pairs = (
-            _visits(shapes, pivots, reach, per_shift=count + 1)
-            .repartition(context.defaultParallelism, "cell", "shift")
-            .groupBy("cell", "shift")
-            .applyInPandas(lambda rows: _search_cell(rows, count), schema)
-        )
-    best = _best(pairs, count, ["series_id"], "neighbor_id")
+        best = monthly.sparkSession.createDataFrame([], f"{_PAIRS}, position int")
     return best.select("series_id", "position", "neighbor_id", "correlation")

@@ -73,10 +73,13 @@ def feed_coverage(feed: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_rows"), *sketches)
         .withColumn("month", F.trunc("day", "month"))
     )
-    periods = days.rollup("month", "day").agg(
-        F.sum("n_rows").alias("n_rows"),
-        *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in distinct),
+    totals = (
+        F.zeroifnull(F.sum("n_rows")).alias("n_rows"),
+        *(F.hll_sketch_estimate(F.hll_union_agg(name, True)).alias(name) for name in distinct),
     )
+    # Unlike a rollup's grand total, a plain aggregate has a row even without input. Both read one shuffle.
+    calendar = days.groupingSets([["month", "day"], ["month"]], "month", "day").agg(*totals)
+    periods = calendar.unionByName(days.agg(*totals), allowMissingColumns=True)
     grain = (
         F.when(F.col("day").isNotNull(), "day")
         .when(F.col("month").isNotNull(), "month")

@@ -1,17 +1,20 @@
 """Approximate jobs stay within their error bounds of the exact answers."""
 
+import re
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from cyclewatch.operators import neighbors
-from cyclewatch.operators.sketches import QUANTILES
+from cyclewatch.operators.sketches import QUANTILES, feed_coverage
 from cyclewatch.plans import comparisons, ingestion
 from cyclewatch.plans.series import resample_monthly
 from cyclewatch.schemas import MEAN
 from tests.awkward import write_awkward_inputs
-from tests.building import month
+from tests.building import feed, listed, month
 from tests.comparing import query
 
 
@@ -99,10 +102,28 @@ def test_neighbors_of_stored_series(spark, folder):
     check_neighbors(resample_monthly(spark, folder))
 
 
+def as_monthly(spark, shapes):
+    wide = pd.DataFrame(shapes.round(4), columns=[month(n, 2022) for n in range(36)])
+    rows = wide.assign(series_id=wide.index.astype(str)).melt("series_id", var_name="month_date")
+    return spark.createDataFrame(pa.table(rows)).withColumn("value", F.col("value").cast(MEAN))
+
+
 @pytest.mark.parametrize("unrelated, copies", [(3, 0), (3000, 1500)])
 def test_neighbors_among_pure_noise_and_many_copies(spark, unrelated, copies):
-    shapes = np.random.default_rng(0).normal(size=(unrelated, 36)).round(4)
-    months = [month(n, 2022) for n in range(36)]
-    wide = pd.DataFrame(np.vstack([shapes, shapes[[0] * copies]]), columns=months)
-    rows = wide.assign(series_id=wide.index.astype(str)).melt("series_id", var_name="month_date")
-    check_neighbors(spark.createDataFrame(rows).withColumn("value", F.col("value").cast(MEAN)))
+    shapes = np.random.default_rng(0).normal(size=(unrelated, 36))
+    check_neighbors(as_monthly(spark, np.vstack([shapes, shapes[[0] * copies]])))
+
+
+def test_comparisons_per_series_stay_nearly_flat_as_the_data_grows_tenfold(spark, monkeypatch, caplog):
+    monkeypatch.setattr(neighbors, "CELL_SERIES", 64)
+    draw = np.random.default_rng(0)
+    for blocs in (30, 300):
+        cycles = draw.normal(size=(blocs, 36)).repeat(30, axis=0)
+        with caplog.at_level("INFO", "cyclewatch"):
+            check_neighbors(as_monthly(spark, (cycles + draw.normal(size=cycles.shape) / 2).cumsum(axis=1)))
+    few, many = (int(count) for count in re.findall(r"(\d+) comparisons per series", caplog.text))
+    assert many < 9000 / 8 and many < 5 * few
+
+
+def test_an_empty_feed_still_has_its_overall_coverage():
+    assert listed(feed_coverage(feed((None, "2020-01-01", "1")))) == [("all", None, 0, 0, 0)]
