@@ -5,17 +5,15 @@ finds the same clusters however the rows are partitioned. Each step is one small
 """
 
 import json
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cyclewatch.indicators import INFLATION, POLICY_RATE, SENTIMENT, UNEMPLOYMENT
+from cyclewatch.models.convergence import NotConverged
 from cyclewatch.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 TRAITS = {
     "mean_unemployment": UNEMPLOYMENT,
     "mean_inflation": INFLATION,
@@ -26,7 +24,7 @@ CLUSTERS = 4
 
 # The search ends when at most this share of the economies would still change cluster.
 UNSETTLED_SHARE = 0.005
-MAX_STEPS = 300
+MAX_STEPS = 1000
 
 _AXES = [f"scaled_{trait}" for trait in TRAITS]
 
@@ -87,11 +85,9 @@ def _settle(points: DataFrame, centres: list[Centre]) -> tuple[list[Centre], lis
         following = _describe_clusters(points, means, centres)
         moved, total = (sum(cluster[field] for cluster in following) for field in ("moved", "size"))
         if len(clusters) == len(centres) and moved <= UNSETTLED_SHARE * total:
-            break
+            return centres, clusters
         centres, clusters = means, following
-    else:
-        log.warning("The clusters did not settle in %d steps", MAX_STEPS)
-    return centres, clusters
+    raise NotConverged("clustering", MAX_STEPS)
 
 
 def cluster_economies(dashboard: DataFrame, count: int = CLUSTERS) -> DataFrame:

@@ -11,7 +11,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_NEWTON_STEPS = 100
+from cyclewatch.models.convergence import NotConverged
+
+MAX_STEPS = 1000
 NEWTON_TOLERANCE = 1e-6
 
 
@@ -47,7 +49,9 @@ def fit_penalised(rows: DataFrame, inputs: Sequence[str], label: str, penalty: f
         return _base_rate(counts, inputs)
     features = array_to_vector(F.array(*inputs).cast("array<double>"))
     examples = rows.select(features.alias("features"), F.col(label).alias("label"))
-    model = LogisticRegression(regParam=penalty).fit(examples)
+    model = LogisticRegression(regParam=penalty, maxIter=MAX_STEPS).fit(examples)
+    if model.summary.totalIterations >= MAX_STEPS:
+        raise NotConverged("penalised logistic regression", MAX_STEPS)
     weights = model.coefficients.toArray().round(4).tolist()
     return Logistic(round(model.intercept, 4), dict(zip(inputs, weights)))
 
@@ -78,13 +82,13 @@ def fit_exactly(rows: DataFrame, column: str, label: str) -> Logistic:
 
     reach = np.array([1, max(max(-c.low, c.high) for c in classes)], dtype=float)
     best, step, least_loss = np.zeros(2), np.zeros(2), math.inf
-    for _ in range(MAX_NEWTON_STEPS):
+    for _ in range(MAX_STEPS):
         loss, next_step = _newton_step(rows, column, label, best + step)
         if loss > least_loss * (1 + 1e-12):
             step /= 2
             continue
         best, least_loss, step = best + step, loss, next_step
         if (np.abs(step) <= NEWTON_TOLERANCE * (1 / reach + np.abs(best))).all():
-            break
-    intercept, slope = (best + step).tolist()
-    return Logistic(intercept, {column: slope})
+            intercept, slope = (best + step).tolist()
+            return Logistic(intercept, {column: slope})
+    raise NotConverged("logistic regression", MAX_STEPS)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cyclewatch.functions.dates import month_number
 from cyclewatch.functions.statistics import clipped, standardised, without_level
 from cyclewatch.indicators import CLAIMS, INDUSTRY, RETAIL, SENTIMENT, UNEMPLOYMENT, names
+from cyclewatch.models.convergence import NotConverged
 from cyclewatch.operators.align import ECONOMY_DATE
 from cyclewatch.sources.scratch import materialize
 
@@ -25,7 +26,7 @@ REGIMES = ("contraction", "steady", "expansion")
 
 # The fit ends when a step gains less log-likelihood than this per month.
 TOLERANCE = 1e-4
-MAX_STEPS = 100
+MAX_STEPS = 1000
 
 _SIGNS = np.array(list(DIRECTIONS.values()))
 _MONTHS_PER_PANEL = 200_000
@@ -146,14 +147,16 @@ def _expected_counts(sequences: DataFrame, model: RegimeModel) -> Counts:
 
 def _fit(sequences: DataFrame) -> RegimeModel:
     model, best = RegimeModel.initial(), -np.inf
-    for _ in range(0 if sequences.isEmpty() else MAX_STEPS):
+    if sequences.isEmpty():
+        return model
+    for _ in range(MAX_STEPS):
         counts = _expected_counts(sequences, model)
         model = RegimeModel.estimate(counts)
         fit = counts.log_likelihood.sum() / (counts.starts.sum() + counts.moves.sum())
         if fit - best < TOLERANCE:
-            break
+            return model
         best = fit
-    return model
+    raise NotConverged("regime model", MAX_STEPS)
 
 
 def learn_regimes(dashboard: DataFrame) -> tuple[DataFrame, RegimeModel]:

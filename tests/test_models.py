@@ -9,14 +9,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from cyclewatch.indicators import names
-from cyclewatch.models import activity_index, clusters, forecast, policy_rule, recessions, regimes
+from cyclewatch.models import activity_index, clusters, forecast, logistic, policy_rule, recessions, regimes
+from cyclewatch.models.convergence import NotConverged
 from cyclewatch.models.growth_nowcast import nowcast_growth
 from cyclewatch.models.logistic import fit_exactly
 from cyclewatch.operators.cycles import monthly_spreads
 from cyclewatch.operators.resample import monthly_means
+from cyclewatch.operators.selection import of_series, playing, valued
 from cyclewatch.plans import modelling
 from cyclewatch.plans.dashboards import dashboard_monthly
 from cyclewatch.schemas import RECESSION_LABELS, SERIES_METADATA
+from cyclewatch.sources.inputs import Inputs
 from cyclewatch.sources.scratch import materialize
 from tests.building import catalog, feed, frame, listed, month, monthly_dashboard, observations
 from tests.comparing import assert_same_rows
@@ -248,8 +251,10 @@ def test_each_release_is_credited_with_what_it_changed():
         ("GDP", "2025-01-01", grown(-0.5)),
         ("INDPRO", "2025-02-01", grown(2)),
     )
-    sources = (fetched.union(fetched), catalog("GDP", "INDPRO"), stored, frame(SERIES_METADATA, []))
-    path = table(nowcast_growth(*sources, first_quarter=date(2025, 1, 1)))
+    within_one_minute = F.expr("TIMESTAMP_NTZ '2025-09-01' + seq * INTERVAL 7 SECONDS")
+    fetched = fetched.union(fetched).withColumn("fetched_at", within_one_minute)
+    strays = observations(2030, GDP=[None], uncatalogued=[1])
+    path = table(nowcast_growth(fetched, catalog("GDP", "INDPRO"), stored.union(strays), frame(SERIES_METADATA, [])))
     prior, news, revision = path.sort_values("release").itertuples()
     trust = 99 / (99 + 20)
     assert (prior.kind, news.kind, revision.kind) == ("prior", "new_data", "revision")
@@ -278,5 +283,43 @@ def test_later_fetches_never_change_an_earlier_growth_estimate(growth_paths, inp
     known = inputs.feed.where(F.col("fetched_at") < cutoff)
     sources = (known, inputs.catalog, inputs.observations, inputs.metadata)
     by_then = growth_paths.where(F.col("released_at") < cutoff)
-    early = nowcast_growth(*sources, first_quarter=date(2025, 7, 1)).dropna(subset="released_at")
+    early = nowcast_growth(*sources).dropna(subset="released_at")
     assert_same_rows(early.drop("actual"), by_then.drop("actual"))
+
+
+def test_one_standard_error_covers_about_two_thirds_of_held_out_quarters(spark, data_root):
+    inputs = Inputs(spark, str(data_root / "sf0.01"))
+    output = of_series(valued(inputs.observations), playing(inputs.catalog, ["GDP"]))
+    hidden = output.where("observation_date >= DATE '2018-01-01'")
+    published = feed(*((row.series_id, str(row.observation_date), str(row.value)) for row in hidden.collect()))
+    paths = table(nowcast_growth(published, inputs.catalog, inputs.observations.subtract(hidden), inputs.metadata))
+    last = paths.sort_values("release").groupby(["economy_id", "quarter_start"]).last().dropna(subset="actual")
+    assert len(last) > 300
+    assert 0.6 < ((last["nowcast"] - last["actual"]).abs() <= last["standard_error"]).mean() < 0.76
+
+
+def test_fits_that_run_out_of_steps_raise(dashboard, monkeypatch):
+    examples = frame("x double, y int", [(1, 0), (2, 1), (3, 0), (4, 1), (5, 1)])
+    for module in (logistic, regimes, clusters):
+        monkeypatch.setattr(module, "MAX_STEPS", 1)
+    monkeypatch.setattr(clusters, "UNSETTLED_SHARE", -1)
+    for fit in (
+        lambda: fit_exactly(examples, "x", "y"),
+        lambda: logistic.fit_penalised(examples, ["x"], "y", 0.001),
+        lambda: regimes.learn_regimes(dashboard),
+        lambda: clusters.cluster_economies(dashboard),
+    ):
+        with pytest.raises(NotConverged):
+            fit()
+
+
+def test_reported_coefficients_quality_and_weights_are_those_behind_the_scores(spark, data_dir, dashboard, caplog):
+    def run(job):
+        with caplog.at_level("INFO", "cyclewatch"):
+            return table(job(spark, data_dir)), caplog.records[-1].args
+
+    rows, (intercept, slope) = run(modelling.recession_probability)
+    np.testing.assert_allclose(rows["probability"], 1 / (1 + np.exp(-intercept - slope * rows["spread"])))
+    rows, (area,) = run(modelling.recession_nowcast)
+    assert area == pytest.approx(area_under_roc(rows["probability"], rows["actual"]), abs=0.005)
+    assert run(modelling.common_factor)[1] == pytest.approx(activity_index.fit_activity_index(dashboard)[1])
