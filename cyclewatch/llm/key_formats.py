@@ -16,6 +16,7 @@ _PASSWORD_SCHEMES = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f
 _MIN_KEY_BYTES = 16
 
 _OPENSSH_MAGIC = b"openssh-key-v1\0"
+_PGP_SECRET_KEY = 5
 
 # The signature sizes, in bytes, of the JSON Web Signature algorithms (RFC 7518, 8037 and 8812).
 _RSA_SIZES = range(128, 2049)
@@ -107,15 +108,41 @@ def openssh_key(data: bytes) -> str | None:
     return "openssh_key" if keys and len(data) - after_strings(at + 4, keys + 1) in (0, 16) else None
 
 
+def _pgp_packet(data: bytes, at: int) -> tuple[int, int, int]:
+    """The tag of the packet at an offset, and where its body starts and ends (RFC 9580, section 4.2)."""
+    head, first = data[at], data[at + 1]
+    if not head & 0x40:
+        start = at + 1 + (1 << (head & 3))
+        return head >> 2 & 0x0F, start, start + int.from_bytes(data[at + 1 : start], "big")
+    start = at + (2 if first < 192 else 3 if first < 224 else 6)
+    rest = int.from_bytes(data[at + 2 : start], "big")
+    length = first if first < 192 else (first - 192 << 8) + rest + 192 if first < 224 else rest
+    return head & 0x3F, start, start + length
+
+
+def pgp_key(data: bytes) -> str | None:
+    """OpenPGP packets that fill the data exactly, and begin with a secret key of a known version."""
+    at = 0
+    while at + 1 < len(data) and data[at] & 0x80:
+        tag, start, end = _pgp_packet(data, at)
+        is_key = tag == _PGP_SECRET_KEY and start + 2 * _MIN_KEY_BYTES <= end <= len(data) and 3 <= data[start] <= 6
+        if not at and not is_key:
+            return None
+        at = end
+    return "pgp_key" if 0 < at == len(data) else None
+
+
 def private_key(data: bytes) -> str | None:
     """Any of the binary key formats."""
-    return der_key(data) or openssh_key(data)
+    return der_key(data) or openssh_key(data) or pgp_key(data)
 
 
 def armoured_key(body: str) -> str | None:
     """The text between the BEGIN and END lines of a PEM block, even if quoted, indented or escaped."""
     text = re.sub(r"\\+[rn]", "\n", body)
-    data = decode_base64(re.sub(r"[^A-Za-z0-9+/]", "", re.sub(r"(?m)^.*:.*$", "", text)))
+    # Header lines hold a colon, and after the padding comes at most a checksum.
+    digits = "".join(line for line in text.splitlines() if ":" not in line).partition("=")[0]
+    data = decode_base64(re.sub(r"[^A-Za-z0-9+/]", "", digits))
     # The older way to encrypt a key names a cipher and an initial vector, and fills whole cipher blocks.
     if (vector := re.search(r"DEK-Info: [\w-]+,([0-9A-F]{32}|[0-9A-F]{16})", text)) and data:
         return "encrypted_key" if len(data) % (len(vector[1]) // 2) == 0 else None

@@ -27,7 +27,7 @@ SHAPES = {
     "hex": (re.compile(r"([0-9a-f]{32,})"), 32),
 }
 
-_ARMOUR = re.compile(r"-----BEGIN ([A-Z0-9 ]+)-----((?:(?!-----).)*)-----END \1-----", re.DOTALL)
+_ARMOUR = re.compile(r"-----BEGIN ([A-Z0-9 ]+)-----([^-]*(?:-(?!----)[^-]*)*)-----END \1-----")
 _TOKEN = re.compile(r"(?<![\w-])(?=(e[wy][\w-]{14,}(?:\.[\w-]*){2,4}))", re.ASCII)
 _DIGITS = re.compile(r"[A-Za-z0-9+/_-]{40,}={0,2}")
 _NEXT_LINE = re.compile(r"\r?\n[ \t]*([A-Za-z0-9+/_-]+={0,2})")

@@ -48,6 +48,7 @@ KEYS = {
     "pkcs8_key": der(0x30, der(2, b"\0"), ED25519, der(4, der(4, noise(32)))),
     "encrypted_key": der(0x30, PASSWORD_BASED, der(4, noise(160))),
     "pkcs12_store": der(0x30, der(2, b"\3"), der(0x30, der(6, noise(9)), der(0xA0, der(4, noise(300))))),
+    "pgp_key": b"\x95\x01\x00\x04" + noise(255) + b"\xcd\x04name" + b"\xc2\xc0\x08" + noise(200),
     "openssh_key": b"openssh-key-v1\0" + strings(b"none", b"none", b"") + b"\0\0\0\1" + strings(noise(51), noise(144)),
 }
 RSA = KEYS["rsa_key"]
@@ -55,6 +56,7 @@ CIPHER_HEADERS = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC," + "0A" * 16 +
 CONFIRMED = [
     *((kind, encode(key)) for kind, key in KEYS.items() for encode in (b64, bytes.hex)),
     *((kind, pem("PRIVATE KEY", key)) for kind, key in KEYS.items()),
+    ("pgp_key", pem("PGP PRIVATE KEY BLOCK", KEYS["pgp_key"], "Version: 1\n\n").replace("\n-", "\n=AbCd\n-")),
     ("rsa_key", "0x" + RSA.hex().upper()),
     ("rsa_key", textwrap.fill(b64(RSA), 76)),
     ("rsa_key", json.dumps(pem("RSA PRIVATE KEY", RSA))[1:-1]),
@@ -70,6 +72,7 @@ LOOKALIKES = [
     b64(RSA + b"\0"),
     b64(RSA[:10] + bytes([RSA[10] + 1]) + RSA[11:]),
     b64(KEYS["openssh_key"][:-1]),
+    pem("PGP PUBLIC KEY BLOCK", b"\x99" + KEYS["pgp_key"][1:]),
     pem("PUBLIC KEY", der(0x30, ED25519, der(3, noise(33)))),
     pem("RSA PUBLIC KEY", der(0x30, numbers(129, 3))),
     pem("PRIVATE KEY", b"paste your key here" * 5),
