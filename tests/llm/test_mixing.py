@@ -1,5 +1,4 @@
 import random
-from collections import Counter
 
 import numpy as np
 import pytest
@@ -82,7 +81,8 @@ def test_tempered_targets_pool_the_tail_and_ask_for_no_more_than_there_is(spark,
 
 
 def test_the_most_repeated_long_word_sets_the_topic(spark):
-    texts = ["harvest", "a harvest\tfestival, a harvest morning ", "engine " * 10**5 + "harvest " * 100_001, "a b", None]
+    long = "engine " * 100_000 + "harvest " * 100_001
+    texts = ["harvest", "a harvest\tfestival, a harvest morning ", long, "a b", None]
     found = by_id(with_tokens_and_topic(documents(spark, enumerate(texts)), 1000).select("doc_id", "n_tokens", "topic"))
     harvest = found[0][1]
     assert found == {0: (1, harvest), 1: (6, harvest), 2: (200_001, harvest), 3: (2, None), 4: (0, None)}
