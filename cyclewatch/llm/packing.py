@@ -2,7 +2,7 @@
 
 Two documents of one duplicate cluster never share a sequence, and no source may crowd one. Pieces are
 dealt by hash into shards of bounded size, which spreads hot sources and clusters evenly, and each shard is
-packed on its own, longest piece first.
+packed on its own.
 """
 
 from bisect import bisect_left, insort
@@ -11,6 +11,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ from cyclewatch.sources.scratch import materialize
 CAPACITY = 2048
 PER_SOURCE = 2
 SHARD_PIECES = 16_384
+_CROWDED_SHARE = 0.2
 
 
 @dataclass
@@ -84,7 +86,7 @@ class _OpenBins:
         return None
 
 
-def _bits(values: Iterable, harmless: int) -> dict:
+def _bits(values: Iterable, harmless: float) -> dict:
     """A bit for each value that occurs often enough to conflict. The commonest get the lowest."""
     counts = Counter(value for value in values if value is not None).most_common()
     return {value: 1 << place for place, (value, count) in enumerate(counts) if count > harmless}
@@ -112,8 +114,25 @@ def best_fit(
     return places
 
 
+def _hardest_first(pieces: pa.Table, capacity: int, per_source: int) -> pa.Table:
+    """Longest first, but before all others the sources and clusters that have to spread over many bins.
+
+    Left to the end, their short pieces would find most bins full or closed, and open nearly empty ones.
+    """
+    many_bins = _CROWDED_SHARE * pc.sum(pieces["n_tokens"]).as_py() / capacity
+
+    def crowded(column: str, per_bin: int) -> list[bool]:
+        values = pieces[column].to_pylist()
+        common = _bits(values, per_bin * max(many_bins, 1))
+        return [value in common for value in values]
+
+    marked = pieces.append_column("crowded", pc.or_(crowded("source", per_source), crowded("cluster", 1)))
+    order = [("crowded", "descending"), ("n_tokens", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
+    return marked.sort_by(order).drop_columns("crowded")
+
+
 def _pack_shard(pieces: pa.Table, capacity: int, per_source: int) -> pa.Table:
-    pieces = pieces.sort_by([("n_tokens", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
+    pieces = _hardest_first(pieces, capacity, per_source)
     columns = (pieces[name].to_pylist() for name in ("n_tokens", "source", "cluster"))
     numbers, offsets = zip(*best_fit(*columns, capacity, per_source))
     first = pieces["shard"][0].as_py() << 32
