@@ -20,17 +20,19 @@ from cyclewatch.llm.shuffles import settle
 from cyclewatch.llm.tables import DOCUMENT_COLUMNS, read_documents
 from cyclewatch.session import build_session
 
-# Even a single word of a learned language scores above this, and text in another script close to 0.
-MIN_LANGUAGE_SCORE = 0.15
+# Short or mixed text in learned languages scores about 0.4 or more, random letters 0.2, and other scripts 0.
+MIN_LANGUAGE_SCORE = 0.25
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are in none of the corpus' labelled languages, and label the unlabelled.
 
-    A text that is null or has no letter goes. So does every text if no document has a `lang` to learn from.
+    A text that is null or has no letter goes. If no document has a `lang` to learn from, all others stay.
     """
-    identified = identify_language(docs.select(*DOCUMENT_COLUMNS), learn_profiles(docs))
-    kept = identified.where(F.col("score") >= MIN_LANGUAGE_SCORE)
+    docs, profiles = docs.select(*DOCUMENT_COLUMNS), learn_profiles(docs)
+    if not profiles.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    kept = identify_language(docs, profiles).where(F.col("score") >= MIN_LANGUAGE_SCORE)
     return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*DOCUMENT_COLUMNS)
 
 
