@@ -4,6 +4,9 @@ A corpus has about as many distinct n-grams as words. One Spark row for each, sh
 and once to join back, would move six times the corpus. So documents are dealt into blocks of bounded
 size, and a block sends its distinct n-grams packed into one row per destination. However common an
 n-gram is, each block mentions it once. Blocks depend on the ids alone, so a repeated task sends the same.
+
+There are as many destinations as blocks. Beyond a few hundred gigabytes the rows therefore thin out, until
+the cost per n-gram is that of a plain aggregate.
 """
 
 import math

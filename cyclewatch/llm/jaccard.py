@@ -216,6 +216,6 @@ def drop_near_duplicates(documents: DataFrame, threshold: float = 0.75, shingle_
     """
     components = jaccard_components(documents, threshold, shingle_words)
     kept = components.where("doc_id = component_id").select("doc_id")
-    rows = documents.select("doc_id", F.struct("*").alias("row")).join(kept, "doc_id", "left_semi")
-    order = [F.desc("row.text"), F.xxhash64(F.to_json("row"))]
-    return first_rows(rows, ["doc_id"], order).select("row.*")
+    rows = documents.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest"))
+    unique = first_rows(rows.join(kept, "doc_id", "left_semi"), ["doc_id"], [F.desc("text"), F.to_json("rest")])
+    return unique.select("text", "rest.*").to(documents.schema)

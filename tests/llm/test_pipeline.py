@@ -63,3 +63,8 @@ def test_stages_on_odd_rows_and_on_an_empty_table(spark, name, ids):
     assert found_ids == [doc_id for doc_id in ids if name != "source_mixing" or doc_id in found_ids]
     assert name == "best_fit_packing" or tuple(found.columns) == DOCUMENT_COLUMNS
     assert stage(spark, documents(spark, []), "").collect() == []
+
+
+def test_without_any_label_only_texts_without_letters_go(spark):
+    kept = corpus_pipeline.keep_known_languages(spark, documents(spark, [(1, "漢字"), (2, "12"), (3, None)]), "")
+    assert [row.doc_id for row in kept.collect()] == [1]
