@@ -22,8 +22,9 @@ def z_score(offset: Column, count: Column, total: Column, squares: Column) -> Co
     numbers are compared instead.
     """
     rough_total = total.cast("double")
-    spread = count * squares.cast("double") - rough_total**2
-    score = (count * offset.cast("double") - rough_total) * TICKS_PER_UNIT / F.sqrt(spread * count / (count - 1))
+    spread = count * squares.cast("double") - rough_total * rough_total
+    scale = F.sqrt(F.try_divide(count - 1, spread * count)) * TICKS_PER_UNIT
+    score = (count * offset.cast("double") - rough_total) * scale
     size = F.abs(score)
     below = F.floor(size)
     # size >= below + 1/2, squared and multiplied out.
@@ -34,7 +35,7 @@ def z_score(offset: Column, count: Column, total: Column, squares: Column) -> Co
     )
     doubtful = F.abs(size - below - 0.5) <= (size + TICKS_PER_UNIT) * count * 1e-15
     rounded = below + F.when(doubtful, excess >= 0).otherwise(size - below > 0.5).cast("int")
-    return from_ticks(F.when(squares > 0, F.signum(score).cast("int") * rounded).otherwise(0), RATIO)
+    return from_ticks(F.coalesce(F.signum(score).cast("int") * rounded, F.lit(0)), RATIO)
 
 
 def without_level(column: str, group: WindowSpec) -> Column:
