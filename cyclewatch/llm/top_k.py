@@ -104,7 +104,7 @@ class Rings:
         # Tighter where lengths differ: q.x = q.p + q.(x - p), and the last term is at most |q| |x - p|.
         by_pivot = (queries @ self.pivots.T)[:, self.pivot] + np.sqrt(squares) * self.outer
         slack = _SLACK * (squares + self.square + _squares(self.pivots)[self.pivot])
-        return np.minimum(by_triangle, by_pivot) + slack
+        return np.maximum(np.minimum(by_triangle, by_pivot) + slack, _NO_SCORE)
 
 
 @dataclass(frozen=True)
@@ -178,7 +178,7 @@ def _products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
         return (queries.astype(np.float64) @ vectors.T.astype(np.float64)).astype(np.int64)
     if largest < 2**62:
         return queries @ vectors.T
-    return (queries.astype(object) @ vectors.T.astype(object)).astype(np.int64)
+    return (queries.astype(object) @ vectors.T.astype(object)).clip(_NO_SCORE + 1, -_NO_SCORE - 1).astype(np.int64)
 
 
 def _best_on_pages(visits: pa.RecordBatch, width: int, k: int) -> Iterator[pa.RecordBatch]:
@@ -206,9 +206,9 @@ def search(index: PivotIndex, queries: DataFrame, k: int) -> DataFrame:
     """For each row of `vec_id` and `vector`, the k indexed vectors of highest inner product but its own.
 
     Returns `query_id`, `rank` (from 1), `vec_id` and `score`. Equal scores go to the lesser id, and a query
-    with fewer than k candidates gets them all. Vectors of unequal length are padded with zeros. Queries
-    with nulls or repeated ids are treated as in `build_index`, and an empty side gives no rows. The set of
-    queries may be of any size, as it is never collected or broadcast.
+    with fewer than k candidates gets them all. Vectors of unequal length are padded with zeros, and scores
+    stop at the limits of 64 bits. Queries with nulls or repeated ids are treated as in `build_index`, and an
+    empty side gives no rows. The set of queries may be of any size, as it is never collected or broadcast.
     """
     if k < 1:
         raise ValueError("k must be positive")

@@ -52,6 +52,12 @@ def test_odd_rows(spark):
     assert search(index, nothing, 5).collect() == search(build_index(nothing), vectors, 5).collect() == []
 
 
+def test_scores_stop_at_the_limits_of_64_bits(spark):
+    vectors = table(spark, [(1, [2**62]), (2, [-(2**62)]), (3, [2**40]), (4, [1])], VECTORS)
+    found = search(build_index(vectors), vectors.where("vec_id = 1"), 3).orderBy("rank").collect()
+    assert [(row.vec_id, row.score) for row in found] == [(3, 2**63 - 1), (4, 2**62), (2, 1 - 2**63)]
+
+
 def test_quantizing_rounds_down_and_refuses_what_is_not_finite(spark):
     given = [[0.5, -0.001, 0.0], [float("nan")], [1.0, float("-inf")], [None], None]
     floats = table(spark, enumerate(given), "vec_id long, vector array<float>")
