@@ -8,7 +8,6 @@ the margins over a table of cells. The documents are never shuffled or joined, s
 
 import json
 import math
-import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -25,8 +24,8 @@ MAX_LEVELS = 1000
 TOLERANCE = 1e-4
 _KEYWORD_BYTES = 6
 _CELLS_PER_TASK = 1_000_000
-# Fitting has stalled if a sweep removes less than this share of the remaining error.
-_LEAST_PROGRESS = 0.005
+# Fitting has stalled if this many sweeps together remove less than this share of the remaining error.
+_PATIENCE, _LEAST_PROGRESS = 4, 0.02
 _MAX_LOG_FACTOR = 100.0
 
 
@@ -146,7 +145,7 @@ class Mixture:
     error: float
 
 
-def fit_mixture(documents: DataFrame, targets: Targets, keep: float = 0.5) -> Mixture:
+def fit_mixture(documents: DataFrame, targets: Targets, keep: float = 0.5, strict: bool = True) -> Mixture:
     """Calibrate probabilities that keep the share `keep` of all `n_tokens`, divided as the targets say.
 
     `targets` maps a column to the relative share of each of its levels. The level None stands for null and
@@ -154,8 +153,8 @@ def fit_mixture(documents: DataFrame, targets: Targets, keep: float = 0.5) -> Mi
     that has no tokens goes to the others in proportion, so an empty table fits any targets.
 
     Fitting goes on until the margins are within `TOLERANCE`. Targets may contradict each other, or ask for
-    more tokens than a level has, as no document is drawn twice. Fitting then ends once it has stalled, with
-    a warning and the remaining `error`.
+    more tokens than a level has, as no document is drawn twice. Fitting then stalls, which is an error if
+    `strict`, and otherwise gives the mixture reached, with its remaining `error`.
     """
     if not 0 < keep <= 1 or not targets:
         raise ValueError("`keep` must be above 0 and at most 1, and there must be a target")
@@ -168,12 +167,12 @@ def fit_mixture(documents: DataFrame, targets: Targets, keep: float = 0.5) -> Mi
         expected = cells.groupBy(margin.slot()).agg(F.sum(F.col("n_tokens") * _probability(margins)))
         return margin.rake(dict(expected.collect()), keep * tokens)
 
-    before, error = math.inf, max(map(rake, margins))
-    while TOLERANCE < error < before * (1 - _LEAST_PROGRESS):
-        before, error = error, max(map(rake, margins))
-    if error > TOLERANCE:
-        warnings.warn(f"The targets cannot all be met: {error:.2%} of the tokens are off", stacklevel=2)
-    return Mixture(F.round(_probability(margins), 12), error)
+    errors = [math.inf] * _PATIENCE + [max(map(rake, margins))]
+    while TOLERANCE < errors[-1] < errors[-1 - _PATIENCE] * (1 - _LEAST_PROGRESS):
+        errors.append(max(map(rake, margins)))
+    if strict and errors[-1] > TOLERANCE:
+        raise ValueError(f"The targets cannot all be met: {errors[-1]:.2%} of the tokens are off")
+    return Mixture(F.round(_probability(margins), 12), errors[-1])
 
 
 def sample_mixture(documents: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
@@ -192,10 +191,12 @@ def tempered_sample(documents: DataFrame, power: float = 0.7, keep: float = 0.5,
     """Draw a mix with `tempered_targets` for `source`, `lang` and the lexical topic of the `text`.
 
     Returns for each row `doc_id`, those three, `n_tokens`, `probability`, `sampled`, and the fit's
-    `margin_error`. A null source, language or topic is a level like any other.
+    `margin_error`, which exceeds `TOLERANCE` only if the corpus cannot meet all three margins. A null
+    source, language or topic is a level like any other, and a null or empty text has no tokens. Texts of any
+    length count whole, other columns are ignored, and an empty table gives no rows.
     """
     dimensions = ["source", "lang", "topic"]
     described = materialize(with_tokens_and_topic(documents).select("doc_id", *dimensions, "n_tokens"), "mixture")
     cells = token_cells(described, dimensions)
-    mixture = fit_mixture(cells, tempered_targets(cells, dimensions, power, keep), keep)
+    mixture = fit_mixture(cells, tempered_targets(cells, dimensions, power, keep), keep, strict=False)
     return sample_mixture(described, mixture, seed).withColumn("margin_error", F.lit(round(mixture.error, 9)))

@@ -58,9 +58,10 @@ def test_probabilities_equal_the_textbook_fit(spark, corpus):
 
 def test_contradictory_targets_are_reported(spark):
     rows = table(spark, [(1, 10, "web", "en"), (2, 10, "books", "de")], COUNTED)
-    with pytest.warns(UserWarning, match="cannot all be met"):
-        mixture = fit_mixture(rows, {"source": {"web": 3, "books": 1}, "lang": {"en": 1, "de": 3}}, 0.1)
-    assert mixture.error == pytest.approx(1)
+    targets = {"source": {"web": 3, "books": 1}, "lang": {"en": 1, "de": 3}}
+    with pytest.raises(ValueError, match="cannot all be met"):
+        fit_mixture(rows, targets, 0.1)
+    assert fit_mixture(rows, targets, 0.1, strict=False).error == pytest.approx(1)
 
 
 def test_absent_levels_give_way_and_unnamed_ones_need_a_target(spark):
