@@ -34,7 +34,7 @@ from cyclewatch.operators.ordering import with_running_totals
 from cyclewatch.sources.folders import Folder
 
 SHARD_BYTES = 128 * 2**20
-_TEXT_PORTION_BYTES = 12 * 2**20
+_TEXT_PORTION_BYTES = 8 * 2**20
 _READ_BYTES = 8 * 2**20
 
 _PAYLOAD_HEAD, _INDEX_ENTRY = "<qB", "<qqq"

@@ -1,5 +1,7 @@
 """Encode texts with a tokenizer of the `tokenizers` library."""
 
+import os
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -30,17 +32,28 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in turn, without special tokens added, and the bounds between the texts."""
+        # Spark already runs a task on every core, so the library's own threads would only cost memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         if not self.by_word:
             ids = self._encode_each(texts)
             return ids.values.to_numpy(), ids.offsets.to_numpy()
+        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        coded = words.flatten().dictionary_encode()
+        ids = self._ids_of(coded.dictionary).take(coded.indices)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[words.offsets.to_numpy()]
+
+    def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
         if len(self._words) > MAX_KNOWN_WORDS:
             self._forget()
-        words, known = pc.ascii_split_whitespace(texts.cast(pa.string())), len(self._words)
-        coded = pa.concat_arrays([self._words, words.flatten()]).dictionary_encode()
-        self._ids = pa.concat_arrays([self._ids, self._encode_each(coded.dictionary[known:])])
-        self._words = coded.dictionary
-        ids = self._ids.take(coded.indices[known:])
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[words.offsets.to_numpy()]
+        # The many known words are looked up among the few given ones, which keeps the hash table small.
+        given = pc.index_in(self._words, distinct)
+        rows = np.full(len(distinct), -1)
+        rows[given.drop_null().to_numpy()] = pc.indices_nonzero(given.is_valid()).to_numpy()
+        new = distinct.filter(rows < 0)
+        rows[rows < 0] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, self._encode_each(new)])
+        return self._ids.take(rows)
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         kind, chunks = pa.list_(pa.uint32()), []
