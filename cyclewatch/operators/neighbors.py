@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclewatch.functions.dates import month_number
-from cyclewatch.operators.ordering import first_rows, with_position
+from cyclewatch.operators.ordering import draw_rows, first_rows, with_position
 from cyclewatch.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -89,7 +89,7 @@ class _Search:
 
     def __init__(self, shapes: DataFrame, total: int, count: int):
         self.shapes, self.total, self.count = shapes, total, count
-        self.sample = shapes.orderBy(F.xxhash64("series_id")).limit(SAMPLE_SERIES).toArrow()
+        self.sample = draw_rows(shapes, "series_id", SAMPLE_SERIES, total).toArrow()
         self.comparisons = shapes.sparkSession.sparkContext.accumulator(0)
         self.length = count + _SPARE_NEIGHBORS
         self.lists = None
@@ -185,7 +185,7 @@ class _Search:
 
     def _share_close_to(self, exact: DataFrame) -> float:
         found = self.lists.where(F.col("position") <= self.count).join(exact, "series_id")
-        close = found.groupBy("series_id").agg((F.avg(F.col("best") - F.col("correlation"))).alias("shortfall"))
+        close = found.groupBy("series_id").agg(F.avg(F.col("best") - F.col("correlation")).alias("shortfall"))
         return close.agg(F.coalesce(F.avg((F.col("shortfall") <= TARGET_SHORTFALL).cast("int")), F.lit(1))).first()[0]
 
 

@@ -86,6 +86,15 @@ def first_rows(
     return placed.where(F.col("place") <= count).drop("place")
 
 
+def draw_rows(rows: DataFrame, key: str, count: int, total: int, seed: int = 0) -> DataFrame:
+    """A repeatable sample of `count` of the `total` rows, by a hash of their key.
+
+    Only about twice as many pass the filter. Without it, every task would send that many to one place.
+    """
+    lot = F.xxhash64(key, F.lit(seed))
+    return rows.where(lot / 2.0**64 + 0.5 <= (2 * count + 20) / max(total, 1)).orderBy(lot).limit(count)
+
+
 def newest(rows: DataFrame, count: int, *group: str) -> DataFrame:
     """The `count` latest rows of each group."""
     return first_rows(rows, group, [F.desc("observation_date")], count)

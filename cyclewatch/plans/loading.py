@@ -197,7 +197,7 @@ def _upsert(table: Table, incoming: DataFrame, rule: Callable, run_time: datetim
 
 def _with_actions(table: Table) -> DataFrame:
     """The whole table, with what the last upsert did to each row."""
-    actions = table.read_actions().select(*table.key, "action")
+    actions = table.last_upsert().select(*table.key, "action")
     return table.read().join(actions, table.key, "left").fillna({"action": "kept"})
 
 
@@ -244,4 +244,4 @@ def upsert_metrics(spark: SparkSession, data_dir: str, run_time: datetime = RUN_
     histories = merge.overlay(of_series(inputs.observations, readings.select("series_id").distinct()), readings)
     merged = merge.merge_metrics(table.read_matching(readings), derive_metrics(histories), run_time)
     table.upsert(merged.where(F.col("action") != "kept"))
-    return table.read_actions().where(F.col("action") != "unchanged")
+    return table.last_upsert().where(F.col("action") != "unchanged")

@@ -106,8 +106,8 @@ class Table:
             return self._combined([rows.where(F.col(name).isin(few)) for rows in layers])
         return self._combined([rows.join(ids, name, "left_semi") for rows in layers])
 
-    def read_actions(self, commit: Commit | None = None) -> DataFrame:
-        """The rows of the last upsert, or of a staged one, with the `action` that they were written with."""
+    def last_upsert(self, commit: Commit | None = None) -> DataFrame:
+        """The rows of the last upsert, or of a staged one, with any `action` that they were written with."""
         return self._scan((commit or self.current()).layers[-1], StructField("action", TEXT))
 
     def create(self, rows: DataFrame | None = None, build: str = "") -> None:

@@ -47,7 +47,7 @@ class StreamJob(ABC):
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Take one micro-batch. Only its own rows are written; they are folded in on reading."""
         self.state.upsert(self.summarise(batch).select(self.state_schema.names), batch_id)
-        self.refresh(self.state.read_actions())
+        self.refresh(self.state.last_upsert())
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start the job. It polls at the `interval`, or without one stops when it has caught up."""

@@ -105,8 +105,8 @@ def test_the_journal_names_each_series_with_its_outcome(undisturbed):
 
 def test_a_load_writes_only_changed_readings_and_the_metrics_of_their_series(undisturbed):
     warehouse, _ = undisturbed
-    assert listed(warehouse.observations.read_actions(), "value") == [20, 30, 5]
-    assert listed(warehouse.metrics.read_actions(), "value") == [1, 20, 30, 5]
+    assert listed(warehouse.observations.last_upsert(), "value") == [20, 30, 5]
+    assert listed(warehouse.metrics.last_upsert(), "value") == [1, 20, 30, 5]
 
 
 @pytest.mark.parametrize(

@@ -35,7 +35,7 @@ def row_count(files):
 def test_an_upsert_revises_and_inserts_and_keeps_creation_times(table):
     batch = frame(OBSERVATIONS, [("A", month(n), value) for n, value in [(1, 2), (2, 20), (3, 3)]])
     table.upsert(merge_observations(table.read_matching(batch), batch, RUN_TIME))
-    assert listed(table.read_actions(), "value", "created_at", "action") == [
+    assert listed(table.last_upsert(), "value", "created_at", "action") == [
         (1, STORED_AT, "kept"),
         (2, STORED_AT, "unchanged"),
         (20, STORED_AT, "revised"),
