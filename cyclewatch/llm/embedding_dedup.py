@@ -18,7 +18,7 @@ from cyclewatch.llm.nn_descent import Effort, NeighbourGraph, unit_vectors
 from cyclewatch.llm.shuffles import salted_lookup, settle
 from cyclewatch.llm.tables import is_finite_vector
 from cyclewatch.operators.components import connected_components
-from cyclewatch.operators.ordering import first_rows
+from cyclewatch.operators.ordering import draw_rows, first_rows
 
 AUDITED_POINTS = 2048
 MAX_ATTEMPTS = 6
@@ -120,7 +120,7 @@ def _true_links(points: pa.RecordBatch, probes: pa.Table, threshold: float) -> I
 
 def _audit(points: DataFrame, tally: DataFrame, threshold: float, attempt: int) -> float:
     """Recall against brute force for a fresh sample: over its links or over its points, whichever is less."""
-    sample = points.orderBy(F.xxhash64("id", F.lit(attempt))).limit(AUDITED_POINTS).toArrow()
+    sample = draw_rows(points, "id", AUDITED_POINTS, points.count(), attempt).toArrow()
     probes = points.sparkSession.sparkContext.broadcast(sample)
     counts = flat_map_batches(points, lambda batch: _true_links(batch, probes.value, threshold), _COUNTS)
     compared = counts.groupBy("id").agg(F.sum("n_links").alias("due")).join(tally, "id", "left")
