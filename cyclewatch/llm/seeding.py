@@ -76,7 +76,7 @@ class _Seeder:
         long = _merged(self._seen_before(block, answers, doubts, hashes, self.min_words), block.words)
         found = _Anchors(*map(np.concatenate, zip(short, long)))
         found = found.take(found.source != self._places(block, found.start)[0])
-        found = self._in_long_stretches(found, block.words)
+        found = self._without_redundant(self._in_long_stretches(found, block.words), block.words)
         doc_ids, starts = self._places(block, found.start)
         columns = [doc_ids, found.source, starts, found.source_start, found.end - found.start]
         return pa.table(columns, ["doc_id", "source", "start", "source_start", "length"])
@@ -117,6 +117,24 @@ class _Seeder:
         spans = np.maximum.reduceat(ends, first) - anchors.start[first]
         return anchors.take(np.repeat(spans >= half, np.diff(first, append=len(ends))))
 
+    def _without_redundant(self, anchors: _Anchors, words: Words) -> _Anchors:
+        """Leave out the anchors deep inside others that are whole passages. Repetitive text has many such."""
+        anchors = anchors.take(np.lexsort(anchors[::-1]))
+        texts = words.text_of[anchors.start]
+
+        # Of those that start within one passage's length, the first and the furthest-reaching cover all.
+        whole = np.flatnonzero(anchors.end - anchors.start >= self.min_words)
+        first = run_starts(texts[whole], (anchors.start - words.bounds[texts])[whole] // self.min_words)
+        furthest = np.lexsort([-anchors.end[whole], np.repeat(first, np.diff(first, append=len(whole)))])[first]
+        cover = whole[np.union1d(first, furthest)]
+
+        is_open = np.ones(len(words.hashes), bool)
+        is_open[ranges(anchors.start[cover], (anchors.end - anchors.start)[cover])] = False
+        open_before = bounds_of(is_open)
+        low = np.maximum(anchors.start - self.min_words, words.bounds[texts])
+        high = np.minimum(anchors.end + self.min_words, words.bounds[texts + 1])
+        return anchors.take(np.union1d(cover, np.flatnonzero(open_before[low] < open_before[high])))
+
 
 def seed_anchors(blocks: Blocks, seed_words: int, min_words: int) -> DataFrame:
     """Exact matches: `length` words at `start` in `doc_id`, and at `source_start` in an earlier `source`."""
