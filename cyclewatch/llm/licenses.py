@@ -33,6 +33,8 @@ _COMMENT_BLOCK = r"(?m)(?:^[ \t]*+(?:#|//|/?\*|--|;|%)[^\n]*+\n?+)++"
 _LINK = r"https?://\S+"
 _WORD = r"[\p{L}\p{N}]++(?:\.\d++)*+"
 
+_PASSAGE = ["file", "passage"]
+
 
 def _term_counts(texts: DataFrame, *keys: str) -> DataFrame:
     """The dampened `frequency` of each word and pair of words in the lower-cased `text` of each key."""
@@ -73,25 +75,31 @@ def _passages(files: DataFrame, cue: str) -> DataFrame:
         F.array(F.when(F.col("is_license_file"), F.col("text"))),
     )
     passages = lowered.select("file", F.explode(cuts).alias("text")).where(F.col("text").rlike(cue))
-    # Everything up to a file's best match is grouped by the file, so this is the only shuffle.
-    return passages.repartition("file").distinct().withColumn("passage", F.xxhash64("text"))
+    # Terms are only ever grouped within a passage, so after this they need no shuffle.
+    return passages.withColumn("passage", F.xxhash64("text")).repartition(*_PASSAGE).distinct()
 
 
 def _declared(passages: DataFrame, index: DataFrame, license_count: int, min_similarity: float) -> DataFrame:
     """The `license` and `similarity` of each file that has a passage close to a template."""
-    weight = F.col("frequency") * F.coalesce("rarity", _rarity(F.lit(1), license_count))
-    vectors = (
-        _term_counts(passages, "file", "passage")
-        .join(F.broadcast(index), "term", "left")
-        .withColumn("weight", weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy("file", "passage"))))
-    )
+
+    def weighted_terms(texts: DataFrame) -> DataFrame:
+        weight = F.col("frequency") * F.coalesce("rarity", _rarity(F.lit(1), license_count))
+        return _term_counts(texts, *_PASSAGE).join(F.broadcast(index), "term", "left").withColumn("weight", weight)
+
+    # No cosine exceeds the share of a passage's length that lies in template terms. That rules out prose.
+    square = F.col("weight") ** 2
+    known = F.sqrt(F.sum(F.when(F.isnotnull("rarity"), square)) / F.sum(square))
+    bounds = weighted_terms(passages).groupBy(_PASSAGE).agg(F.round(known, 9).alias("bound"))
+    hopeful = passages.join(bounds.where(F.col("bound") >= min_similarity), _PASSAGE, "left_semi")
+    length = F.sqrt(F.sum(square).over(Window.partitionBy(_PASSAGE)))
+    vectors = weighted_terms(hopeful).withColumn("weight", F.col("weight") / length)
     cosines = (
-        vectors.select("file", "passage", "weight", F.inline("uses"))
-        .groupBy("file", "passage", "template", "license", "length")
+        vectors.select(*_PASSAGE, "weight", F.inline("uses"))
+        .groupBy(*_PASSAGE, "template", "license", "length")
         .agg(F.round(F.sum(F.col("weight") * F.col("unit_weight")), 9).alias("similarity"))
         .where(F.col("similarity") >= min_similarity)
     )
-    nearest = first_rows(cosines, ["file", "passage"], [F.desc("similarity"), "license", "template"])
+    nearest = first_rows(cosines, _PASSAGE, [F.desc("similarity"), "license", "template"])
     evidence = F.round(F.col("similarity") * F.col("length"), 6)
     strongest = [F.col("license") == PROPRIETARY, evidence.desc(), "license", F.desc("similarity")]
     return first_rows(nearest, ["file"], strongest).select("file", "license", "similarity")
