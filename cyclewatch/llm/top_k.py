@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from cyclewatch.llm.arrays import flat_map_batches, runs, to_matrix
 from cyclewatch.llm.shuffles import broadcast_object, settle
 from cyclewatch.llm.tables import is_finite_vector
-from cyclewatch.operators.ordering import first_rows, with_position
+from cyclewatch.operators.ordering import draw_rows, first_rows, with_position
 
 PAGE_ROWS = 1024
 # These bound what is collected and broadcast: the pivots, their sample and the directory of rings.
@@ -124,7 +124,7 @@ def build_index(vectors: DataFrame, page_rows: int = PAGE_ROWS) -> PivotIndex:
     usable = settle(_usable(vectors), "vectors")
     count, width = usable.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
     pivot_count = min(math.isqrt(count) // 2 + 1, MAX_PIVOTS)
-    sample = usable.orderBy(F.xxhash64("vec_id")).limit(SAMPLE_PER_PIVOT * pivot_count).toArrow()
+    sample = draw_rows(usable, "vec_id", SAMPLE_PER_PIVOT * pivot_count, count).toArrow()
     pivots = _fit_pivots(to_matrix(sample["vector"], width).astype(np.float64), pivot_count)
 
     keyed = usable.mapInArrow(
@@ -221,7 +221,8 @@ def search(index: PivotIndex, queries: DataFrame, k: int) -> DataFrame:
         schema = "pivot long, first_page long, last_page long, queries binary"
         visits = flat_map_batches(waiting, lambda batch: _visits(batch, rings.value, turns), schema)
         paged = visits.withColumn("page", F.explode(F.sequence("first_page", "last_page")))
-        met = paged.join(index.pages, ["pivot", "page"]).select("queries", "members")
+        # Spark takes the visits to be as small as the queries, and without the hint would broadcast them.
+        met = paged.join(index.pages.hint("merge"), ["pivot", "page"]).select("queries", "members")
         return flat_map_batches(met, lambda batch: _best_on_pages(batch, width, k), _FOUND)
 
     def still_waiting(waiting: DataFrame, visited: int) -> DataFrame:
