@@ -1,5 +1,7 @@
 """Statistics that are null, and never NaN or an error, where they are undefined."""
 
+from functools import reduce
+
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
@@ -8,26 +10,44 @@ from cyclewatch.schemas import MEAN, RATIO
 
 PARTS_PER_UNIT = 10**MEAN.scale
 
+_DIGIT_BITS = 17
+_DIGIT = 2**_DIGIT_BITS
+_TOTAL = ("total_0", "total_1")
+_SQUARES = tuple(f"squares_{n}" for n in range(5))
+
 
 def finite(number: Column) -> Column:
     """The double itself, or null for NaN and both infinities."""
     return F.when(F.abs(number) < float("inf"), number)
 
 
-def z_score(offset: Column, count: Column, total: Column, squares: Column) -> Column:
-    """A four-place z-score from a sample's count, sum and sum of squares; 0 without any spread.
+def exact_terms(offset: Column) -> dict[str, Column]:
+    """An offset in ticks and its square, in 17-bit digits whose sums over a series all fit 64 bits."""
+    low, middle, high = (F.shiftright(F.abs(offset), _DIGIT_BITS * n) % _DIGIT for n in range(3))
+    square = (low * low, 2 * low * middle, middle * middle + 2 * low * high, 2 * middle * high, high * high)
+    return dict(zip(_TOTAL + _SQUARES, (F.pmod(offset, F.lit(_DIGIT)), F.shiftright(offset, _DIGIT_BITS), *square)))
+
+
+def _from_digits(names: tuple[str, ...], kind: str) -> Column:
+    return reduce(lambda higher, digit: higher * _DIGIT + digit, (F.col(name).cast(kind) for name in reversed(names)))
 
-    The sums are exact decimals, taken over offsets in ticks from one member of the sample. That bounds
-    the error of working out the score in doubles. Where the error could decide the rounding, whole
-    numbers are compared instead.
+
+def rough_z_ticks(offset: Column, count: Column) -> Column:
+    """A z-score in ticks as a double, for rows that hold the sums of their sample's `exact_terms`.
+
+    Offsets are from one member of the sample, which bounds the error. Without any spread it is null.
     """
-    rough_total = total.cast("double")
-    spread = count * squares.cast("double") - rough_total * rough_total
-    scale = F.sqrt(F.try_divide(count - 1, spread * count)) * TICKS_PER_UNIT
-    score = (count * offset.cast("double") - rough_total) * scale
+    total, squares = _from_digits(_TOTAL, "double"), _from_digits(_SQUARES, "double")
+    scale = F.sqrt(F.try_divide(count - 1, (count * squares - total * total) * count)) * TICKS_PER_UNIT
+    return (count * offset.cast("double") - total) * scale
+
+
+def z_score(score: Column, offset: Column, count: Column) -> Column:
+    """`rough_z_ticks` to four places, or 0. Where its error could decide the rounding, whole numbers do."""
     size = F.abs(score)
     below = F.floor(size)
     # size >= below + 1/2, squared and multiplied out.
+    total, squares = _from_digits(_TOTAL, "decimal(38,0)"), _from_digits(_SQUARES, "decimal(38,0)")
     deviation = (count * offset.cast("decimal(16,0)") - total) * (2 * TICKS_PER_UNIT)
     odd = (2 * below + 1).cast("decimal(10,0)")
     excess = product_sum_sign(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cyclewatch.functions import exact
-from cyclewatch.functions.statistics import z_score
+from cyclewatch.functions.statistics import exact_terms, rough_z_ticks, z_score
 from cyclewatch.functions.windows import in_date_order, so_far, whole
 from cyclewatch.operators.selection import of_series, valued
 from cyclewatch.schemas import RATIO
@@ -69,7 +69,7 @@ def derive_metrics(
             **_bases(history, year_rows),
             "n": F.count("*").over(series),
             "row": F.row_number().over(history),
-            "offset": (ticks - F.first(ticks).over(series)).cast("decimal(16,0)"),
+            "offset": ticks - F.first(ticks).over(series),
             **{name: ticks - F.lag(ticks, rows, 0).over(history) for name, rows in ROLLING_ROWS.items()},
         }
     )
@@ -78,8 +78,7 @@ def derive_metrics(
     summed = _with_changes(lagged).withColumns(
         {
             "dropped": F.max("overflows").over(series),
-            "total": F.sum(offset).over(series),
-            "squares": F.sum(offset * offset).over(series),
+            **{name: F.sum(term).over(series) for name, term in exact_terms(offset).items()},
             **{name: F.sum(name).over(so_far(history)) for name in ROLLING_ROWS},
         }
     )
@@ -91,12 +90,13 @@ def derive_metrics(
     def change(in_ticks: str, base: str) -> Column:
         return exact.from_ticks(F.col(in_ticks), RATIO) if storable else exact.percent_change(ticks, F.col(base))
 
-    return (summed.where(~F.col("dropped")) if storable else summed).select(
+    kept = summed.where(~F.col("dropped")) if storable else summed
+    return kept.withColumn("rough_z", rough_z_ticks(offset, F.col("n"))).select(
         *observations.columns,
         change("mom_ticks", "previous").alias("mom_change"),
         change("yoy_ticks", "year_ago").alias("yoy_change"),
         *map(rolling_mean, ROLLING_ROWS),
-        z_score(offset, F.col("n"), F.col("total"), F.col("squares")).alias("z_score"),
+        z_score(F.col("rough_z"), offset, F.col("n")).alias("z_score"),
         exact.percentile_of_rank(F.col("doubled_rank"), F.col("n")).alias("percentile_rank"),
     )
 
