@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cyclewatch.plans.common import copy_of_stored
+from cyclewatch.concurrency import side_by_side
+from cyclewatch.operators.metrics import derive_metrics
+from cyclewatch.plans.common import scratch_warehouse
 from cyclewatch.plans.series import calculated_metrics
 from cyclewatch.sources.inputs import Inputs
 from cyclewatch.sources.scratch import scratch_folder
@@ -24,4 +26,10 @@ def export_snapshot_csv(spark: SparkSession, data_dir: str, folder: str | None =
 def publish_display_tables(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Publish the stored series' monthly dashboard and snapshot as text; return one row per cell."""
     inputs, folder = Inputs(spark, data_dir), folder or scratch_folder(spark, "sheets")
-    return outputs.as_cells(outputs.publish_sheets(copy_of_stored(inputs), inputs.catalog, folder))
+    warehouse = scratch_warehouse(spark)
+    side_by_side(
+        spark,
+        lambda: warehouse.metadata.create(inputs.metadata),
+        lambda: warehouse.metrics.create(derive_metrics(inputs.observations)),
+    )
+    return outputs.as_cells(outputs.publish_sheets(warehouse, inputs.catalog, folder))

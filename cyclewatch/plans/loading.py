@@ -1,7 +1,7 @@
 """Rehearse the warehouse's writes on a copy of the stored tables, and show what they leave."""
 
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date, datetime
 from functools import reduce
@@ -24,7 +24,6 @@ from cyclewatch.schemas import READING_KEY
 from cyclewatch.sources.csv_files import export_csv
 from cyclewatch.sources.inputs import Inputs
 from cyclewatch.sources.scratch import materialize, scratch_folder
-from cyclewatch.sources.table import Table
 from cyclewatch.warehouse.load import Load, LoadSettings, load_by_month, run_load, run_refresh
 from cyclewatch.warehouse.outputs import as_cells, changed_cells, publish_sheets
 from cyclewatch.warehouse.store import VIEWS, Warehouse
@@ -190,15 +189,9 @@ def warehouse_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, (rows.select(F.lit(name).alias("lookup"), "*") for name, rows in lookups.items()))
 
 
-def _upsert(table: Table, incoming: DataFrame, rule: Callable, run_time: datetime) -> None:
-    """Write the offered rows, merged with what is stored under their keys."""
-    table.upsert(rule(table.read_matching(incoming), incoming, run_time).where(F.col("action") != "kept"))
-
-
-def _with_actions(table: Table) -> DataFrame:
-    """The whole table, with what the last upsert did to each row."""
-    actions = table.last_upsert().select(*table.key, "action")
-    return table.read().join(actions, table.key, "left").fillna({"action": "kept"})
+def _offered(merged: DataFrame) -> DataFrame:
+    """What a merge has to write: not the stored rows that the batch does not mention."""
+    return merged.where(F.col("action") != "kept")
 
 
 def upsert_metadata(
@@ -217,21 +210,19 @@ def upsert_metadata(
     log.info("Refused metadata rows: %s", dict(sorted(refused.groupBy("refusal").count().collect())))
     if folder:
         export_csv(refused, folder, "refused_metadata")
-    _upsert(table, offered.where(F.col("refusal").isNull()), merge.merge_metadata, run_time)
-    return _with_actions(table)
-
-
-def _readings(inputs: Inputs) -> DataFrame:
-    return materialize(ingest(inputs.feed, inputs.catalog).select(*READING_KEY, "value"), "batch")
+    accepted = offered.where(F.col("refusal").isNull())
+    table.upsert(_offered(merge.merge_metadata(table.read_matching(accepted), accepted, run_time)))
+    return table.read_with_actions()
 
 
 def upsert_observations(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Merge new and revised readings into the stored observations, keeping creation times."""
     inputs = Inputs(spark, data_dir)
     table = scratch_warehouse(spark).observations
-    _, readings = side_by_side(spark, lambda: table.create(inputs.observations), lambda: _readings(inputs))
-    _upsert(table, readings, merge.merge_observations, run_time)
-    return _with_actions(table)
+    table.create(inputs.observations)
+    readings = ingest(inputs.feed, inputs.catalog)
+    table.upsert(_offered(merge.merge_observations(table.read_matching(inputs.feed), readings, run_time)))
+    return table.read_with_actions()
 
 
 def upsert_metrics(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -239,9 +230,10 @@ def upsert_metrics(spark: SparkSession, data_dir: str, run_time: datetime = RUN_
     inputs = Inputs(spark, data_dir)
     table = scratch_warehouse(spark).metrics
     _, readings = side_by_side(
-        spark, lambda: table.create(derive_metrics(inputs.observations)), lambda: _readings(inputs)
+        spark,
+        lambda: table.create(derive_metrics(inputs.observations)),
+        lambda: materialize(ingest(inputs.feed, inputs.catalog).select(*READING_KEY, "value"), "batch"),
     )
     histories = merge.overlay(of_series(inputs.observations, readings.select("series_id").distinct()), readings)
-    merged = merge.merge_metrics(table.read_matching(readings), derive_metrics(histories), run_time)
-    table.upsert(merged.where(F.col("action") != "kept"))
+    table.upsert(_offered(merge.merge_metrics(table.read_matching(readings), derive_metrics(histories), run_time)))
     return table.last_upsert().where(F.col("action") != "unchanged")

@@ -110,6 +110,11 @@ class Table:
         """The rows of the last upsert, or of a staged one, with any `action` that they were written with."""
         return self._scan((commit or self.current()).layers[-1], StructField("action", TEXT))
 
+    def read_with_actions(self) -> DataFrame:
+        """The present rows with the `action` that the last upsert gave them, or else 'kept'."""
+        older = [self._scan(layer).withColumn("action", F.lit("kept")) for layer in self.current().layers[:-1]]
+        return self._combined([*older, self.last_upsert()])
+
     def create(self, rows: DataFrame | None = None, build: str = "") -> None:
         """Start the table afresh, whatever it held, with the given rows or none."""
         version = self.current().version + 1 if self.exists() else 0
@@ -160,7 +165,7 @@ class Table:
         newest = recent.groupBy(self.key).agg(F.max("layer").alias("layer"))
         if len(newer) > 1:
             recent = recent.join(newest, [*self.key, "layer"], "left_semi")
-        return oldest.join(newest, self.key, "left_anti").unionByName(recent).select(self.schema.names)
+        return oldest.join(newest, self.key, "left_anti").unionByName(recent).select(layers[0].columns)
 
     def _tidied(self, layers: list[str]) -> list[str]:
         """Fold the newest layers, back to one much larger than they. So a row is rewritten only rarely."""

@@ -133,7 +133,8 @@ def test_stored_metrics_are_those_of_the_stored_observations(undisturbed):
 def test_a_load_stopped_anywhere_is_finished_by_running_it_again(spark, tmp_path, undisturbed, steps_done):
     inputs, warehouse = prepare(spark, tmp_path, FAILING + LOADING)
     load = start_load(inputs, warehouse)
-    for step in (load.write_metadata, load.write_observations, load.stage_metrics, load.run)[:steps_done]:
+    steps = (load.write_metadata, load.write_observations, load.stage_metrics)
+    for step in (*steps, lambda: warehouse.metrics.commit(load.stage_metrics()))[:steps_done]:
         step()
     reopened = Warehouse(spark, warehouse.folder)
     assert start_load(inputs, reopened).run() == undisturbed[1]
@@ -185,6 +186,15 @@ def test_a_first_load_in_which_every_series_fails_leaves_empty_tables_and_export
     assert exported.columns[0] == "series_id" and exported.isEmpty()
 
 
+def test_a_load_that_another_writer_has_overtaken_fails(spark, tmp_path):
+    inputs, warehouse = prepare(spark, tmp_path, LOADING)
+    load, metrics = start_load(inputs, warehouse), warehouse.metrics.current()
+    warehouse.observations.upsert(inputs.observations)
+    with pytest.raises(FileExistsError):
+        load.run()
+    assert warehouse.metrics.current() == metrics and warehouse.journal.read().isEmpty()
+
+
 def test_a_half_rebuilt_warehouse_is_not_loaded(spark, tmp_path):
     inputs, warehouse = prepare(spark, tmp_path, LOADING)
     warehouse.metadata.create(build="another")
