@@ -8,8 +8,13 @@
 4. Cells are joined on their prefix shingles, and exchange the sets that hold those. Each pair of sets
    thus meets in at most one bounded tile, where it is filtered and verified.
 5. Tiles return link counts and a spanning forest, never pairs. The forests are merged into components.
+
+Counting all links within a mass of different near copies takes quadratic work. The components alone do
+not: each cell first meets only the next one that holds a shingle, and after that only sets of different
+components meet.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
 from hashlib import blake2b
@@ -18,7 +23,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from cyclewatch.llm.arrays import least_connected, ranges, run_starts, runs
@@ -47,7 +52,6 @@ _SETS = pa.schema(
     }
 )
 _SETS_SCHEMA = "doc_id long, n_shingles long, n_shared long, class binary, sketch binary, shared binary"
-_MEMBER = ("cell", "doc_id", "copies", "n_shingles", "shared")
 _TALLY_SCHEMA = "doc_id long, root long, n_links long"
 
 
@@ -98,28 +102,51 @@ def _classes_in_cells(sets: DataFrame, cell_sets: int) -> DataFrame:
     return placed.withColumn("cell", F.floor((F.col("running_load") - F.col("load")) / CELL_SHINGLES))
 
 
-def _prefix_summary(cell: pa.Table, threshold: Fraction) -> pa.Table:
-    """Each prefix shingle of a cell once, with the least size and the greatest reach of its sets."""
+def _cells(classes: DataFrame, sets: DataFrame, part: str) -> GroupedData:
+    """The representatives' sets by cell. Between cells, sets of the same `part` will not meet."""
+    members = classes.select("doc_id", "cell", F.col(part).alias("part"), "copies", "n_shingles")
+    return members.join(sets.select("doc_id", "shared").dropna(), "doc_id").repartition("cell").groupBy("cell")
+
+
+def _holdings(cell: pa.Table, threshold: Fraction) -> pa.Table:
+    """Each prefix shingle of a cell once per part, with the least size and the greatest reach of its sets."""
     index = PrefixIndex(cell, threshold)
-    starts = run_starts(index.posted_element)
+    parts = cell["part"].to_numpy()[index.posted_set]
+    order = np.lexsort([parts, index.posted_element])
+    starts = run_starts(index.posted_element, parts[order])
     return pa.table(
         {
             "shingle": index.posted_element[starts].view(np.int64),
             "cell": np.full(len(starts), cell["cell"][0].as_py()),
-            "size": np.minimum.reduceat(index.posted_size, starts),
-            "reach": np.maximum.reduceat(index.reach, starts),
+            "part": parts[order[starts]],
+            "size": np.minimum.reduceat(index.posted_size[order], starts),
+            "reach": np.maximum.reduceat(index.reach[order], starts),
         }
     )
 
 
+def _with_next_holder(holdings: DataFrame) -> DataFrame:
+    return holdings.withColumn("other", F.lead("own").over(Window.partitionBy("shingle").orderBy("own.cell")))
+
+
+def _with_all_other_parts(holdings: DataFrame) -> DataFrame:
+    """Each two holdings of a shingle in different parts. Those of its main part are not even joined up."""
+    shingle = Window.partitionBy("shingle")
+    marked = holdings.withColumn("contested", F.min("own.part").over(shingle) < F.max("own.part").over(shingle))
+    contested = marked.where("contested").withColumn("main", F.mode("own.part", deterministic=True).over(shingle))
+    pairs = contested.where("own.part <> main").join(contested.selectExpr("shingle", "own AS other"), "shingle")
+    return pairs.where("other.part = main OR other.part > own.part")
+
+
 def _visitors(cell: pa.Table, contacts: pa.Table, threshold: Fraction) -> pa.Table:
     """The cell's sets, once for each `other` cell in which they have a candidate."""
     index = PrefixIndex(cell, threshold)
     postings, counts = index.postings_of(contacts["shingle"].to_numpy().view(np.uint64))
-    other, size, reach = (np.repeat(contacts[name].to_numpy(), counts) for name in ("other", "size", "reach"))
-    fits = (size <= index.reach[postings]) & (index.posted_size[postings] <= reach)
-    other, rows = np.divmod(np.unique(other[fits] * len(cell) + index.posted_set[postings[fits]]), len(cell))
-    return cell.take(rows).append_column("other", pa.array(other))
+    other, part, size, reach = (np.repeat(field.to_numpy(), counts) for field in contacts["other"].flatten())
+    rows = index.posted_set[postings]
+    fits = (size <= index.reach[postings]) & (index.sizes[rows] <= reach) & (cell["part"].to_numpy()[rows] != part)
+    other, rows = np.divmod(np.unique(other[fits] * len(cell) + rows[fits]), len(cell))
+    return cell.take(rows).drop_columns("part").append_column("other", pa.array(other))
 
 
 def _tally_links(tile: pa.Table, threshold: Fraction, between_cells: bool) -> pa.Table:
@@ -139,38 +166,46 @@ def _tally_links(tile: pa.Table, threshold: Fraction, between_cells: bool) -> pa
     return pa.table({"doc_id": ids, "root": roots, "n_links": links.astype(np.int64)}).filter(links > 0)
 
 
-def _join_cells(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """The tallies of all tiles: one for each cell, and one for each two cells that have candidates."""
-    cells = members.select(*_MEMBER).repartition("cell").groupBy("cell")
-    prefixes = cells.applyInArrow(
-        lambda cell: _prefix_summary(cell, threshold), "shingle long, cell long, size long, reach long"
-    )
-    contacts = (
-        prefixes.toDF("shingle", "cell", "own_size", "own_reach")
-        .join(prefixes.toDF("shingle", "other", "size", "reach"), "shingle")
-        .where("cell <> other AND size <= own_reach AND own_size <= reach")
-        .select("cell", "shingle", "other", "size", "reach")
+def _within(cells: GroupedData, threshold: Fraction) -> DataFrame:
+    return cells.applyInArrow(lambda cell: _tally_links(cell, threshold, between_cells=False), _TALLY_SCHEMA)
+
+
+def _between(cells: GroupedData, threshold: Fraction, pair_up: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The tallies of a tile for each two cells whose holdings of a prefix shingle are paired up."""
+    holdings = cells.applyInArrow(
+        lambda cell: _holdings(cell, threshold), "shingle long, cell long, part long, size long, reach long"
     )
+    pairs = pair_up(holdings.select("shingle", F.struct("cell", "part", "size", "reach").alias("own")))
+    fitting = pairs.where("own.cell <> other.cell AND own.size <= other.reach AND other.size <= own.reach")
+    both_ways = F.array(F.struct("own.cell", "other"), F.struct("other.cell", F.col("own").alias("other")))
+    contacts = fitting.select("shingle", F.inline(both_ways))
     visitors = cells.cogroup(contacts.groupBy("cell")).applyInArrow(
         lambda cell, met: _visitors(cell, met, threshold),
-        "cell long, doc_id long, copies long, n_shingles long, shared binary, other long",
+        "doc_id long, cell long, copies long, n_shingles long, shared binary, other long",
     )
     tiles = visitors.withColumns({"low": F.least("cell", "other"), "high": F.greatest("cell", "other")})
-    between = tiles.groupBy("low", "high").applyInArrow(
+    return tiles.groupBy("low", "high").applyInArrow(
         lambda tile: _tally_links(tile, threshold, between_cells=True), _TALLY_SCHEMA
     )
-    within = cells.applyInArrow(lambda cell: _tally_links(cell, threshold, between_cells=False), _TALLY_SCHEMA)
-    return within.union(between)
+
+
+def _with_roots(classes: DataFrame, tallies: DataFrame) -> DataFrame:
+    roots = connected_components(tallies.select("doc_id", "root")).toDF("doc_id", "root")
+    return classes.join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
 
 
 def jaccard_components(
-    documents: DataFrame, threshold: float = 0.75, shingle_words: int = 5, cell_sets: int = CELL_SETS
+    documents: DataFrame,
+    threshold: float = 0.75,
+    shingle_words: int = 5,
+    count_links: bool = True,
+    cell_sets: int = CELL_SETS,
 ) -> DataFrame:
     """Link the documents whose shingle sets have a Jaccard similarity of `threshold` or more.
 
     Returns one row per `doc_id`, with the size of its set (`n_shingles`), the least id that links lead to
-    (`component_id`) and the number of other documents that it is linked with directly (`n_links`). The
-    result is exact, given that 56-bit hashes tell the shingles of two documents apart.
+    (`component_id`) and, with `count_links`, the number of documents that it is linked with directly
+    (`n_links`). The result is exact, given that 56-bit hashes tell two documents' shingles apart.
 
     A text of any length is used whole. One with fewer words than a shingle is a single shingle; a null or
     blank one has none, and links with nothing. A similarity exactly at the threshold links. Rows without
@@ -187,25 +222,28 @@ def jaccard_components(
     sets = settle(blocks.apply(order, _SETS_SCHEMA, answers), "shingle-sets")
 
     classes = settle(_classes_in_cells(sets, cell_sets), "shingle-classes")
-    members = classes.join(sets.select("doc_id", "shared").dropna(), "doc_id")
-    tallies = settle(_join_cells(members, exact), "shingle-links")
-    roots = connected_components(tallies.select("doc_id", "root")).toDF("doc_id", "root")
+    cells, pair_up = _cells(classes, sets, "cell"), _with_all_other_parts if count_links else _with_next_holder
+    tallies = settle(_within(cells, exact).union(_between(cells, exact, pair_up)), "shingle-links")
+    if not count_links:
+        rest = _between(_cells(_with_roots(classes, tallies), sets, "root"), exact, _with_all_other_parts)
+        tallies = tallies.union(settle(rest, "shingle-links"))
 
     union_size = 2 * F.col("n_shingles") - F.col("n_shared")
     linked_within = exact.denominator * F.col("n_shared") >= exact.numerator * union_size
     n_links = F.zeroifnull("outside") + F.when(linked_within, F.col("copies") - 1).otherwise(0)
     linked = (
-        classes.join(tallies.groupBy("doc_id").agg(F.sum("n_links").alias("outside")), "doc_id", "left")
-        .join(roots, "doc_id", "left")
-        .select("class", F.coalesce("root", "doc_id").alias("root"), n_links.alias("n_links"))
+        _with_roots(classes, tallies)
+        .join(tallies.groupBy("doc_id").agg(F.sum("n_links").alias("outside")), "doc_id", "left")
+        .select("class", "root", n_links.alias("n_links"))
         .where("n_links > 0")
     )
-    return salted_lookup(sets.select("doc_id", "n_shingles", "class"), linked, ["class"], "doc_id").select(
+    found = salted_lookup(sets.select("doc_id", "n_shingles", "class"), linked, ["class"], "doc_id").select(
         "doc_id",
         "n_shingles",
         F.coalesce("root", "doc_id").alias("component_id"),
         F.zeroifnull("n_links").alias("n_links"),
     )
+    return found if count_links else found.drop("n_links")
 
 
 def drop_near_duplicates(documents: DataFrame, threshold: float = 0.75, shingle_words: int = 5) -> DataFrame:
@@ -214,7 +252,7 @@ def drop_near_duplicates(documents: DataFrame, threshold: float = 0.75, shingle_
     Null and blank texts are nobody's copy, and stay. Rows without an id go. Of rows that share an id,
     one with the greatest text stays.
     """
-    components = jaccard_components(documents, threshold, shingle_words)
+    components = jaccard_components(documents, threshold, shingle_words, count_links=False)
     kept = components.where("doc_id = component_id").select("doc_id")
     rows = documents.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest"))
     unique = first_rows(rows.join(kept, "doc_id", "left_semi"), ["doc_id"], [F.desc("text"), F.to_json("rest")])

@@ -2,14 +2,17 @@ import random
 import re
 from collections import Counter
 from fractions import Fraction
+from functools import partial
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from cyclewatch.llm import jaccard
 from cyclewatch.llm.jaccard import drop_near_duplicates, jaccard_components
 from cyclewatch.llm.prefix_filter import PrefixIndex, _Bitmaps, similar_sets
+from cyclewatch.operators.components import connected_components
 from tests.llm.corpora import by_id, components, documents, edited, prose, with_clashing_columns
 
 
@@ -79,8 +82,23 @@ def test_components_and_link_counts_equal_brute_force(spark, threshold, length,
     texts += [edited(rng, hot, rng.randint(0, 2)) for _ in range(120)]
     texts += [boilerplate + prose(rng, rng.randint(0, 14)) for _ in range(60)]
     rows = list(zip(rng.sample(range(-1000, 1000), len(texts)), map(" ".join, texts)))
-    found = jaccard_components(documents(spark, rows), threshold, length, cell_sets)
-    assert by_id(found) == brute_force(rows, Fraction(threshold), length)
+    join = partial(jaccard_components, documents(spark, rows), threshold, length, cell_sets=cell_sets)
+    due = brute_force(rows, Fraction(threshold), length)
+    assert by_id(join()) == due
+    assert by_id(join(count_links=False)) == {doc_id: row[:2] for doc_id, row in due.items()}
+
+
+def test_components_alone_take_few_tiles_per_near_copy(spark, monkeypatch):
+    rng, tallied = random.Random(3), []
+    hot = prose(rng, 200)
+    rows = [(n, " ".join(hot[:n] + hot[n + 1 :] + hot[: n % 7])) for n in range(200)]
+    monkeypatch.setattr(
+        jaccard, "connected_components", lambda links: tallied.append(links.count()) or connected_components(links)
+    )
+    for count_links in (True, False):
+        found = jaccard_components(documents(spark, rows), count_links=count_links, cell_sets=4)
+        assert {row.component_id for row in found.collect()} == {0}
+    assert tallied[0] > 40 * len(rows) and tallied[-1] < 15 * len(rows)
 
 
 def test_odd_texts_and_exact_ties(spark):
