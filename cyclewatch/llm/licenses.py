@@ -75,8 +75,10 @@ def _passages(files: DataFrame, cue: str) -> DataFrame:
         F.array(F.when(F.col("is_license_file"), F.col("text"))),
     )
     passages = lowered.select("file", F.explode(cuts).alias("text")).where(F.col("text").rlike(cue))
-    # Terms are only ever grouped within a passage, so after this they need no shuffle.
-    return passages.withColumn("passage", F.xxhash64("text")).repartition(*_PASSAGE).distinct()
+    # Terms are only ever grouped within a passage, so after this they need no shuffle. They take far more
+    # room than the passages, so the number of tasks is fixed here, where Spark would otherwise lower it.
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return passages.withColumn("passage", F.xxhash64("text")).repartition(tasks, *_PASSAGE).distinct()
 
 
 def _declared(passages: DataFrame, index: DataFrame, license_count: int, min_similarity: float) -> DataFrame:
