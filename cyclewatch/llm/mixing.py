@@ -2,31 +2,36 @@
 
 A document is drawn with a probability that is the product of one factor per dimension, at most 1. The
 factors come from iterative proportional fitting (Deming and Stephan, 1940): one dimension after the other,
-each level's factor is scaled by its wanted over its expected tokens, until all margins agree. Spark sums
-the margins over a table of cells. The documents are never shuffled or joined, so no source can be hot.
+each level's factor is scaled by its wanted over its expected tokens, until all margins agree.
+
+Fitting works on *cells*, one row per combination of levels, so a hot source weighs no more than another.
+Targets and weights are tables too, and a dimension may have any number of levels, such as web domains.
 """
 
 import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cyclewatch.llm.shuffles import salted_lookup
 from cyclewatch.llm.words import split_words
-from cyclewatch.operators.ordering import first_rows
+from cyclewatch.operators.ordering import with_running_totals
 from cyclewatch.sources.scratch import materialize
 
-Targets = Mapping[str, Mapping[str | None, float]]
+Shares = Mapping[str | None, float] | DataFrame
+Targets = Mapping[str, Shares]
 
-MAX_LEVELS = 1000
 TOLERANCE = 1e-4
+# A cell's digest and probability take 24 bytes. Beyond this many cells, they are joined with a salt instead.
+BROADCAST_CELLS = 500_000
 _KEYWORD_BYTES = 6
-_CELLS_PER_TASK = 1_000_000
+_CELLS_PER_TASK = 100_000
 # Fitting has stalled if this many sweeps together remove less than this share of the remaining error.
 _PATIENCE, _LEAST_PROGRESS = 4, 0.02
-_MAX_LOG_FACTOR = 100.0
 
 
 def with_tokens_and_topic(documents: DataFrame, topics: int = 8) -> DataFrame:
@@ -67,90 +72,123 @@ def token_cells(documents: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     return materialize(cells, "mixture-cells")
 
 
-def _tempered(tokens: dict[str | None, int], power: float, keep: float) -> dict[str | None, float]:
-    budget, weight, wanted = keep * sum(tokens.values()), sum(count**power for count in tokens.values()), {}
-    for level, count in sorted(tokens.items(), key=lambda item: item[1] ** (1 - power)):
-        wanted[level] = min(budget * count**power / weight, count)
-        budget, weight = budget - wanted[level], weight - count**power
-    return wanted
+def _levels(dimensions: Sequence[str]) -> Column:
+    return F.array(*(F.col(name).cast("string") for name in dimensions))
+
+
+def _digest(dimensions: Sequence[str]) -> Column:
+    return F.unhex(F.md5(F.to_json(_levels(dimensions)))).alias("cell")
 
 
 def tempered_targets(documents: DataFrame, dimensions: Sequence[str], power: float, keep: float) -> Targets:
-    """Targets in proportion to each level's tokens raised to `power`, which favours the small levels.
+    """A target for every level, in proportion to its tokens raised to `power`, which favours the small ones.
 
-    No level is asked for more than it has when the share `keep` of all tokens is drawn. The `MAX_LEVELS`
-    largest levels of a dimension are named. Any others and null share the target of None.
+    No level is asked for more than it has when the share `keep` of all tokens is drawn. The others make up
+    for it by a common scale: the greatest that is needed if all levels from some size on are used up.
     """
-    levels = F.array(*(F.col(name).cast("string") for name in dimensions))
-    stacked = documents.where(F.col("n_tokens") > 0).select(F.posexplode(levels).alias("axis", "level"), "n_tokens")
-    sizes = stacked.groupBy("axis", "level").agg(F.sum("n_tokens").alias("n_tokens"))
-    named = first_rows(sizes.dropna(), ["axis"], [F.desc("n_tokens"), "level"], MAX_LEVELS).collect()
-    totals = dict(sizes.groupBy("axis").sum("n_tokens").collect())
-
-    targets = {}
-    for axis, name in enumerate(dimensions):
-        tokens = dict(sorted((row.level, row.n_tokens) for row in named if row.axis == axis))
-        tokens[None] = totals.get(axis, 0) - sum(tokens.values())
-        targets[name] = _tempered({level: count for level, count in tokens.items() if count}, power, keep)
-    return targets
-
-
-def _constant(values: list, kind: str) -> Column:
-    return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")
-
-
-@dataclass
-class _Margin:
-    """One dimension. Slot 0 is for null and unnamed levels, and the named ones follow in order."""
-
-    name: str
-    levels: list[str]
-    shares: list[float]
-    log_factors: list[float | None]
-
-    @classmethod
-    def of(cls, name: str, shares: Mapping[str | None, float]) -> "_Margin":
-        levels = [level for level in shares if level is not None]
-        if len(levels) > MAX_LEVELS or not all(0 <= share < math.inf for share in shares.values()):
-            raise ValueError(f"{name} needs at most {MAX_LEVELS} levels, with finite shares of 0 or more")
-        by_slot = [shares.get(level, 0) for level in (None, *levels)]
-        return cls(name, list(map(str, levels)), by_slot, [0.0 if share else None for share in by_slot])
-
-    def slot(self) -> Column:
-        return F.zeroifnull(F.array_position(_constant(self.levels, "string"), F.col(self.name).cast("string")))
-
-    def rake(self, expected: dict[int, float], budget: float) -> float:
-        """Scale the factors to the targets, and return the share of the budget that was misplaced."""
-        present = {slot: tokens for slot, tokens in sorted(expected.items()) if tokens}
-        total = sum(self.shares[slot] for slot in present)
-        misplaced = 0.0
-        for slot, tokens in present.items():
-            wanted = budget * self.shares[slot] / total
-            misplaced += abs(tokens - wanted) / budget
-            scaled = self.log_factors[slot] + math.log(wanted / tokens)
-            self.log_factors[slot] = max(-_MAX_LOG_FACTOR, min(scaled, _MAX_LOG_FACTOR))
-        return misplaced
-
-
-def _probability(margins: Sequence[_Margin]) -> Column:
-    logs = sum(_constant(margin.log_factors, "double")[margin.slot().cast("int")] for margin in margins)
-    return F.least(F.zeroifnull(F.exp(logs)), F.lit(1.0))
+    tokens = F.col("n_tokens")
+    stacked = documents.where(tokens > 0).select(F.posexplode(_levels(dimensions)).alias("axis", "level"), tokens)
+    sizes = materialize(stacked.groupBy("axis", "level").agg(F.sum(tokens).alias("n_tokens")), "mixture-levels")
+    weighted = sizes.withColumns({"weight": tokens**power, "strain": tokens ** (power - 1)})
+    ranked = with_running_totals(weighted, ["axis"], ["strain", "level"], ["n_tokens", "weight"])
+    spare = sizes.groupBy("axis").agg(((1 - keep) * F.sum(tokens)).alias("spare"))
+    needed = (F.col("running_n_tokens") - F.col("spare")) / F.col("running_weight")
+    scales = dict(ranked.join(F.broadcast(spare), "axis").groupBy("axis").agg(F.max(needed)).collect())
+
+    def shares(axis: int) -> DataFrame:
+        share = F.least(scales.get(axis, 0.0) * F.col("weight"), tokens)
+        return weighted.where(F.col("axis") == axis).select("level", share.alias("share"))
+
+    return {name: shares(axis) for axis, name in enumerate(dimensions)}
+
+
+def _share_table(spark: SparkSession, targets: Targets) -> DataFrame:
+    """All targets as one stored table of `axis`, `level` and `share`."""
+
+    def rows(axis: int, shares: Shares) -> DataFrame:
+        if not isinstance(shares, DataFrame):
+            listed = json.dumps([{"level": level, "share": float(share)} for level, share in shares.items()])
+            parsed = F.from_json(F.lit(listed), "array<struct<level: string, share: double>>")
+            shares = spark.range(1).coalesce(1).select(F.inline(parsed))
+        return shares.selectExpr(f"{axis} AS axis", "string(level) AS level", "double(share) AS share")
+
+    stacked = reduce(DataFrame.union, (rows(axis, shares) for axis, shares in enumerate(targets.values())))
+    share = F.when(F.col("share") >= 0, F.col("share")).otherwise(math.nan)
+    return materialize(stacked.groupBy("axis", "level").agg(F.sum(share).alias("share")), "mixture-targets")
+
+
+def _with_targets(cells: DataFrame, targets: Targets) -> DataFrame:
+    """The cells that may be drawn, each with the `level` and `share` it counts towards in `target_<axis>`."""
+    shares = _share_table(cells.sparkSession, targets)
+    sums = shares.groupBy("axis").agg(F.sum("share"), F.sum(F.when(F.isnull("level"), F.col("share")))).collect()
+    if not all(math.isfinite(total) for _, total, _ in sums):
+        raise ValueError("Shares must be finite, and 0 or more")
+    unnamed = {axis: share for axis, _, share in sums}
+
+    cells = cells.select(_digest(list(targets)), _levels(list(targets)).alias("levels"), "n_tokens")
+    for axis in range(len(targets)):
+        named = shares.where(F.col("axis") == axis).drop("axis")
+        share = F.coalesce("share", F.lit(unnamed.get(axis)))
+        cells = cells.join(named, F.col("levels")[axis] == F.col("level"), "left").where(share > 0)
+        cells = cells.withColumn(f"target_{axis}", F.struct("level", share.alias("share"))).drop("level", "share")
+    return cells.drop("levels")
+
+
+def _probability() -> Column:
+    return F.exp(F.least("log_weight", F.lit(0.0)))
+
+
+def _raked(cells: DataFrame, axis: int, tokens_per_share: float, in_one_task: bool) -> DataFrame:
+    """Scale the weights to one dimension's targets. `misplaced_<axis>` is each cell's part of the error."""
+    target, expected = f"target_{axis}", F.col("n_tokens") * _probability()
+    # A window is quicker to plan, but would give one task all cells of a level, such as a language.
+    if in_one_task:
+        summed = cells.withColumn("margin", F.sum(expected).over(Window.partitionBy(target)))
+    else:
+        summed = cells.join(cells.groupBy(target).agg(F.sum(expected).alias("margin")), target)
+    ratio = F.col(target)["share"] * tokens_per_share / F.col("margin")
+    changes = {f"misplaced_{axis}": expected * F.abs(ratio - 1), "log_weight": F.col("log_weight") + F.log(ratio)}
+    return summed.withColumns(changes).drop("margin")
+
+
+def _fitted(cells: DataFrame, axes: range, budget: float, in_one_task: bool) -> tuple[DataFrame, float]:
+    """Sweep over the dimensions until the margins are met or stop improving. Also returns the error."""
+    cells = materialize(cells.withColumn("log_weight", F.lit(0.0)), "mixture-weights")
+    present = cells.select(F.posexplode(F.array(*(f"target_{axis}" for axis in axes))).alias("axis", "target"))
+    share_totals = sorted(present.distinct().groupBy("axis").agg(F.sum("target.share")).collect())
+    if not share_totals:
+        return cells, float(budget > 0)
+
+    errors = [math.inf] * _PATIENCE
+    while True:
+        cells = cells.coalesce(1) if in_one_task else cells
+        for axis, total in share_totals:
+            cells = _raked(cells, axis, budget / total, in_one_task)
+        misplaced = Observation()
+        sums = (F.sum(f"misplaced_{axis}") for axis in axes)
+        cells = materialize(cells.observe(misplaced, *sums), "mixture-weights")
+        errors.append(max(misplaced.get.values()) / budget)
+        if not TOLERANCE < errors[-1] < errors[-1 - _PATIENCE] * (1 - _LEAST_PROGRESS):
+            return cells, errors[-1]
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """A fitted mixture: each document's `probability`, and the share of the budget that is off target."""
+    """A fitted mixture: the `probability` of each `cell`, and the share of the budget that is off target."""
 
-    probability: Column
+    dimensions: list[str]
+    cells: DataFrame
+    cell_count: int
     error: float
 
 
 def fit_mixture(documents: DataFrame, targets: Targets, keep: float = 0.5, strict: bool = True) -> Mixture:
     """Calibrate probabilities that keep the share `keep` of all `n_tokens`, divided as the targets say.
 
-    `targets` maps a column to the relative share of each of its levels. The level None stands for null and
-    for all levels that are not named; without it, such documents are never drawn. The share of a level
-    that has no tokens goes to the others in proportion, so an empty table fits any targets.
+    `targets` maps a column to the relative shares of its levels: a mapping, or a table of `level` and `share`
+    in which repeated levels add up. The level None stands for null and for all levels that are not named;
+    without it, such documents are never drawn. The share of a level that has no tokens goes to the others in
+    proportion, so an empty table fits any targets.
 
     Fitting goes on until the margins are within `TOLERANCE`. Targets may contradict each other, or ask for
     more tokens than a level has, as no document is drawn twice. Fitting then stalls, which is an error if
@@ -158,33 +196,33 @@ def fit_mixture(documents: DataFrame, targets: Targets, keep: float = 0.5, stric
     """
     if not 0 < keep <= 1 or not targets:
         raise ValueError("`keep` must be above 0 and at most 1, and there must be a target")
-    margins = [_Margin.of(name, shares) for name, shares in targets.items()]
     cells = token_cells(documents, list(targets))
-    count, tokens = cells.agg(F.count("*"), F.zeroifnull(F.sum("n_tokens"))).first()
-    cells = cells.coalesce(count // _CELLS_PER_TASK + 1)
-
-    def rake(margin: _Margin) -> float:
-        expected = cells.groupBy(margin.slot()).agg(F.sum(F.col("n_tokens") * _probability(margins)))
-        return margin.rake(dict(expected.collect()), keep * tokens)
-
-    errors = [math.inf] * _PATIENCE + [max(map(rake, margins))]
-    while TOLERANCE < errors[-1] < errors[-1 - _PATIENCE] * (1 - _LEAST_PROGRESS):
-        errors.append(max(map(rake, margins)))
-    if strict and errors[-1] > TOLERANCE:
-        raise ValueError(f"The targets cannot all be met: {errors[-1]:.2%} of the tokens are off")
-    return Mixture(F.round(_probability(margins), 12), errors[-1])
+    count, budget = cells.agg(F.count("*"), keep * F.zeroifnull(F.sum("n_tokens"))).first()
+    weights, error = _fitted(_with_targets(cells, targets), range(len(targets)), budget, count <= _CELLS_PER_TASK)
+    if strict and error > TOLERANCE:
+        raise ValueError(f"The targets cannot all be met: {error:.2%} of the tokens are off")
+    fitted = weights.select("cell", F.round(_probability(), 12).alias("probability"))
+    return Mixture(list(targets), fitted, count, error)
 
 
 def sample_mixture(documents: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     """Add each document's `probability`, and whether it is `sampled`.
 
     The draw is a hash of `doc_id` and the seed, so it is the same in every run and for a repeated row.
-    Rows without an id are never sampled. Each row gives one row. Columns that already have the two names
-    are replaced, and all others are kept.
+    Rows without an id are never sampled, and a combination of levels that had no tokens in the fit has
+    probability 0. Each row gives one row. Columns that already have the two names are replaced, and all
+    others are kept.
     """
+    given = documents.drop("probability", "sampled")
+    rows = given.select("doc_id", _digest(mixture.dimensions), F.struct("*").alias("row"))
+    if mixture.cell_count <= BROADCAST_CELLS:
+        weighted = rows.join(F.broadcast(mixture.cells), "cell", "left")
+    else:
+        weighted = salted_lookup(rows, mixture.cells, ["cell"], "doc_id")
+    probability = F.zeroifnull("probability")
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("mixture"), F.lit(seed)), 11) / 2.0**53
-    weighted = documents.withColumn("probability", mixture.probability)
-    return weighted.withColumn("sampled", F.col("doc_id").isNotNull() & (draw < F.col("probability")))
+    sampled = F.col("doc_id").isNotNull() & (draw < probability)
+    return weighted.select("row.*", probability.alias("probability"), sampled.alias("sampled"))
 
 
 def tempered_sample(documents: DataFrame, power: float = 0.7, keep: float = 0.5, seed: int = 0) -> DataFrame:

@@ -75,10 +75,47 @@ def test_absent_levels_give_way_and_unnamed_ones_need_a_target(spark):
     assert probabilities({"web": 1, None: 1}) == pytest.approx([0.3, 0.1, 0.1, 0.3, 0.3])
 
 
-def test_tempered_targets_pool_the_tail_and_ask_for_no_more_than_there_is(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "MAX_LEVELS", 2)
+@pytest.mark.parametrize(
+    "power, keep, due",
+    [
+        (0.5, 0.5, {"a": 389.4, "b": 259.6, "c": 1, None: 1}),
+        (0, 0.9, {"a": 769.8, "b": 400, "c": 1, None: 1}),
+        (1, 0.5, {"a": 450, "b": 200, "c": 0.5, None: 0.5}),
+        (0.5, 1, {"a": 900, "b": 400, "c": 1, None: 1}),
+    ],
+)
+def test_tempered_targets_ask_for_no_more_than_there_is(spark, power, keep, due):
     rows = table(spark, [(1, 900, "a"), (2, 400, "b"), (3, 1, "c"), (4, 1, None)], COUNTED)
-    assert tempered_targets(rows, ["source"], 0.5, 0.5)["source"] == pytest.approx({"a": 389.4, "b": 259.6, None: 2})
+    assert dict(tempered_targets(rows, ["source"], power, keep)["source"].collect()) == pytest.approx(due)
+
+
+def test_each_of_thousands_of_sources_meets_its_own_target(spark, monkeypatch, many_tasks):
+    monkeypatch.setattr(mixing, "_CELLS_PER_TASK", 1000)
+    sites = [(n, 100 + n % 3000, f"site{n % 3000}", "en" if n < 6000 else "de") for n in range(9000)]
+    rows = table(spark, sites + [(n, 500, "hot", "en" if n % 3 else "de") for n in range(9000, 13_500)], COUNTED)
+    mixture = fit_mixture(rows, {**tempered_targets(rows, ["source"], 0.5, 0.1), "lang": {"en": 1, "de": 1}}, 0.1)
+    drawn = sample_mixture(rows, mixture)
+    roots = {"hot": (4500 * 500) ** 0.5} | {f"site{n}": (3 * (100 + n)) ** 0.5 for n in range(3000)}
+    total = sum(roots.values())
+    assert shares(drawn, "source", "probability") == pytest.approx({s: r / total for s, r in roots.items()}, rel=1e-3)
+    assert shares(drawn, "lang", "probability") == pytest.approx({"en": 0.5, "de": 0.5}, abs=2e-4)
+
+    monkeypatch.setattr(mixing, "BROADCAST_CELLS", 0)
+    salted = sample_mixture(with_clashing_columns(rows), mixture)
+    assert by_id(salted.select(drawn.columns)) == by_id(drawn)
+    assert salted.select("salt", "cell", "row").distinct().collect() == [("clash",) * 3]
+
+
+@pytest.mark.parametrize("share", [-1.0, float("nan"), float("inf"), None])
+def test_bad_shares_are_refused(spark, share):
+    targets = table(spark, [("web", 2.0), ("web", share)], "level string, share double")
+    with pytest.raises(ValueError, match="must be finite"):
+        fit_mixture(table(spark, [(1, 10, "web")], COUNTED), {"source": targets})
+
+
+def test_targets_that_name_nothing_in_the_corpus_are_reported(spark):
+    with pytest.raises(ValueError, match="100.00% of the tokens"):
+        fit_mixture(table(spark, [(1, 10, "web")], COUNTED), {"source": {"Web": 1}})
 
 
 def test_the_most_repeated_long_word_sets_the_topic(spark):
