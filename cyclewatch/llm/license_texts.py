@@ -81,8 +81,10 @@ details. You should have received a copy of the {0} along with this program."""
 # The title, version and date of each GNU licence.
 _GNU = {
     "AGPL-3.0": ("GNU Affero General Public License", "3", "19 November 2007"),
+    "GPL-1.0": ("GNU General Public License", "1", "February 1989"),
     "GPL-2.0": ("GNU General Public License", "2", "June 1991"),
     "GPL-3.0": ("GNU General Public License", "3", "29 June 2007"),
+    "LGPL-2.0": ("GNU Library General Public License", "2", "June 1991"),
     "LGPL-2.1": ("GNU Lesser General Public License", "2.1", "February 1999"),
     "LGPL-3.0": ("GNU Lesser General Public License", "3", "29 June 2007"),
 }
@@ -99,11 +101,16 @@ def standard_templates() -> list[tuple[str, str]]:
         ("Apache-2.0", f"{_APACHE_GRANT} {_APACHE_DISCLAIMER}"),
         ("BSD-2-Clause", f"{_BSD_TWO_CLAUSES} {_BSD_DISCLAIMER}"),
         ("BSD-3-Clause", f"{_BSD_TWO_CLAUSES} {_BSD_THIRD_CLAUSE} {_BSD_DISCLAIMER}"),
+        ("CC0-1.0", "CC0 1.0 Universal"),
+        ("GFDL-1.2", "GNU Free Documentation License Version 1.2, November 2002"),
+        ("GFDL-1.3", "GNU Free Documentation License Version 1.3, 3 November 2008"),
         ("ISC", _ISC),
         ("MIT", _MIT_GRANT),
         ("MIT", f"{_MIT_GRANT} {_MIT_DISCLAIMER}"),
+        ("MPL-1.1", "Mozilla Public License Version 1.1"),
         ("MPL-2.0", "Mozilla Public License Version 2.0"),
         ("MPL-2.0", _MPL),
+        ("PSF-2.0", "Python Software Foundation License Version 2"),
         ("Unlicense", "This is free and unencumbered software released into the public domain."),
         (PROPRIETARY, "All rights reserved."),
     ]

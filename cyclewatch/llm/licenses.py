@@ -1,7 +1,7 @@
 """Work out the licence of every file, with DataFrame functions alone.
 
 1. A file's *passages* are its sentences, paragraphs and comment blocks that speak of licensing, wherever
-   they stand, and for a licence file also its whole text.
+   they stand. A licence file often bundles several licences, so each of its sections is a passage too.
 2. Passages and templates are sparse TF-IDF vectors of words and word pairs, joined on the term. Weights
    come from the templates, so the words that tell licences apart count most, and a file's result does not
    depend on what else is scanned.
@@ -21,19 +21,21 @@ from cyclewatch.sources.scratch import materialize
 
 UNRECOGNIZED = "NOASSERTION"
 MIN_SIMILARITY = 0.7
+CLOSE_SIMILARITY = 0.8
 # This bounds the term weights that are broadcast to about a million.
 MAX_TEMPLATE_CHARACTERS = 4_000_000
 
 # Patterns for lower-cased text.
-CUE = r"licen[cs]|copyright|rights reserved|public domain|(?:released|distributed) under"
+CUE = r"licen[cs]|copyright|rights reserved|public domain|cc0 1|(?:released|distributed) under"
 _LICENSE_FILE = r"^(?:(?:un|mit-)?licen[cs]e|copying)(?:[-_][\w-]+(?:\.\d+)?)?(?:\.(?:txt|md|rst|lesser))?$"
 _SENTENCE_END = r"(?<=[.!?;])(?<!\bv\.) +|\n"
 _PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*+\n"
+_SECTION_END = r"\n(?=[ \t]*+(?:[-=_]{4}|copyright +(?:\(c\)|©|\d)))"
 _COMMENT_BLOCK = r"(?m)(?:^[ \t]*+(?:#|//|/?\*|--|;|%)[^\n]*+\n?+)++"
 _LINK = r"https?://\S+"
 _WORD = r"[\p{L}\p{N}]++(?:\.\d++)*+"
 
-_PASSAGE = ["file", "passage"]
+_PASSAGE = ["file", "section", "passage"]
 
 
 def _term_counts(texts: DataFrame, *keys: str) -> DataFrame:
@@ -68,13 +70,15 @@ def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]], l
 
 def _passages(files: DataFrame, cue: str) -> DataFrame:
     lowered = files.withColumn("text", F.lower("text")).where(F.col("text").rlike(cue))
+    parts = F.when(F.col("is_license_file"), F.split("text", _SECTION_END)).otherwise(F.array("text"))
+    sections = lowered.select("file", "is_license_file", F.posexplode(parts).alias("section", "text"))
     cuts = F.concat(
         F.split("text", _SENTENCE_END),
         F.split("text", _PARAGRAPH_END),
         F.regexp_extract_all("text", F.lit(_COMMENT_BLOCK), 0),
         F.array(F.when(F.col("is_license_file"), F.col("text"))),
     )
-    passages = lowered.select("file", F.explode(cuts).alias("text")).where(F.col("text").rlike(cue))
+    passages = sections.select("file", "section", F.explode(cuts).alias("text")).where(F.col("text").rlike(cue))
     # Terms are only ever grouped within a passage, so after this they need no shuffle. They take far more
     # room than the passages, so the number of tasks is fixed here, where Spark would otherwise lower it.
     tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -102,8 +106,10 @@ def _declared(passages: DataFrame, index: DataFrame, license_count: int, min_sim
         .where(F.col("similarity") >= min_similarity)
     )
     nearest = first_rows(cosines, _PASSAGE, [F.desc("similarity"), "license", "template"])
-    evidence = F.round(F.col("similarity") * F.col("length"), 6)
-    strongest = [F.col("license") == PROPRIETARY, evidence.desc(), "license", F.desc("similarity")]
+    # Only the excess counts, or a disclaimer that licences share would outweigh the short grant before it.
+    evidence = F.round((F.col("similarity") - min_similarity) * F.col("length"), 6)
+    first_close = F.when(F.col("similarity") >= CLOSE_SIMILARITY, F.col("section")).asc_nulls_last()
+    strongest = [F.col("license") == PROPRIETARY, first_close, evidence.desc(), "license", F.desc("similarity")]
     return first_rows(nearest, ["file"], strongest).select("file", "license", "similarity")
 
 
@@ -135,10 +141,11 @@ def scan_licenses(
     that declares it) and `origin`: 'license_file', 'header', 'inherited' or 'none'. `templates` are pairs
     of a licence and a wording, which must match `cue` in lower case.
 
-    Each passage takes its nearest template. Of several, the one that matches most wording wins, any
-    licence beats "All rights reserved", and ties go to the name first in order. A licence file that matches
-    nothing is `NOASSERTION`, and passes that on in place of a licence further up. Of several licence files
-    in one directory, the most similar governs it.
+    Each passage takes its nearest template. Any licence beats "All rights reserved", and a match of
+    `CLOSE_SIMILARITY` beats a looser one. In a licence file the first section with such a match decides, as
+    bundled licences follow a project's own. Then the match of most wording wins, and ties go to the name
+    first in order. A licence file that matches nothing is `NOASSERTION`, and passes that on in place of a
+    licence further up. Of several licence files in one directory, the most similar governs it.
 
     Texts are searched whole. A null or empty one declares nothing, and a file without a repository or a
     path inherits nothing. Each row gives one row, also a repeated one or one without an id. Other columns

@@ -65,6 +65,22 @@ def test_notices_are_found_wherever_they_stand(spark):
     assert scanned(spark, rows, "license") == {n: (name,) for n, name in enumerate(due.values())}
 
 
+def test_a_licence_file_declares_its_own_licence_and_not_a_bundled_or_related_one(spark):
+    # The holders are made up.
+    holder, other = "Copyright (c) 2031 Example Widgets", "Copyright 2030 Example Gears"
+    bsd = re.sub(r" (?=\d\. |THIS SOFTWARE IS)", "\n\n", longest_wording("BSD-3-Clause"))
+    gpl = longest_wording("GPL-2.0").replace(" This program is distributed", "\n\nThis program is distributed")
+    terms = "\n\n".join(f"Clause {n} of the terms." for n in range(500))
+    due = {
+        f"{holder}\n\n{bsd}\n{other}\n\n{longest_wording('MIT')}\n\n{terms}": "BSD-3-Clause",
+        f"Apache License\nVersion 2.0, January 2004\n\n{terms}\n--------\n{bsd}": "Apache-2.0",
+        f"GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991\n\n{terms}\n\n{gpl}": "GPL-2.0",
+        f"GNU LIBRARY GENERAL PUBLIC LICENSE\nVersion 2, June 1991\n\n{other}\n\n{terms}\n\n{gpl}": "LGPL-2.0",
+    }
+    rows = [(n, f"r{n}", "LICENSE", text) for n, text in enumerate(due)]
+    assert scanned(spark, rows, "license") == {n: (name,) for n, name in enumerate(due.values())}
+
+
 def test_files_inherit_from_the_nearest_licence_file_above_them(spark):
     tree = [
         ("r", "LICENSE", longest_wording("MIT").replace(". ", ".\n\n"), ("MIT", 0, "license_file")),
