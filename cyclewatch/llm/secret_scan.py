@@ -31,6 +31,8 @@ _ARMOUR = re.compile(r"-----BEGIN ([A-Z0-9 ]+)-----([^-]*(?:-(?!----)[^-]*)*)---
 _TOKEN = re.compile(r"(?<![\w-])(?=(e[wy][\w-]{14,}(?:\.[\w-]*){2,4}))", re.ASCII)
 _DIGITS = re.compile(r"[A-Za-z0-9+/_-]{40,}={0,2}")
 _NEXT_LINE = re.compile(r"\r?\n[ \t]*([A-Za-z0-9+/_-]+={0,2})")
+# White space, quotes and separators as JSON strings and URLs escape them. They end in a base64 digit.
+_ESCAPE = re.compile(r"(?:\\{1,4}[nrt]|%(?i:0[9AD]|2[027C]|3[AD]))+")
 _HEX = re.compile(r"(?:0x)?((?:[0-9A-Fa-f]{2})+)")
 # Holds for every text with a secret or a candidate. Arrow tests it many times faster than Python scans.
 _ANY_CANDIDATE = _ASSIGNMENT + r"|AKIA|[0-9a-f]{32}|[A-Za-z0-9+/_-]{40}|-----BEGIN |e[wy][\w-]{14,}\.[\w-]*\."
@@ -75,15 +77,15 @@ def _bare_keys(text: str, start: int, end: int) -> Iterator[Secret]:
 
 
 def _confirmed(text: str) -> Iterator[Secret]:
-    """The candidates that parse."""
-    done = 0
+    """The candidates that parse. An escape counts as a line break of its length, so no place shifts."""
+    plain, done = _ESCAPE.sub(lambda escape: "\n".ljust(len(escape[0])), text), 0
     for block in _ARMOUR.finditer(text):
         if kind := armoured_key(block[2]):
             yield Secret(kind, *block.span())
-            yield from _bare_keys(text, done, block.start())
+            yield from _bare_keys(plain, done, block.start())
             done = block.end()
-    yield from _bare_keys(text, done, len(text))
-    for candidate in _TOKEN.finditer(text):
+    yield from _bare_keys(plain, done, len(text))
+    for candidate in _TOKEN.finditer(plain):
         segments = candidate[1].split(".")
         if token := web_token(segments):
             kind, count = token

@@ -59,6 +59,7 @@ CONFIRMED = [
     ("pgp_key", pem("PGP PRIVATE KEY BLOCK", KEYS["pgp_key"], "Version: 1\n\n").replace("\n-", "\n=AbCd\n-")),
     ("rsa_key", "0x" + RSA.hex().upper()),
     ("rsa_key", textwrap.fill(b64(RSA), 76)),
+    ("rsa_key", json.dumps(textwrap.fill(b64(RSA), 76))[1:-1]),
     ("rsa_key", json.dumps(pem("RSA PRIVATE KEY", RSA))[1:-1]),
     ("rsa_key", b64(pem("RSA PRIVATE KEY", RSA).encode())),
     ("encrypted_key", pem("RSA PRIVATE KEY", noise(608), CIPHER_HEADERS)),
@@ -94,6 +95,12 @@ def test_only_candidates_that_parse_are_reported(spark):
     assert [parsed(row.secrets) for row in found] == due
 
 
+@pytest.mark.parametrize("before", ["Bearer%20", "next=a%3Fid%3d", r"header:\r\n", r"a\\t"])
+@pytest.mark.parametrize("kind, secret", [("jwt", token({"alg": "HS256"}, 20, 32)), ("rsa_key", b64(RSA))])
+def test_an_escape_before_a_secret_does_not_hide_it(before, kind, secret):
+    assert parsed(secrets_in(f"{before}{secret}%22")) == [(kind, len(before), len(before + secret))]
+
+
 def test_keys_on_lines_of_their_own_are_told_apart():
     line = b64(KEYS["pkcs8_key"])
     assert parsed(secrets_in(f"{line}\n{line}")) == [("pkcs8_key", 0, 64), ("pkcs8_key", 65, 129)]
