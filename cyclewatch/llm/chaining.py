@@ -24,6 +24,22 @@ class Match(NamedTuple):
     edits: int = 0
 
 
+class Tolerance(NamedTuple):
+    """A passage has `min_words` or more, with at most one edit per `words_per_edit`."""
+
+    min_words: int
+    words_per_edit: int
+
+    @property
+    def seed_words(self) -> int:
+        """So many words in a row stay unchanged somewhere in a passage, however its edits are spread."""
+        return self.words_per_edit - 1
+
+    def kept(self, length: int) -> int:
+        """How many of a passage's runs of `length` words stay unchanged at least."""
+        return self.min_words - length + 1 - length * self.min_words // self.words_per_edit
+
+
 def _equal_words(target: Sequence, source: Sequence, at: int, source_at: int, step: int = 1) -> int:
     """How many words are equal from these positions on, forwards or backwards."""
     room = min(len(target) - at, len(source) - source_at) if step > 0 else min(at, source_at) + 1
@@ -122,6 +138,11 @@ def edit_distance(target: Sequence, source: Sequence, limit: int) -> int | None:
 def _extension(target: Sequence, source: Sequence, words_per_edit: int) -> tuple[int, int, int]:
     """The best-scoring alignment of two beginnings: its words in each, and its edits."""
     best, best_score = (0, 0, 0), 0
+    # After an edit, only `words_per_edit` equal words in a row can gain anything.
+    reach = words_per_edit * _PATIENCE + 1
+    ours, theirs = (zip(*[words[step:reach] for step in range(words_per_edit)]) for words in (target, source))
+    if target[:1] != source[:1] and set(ours).isdisjoint(theirs):
+        return best
     for edits, front in enumerate(_wavefronts(target, source)):
         if edits > best[2] + _PATIENCE:
             break
@@ -161,3 +182,19 @@ def align(target: Sequence, source: Sequence, chain: Sequence[Match], words_per_
         else:
             passage = passage._replace(end=match.end, source_end=match.source_end, edits=passage.edits + edits)
     yield _extended(target, source, passage, words_per_edit)
+
+
+def mark_passages(
+    target: Sequence, source: Sequence, matches: list[Match], seed_words: int, tolerance: Tolerance, removed: bytearray
+) -> list[Match]:
+    """Flag in `removed` the passages that these exact matches lead to, and return those that added words."""
+    found = []
+    for chain in chains(matches, seed_words - 1):
+        if removed.find(0, chain[0].start, chain[-1].end) < 0:
+            continue
+        for passage in align(target, source, chain, tolerance.words_per_edit):
+            start, end = passage.start, passage.end
+            if end - start >= tolerance.min_words and removed.find(0, start, end) >= 0:
+                removed[start:end] = b"\1" * (end - start)
+                found.append(passage)
+    return found

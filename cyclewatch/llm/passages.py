@@ -2,9 +2,12 @@
 
 Shared seeds anchor a document on earlier ones (`seeding`). Its block then fetches the words around
 those anchors, a page at a time, and chains and aligns them (`chaining`). A page is sent once per block,
-however many documents repeat it.
+however many documents repeat it. That settles verbatim repeats and most edited ones in linear time. What
+it leaves is seeded densely and compared with all earlier holders (`stretches`).
 """
 
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -16,13 +19,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from cyclewatch.llm.arrays import bounds_of, ranges, runs, to_binary
 from cyclewatch.llm.blocks import Block, Blocks
-from cyclewatch.llm.chaining import Match, align, chains, maximal_matches
+from cyclewatch.llm.chaining import Match, Tolerance, mark_passages, maximal_matches
 from cyclewatch.llm.seeding import seed_anchors
 from cyclewatch.llm.shuffles import settle
+from cyclewatch.llm.stretches import MATCHES, further_passages
 
 _PAGE_WORDS = 64
 _READERS_PER_ROW = 4096
 
+_ALIGNED = MATCHES.append(pa.field("is_passage", pa.bool_()))
 _PASSAGE = pa.struct({name: pa.int64() for name in ("source_doc_id", *Match._fields)})
 _RESULT = pa.schema(
     {
@@ -75,46 +80,58 @@ def _without(text: str, offsets: np.ndarray, removed: bytearray) -> str:
 
 
 @dataclass(frozen=True)
-class _Cutter:
-    min_words: int
+class _Aligner:
     seed_words: int
-    words_per_edit: int
+    tolerance: Tolerance
 
-    def cut_block(self, block: Block, mail: pa.Table) -> pa.Table:
-        """The result rows of a block. Its mail holds pages, which have `words`, and anchors."""
+    def align_block(self, block: Block, mail: pa.Table) -> pa.Table:
+        """The `MATCHES` of a block. Its mail holds pages, which have `words`, and anchors."""
         served = mail.filter(mail["words"].is_valid()).select(["source", "page", "words"]).to_pydict()
         pages = dict(zip(zip(served["source"], served["page"]), served["words"]))
         anchors = mail.filter(mail["words"].is_null()).drop_columns(["block", "page", "words"])
         anchors = anchors.sort_by([("doc_id", "ascending"), ("source", "ascending")]).to_pylist()
-        anchored = {doc_id: list(group) for doc_id, group in groupby(anchors, lambda row: row["doc_id"])}
 
         rows, words = [], block.words
-        for number, (doc_id, text) in enumerate(zip(block.ids.tolist(), block.texts.to_pylist())):
-            passages, removed = [], bytearray(int(words.counts[number]))
-            if doc_id in anchored:
-                target = words.hashes[words.bounds[number] : words.bounds[number + 1]].astype(np.uint32)
-                passages = self._mark_passages(target.tolist(), anchored[doc_id], pages, removed)
-                text = _without(text, words.byte_offsets(number), removed)
-            rows.append(dict(zip(_RESULT.names, (doc_id, len(removed), removed.count(1), passages, text))))
-        return pa.Table.from_pylist(rows, _RESULT)
-
-    def _mark_passages(self, target: list, anchors: list[dict], pages: dict, removed: bytearray) -> list[tuple]:
-        """Flag a document's repeated words in `removed`, and return the passages that account for them."""
+        for doc_id, group in groupby(anchors, lambda row: row["doc_id"]):
+            number = np.searchsorted(block.ids, doc_id)
+            target = words.hashes[words.bounds[number] : words.bounds[number + 1]].astype(np.uint32).tolist()
+            rows += (dict(zip(_ALIGNED.names, (doc_id, *match))) for match in self._matches(target, group, pages))
+        return pa.Table.from_pylist(rows, _ALIGNED)
+
+    def _matches(self, target: list, anchors: Iterable[dict], pages: dict) -> Iterator[tuple]:
+        """A document's exact matches with its sources, and the passages that they lead to."""
         by_source = [list(group) for _, group in groupby(anchors, lambda row: row["source"])]
-        passages = []
+        removed = bytearray(len(target))
         for group in sorted(by_source, key=lambda group: -sum(row["length"] for row in group)):
             offset, source = _excerpt(group, pages)
             places = ((row["start"], row["source_start"] - offset, row["length"]) for row in group)
             seeds = [Match(at, at + length, source_at, source_at + length) for at, source_at, length in places]
-            for chain in chains(maximal_matches(target, source, seeds), self.seed_words - 1):
-                if removed.find(0, chain[0].start, chain[-1].end) < 0:
-                    continue
-                for start, end, source_start, source_end, edits in align(target, source, chain, self.words_per_edit):
-                    if end - start >= self.min_words and removed.find(0, start, end) >= 0:
-                        removed[start:end] = b"\1" * (end - start)
-                        in_source = (offset + source_start, offset + source_end)
-                        passages.append((group[0]["source"], start, end, *in_source, edits))
-        return sorted(passages, key=lambda passage: passage[1:3])
+            exact = maximal_matches(target, source, seeds)
+            passages = mark_passages(target, source, exact, self.seed_words, self.tolerance, removed)
+            for is_passage, matches in ((False, exact), (True, passages)):
+                for start, end, source_start, source_end, edits in matches:
+                    yield group[0]["source"], start, end, offset + source_start, offset + source_end, edits, is_passage
+
+
+def _cut_block(block: Block, found: pa.Table) -> pa.Table:
+    """The result rows of a block. Passages are taken longest first, and listed if they remove further words."""
+    by_document = defaultdict(list)
+    for doc_id, *passage in zip(*found.select(MATCHES.names).to_pydict().values()):
+        by_document[doc_id].append(tuple(passage))
+
+    rows, words = [], block.words
+    for number, (doc_id, text) in enumerate(zip(block.ids.tolist(), block.texts.to_pylist())):
+        passages, removed = [], bytearray(int(words.counts[number]))
+        for passage in sorted(by_document[doc_id], key=lambda passage: (passage[1] - passage[2], passage)):
+            start, end = passage[1:3]
+            if removed.find(0, start, end) >= 0:
+                removed[start:end] = b"\1" * (end - start)
+                passages.append(passage)
+        if passages:
+            passages.sort(key=lambda passage: passage[1:3])
+            text = _without(text, words.byte_offsets(number), removed)
+        rows.append(dict(zip(_RESULT.names, (doc_id, len(removed), removed.count(1), passages, text))))
+    return pa.Table.from_pylist(rows, _RESULT)
 
 
 def remove_repeated_passages(
@@ -126,10 +143,10 @@ def remove_repeated_passages(
     each, `source_doc_id`, the word ranges `start` to `end` and `source_start` to `source_end` (from 0, ends
     exclusive), and `edits`. There is at most one replaced, added or dropped word per `words_per_edit`.
 
-    Every verbatim repeat is removed, whatever its case in A-Z and its white space. An edited one is found
-    if its seeds span half a passage; `2 * seed_words - 1` unchanged words in a row always hold a seed. A
-    passage is credited to a document in which its seeds came first, so among equal copies the least id
-    keeps its text. Repeats within one document stay.
+    Every verbatim repeat is removed, whatever its case in A-Z and its white space. Edited ones are sought in
+    all earlier documents, by every run of `words_per_edit - 1` words; `seed_words` only tunes the first,
+    faster search. Alignment is local: a passage begins and ends with such a run, and bridges no gap of over
+    `MAX_GAP_EDITS` edits. Among equal copies the least id keeps its text. Repeats within one document stay.
 
     Texts of any length are used whole, and a null text counts as empty. Rows without an id are ignored, and
     rows that share an id count once, by their greatest text. Other columns are ignored, and an empty table
@@ -146,5 +163,9 @@ def remove_repeated_passages(
         }
     )
     mail = anchors.unionByName(_source_pages(blocks, anchors), allowMissingColumns=True)
-    cutter = _Cutter(min_words, seed_words, words_per_edit)
-    return blocks.apply(cutter.cut_block, from_arrow_schema(_RESULT), mail)
+    tolerance = Tolerance(min_words, words_per_edit)
+    aligner = _Aligner(seed_words, tolerance)
+    matches = settle(blocks.apply(aligner.align_block, from_arrow_schema(_ALIGNED), mail), "matches")
+    further = settle(further_passages(blocks, matches, tolerance), "passages")
+    passages = matches.where("is_passage").drop("is_passage").union(further)
+    return blocks.apply(_cut_block, from_arrow_schema(_RESULT), passages.withColumn("block", blocks.holding("doc_id")))

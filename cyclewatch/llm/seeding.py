@@ -4,6 +4,7 @@ Pairing each seed with its first occurrence alone keeps the join linear, however
 a passage. Short seeds are minimizers (Roberts and others, 2004). They could miss a repeated passage
 whose parts each came first in yet other documents, so every such window becomes a long seed of its own.
 Together, they anchor every verbatim repeat of `min_words` words on an earlier document that holds it.
+Edited repeats that these sparse seeds miss are left to `stretches`.
 """
 
 from typing import NamedTuple

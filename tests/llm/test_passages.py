@@ -1,8 +1,10 @@
 import random
+from itertools import product
 
 import pytest
 
-from cyclewatch.llm.chaining import Match, chains, edit_distance
+from cyclewatch.llm import stretches
+from cyclewatch.llm.chaining import Match, Tolerance, chains, edit_distance, mark_passages, maximal_matches
 from cyclewatch.llm.passages import remove_repeated_passages
 from tests.llm.corpora import documents, edited, prose, with_clashing_columns
 
@@ -87,6 +89,39 @@ def test_a_repeat_is_found_although_all_its_parts_came_first_elsewhere(spark):
     assert [tuple(passage) for passage in found[3].passages] == [(2, 0, 60, 0, 60, 0)]
 
 
+def test_evenly_edited_copies_go_up_to_the_tolerance(spark, monkeypatch):
+    monkeypatch.setattr(stretches, "TILE_WORDS", 2000)
+    rng, texts = random.Random(6), []
+    for step in [5, 6, 7, 8, 10] * 20:
+        passage = prose(rng, 60 // step * step + step - 1)
+        copy = ["other" if at % step == step - 1 else word for at, word in enumerate(passage)]
+        texts += [passage, prose(rng, 20) + copy + prose(rng, 20)]
+    found = cut(spark, texts)
+    assert not any(row.passages for row in found[::2])
+    assert [removed(row) for row in found[1::2]] == [set(range(20, 20 + len(words))) for words in texts[::2]]
+
+
+@pytest.mark.parametrize("vocabulary", [12, 10**6])
+def test_all_goes_that_aligning_every_pair_of_documents_finds(spark, vocabulary):
+    rng = random.Random(vocabulary)
+    lines = [prose(rng, rng.randint(8, 30), vocabulary) for _ in range(25)]
+    texts = [sum(rng.sample(lines, 4), []) for _ in range(25)]
+    texts = [*lines, *texts, *(edited(rng, text, rng.randint(3, 14), vocabulary) for text in texts * 2)]
+
+    def seeds(words):
+        return [(at, words[at : at + 4]) for at in range(len(words) - 3)]
+
+    repeats = 0
+    for target, row in zip(texts, cut(spark, texts)):
+        due = bytearray(len(target))
+        for source in texts[: row.doc_id]:
+            shared = [Match(a, a + 4, b, b + 4) for (a, x), (b, y) in product(seeds(target), seeds(source)) if x == y]
+            mark_passages(target, source, maximal_matches(target, source, shared), 4, Tolerance(50, 5), due)
+        assert {at for at, gone in enumerate(due) if gone} <= removed(row)
+        repeats += any(due)
+    assert repeats > 30
+
+
 def test_edited_copies_of_a_hot_passage_go_and_short_quotes_stay(spark):
     rng = random.Random(4)
     passage = prose(rng, 200)
