@@ -89,6 +89,13 @@ def test_a_repeat_is_found_although_all_its_parts_came_first_elsewhere(spark):
     assert [tuple(passage) for passage in found[3].passages] == [(2, 0, 60, 0, 60, 0)]
 
 
+def test_an_edited_repeat_is_found_although_all_its_parts_came_first_elsewhere(spark):
+    passage = prose(random.Random(3), 60)
+    found = cut(spark, [passage[:45], passage[15:], passage, [*passage[:30], "other", *passage[31:]]])
+    assert [row.n_removed for row in found] == [0, 0, 0, 60]
+    assert [tuple(passage) for passage in found[3].passages] == [(2, 0, 60, 0, 60, 1)]
+
+
 def test_evenly_edited_copies_go_up_to_the_tolerance(spark, monkeypatch):
     monkeypatch.setattr(stretches, "TILE_WORDS", 2000)
     rng, texts = random.Random(6), []
