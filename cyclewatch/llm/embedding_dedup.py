@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cyclewatch.llm.arrays import flat_map_batches
@@ -18,9 +18,10 @@ from cyclewatch.llm.nn_descent import Effort, NeighbourGraph, unit_vectors
 from cyclewatch.llm.shuffles import salted_lookup, settle
 from cyclewatch.llm.tables import is_finite_vector
 from cyclewatch.operators.components import connected_components
-from cyclewatch.operators.ordering import draw_rows, first_rows
+from cyclewatch.operators.ordering import first_rows
 
 AUDITED_POINTS = 2048
+AUDITED_LINKED_POINTS = 200
 MAX_ATTEMPTS = 6
 _TILE_POINTS = 1024
 _COUNTS = "id long, n_links long"
@@ -118,14 +119,35 @@ def _true_links(points: pa.RecordBatch, probes: pa.Table, threshold: float) -> I
     yield pa.record_batch({"id": probe_ids[:, 0], "n_links": counts}).filter(counts > 0)
 
 
-def _audit(points: DataFrame, tally: DataFrame, threshold: float, attempt: int) -> float:
-    """Recall against brute force for a fresh sample: over its links or over its points, whichever is less."""
-    sample = draw_rows(points, "id", AUDITED_POINTS, points.count(), attempt).toArrow()
-    probes = points.sparkSession.sparkContext.broadcast(sample)
+def _compared(points: DataFrame, sample: DataFrame, tally: DataFrame, threshold: float) -> list[Row]:
+    """The links that were found and that are due by brute force, for each point of the sample that has any."""
+    drawn = sample.toArrow()
+    if not len(drawn):
+        return []
+    probes = points.sparkSession.sparkContext.broadcast(drawn)
     counts = flat_map_batches(points, lambda batch: _true_links(batch, probes.value, threshold), _COUNTS)
     compared = counts.groupBy("id").agg(F.sum("n_links").alias("due")).join(tally, "id", "left")
-    found, due = F.zeroifnull("n_links"), F.col("due")
-    return compared.agg(F.round(F.least(F.sum(found) / F.sum(due), F.avg(found / due), F.lit(1)), 6)).first()[0]
+    rows = compared.select(F.zeroifnull("n_links"), "due").collect()
+    probes.destroy()
+    return rows
+
+
+def _audit(points: DataFrame, tally: DataFrame, threshold: float, attempt: int) -> float | None:
+    """Recall against brute force for a fresh sample: over its links or over its points, whichever is less.
+
+    The sample grows block by block until it holds `AUDITED_LINKED_POINTS` points with links, or all points.
+    If no point has a link, there is no recall to measure.
+    """
+    blocks, linked = math.ceil(points.count() / AUDITED_POINTS), []
+    for block in range(blocks):
+        sample = points.where(F.pmod(F.xxhash64("id", F.lit(attempt)), F.lit(blocks)) == block)
+        linked += _compared(points, sample, tally, threshold)
+        if len(linked) >= AUDITED_LINKED_POINTS:
+            break
+    if not linked:
+        return None
+    found, due = np.array(linked).T
+    return round(float(min(found.sum() / due.sum(), (found / due).mean(), 1)), 6)
 
 
 def near_duplicate_vectors(
@@ -136,7 +158,9 @@ def near_duplicate_vectors(
     Returns one row per `vec_id`, with the number of other vectors that it is linked with (`n_links`), the
     least id that links lead to (`component_id`), whether it is that one (`kept`), and the `audited_recall`
     of the whole search. Every link is real. If `MAX_ATTEMPTS` doublings of the trees do not reach
-    `min_recall` on a sample of `AUDITED_POINTS`, that is an error.
+    `min_recall`, that is an error. The audit draws about `AUDITED_POINTS` at a time, until it has seen
+    `AUDITED_LINKED_POINTS` with links or all points, so it takes quadratic work where links are very rare.
+    The recall is null if that shows that no two different vectors are linked.
 
     A vector links with nothing if its label is null, or if it is null, empty, zero or has a null or
     non-finite component; nor with a vector of another length. Rows without an id are ignored, and rows that
@@ -156,7 +180,8 @@ def near_duplicate_vectors(
         graph.plant()
         graph.descend()
         tally = _tally(points, graph, threshold)
-        if (recall := _audit(points, tally, threshold, attempt)) >= min_recall:
+        recall = _audit(points, tally, threshold, attempt)
+        if recall is None or recall >= min_recall:
             break
     else:
         raise RuntimeError(f"Recall is still {recall:.3f}; search with more effort")
@@ -170,5 +195,5 @@ def near_duplicate_vectors(
         F.zeroifnull("n_links").alias("n_links"),
         component.alias("component_id"),
         (component == F.col("vec_id")).alias("kept"),
-        F.lit(recall).alias("audited_recall"),
+        F.lit(recall).cast("double").alias("audited_recall"),
     )

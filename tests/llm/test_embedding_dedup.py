@@ -67,6 +67,20 @@ def test_a_search_that_fails_its_audit_is_an_error(spark, monkeypatch):
         near_duplicate_vectors(embeddings(spark, vectors, np.zeros(40, int)), effort=Effort(leaf_size=1))
 
 
+def test_the_audit_goes_on_until_it_meets_a_rare_link(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "MAX_ATTEMPTS", 1)
+    monkeypatch.setattr(embedding_dedup, "AUDITED_POINTS", 10)
+    vectors = clumps(np.random.default_rng(4), [1] * 58 + [2], 0.01)
+    with pytest.raises(RuntimeError, match="Recall is still 0.000"):
+        near_duplicate_vectors(embeddings(spark, vectors, np.zeros(60, int)), effort=Effort(leaf_size=1))
+
+
+def test_without_links_there_is_no_recall(spark):
+    found = near_duplicate_vectors(embeddings(spark, np.eye(8), np.zeros(8, int)))
+    assert dict(found.dtypes)["audited_recall"] == "double"
+    assert by_id(found) == {n: (0, n, True, None) for n in range(8)}
+
+
 def test_odd_rows(spark):
     alone = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     rows = [
