@@ -73,8 +73,11 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document's pieces lie in training sequences of 2,048 words."""
-    return packing.pack_sequences(packing.measured_in_words(read_documents(spark, data_dir)))
+    """Where each document's pieces lie in training sequences of 2,048 words. Near copies never share one."""
+    documents = read_documents(spark, data_dir)
+    clusters = jaccard_components(documents, count_links=False).select("doc_id", F.col("component_id").alias("cluster"))
+    sizes = packing.measured_in_words(documents).select("doc_id", "n_tokens", "source")
+    return packing.pack_sequences(sizes.join(clusters, "doc_id"))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

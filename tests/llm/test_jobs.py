@@ -1,6 +1,7 @@
 """The ready-made jobs on the sample tables with odd rows added, against SQL or plain Python."""
 
 import hashlib
+import random
 import re
 import zlib
 from collections import Counter
@@ -15,7 +16,7 @@ from tokenizers import Tokenizer
 from cyclewatch.llm import jobs
 from cyclewatch.llm.token_records import default_tokenizer
 from tests.comparing import assert_same_rows
-from tests.llm.corpora import by_id, runs_python
+from tests.llm.corpora import by_id, documents, prose, runs_python
 
 
 @pytest.fixture(scope="module")
@@ -101,6 +102,15 @@ def test_packed_sequences_hold_every_word_and_are_nearly_full(spark, folder, tex
     assert pieces.groupby("bin_id")["n_tokens"].sum().mean() > 0.98 * 2048
 
 
+def test_near_copies_never_share_a_sequence(spark, tmp_path):
+    rng = random.Random(1)
+    text, other = (" ".join(prose(rng, 100)) for _ in range(2))
+    rows = [(n, words, "en", f"source{n}") for n, words in enumerate([text, f"{text} more", text.upper(), other])]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    bins = by_id(jobs.packed_sequences(spark, str(tmp_path)).select("doc_id", "bin_id"))
+    assert len({bins[0], bins[1], bins[2]}) == len(set(bins.values())) == 3
+
+
 def test_no_fifty_words_are_left_in_two_documents(spark, folder, texts):
     def repeats(texts):
         split = [text.encode().lower().split() for text in texts]
