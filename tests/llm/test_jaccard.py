@@ -1,5 +1,6 @@
 import random
 import re
+import tracemalloc
 from collections import Counter
 from fractions import Fraction
 from functools import partial
@@ -114,6 +115,19 @@ def test_a_line_that_unrelated_documents_share_is_offered_once_per_cell():
     assert list(zip(*holdings.to_pydict().values())) == due
 
 
+def test_a_cell_with_many_contacts_takes_bounded_memory():
+    others = ({"cell": cell, "part": -1, "size": 20, "reach": 26} for cell in range(1, 2001))
+    contacts = pa.Table.from_pylist([{"shingle": n, "other": other} for other in others for n in range(5)])
+    tracemalloc.start()
+    try:
+        visitors = jaccard._visitors(cell_with_a_common_line(1000), contacts, Fraction(3, 4))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 150 * 2**20 and visitors.nbytes < 20 * 2**20
+    assert visitors["others"].to_pylist() == [list(range(1, 2001))] * 1000
+
+
 def test_odd_texts_and_exact_ties(spark):
     long = prose(random.Random(2), 200_000)
     rows = [
