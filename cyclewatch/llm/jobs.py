@@ -29,6 +29,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `spans` lists all of them as kind:start:end. The counts by shape and `base_sha256`, a digest of such a
     list, cover those known by their shape; `n_parsed` counts the keys and tokens that were decoded.
+    An assignment spans its whole match, from the keyword to the end of the value.
     """
 
     def listed(secrets: Column) -> Column:
@@ -38,7 +39,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret.kind.isin(*kinds))
 
-    return scan_secrets(read_documents(spark, data_dir)).select(
+    return scan_secrets(read_documents(spark, data_dir), whole_matches=True).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in SHAPES),
         F.sha2(listed(of_kind(*SHAPES)), 256).alias("base_sha256"),

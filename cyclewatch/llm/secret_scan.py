@@ -92,10 +92,13 @@ def _confirmed(text: str) -> Iterator[Secret]:
             yield Secret(kind, candidate.start(), candidate.start() + len(".".join(segments[:count])))
 
 
-def secrets_in(text: str) -> list[Secret]:
-    """All secrets of one text by start; at the same start as in `SHAPES`, and then the parsed ones."""
+def secrets_in(text: str, whole_matches: bool = False) -> list[Secret]:
+    """All secrets of one text by start; at the same start as in `SHAPES`, and then the parsed ones.
+
+    An assignment spans its value, or with `whole_matches` everything from its keyword on.
+    """
     shaped = [
-        Secret(kind, *match.span(1))
+        Secret(kind, *match.span(0 if whole_matches else 1))
         for kind, (pattern, least) in SHAPES.items()
         for match in pattern.finditer(text)
         if len(match[1]) >= least
@@ -107,7 +110,7 @@ def _suspects(texts: pa.Array) -> np.ndarray:
     return pc.match_substring_regex(texts, _ANY_CANDIDATE).to_numpy(zero_copy_only=False)
 
 
-def scan_secrets(documents: DataFrame) -> DataFrame:
+def scan_secrets(documents: DataFrame, whole_matches: bool = False) -> DataFrame:
     """Add `secrets`: the `kind`, `start` and `end` of each one in the whole `text`, as `secrets_in` gives.
 
     Secrets of different kinds may overlap. A null or empty text has none. Each row gives one row, also a
@@ -117,7 +120,8 @@ def scan_secrets(documents: DataFrame) -> DataFrame:
 
     @F.arrow_udf("array<struct<kind: string, start: long, end: long>>")
     def scan(texts: pa.Array) -> pa.Array:
-        found = [secrets_in(text.as_py()) if suspect else [] for text, suspect in zip(texts, _suspects(texts))]
+        rows = zip(texts, _suspects(texts))
+        found = [secrets_in(text.as_py(), whole_matches) if hit else [] for text, hit in rows]
         return pa.array(found, pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})))
 
     return documents.drop("secrets").select("*", F.explode(F.array(scan(readable_text()))).alias("secrets"))

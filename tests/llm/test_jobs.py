@@ -61,7 +61,7 @@ def test_the_secret_report_equals_plain_matching(spark, folder, texts):
 
     def report(text):
         found = sorted(
-            (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+            (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
             for order, (kind, pattern, group, least) in enumerate(shapes)
             for match in re.finditer(pattern, text)
             if len(match[group]) >= least

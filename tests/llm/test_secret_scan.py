@@ -125,6 +125,11 @@ def test_secrets_known_by_their_shape(text, due):
     assert secrets_in(text) == due
 
 
+def test_a_whole_match_starts_at_its_keyword_but_is_judged_by_its_value():
+    assert secrets_in("🙂 token: " + "0" * 32, whole_matches=True) == [("assign", 2, 41), ("hex", 9, 41)]
+    assert secrets_in("password=1234567", whole_matches=True) == []
+
+
 def test_damaged_keys_never_raise():
     rng = random.Random(2)
     for _ in range(2000):
