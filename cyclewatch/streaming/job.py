@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from cyclewatch.sources.sizing import small_scans, small_tasks
 from cyclewatch.sources.table import Table
 
 
@@ -46,7 +47,8 @@ class StreamJob(ABC):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Take one micro-batch. Only its own rows are written; they are folded in on reading."""
-        self.state.upsert(self.summarise(batch).select(self.state_schema.names), batch_id)
+        with small_tasks(batch, count=batch.rdd.getNumPartitions()):
+            self.state.upsert(self.summarise(batch).select(self.state_schema.names), batch_id)
         self.refresh(self.state.last_upsert())
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -62,5 +64,6 @@ class StreamJob(ABC):
 
     def drain(self, stream: DataFrame) -> DataFrame:
         """Take everything that has landed so far, and return the result."""
-        self.start(stream).awaitTermination()
+        with small_scans(stream.sparkSession):
+            self.start(stream).awaitTermination()
         return self.result()

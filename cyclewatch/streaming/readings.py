@@ -12,6 +12,7 @@ from cyclewatch.operators.metrics import derive_metrics
 from cyclewatch.operators.resample import monthly_means
 from cyclewatch.operators.selection import of_series, playing
 from cyclewatch.schemas import BIGINT, DATE, MEAN, RATIO, READING_KEY, TEXT, TIME, VALUE, schema
+from cyclewatch.sources.sizing import small_tasks
 from cyclewatch.sources.table import Table
 from cyclewatch.streaming.job import StreamJob
 
@@ -40,7 +41,8 @@ class LiveReadings(StreamJob):
 
     def set_up(self) -> None:
         if self.stored is not None and not self.state.exists():
-            self.state.create(self.stored.to(self.state_schema))
+            with small_tasks(self.stored):
+                self.state.create(self.stored.to(self.state_schema))
         super().set_up()
 
     def summarise(self, batch: DataFrame) -> DataFrame:
@@ -68,12 +70,14 @@ class PerSeriesOutput(LiveReadings):
     def set_up(self) -> None:
         super().set_up()
         if not self.output.exists():
-            self.output.create(None if self.stored is None else self.derive(self.state.read()))
+            with small_tasks(self.state.read()):
+                self.output.create(None if self.stored is None else self.derive(self.state.read()))
 
     def refresh(self, changes: DataFrame) -> None:
         touched = changes.select("series_id").distinct()
-        # A series that no longer has any output gets a blank row, which replaces its earlier ones.
-        self.output.upsert(touched.join(self.derive(self.state.read_matching(touched)), "series_id", "left"))
+        with small_tasks(self.state.read()):
+            # A series that no longer has any output gets a blank row, which replaces its earlier ones.
+            self.output.upsert(touched.join(self.derive(self.state.read_matching(touched)), "series_id", "left"))
 
     def result(self) -> DataFrame:
         return self.output.read().dropna(how="all", subset=self.output_schema.names[1:])
