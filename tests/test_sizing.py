@@ -21,6 +21,7 @@ PLANNED = [
 # The jobs that write on their way, each with a part of the path of a large write.
 WRITING = [
     ("stream_monthly_means", "/state/write-"),
+    ("mixed_frequency_gdp_nowcast", "cyclewatch-roles"),
 ]
 
 
