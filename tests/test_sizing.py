@@ -22,6 +22,7 @@ PLANNED = [
 WRITING = [
     ("stream_monthly_means", "/state/write-"),
     ("mixed_frequency_gdp_nowcast", "cyclewatch-roles"),
+    ("successive_loads", "cyclewatch-batch"),
 ]
 
 
