@@ -10,6 +10,7 @@ from cyclewatch.functions.windows import in_date_order, so_far, whole
 from cyclewatch.operators.histories import scan_series
 from cyclewatch.operators.selection import valued
 from cyclewatch.schemas import DOUBLE, READING_KEY, schema
+from cyclewatch.sources.sizing import spread
 
 # The weight of the newest value, 2 / (span + 1), for the spans of the two rolling means.
 SMOOTHING_WEIGHTS = {"smooth_3": 2 / 4, "smooth_12": 2 / 13}
@@ -40,7 +41,7 @@ def smooth_exponentially(observations: DataFrame) -> DataFrame:
         handed_on = F.last(F.when(step == _BLOCK_ROWS - 1, F.col(name)), True).over(before)
         carried[name] = F.col(name) + F.zeroifnull(handed_on) * fade * (1 - weight)
     return (
-        valued(observations)
+        spread(valued(observations), "series_id")
         .withColumn("row", F.row_number().over(in_date_order()) - 1)
         .withColumn("block", row - step)
         .withColumns(own)

@@ -16,6 +16,7 @@ from tests.comparing import assert_same_rows
 # The jobs that only build a plan.
 PLANNED = [
     "latest_n",
+    "exponential_smoothing",
 ]
 
 # The jobs that write on their way, each with a part of the path of a large write.
