@@ -24,6 +24,7 @@ WRITING = [
     ("stream_monthly_means", "/state/write-"),
     ("mixed_frequency_gdp_nowcast", "cyclewatch-roles"),
     ("successive_loads", "cyclewatch-batch"),
+    ("load_restart", "cyclewatch-histories"),
 ]
 
 
