@@ -9,6 +9,7 @@ from cyclewatch.functions import exact
 from cyclewatch.functions.dates import month_number, month_start
 from cyclewatch.functions.windows import in_date_order
 from cyclewatch.operators.selection import valued
+from cyclewatch.sources.sizing import spread
 
 MONTHLY_START = date(2015, 1, 1)
 FILL_MONTHS = 3
@@ -37,7 +38,7 @@ def monthly_grid(observations: DataFrame, fill_months: int = FILL_MONTHS) -> Dat
     """
     following = F.lead("source_month").over(Window.partitionBy("series_id").orderBy("source_month"))
     observed = (
-        monthly_means(observations.repartition("series_id"))
+        monthly_means(spread(observations, "series_id"))
         .withColumnRenamed("month_date", "source_month")
         .withColumn("until", F.coalesce(F.add_months(following, -1), "source_month"))
     )

@@ -17,6 +17,7 @@ from tests.comparing import assert_same_rows
 PLANNED = [
     "latest_n",
     "exponential_smoothing",
+    "forward_fill_monthly",
 ]
 
 # The jobs that write on their way, each with a part of the path of a large write.
