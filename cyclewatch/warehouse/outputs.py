@@ -2,15 +2,17 @@
 
 import logging
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclewatch.concurrency import side_by_side
 from cyclewatch.operators import dashboards
 from cyclewatch.sources.csv_files import export_csv, read_csv
+from cyclewatch.sources.scratch import materialize
+from cyclewatch.sources.sizing import small_tasks
 from cyclewatch.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
@@ -24,6 +26,7 @@ DASHBOARD_SHEET = "Dashboard Data"
 SNAPSHOT_SHEET = "Current Snapshot"
 
 _DATE_ORDER = ("observation_date", "economy_id")
+_SHEET_KEYS = {DASHBOARD_SHEET: ("economy_id", "observation_date"), SNAPSHOT_SHEET: ("series_id",)}
 
 
 class Export(NamedTuple):
@@ -59,7 +62,7 @@ def as_cells(sheets: dict[str, Export]) -> DataFrame:
         keyed = sheets[name].rows.withColumns({"sheet": F.lit(name), "row_key": F.concat_ws("|", *key)})
         return keyed.unpivot(["sheet", "row_key"], sheets[name].rows.columns, "column_name", "cell").fillna("")
 
-    return cells(DASHBOARD_SHEET, "economy_id", "observation_date").union(cells(SNAPSHOT_SHEET, "series_id"))
+    return reduce(DataFrame.union, (cells(name, *key) for name, key in _SHEET_KEYS.items()))
 
 
 def changed_cells(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -71,6 +74,21 @@ def changed_cells(old: DataFrame, new: DataFrame) -> DataFrame:
     return differing.select(*key, change.alias("change"), "old_cell", "new_cell")
 
 
+def changed_sheets(old: dict[str, Export], new: dict[str, Export]) -> DataFrame:
+    """The `changed_cells` of two publications. Rows that stayed the same are never split into cells."""
+    before, after = {}, {}
+    for name, key in _SHEET_KEYS.items():
+        columns = old[name].rows.columns
+        both = old[name].rows.withColumn("is_new", F.lit(False)).union(new[name].rows.withColumn("is_new", F.lit(True)))
+        row, same_key = F.struct(*columns), Window.partitionBy(F.concat_ws("|", *key))
+        one_sided = F.min("is_new").over(same_key) == F.max("is_new").over(same_key)
+        differs = one_sided | (F.min(row).over(same_key) != F.max(row).over(same_key))
+        rows = materialize(both.withColumn("differs", differs).where("differs"), "changed-rows")
+        before[name] = old[name]._replace(rows=rows.where("NOT is_new").select(columns))
+        after[name] = new[name]._replace(rows=rows.where("is_new").select(columns))
+    return changed_cells(as_cells(before), as_cells(after))
+
+
 def export_dashboard(
     metrics: DataFrame, catalog: DataFrame, folder: str, since: date = EXPORT_START
 ) -> DataFrame:
@@ -92,4 +110,5 @@ def publish_sheets(warehouse: Warehouse, catalog: DataFrame, folder: str) -> dic
         SNAPSHOT_SHEET: _listed_snapshot(metrics, metadata),
     }
     writes = (partial(_replace, as_text(rows), folder, name) for name, rows in sheets.items())
-    return dict(zip(sheets, side_by_side(metrics.sparkSession, *writes)))
+    with small_tasks(metrics):
+        return dict(zip(sheets, side_by_side(metrics.sparkSession, *writes)))
