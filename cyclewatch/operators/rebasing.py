@@ -5,7 +5,7 @@ base, and every change across the seam is wrong by the rescaling factor. So each
 the values known just before it, whether those were stored or fetched.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclewatch.operators.feed import latest_readings, usable_rows
@@ -14,6 +14,7 @@ from cyclewatch.operators.selection import of_series, valued
 from cyclewatch.operators.versions import Versioning
 from cyclewatch.schemas import READING_KEY, VALUE
 from cyclewatch.sources.scratch import materialize
+from cyclewatch.sources.sizing import small_tasks
 
 # Values count as rescaled if they came back larger or smaller by at least this share.
 MIN_RESCALING = 0.005
@@ -21,6 +22,8 @@ MIN_RESCALING = 0.005
 MIN_DISTINCT = 3
 # A rescaling that shows on fewer dates than this is reported as unconfirmed, and not applied.
 MIN_CONFIRMING = 6
+# A series with more feed rows than this is spread over many tasks. It never alters the result.
+SERIES_ROWS = 1_000_000
 
 _CHAIN = """array<struct<
     fetch: struct<fetched_at: timestamp_ntz, fetch_id: bigint>, factor: double, n_compared: bigint, confirmed: boolean
@@ -36,6 +39,10 @@ def _fetched(feed: DataFrame) -> DataFrame:
     return usable_rows(feed, also=["fetch_id"])
 
 
+def _comparable(pairs: DataFrame) -> DataFrame:
+    return pairs.where((F.col("fetch") != F.col("earlier")) & (F.col("before") != 0))
+
+
 def _successions(stored: DataFrame, feed: DataFrame) -> DataFrame:
     """Each fetched `value` beside the one known `before` it, and the `earlier` fetch that brought that."""
     by_fetch = Versioning(key=tuple(READING_KEY), attributes=("value", "fetch_id"), record_id="seq")
@@ -47,7 +54,25 @@ def _successions(stored: DataFrame, feed: DataFrame) -> DataFrame:
         _fetch("valid_from").alias("earlier"),
     )
     pairs = fed.withColumn("fetch", _fetch("valid_from")).join(known, [*READING_KEY, "version"])
-    return pairs.where((F.col("fetch") != F.col("earlier")) & (F.col("before") != 0))
+    return _comparable(pairs).repartition("series_id", "fetch")
+
+
+def _successions_by_series(stored: DataFrame, feed: DataFrame) -> DataFrame:
+    """The same pairs from one shuffle, which leaves each series in one task for all later steps."""
+    fed, held = _fetched(feed).withColumn("fed", F.lit(True)), valued(stored).select(*READING_KEY, "value")
+    rows = fed.unionByName(held, allowMissingColumns=True).repartition("series_id")
+    order = ["fed", "fetched_at", "seq"]
+    content, history = F.struct("fed", "value", "fetch_id"), Window.partitionBy(*READING_KEY).orderBy(*order)
+    starts = F.isnull("fed") | ~content.eqNullSafe(F.lag(content).over(history))
+    versions = rows.withColumn("starts", starts).where("starts")
+    # Only SQL offers a `lead` that skips nulls.
+    following = f"lead(news) IGNORE NULLS OVER (PARTITION BY {', '.join(READING_KEY)} ORDER BY {', '.join(order)})"
+    pairs = (
+        versions.withColumn("news", F.when(F.col("fed"), F.struct("value", _fetch().alias("fetch"))))
+        .withColumn("next", F.expr(following))
+        .select("series_id", "next.*", F.col("value").cast("double").alias("before"), _fetch().alias("earlier"))
+    )
+    return _comparable(pairs)
 
 
 def _rescaled_fetches(successions: DataFrame) -> DataFrame:
@@ -90,7 +115,14 @@ def _chains(stored: DataFrame, feed: DataFrame, catalog: DataFrame) -> DataFrame
         link = F.array(F.struct(step["fetch"], factor, step["n_compared"], step["confirmed"])).cast(_CHAIN)
         return F.when(F.abs(factor - 1) >= MIN_RESCALING, F.concat(chain, link)).otherwise(chain)
 
-    rescaled = of_series(_rescaled_fetches(_successions(stored, feed)), catalog)
+    crowded = materialize(feed.groupBy("series_id").count().where(F.col("count") > SERIES_ROWS), "crowded")
+    if crowded.isEmpty():
+        fetches = _rescaled_fetches(_successions_by_series(stored, feed))
+    else:
+        ordinary = _successions_by_series(stored, feed.join(F.broadcast(crowded), "series_id", "left_anti"))
+        polled = _successions(*(of_series(rows, F.broadcast(crowded)) for rows in (stored, feed)))
+        fetches = _rescaled_fetches(ordinary).unionByName(_rescaled_fetches(polled))
+    rescaled = of_series(materialize(fetches, "rescaled"), catalog)
     steps = F.sort_array(F.collect_list(F.struct("fetch", "earlier", "ratio", "n_compared", "confirmed")))
     chains = rescaled.groupBy("series_id").agg(F.aggregate(steps, F.array().cast(_CHAIN), extend).alias("rebasings"))
     return materialize(chains, "rebasings")
@@ -111,11 +143,12 @@ def _upserted(stored: DataFrame, feed: DataFrame, series: DataFrame) -> DataFram
 
 def find_rebasings(stored: DataFrame, feed: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per rebasing, with the readings that an upsert would leave on the base before it."""
-    chains = _chains(stored, feed, catalog)
+    with small_tasks(stored, feed):
+        chains = _chains(stored, feed, catalog)
+        readings = materialize(_upserted(of_series(stored, chains), feed, chains), "readings")
     left_behind = F.when(F.col("origin") < F.col("fetch"), F.col("observation_date"))
     return (
-        _upserted(of_series(stored, chains), feed, chains)
-        .join(chains.select("series_id", F.inline("rebasings")), "series_id")
+        readings.join(chains.select("series_id", F.inline("rebasings")), "series_id")
         .withColumn("factor", F.round("factor", 8))
         .groupBy("series_id", "fetch.fetched_at", "fetch.fetch_id", "factor", "n_compared", "confirmed")
         .agg(F.count(left_behind).alias("n_left_behind"), F.max(left_behind).alias("last_left_behind"))
@@ -126,7 +159,9 @@ def splice(stored: DataFrame, feed: DataFrame, catalog: DataFrame) -> DataFrame:
     """The merged readings on the latest base: those from before a rebasing are rescaled and marked."""
     factor = F.nullif(_factor_since("rebasings", F.col("origin")), F.lit(1.0))
     rescaled = (F.col("value") * factor).try_cast(VALUE)
-    readings = _upserted(stored, feed, catalog).join(_chains(stored, feed, catalog), "series_id", "left")
-    return readings.select(
+    with small_tasks(stored, feed):
+        chains = _chains(stored, feed, catalog)
+        readings = materialize(_upserted(stored, feed, catalog), "readings")
+    return readings.join(chains, "series_id", "left").select(
         *READING_KEY, F.coalesce(rescaled, "value").alias("value"), rescaled.isNotNull().alias("spliced")
     )

@@ -97,3 +97,15 @@ def test_revisions_shifts_and_thin_evidence_leave_the_history_alone():
     assert listed(found, "series_id", "factor", "n_compared", "confirmed") == [("few", 2, 5, False)]
     upserted = [value for name, values in recent.items() for value in [*stored[name][: -len(values)], *values]]
     assert listed(rebasing.splice(*sources), "value") == upserted
+
+
+def test_pairs_from_one_shuffle_equal_those_of_a_series_spread_over_tasks(configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    stored = observations(A=[1, 0, None, 4], C=[5]).union(observations(A=[1]))
+    fed = fetches(A=[(0, [1, 2, 3, 4]), (1, [4, 6, 8, 10])], B=[(0, [1]), (0, [1]), (0, [2])])
+    columns = ["series_id", "value", "fetch", "before", "earlier"]
+    together = rebasing._successions_by_series(stored, fed.union(fed)).select(columns)
+    together.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    spread = rebasing._successions(stored, fed.union(fed)).select(columns).collect()
+    assert len(spread) == 8 and sorted(together.collect(), key=repr) == sorted(spread, key=repr)
