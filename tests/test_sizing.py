@@ -26,6 +26,7 @@ WRITING = [
     ("mixed_frequency_gdp_nowcast", "cyclewatch-roles"),
     ("successive_loads", "cyclewatch-batch"),
     ("load_restart", "cyclewatch-histories"),
+    ("load_journal", "/observations/write-"),
 ]
 
 
