@@ -109,3 +109,12 @@ def test_pairs_from_one_shuffle_equal_those_of_a_series_spread_over_tasks(config
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
     spread = rebasing._successions(stored, fed.union(fed)).select(columns).collect()
     assert len(spread) == 8 and sorted(together.collect(), key=repr) == sorted(spread, key=repr)
+
+
+def test_rebasings_are_found_in_crowded_and_ordinary_series_alike(monkeypatch):
+    monkeypatch.setattr(rebasing, "SERIES_ROWS", 10)
+    levels = list(range(10, 110, 10))
+    doubled = (2, [2 * value for value in levels[2:]])
+    fed = fetches(crowded=[(0, levels), doubled], ordinary=[doubled])
+    found = rebasing.find_rebasings(observations(crowded=levels, ordinary=levels), fed, catalog("crowded", "ordinary"))
+    assert listed(found, "series_id", "factor", "n_left_behind") == [("crowded", 2, 2), ("ordinary", 2, 2)]
