@@ -18,6 +18,7 @@ PLANNED = [
     "latest_n",
     "exponential_smoothing",
     "forward_fill_monthly",
+    "forward_fill",
 ]
 
 # The jobs that write on their way, each with a part of the path of a large write.
