@@ -20,6 +20,7 @@ PLANNED = [
     "forward_fill_monthly",
     "forward_fill",
     "calculated_metrics",
+    "slice_series",
 ]
 
 # The jobs that write on their way, each with a part of the path of a large write.
