@@ -30,6 +30,7 @@ WRITING = [
     ("successive_loads", "cyclewatch-batch"),
     ("load_restart", "cyclewatch-histories"),
     ("load_journal", "/observations/write-"),
+    ("full_load_run", "cyclewatch-batch"),
 ]
 
 
