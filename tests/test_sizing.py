@@ -21,6 +21,7 @@ PLANNED = [
     "forward_fill",
     "calculated_metrics",
     "slice_series",
+    "classify_by_rules",
 ]
 
 # The jobs that write on their way, each with a part of the path of a large write.
