@@ -8,6 +8,7 @@ from cyclewatch.plans.common import scratch_warehouse
 from cyclewatch.plans.series import calculated_metrics
 from cyclewatch.sources.inputs import Inputs
 from cyclewatch.sources.scratch import scratch_folder
+from cyclewatch.sources.sizing import small_tasks
 from cyclewatch.warehouse import outputs
 
 
@@ -27,9 +28,10 @@ def publish_display_tables(spark: SparkSession, data_dir: str, folder: str | Non
     """Publish the stored series' monthly dashboard and snapshot as text; return one row per cell."""
     inputs, folder = Inputs(spark, data_dir), folder or scratch_folder(spark, "sheets")
     warehouse = scratch_warehouse(spark)
-    side_by_side(
-        spark,
-        lambda: warehouse.metadata.create(inputs.metadata),
-        lambda: warehouse.metrics.create(derive_metrics(inputs.observations)),
-    )
+    with small_tasks(inputs.observations):
+        side_by_side(
+            spark,
+            lambda: warehouse.metadata.create(inputs.metadata),
+            lambda: warehouse.metrics.create(derive_metrics(inputs.observations)),
+        )
     return outputs.as_cells(outputs.publish_sheets(warehouse, inputs.catalog, folder))

@@ -32,6 +32,7 @@ WRITING = [
     ("load_restart", "cyclewatch-histories"),
     ("load_journal", "/observations/write-"),
     ("full_load_run", "cyclewatch-batch"),
+    ("publish_display_tables", "/calculated_metrics/write-"),
 ]
 
 
