@@ -33,6 +33,7 @@ WRITING = [
     ("load_journal", "/observations/write-"),
     ("full_load_run", "cyclewatch-batch"),
     ("publish_display_tables", "/calculated_metrics/write-"),
+    ("warehouse_sql", "cyclewatch-dashboard"),
 ]
 
 
