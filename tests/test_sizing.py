@@ -22,6 +22,7 @@ PLANNED = [
     "calculated_metrics",
     "slice_series",
     "classify_by_rules",
+    "storage_projection",
 ]
 
 # The jobs that write on their way, each with a part of the path of a large write.
