@@ -35,6 +35,7 @@ WRITING = [
     ("full_load_run", "cyclewatch-batch"),
     ("publish_display_tables", "/calculated_metrics/write-"),
     ("warehouse_sql", "cyclewatch-dashboard"),
+    ("warehouse_lookup", "/calculated_metrics/write-"),
 ]
 
 
