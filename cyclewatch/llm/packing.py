@@ -23,6 +23,8 @@ CAPACITY = 2048
 PER_SOURCE = 2
 SHARD_PIECES = 16_384
 _CROWDED_SHARE = 0.2
+# A shard that leaves more of its bins' room unused is worth packing a second time.
+_WASTED_SHARE = 0.02
 
 
 @dataclass
@@ -114,25 +116,27 @@ def best_fit(
     return places
 
 
-def _hardest_first(pieces: pa.Table, capacity: int, per_source: int) -> pa.Table:
+def _hardest_first(pieces: pa.Table, capacity: int, per_source: int, all_copies: bool) -> pa.Table:
     """Longest first, but before all others the sources and clusters that have to spread over many bins.
 
     Left to the end, their short pieces would find most bins full or closed, and open nearly empty ones.
+    With `all_copies`, every cluster of two or more pieces counts among them.
     """
-    many_bins = _CROWDED_SHARE * pc.sum(pieces["n_tokens"]).as_py() / capacity
+    many_bins = max(_CROWDED_SHARE * pc.sum(pieces["n_tokens"]).as_py() / capacity, 1)
 
-    def crowded(column: str, per_bin: int) -> list[bool]:
+    def crowded(column: str, harmless: float) -> list[bool]:
         values = pieces[column].to_pylist()
-        common = _bits(values, per_bin * max(many_bins, 1))
+        common = _bits(values, harmless)
         return [value in common for value in values]
 
-    marked = pieces.append_column("crowded", pc.or_(crowded("source", per_source), crowded("cluster", 1)))
+    sources, clusters = crowded("source", per_source * many_bins), crowded("cluster", 1 if all_copies else many_bins)
+    marked = pieces.append_column("crowded", pc.or_(sources, clusters))
     order = [("crowded", "descending"), ("n_tokens", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
     return marked.sort_by(order).drop_columns("crowded")
 
 
-def _pack_shard(pieces: pa.Table, capacity: int, per_source: int) -> pa.Table:
-    pieces = _hardest_first(pieces, capacity, per_source)
+def _placed(pieces: pa.Table, capacity: int, per_source: int, all_copies: bool) -> pa.Table:
+    pieces = _hardest_first(pieces, capacity, per_source, all_copies)
     columns = (pieces[name].to_pylist() for name in ("n_tokens", "source", "cluster"))
     numbers, offsets = zip(*best_fit(*columns, capacity, per_source))
     first = pieces["shard"][0].as_py() << 32
@@ -140,6 +144,18 @@ def _pack_shard(pieces: pa.Table, capacity: int, per_source: int) -> pa.Table:
     return placed.append_column("offset", pa.array(offsets))
 
 
+def _bin_count(placed: pa.Table) -> int:
+    return pc.count_distinct(placed["bin_id"]).as_py()
+
+
+def _pack_shard(pieces: pa.Table, capacity: int, per_source: int) -> pa.Table:
+    """Short copies that come last each open a bin. Where that shows, they are tried first instead."""
+    placed = _placed(pieces, capacity, per_source, all_copies=False)
+    if pc.sum(pieces["n_tokens"]).as_py() >= (1 - _WASTED_SHARE) * capacity * _bin_count(placed):
+        return placed
+    return min(placed, _placed(pieces, capacity, per_source, all_copies=True), key=_bin_count)
+
+
 def pack_sequences(
     items: DataFrame, capacity: int = CAPACITY, per_source: int = PER_SOURCE, shard_pieces: int = SHARD_PIECES
 ) -> DataFrame:
