@@ -15,7 +15,7 @@ def query(data_dir: str | Path, sql: str) -> pa.Table:
     with duckdb.connect() as database:
         # One thread adds up floats in one pass, so the variance of a constant is exactly zero.
         database.execute("SET threads = 1")
-        for name in INPUT_SCHEMAS:
+        for name in (*INPUT_SCHEMAS, "documents", "embeddings"):
             path = Path(data_dir) / f"{name}.parquet"
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
