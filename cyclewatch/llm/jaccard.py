@@ -14,16 +14,16 @@ not: each cell first meets only the next one that holds a shingle, and after tha
 components meet.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from fractions import Fraction
 from functools import partial
 from hashlib import blake2b
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclewatch.llm.arrays import bounds_of, least_connected, ranges, run_starts, runs
@@ -104,10 +104,10 @@ def _classes_in_cells(sets: DataFrame, cell_sets: int) -> DataFrame:
     return placed.withColumn("cell", F.floor((F.col("running_load") - F.col("load")) / CELL_SHINGLES))
 
 
-def _cells(classes: DataFrame, sets: DataFrame, part: str) -> GroupedData:
+def _cells(classes: DataFrame, sets: DataFrame, part: str) -> DataFrame:
     """The representatives' sets by cell. Between cells, sets of the same `part` will not meet."""
     members = classes.select("doc_id", "cell", F.col(part).alias("part"), "copies", "n_shingles")
-    return members.join(sets.select("doc_id", "shared").dropna(), "doc_id").repartition("cell").groupBy("cell")
+    return members.join(sets.select("doc_id", "shared").dropna(), "doc_id").repartition("cell")
 
 
 def _holdings(cell: pa.Table, threshold: Fraction) -> pa.Table:
@@ -147,24 +147,46 @@ def _with_all_other_parts(holdings: DataFrame) -> DataFrame:
     return pairs.where("with_main OR (own.cell < other.cell AND (own.part = other.part) IS NOT TRUE)")
 
 
-def _visitors(cell: pa.Table, contacts: pa.Table, threshold: Fraction) -> pa.Table:
+def _visitors(cell: pa.Table, contacts: pa.Table | pa.RecordBatchReader, threshold: Fraction) -> pa.Table:
     """The cell's sets that have a candidate elsewhere, each once, with a list of those cells in `others`."""
     index, parts = PrefixIndex(cell, threshold), cell["part"].to_numpy()
-    cells = np.sort(pc.unique(pc.struct_field(contacts["other"], "cell")).to_numpy())
-    visits = np.zeros((len(cell), len(cells)), bool)
-    for batch in contacts.to_batches(_POSTINGS_AT_ONCE // len(cell) + 1):
+    step, stream, by_other = _POSTINGS_AT_ONCE // len(cell) + 1, pa.RecordBatchReader.from_stream(contacts), {}
+    for batch in (rows.slice(start, step) for rows in stream for start in range(0, len(rows), step)):
         postings, counts = index.postings_of(batch["shingle"].to_numpy().view(np.uint64))
         other, part, size, reach = batch["other"].flatten()
-        fields = (np.searchsorted(cells, other), part.is_null(), part.fill_null(0), size, reach)
+        met, other = np.unique(other, return_inverse=True)
+        fields = (other, part.is_null(), part.fill_null(0), size, reach)
         other, mixed, part, size, reach = (np.repeat(np.asarray(field), counts) for field in fields)
         rows = index.posted_set[postings]
         fits = (size <= index.reach[postings]) & (index.sizes[rows] <= reach) & (mixed | (parts[rows] != part))
-        visits[rows[fits], other[fits]] = True
+        visiting = np.zeros((len(met), len(cell)), bool)
+        visiting[other[fits], rows[fits]] = True
+        for number, sets in zip(met.tolist(), visiting):
+            by_other[number] = sets | by_other.get(number, False)
+    visits = np.array(list(by_other.values()), bool).reshape(-1, len(cell)).T
     counts = visits.sum(axis=1)
-    others = pa.ListArray.from_arrays(bounds_of(counts), cells[visits.nonzero()[1]])
+    others = pa.ListArray.from_arrays(bounds_of(counts), np.fromiter(by_other, np.int64)[visits.nonzero()[1]])
     return cell.drop_columns("part").append_column("others", others).filter(counts > 0)
 
 
+def _visitors_by_cell(batches: Iterable[pa.RecordBatch], threshold: Fraction) -> Iterator[pa.RecordBatch]:
+    """`_visitors` for a stream in which each cell's sets are followed by its contacts.
+
+    A cell's contacts grow with the corpus, so they are taken as they come and never held together.
+    """
+
+    def pieces() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from (batch[run] for run in runs(batch["cell"].to_numpy(), np.asarray(batch["shingle"].is_valid())))
+
+    for (_, are_contacts), group in groupby(pieces(), lambda rows: (rows["cell"][0], rows["shingle"][0].is_valid)):
+        if not are_contacts:
+            sets = pa.Table.from_batches(group)
+            continue
+        contacts = pa.RecordBatchReader.from_batches(sets.schema, group)
+        yield from _visitors(sets.drop_columns(["shingle", "other"]), contacts, threshold).to_batches()
+
+
 def _tally_links(tile: pa.Table, threshold: Fraction, between_cells: bool) -> pa.Table:
     """For each set with links in the tile, their number and a `root` that it is connected with."""
     tile = tile.sort_by([("cell", "ascending"), ("doc_id", "ascending")])
@@ -182,21 +204,23 @@ def _tally_links(tile: pa.Table, threshold: Fraction, between_cells: bool) -> pa
     return pa.table({"doc_id": ids, "root": roots, "n_links": links.astype(np.int64)}).filter(links > 0)
 
 
-def _within(cells: GroupedData, threshold: Fraction) -> DataFrame:
-    return cells.applyInArrow(lambda cell: _tally_links(cell, threshold, between_cells=False), _TALLY_SCHEMA)
+def _within(cells: DataFrame, threshold: Fraction) -> DataFrame:
+    tiles = cells.groupBy("cell")
+    return tiles.applyInArrow(lambda cell: _tally_links(cell, threshold, between_cells=False), _TALLY_SCHEMA)
 
 
-def _between(cells: GroupedData, threshold: Fraction, pair_up: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _between(cells: DataFrame, threshold: Fraction, pair_up: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The tallies of a tile for each two cells whose holdings of a prefix shingle are paired up."""
-    holdings = cells.applyInArrow(
+    holdings = cells.groupBy("cell").applyInArrow(
         lambda cell: _holdings(cell, threshold), "shingle long, cell long, part long, size long, reach long"
     )
     pairs = pair_up(holdings.select("shingle", F.struct("cell", "part", "size", "reach").alias("own")))
     fitting = pairs.where("own.cell <> other.cell AND own.size <= other.reach AND other.size <= own.reach")
     both_ways = F.array(F.struct("own.cell", "other"), F.struct("other.cell", F.col("own").alias("other")))
     contacts = fitting.select("shingle", F.inline(both_ways))
-    visitors = cells.cogroup(contacts.groupBy("cell")).applyInArrow(
-        lambda cell, met: _visitors(cell, met, threshold),
+    both = cells.unionByName(contacts, allowMissingColumns=True).repartition("cell")
+    visitors = both.sortWithinPartitions("cell", F.asc_nulls_first("other.cell")).mapInArrow(
+        lambda batches: _visitors_by_cell(batches, threshold),
         "doc_id long, cell long, copies long, n_shingles long, shared binary, others array<long>",
     )
     visitors = visitors.withColumn("other", F.explode("others")).drop("others")

@@ -128,6 +128,25 @@ def test_a_cell_with_many_contacts_takes_bounded_memory():
     assert visitors["others"].to_pylist() == [list(range(1, 2001))] * 1000
 
 
+def test_the_contacts_of_a_cell_are_never_held_together():
+    cell = cell_with_a_common_line(3)
+    other = pa.struct(dict.fromkeys(["cell", "part", "size", "reach"], pa.int64()))
+    schema = cell.schema.append(pa.field("shingle", pa.int64())).append(pa.field("other", other))
+    held, before = [], pa.total_allocated_bytes()
+
+    def batches():
+        yield from (pa.RecordBatch.from_pylist([row], schema) for row in cell.to_pylist())
+        for number in range(1, 101):
+            contact = {"cell": cell["cell"][0].as_py(), "shingle": 0, "other": (number, -1, 20, 26)}
+            batch = pa.RecordBatch.from_pylist([contact] * 2000, schema)
+            held.append((pa.total_allocated_bytes() - before) / batch.nbytes)
+            yield batch
+
+    visitors = pa.Table.from_batches(jaccard._visitors_by_cell(batches(), Fraction(3, 4)))
+    assert visitors["others"].to_pylist() == [list(range(1, 101))] * 3
+    assert max(held) < 5
+
+
 def test_odd_texts_and_exact_ties(spark):
     long = prose(random.Random(2), 200_000)
     rows = [
