@@ -1,6 +1,8 @@
 import random
 from itertools import product
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from cyclewatch.llm import stretches
@@ -139,6 +141,23 @@ def test_edited_copies_of_a_hot_passage_go_and_short_quotes_stay(spark):
     assert not any(row.passages for row in [found[0], *found[101:]])
 
 
+def stretch_table(texts):
+    words = [np.array(text, np.uint32).tobytes() for text in texts]
+    places = {"doc_id": range(len(texts)), "start": [0] * len(texts)}
+    return pa.table(places | {"words": words, "removed": [bytes(len(text)) for text in texts]})
+
+
+def test_a_common_line_is_not_followed_to_all_its_holders(monkeypatch):
+    rng, followed, ranges = np.random.default_rng(7), [], stretches.ranges
+    line = rng.integers(2**32, size=30)
+    texts = [[*rng.integers(2**32, size=12), *line, *rng.integers(2**32, size=12)] for _ in range(500)]
+    table = stretch_table([*texts, texts[7]])
+    monkeypatch.setattr(stretches, "ranges", lambda at, sizes: followed.append(sizes.sum()) or ranges(at, sizes))
+    found = stretches._search_tile(table, table, Tolerance(50, 5))
+    assert list(zip(*found.to_pydict().values())) == [(500, 7, 0, 54, 0, 54, 0)]
+    assert sum(followed) < 3 * 54 * len(table)
+
+
 def test_odd_rows(spark):
     rng = random.Random(5)
     passage, long = " ".join(prose(rng, 50)), " ".join(prose(rng, 200_000))
