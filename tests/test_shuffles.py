@@ -72,3 +72,12 @@ def test_a_repeated_load_shuffles_the_stored_readings_once(given, loaded, steps_
         (20, STORED_AT, "unchanged"),
         (30, RUN_TIME, "unchanged"),
     ]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_a_load_shuffles_its_feed_once(given, loaded, steps_above, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", broadcast_bytes)
+    stored = stored_by(load, monkeypatch)
+    again = load.Load.prepare(loaded, given.feed, given.series_info, given.catalog, RUN_TIME)
+    assert steps_above(stored["batch"], "raw_observations").count("Exchange hash") == 1
+    assert listed(again.histories, "value") == [1, 20, 30]
