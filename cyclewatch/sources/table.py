@@ -23,7 +23,8 @@ from pyspark.sql.types import StructField, StructType
 
 from cyclewatch.schemas import TEXT
 from cyclewatch.sources.folders import Folder
-from cyclewatch.sources.sizing import narrowed
+from cyclewatch.sources.scratch import materialize
+from cyclewatch.sources.sizing import fits_broadcast, is_large, narrowed
 
 MAX_LAYERS = 12
 # Up to this many wanted ids are handed to the Parquet reader, which then skips the pages of all others.
@@ -55,6 +56,19 @@ def _compact_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.format("parquet").options(**options)
 
 
+def _without(rows: DataFrame, replaced: DataFrame) -> DataFrame:
+    """The rows whose key is not `replaced`. A large layer is shuffled only if many ids go and many stay."""
+    key = replaced.columns
+    if len(key) == 1 and is_large(rows):
+        replaced = materialize(replaced, "replaced")
+        staying = materialize(rows.select(key).distinct(), "stored").join(replaced, key, "left_anti").toDF("staying")
+        if fits_broadcast(staying):
+            return rows.join(F.broadcast(staying), F.col(key[0]).eqNullSafe(F.col("staying")), "left_semi")
+        if fits_broadcast(replaced):
+            replaced = F.broadcast(replaced)
+    return rows.join(replaced, key, "left_anti")
+
+
 class Table:
     """A stored table, clustered by its first column and sorted by its first two.
 
@@ -179,7 +193,7 @@ class Table:
         newest = recent.groupBy(self.key).agg(F.max("layer").alias("layer"))
         if len(newer) > 1:
             recent = recent.join(newest, [*self.key, "layer"], "left_semi")
-        return oldest.join(newest, self.key, "left_anti").unionByName(recent).select(layers[0].columns)
+        return _without(oldest, newest.select(self.key)).unionByName(recent).select(layers[0].columns)
 
     def _tidied(self, layers: list[str]) -> list[str]:
         """Fold the newest layers, back to one much larger than they. So a row is rewritten only rarely."""

@@ -81,3 +81,10 @@ def test_a_load_shuffles_its_feed_once(given, loaded, steps_above, monkeypatch,
     again = load.Load.prepare(loaded, given.feed, given.series_info, given.catalog, RUN_TIME)
     assert steps_above(stored["batch"], "raw_observations").count("Exchange hash") == 1
     assert listed(again.histories, "value") == [1, 20, 30]
+
+
+def test_replaced_metrics_are_left_out_without_a_shuffle(loaded, steps_above, monkeypatch):
+    monkeypatch.setattr(sizing, "TASK_BYTES", 64)
+    rows = loaded.metrics.read()
+    assert "Exchange hash" not in steps_above(rows, loaded.metrics.current().layers[0])
+    assert listed(rows, "value") == [1, 20, 30, 3, 4]
