@@ -14,7 +14,7 @@ from cyclewatch.operators.selection import of_series, valued
 from cyclewatch.operators.versions import Versioning
 from cyclewatch.schemas import READING_KEY, VALUE
 from cyclewatch.sources.scratch import materialize
-from cyclewatch.sources.sizing import small_tasks
+from cyclewatch.sources.sizing import narrowed, small_tasks
 
 # Values count as rescaled if they came back larger or smaller by at least this share.
 MIN_RESCALING = 0.005
@@ -145,7 +145,8 @@ def find_rebasings(stored: DataFrame, feed: DataFrame, catalog: DataFrame) -> Da
     """One row per rebasing, with the readings that an upsert would leave on the base before it."""
     with small_tasks(stored, feed):
         chains = _chains(stored, feed, catalog)
-        readings = materialize(_upserted(of_series(stored, chains), feed, chains), "readings")
+        rebased = narrowed(feed, chains.select("series_id"))
+        readings = materialize(_upserted(of_series(stored, chains), rebased, chains), "readings")
     left_behind = F.when(F.col("origin") < F.col("fetch"), F.col("observation_date"))
     return (
         readings.join(chains.select("series_id", F.inline("rebasings")), "series_id")

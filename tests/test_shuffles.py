@@ -83,6 +83,13 @@ def test_a_load_shuffles_its_feed_once(given, loaded, steps_above, monkeypatch,
     assert listed(again.histories, "value") == [1, 20, 30]
 
 
+def test_only_rebased_series_are_parsed_a_second_time(given, steps_above, monkeypatch):
+    stored = stored_by(rebasing, monkeypatch)
+    rebasing.find_rebasings(given.observations, given.feed, given.catalog)
+    steps = steps_above(stored["readings"], "raw_observations")
+    assert -1 < steps.find("BroadcastHashJoin") < steps.index("Generate") < steps.index("Exchange hash")
+
+
 def test_replaced_metrics_are_left_out_without_a_shuffle(loaded, steps_above, monkeypatch):
     monkeypatch.setattr(sizing, "TASK_BYTES", 64)
     rows = loaded.metrics.read()
