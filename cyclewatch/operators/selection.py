@@ -19,6 +19,14 @@ def of_series(rows: DataFrame, series: DataFrame) -> DataFrame:
     return rows.join(series.select("series_id"), "series_id", "left_semi")
 
 
+def of_series_in_place(rows: DataFrame, series: DataFrame) -> DataFrame:
+    """`of_series` for rows that are already spread by series.
+
+    Spark would move a semi-join below their shuffle, where it takes another one, in a few large tasks.
+    """
+    return rows.join(series.select("series_id").distinct(), "series_id").select(rows.columns)
+
+
 def choose(
     rows: DataFrame, series: SeriesChoice = None, first: date | None = None, last: date | None = None
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from cyclewatch.functions.statistics import finite
 from cyclewatch.indicators import GROWTH, INFLATION, POLICY_RATE, UNEMPLOYMENT
 from cyclewatch.operators import align, dashboards, feed, ordering, reports
 from cyclewatch.operators.metrics import derive_metrics
-from cyclewatch.operators.selection import SeriesChoice, choose, valued
+from cyclewatch.operators.selection import SeriesChoice, choose, of_series_in_place, valued
 from cyclewatch.plans.common import metrics_and_catalog
 from cyclewatch.plans.dashboards import current_snapshot, dashboard_wide
 from cyclewatch.plans.reports import report_snapshot
@@ -107,8 +107,8 @@ def slice_series(
 ) -> DataFrame:
     """The metrics of chosen series between two dates; by default, of the tracked series from 2010."""
     inputs = Inputs(spark, data_dir)
-    chosen = choose(inputs.observations.drop("created_at"), inputs.catalog if series is None else series)
-    return choose(derive_metrics(chosen), first=first, last=last)
+    metrics = derive_metrics(choose(inputs.observations.drop("created_at"), series))
+    return choose(of_series_in_place(metrics, inputs.catalog) if series is None else metrics, first=first, last=last)
 
 
 def latest_per_series(spark: SparkSession, data_dir: str) -> DataFrame:

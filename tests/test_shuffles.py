@@ -95,3 +95,9 @@ def test_replaced_metrics_are_left_out_without_a_shuffle(loaded, steps_above, mo
     rows = loaded.metrics.read()
     assert "Exchange hash" not in steps_above(rows, loaded.metrics.current().layers[0])
     assert listed(rows, "value") == [1, 20, 30, 3, 4]
+
+
+def test_tracked_series_are_sliced_in_the_shuffle_of_their_metrics(spark, given, steps_above):
+    rows = slice_series(spark, given.folder)
+    assert steps_above(rows, "/observations.parquet").count("Exchange hash") == 1
+    assert listed(rows, "value") == [1, 2, 3]
