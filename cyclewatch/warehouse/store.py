@@ -12,9 +12,9 @@ from cyclewatch.concurrency import side_by_side
 from cyclewatch.functions.labels import SNAPSHOT_STATUS, sql_text
 from cyclewatch.indicators import DASHBOARD_MEASURES
 from cyclewatch.operators.metrics import derive_metrics
-from cyclewatch.operators.selection import SeriesChoice, choose
+from cyclewatch.operators.selection import SeriesChoice, choose, of_series_in_place
 from cyclewatch.sources.folders import Folder
-from cyclewatch.sources.sizing import small_tasks
+from cyclewatch.sources.sizing import is_large, narrowed, small_tasks, spread
 from cyclewatch.sources.table import Commit, Table
 
 VIEWS = ("dashboard_wide", "current_snapshot")
@@ -51,6 +51,16 @@ def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _chosen(metrics: DataFrame, series: SeriesChoice, first: date | None, last: date | None) -> DataFrame:
+    """`choose`, with the rows of a large table spread so that no later join by series sorts too many in a task."""
+    if not isinstance(series, DataFrame | None) or not is_large(metrics):
+        return choose(metrics, series, first, last)
+    dated = choose(metrics, first=first, last=last)
+    if series is None:
+        return spread(dated, "series_id")
+    return of_series_in_place(spread(narrowed(dated, series.select("series_id")), "series_id"), series)
+
+
 class NamedTable(Table):
     """A table that SQL can read by name: as an external table, or as a view while it has several layers."""
 
@@ -140,7 +150,7 @@ class Warehouse:
     def lookup(self, series: SeriesChoice = None, first: date | None = None, last: date | None = None) -> DataFrame:
         """The stored metrics that `choose` picks, with their series' title and units if it has any."""
         described = choose(self.metadata.read(), series).select("series_id", "title", "units")
-        rows = choose(self.metrics.read(), series, first, last).join(described, "series_id", "left")
+        rows = _chosen(self.metrics.read(), series, first, last).join(described, "series_id", "left")
         return rows.select(*schemas.READING_KEY, "title", "units", *schemas.METRIC_NUMBERS)
 
     def declare(self, catalog_path: str) -> None:

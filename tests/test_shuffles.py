@@ -101,3 +101,15 @@ def test_tracked_series_are_sliced_in_the_shuffle_of_their_metrics(spark, given,
     rows = slice_series(spark, given.folder)
     assert steps_above(rows, "/observations.parquet").count("Exchange hash") == 1
     assert listed(rows, "value") == [1, 2, 3]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_a_large_lookup_is_joined_in_small_tasks(spark, given, tmp_path, steps_above, monkeypatch, broadcast_bytes):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.create(given.metadata, given.observations)
+    monkeypatch.setattr(sizing, "TASK_BYTES", 64)
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", broadcast_bytes)
+    rows = warehouse.lookup(given.catalog.union(given.catalog))
+    (shuffle,) = re.findall("Exchange hash.*", steps_above(rows, "/calculated_metrics/"))
+    assert "REPARTITION_BY_NUM" in shuffle
+    assert listed(rows, "value") == [1, 2, 3]
