@@ -158,6 +158,51 @@ def test_a_common_line_is_not_followed_to_all_its_holders(monkeypatch):
     assert sum(followed) < 3 * 54 * len(table)
 
 
+def test_a_common_line_at_the_start_is_followed_once_and_not_seed_by_seed(monkeypatch):
+    rng, followed, ranges = np.random.default_rng(8), [], stretches.ranges
+    line = rng.integers(2**32, size=40)
+    texts = [[*line, *rng.integers(2**32, size=80)] for _ in range(300)]
+    table = stretch_table(texts * 2)
+    monkeypatch.setattr(stretches, "ranges", lambda at, sizes: followed.append(sizes.sum()) or ranges(at, sizes))
+    found = stretches._search_tile(table[300:], table[:300], Tolerance(50, 5))
+    assert list(zip(*found.to_pydict().values())) == [(300 + n, n, 0, 120, 0, 120, 0) for n in range(300)]
+    assert sum(followed) < 3 * 300 * 300
+
+
+def test_holders_that_share_only_stray_phrases_are_not_read(monkeypatch):
+    rng, read, dense = np.random.default_rng(9), [], stretches._Index._dense
+    text = rng.integers(2**32, size=400)
+    few = [[*text[at : at + 4], *rng.integers(2**32, size=50), *text[at + 54 : at + 58]] for at in range(100)]
+    far = [[*text[at : at + 20], *rng.integers(2**32, size=70), *text[at + 90 : at + 110]] for at in range(100)]
+    table = stretch_table([*few, *far, text, text])
+    monkeypatch.setattr(stretches._Index, "_dense", lambda *given: read.extend(given[1]) or dense(*given))
+    found = stretches._search_tile(table[201:], table, Tolerance(50, 5))
+    assert list(zip(*found.to_pydict().values())) == [(201, 200, 0, 400, 0, 400, 0)]
+    assert read == [200]
+
+
+def test_a_text_that_often_repeats_a_common_line_is_searched_in_bounded_memory(monkeypatch):
+    rng, followed, ranges = np.random.default_rng(10), [], stretches.ranges
+    line = rng.integers(2**32, size=10)
+    text = [word for _ in range(600) for word in (*line, *rng.integers(2**32, size=70))]
+    table = stretch_table([*([*line, *rng.integers(2**32, size=40)] for _ in range(2000)), text[80:140], text])
+    monkeypatch.setattr(stretches, "ranges", lambda at, sizes: followed.append(sizes.sum()) or ranges(at, sizes))
+    found = stretches._search_tile(table[2001:], table[:2001], Tolerance(50, 5))
+    assert list(zip(*found.to_pydict().values())) == [(2001, 2000, 80, 140, 0, 60, 0)]
+    assert max(followed) < 50 * len(table)
+
+
+@pytest.mark.parametrize("k", [1, 3, 4, 7])
+def test_exact_matches_equal_those_grown_from_every_shared_seed(k):
+    rng = np.random.default_rng(k)
+    for _ in range(100):
+        target, source = (rng.integers(2, size=rng.integers(k, 40)).tolist() for _ in range(2))
+        places = product(range(len(target) - k + 1), range(len(source) - k + 1))
+        shared = [Match(a, a + k, b, b + k) for a, b in places if target[a : a + k] == source[b : b + k]]
+        found = stretches._exact_matches(np.array(target, np.uint32), np.array(source, np.uint32), k)
+        assert [Match(*row) for row in found.tolist()] == maximal_matches(target, source, shared)
+
+
 def test_odd_rows(spark):
     rng = random.Random(5)
     passage, long = " ".join(prose(rng, 50)), " ".join(prose(rng, 200_000))
